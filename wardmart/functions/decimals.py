@@ -1,4 +1,8 @@
-"""Exact totals, means and percentages. No value ever passes through floating point."""
+"""Exact totals, means and percentages. No value ever passes through floating point.
+
+Decimal division rounds its quotient, and rounding that again can land on the wrong side of a half.
+Ratios therefore use integer division, which truncates, and let one spare digit decide the rounding.
+"""
 
 from __future__ import annotations
 
@@ -15,18 +19,18 @@ def total(amount: str) -> Column:
     return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {TOTAL_TYPE})")
 
 
+def mean(value: str, precision: int, scale: int = 2) -> Column:
+    """Aggregate: the mean of the non-null values, null if there are none."""
+    return ratio(F.sum(value), F.count(value), precision, scale)
+
+
 def ratio(
     dividend: Column | str, divisor: Column | str, precision: int, scale: int = 2, factor: int = 1
 ) -> Column:
-    """``factor * dividend / divisor`` with halves away from zero; null if the divisor is 0.
-
-    Decimal division rounds its quotient, and rounding that again can land on the wrong side of a
-    half. Integer division truncates instead, and one spare digit then decides the rounding.
-    """
-    digits = scale + 1
-    scaled = F.call_function("`*`", dividend, F.lit(Decimal(factor * 10**digits)))
-    truncated = F.call_function("div", scaled, F.nullif(divisor, F.lit(0)))
-    return (truncated * F.lit(Decimal(1).scaleb(-digits))).cast(f"decimal({precision},{scale})")
+    """``factor * dividend / divisor`` with halves away from zero; null if the divisor is 0."""
+    dividend = F.col(dividend) if isinstance(dividend, str) else dividend
+    scaled = dividend * F.lit(Decimal(factor * 10 ** (scale + 1)))
+    return _rounded_quotient(scaled, divisor, precision, scale)
 
 
 def percent(part: Column | str, whole: Column | str, precision: int = 5) -> Column:
@@ -34,6 +38,19 @@ def percent(part: Column | str, whole: Column | str, precision: int = 5) -> Colu
     return ratio(part, whole, precision, factor=100)
 
 
-def mean(value: str, precision: int, scale: int = 2) -> Column:
-    """Aggregate: the mean of the non-null values, null if there are none."""
-    return ratio(F.sum(value), F.count(value), precision, scale)
+def cents(amount: str) -> Column:
+    """An amount with two places as a whole number."""
+    return F.expr(f"CAST({amount} * 100 AS BIGINT)")
+
+
+def integer_ratio(dividend: Column, divisor: Column, precision: int) -> Column:
+    """:func:`ratio` to two places of integers with up to 15 digits.
+
+    It stays in 64-bit arithmetic, which is many times faster and so suits values of single rows.
+    """
+    return _rounded_quotient(dividend * 1000, divisor, precision, 2)
+
+
+def _rounded_quotient(scaled: Column, divisor: Column | str, precision: int, scale: int) -> Column:
+    truncated = F.call_function("div", scaled, F.nullifzero(divisor))
+    return (truncated * F.lit(Decimal(1).scaleb(-scale - 1))).cast(f"decimal({precision},{scale})")

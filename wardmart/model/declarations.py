@@ -72,6 +72,7 @@ class Table:
             self,
             fields=tuple(column for column in self.fields if column.name in columns),
             key=self.key if self.key in columns else None,
+            numbered_on_write=self.numbered_on_write and self.key in columns,
             unique=tuple(key for key in self.unique if set(key) <= set(columns)),
             sort_by=tuple(name for name in self.sort_by if name in columns),
         )

@@ -30,6 +30,11 @@ from wardmart.sources.literals import literal_rows
 
 CodeRanges = Iterable[tuple[str, str, str]]
 
+_COPIED_TO_PROVIDERS = {
+    DIM_SPECIALTY: ("specialty_name", "specialty_code"),
+    DIM_DEPARTMENT: ("department_name",),
+}
+
 
 def members(dimension: Dimension, source: Source, star: Star, as_of: date) -> DataFrame:
     """The members of ``dimension``. Those that come from ``source`` have no surrogate key yet.
@@ -113,8 +118,7 @@ def patient_members(patients: DataFrame, as_of: date) -> DataFrame:
 
 def with_ages_on(dim_patient: DataFrame, as_of: date) -> DataFrame:
     """The patient dimension with ages and bands moved to ``as_of``; unknown ages stay unknown."""
-    is_known = F.expr(f"age_group != 'Unknown' AND date_of_birth <= DATE '{as_of}'")
-    return dim_patient.withColumns(_ages(is_known, as_of))
+    return dim_patient.withColumns(_ages(F.expr("age_group != 'Unknown'"), as_of))
 
 
 def provider_members(providers: DataFrame, star: Star) -> DataFrame:
@@ -128,8 +132,16 @@ def provider_members(providers: DataFrame, star: Star) -> DataFrame:
 
 def with_specialty_and_department(providers: DataFrame, star: Star) -> DataFrame:
     """Add the keys and names that belong to ``specialty_id`` and ``department_id``."""
-    placed = star.resolve(providers, DIM_SPECIALTY, "specialty_name", "specialty_code")
-    return star.resolve(placed, DIM_DEPARTMENT, "department_name")
+    for dimension, names in _COPIED_TO_PROVIDERS.items():
+        providers = star.resolve(providers, dimension, *names)
+    return providers
+
+
+def with_current_organization(dim_provider: DataFrame, star: Star) -> DataFrame:
+    """The provider dimension with its copies of specialty and department names taken afresh."""
+    for dimension, names in _COPIED_TO_PROVIDERS.items():
+        dim_provider = star.describe(dim_provider.drop(*names), dimension, *names)
+    return dim_provider
 
 
 def diagnosis_members(
@@ -164,7 +176,7 @@ def _names(dimension: Dimension) -> dict[str, Column]:
 
 
 def _ages(is_known: Column, as_of: date) -> dict[str, Column]:
-    age = F.when(is_known, completed_years("date_of_birth", as_of))
+    age = F.when(is_known, F.greatest(completed_years("date_of_birth", as_of), F.lit(0)))
     bands = [F.when(age >= youngest, band) for youngest, band in reversed(codes.AGE_GROUPS)]
     decade = F.floor(age / 10) * 10
     unknown = F.lit("Unknown")

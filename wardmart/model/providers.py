@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.model.as_delivered import PLACEMENT
 from wardmart.operators.nearest import join_as_of
 from wardmart.operators.sets import latest_by
 from wardmart.operators.slowly_changing import RECENCY, daily_states
 
-PLACEMENT = ("specialty_id", "department_id")
-
 
 def provider_states(providers: DataFrame, provider_changes: DataFrame) -> DataFrame:
     """Every known state of every provider. Those of the full extract have no change id or dates."""

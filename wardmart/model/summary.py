@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY, wall_clock
@@ -13,7 +13,6 @@ from wardmart.functions.decimals import mean, percent, total
 from wardmart.model.tables import MONTHLY_SUMMARY
 
 _GRAIN = ("specialty_key", "department_key", "encounter_type_key")
-_KEYS_PER_MONTH = 10**10
 
 # Each measure with the fact column that it reads and the aggregate that it takes of it.
 _MEASURES = {
@@ -46,19 +45,16 @@ def monthly_summary(facts: DataFrame, batch_id: int, clock: datetime) -> DataFra
     """One row per month, specialty, department and visit type of the facts on the calendar.
 
     It has all measures whose inputs ``facts`` holds. Every claim status counts, and so do open
-    stays, which the mean length of stay skips. Each month has its own range of summary keys, so
-    replacing one month never disturbs another.
+    stays, which the mean length of stay skips.
     """
     held = set(facts.columns)
     measures = [take(reads).alias(name) for name, (reads, take) in _MEASURES.items() if reads in held]
     grouped = facts.where(f"month_key != {UNKNOWN_KEY}").groupBy("month_key", *_GRAIN).agg(*measures)
-    position = F.row_number().over(Window.partitionBy("month_key").orderBy(*_GRAIN))
-    keyed = grouped.withColumns(
+    stamped = grouped.withColumns(
         {
-            "summary_key": F.col("month_key") * _KEYS_PER_MONTH + position,
             "date_key": F.expr("month_key * 100 + 1"),
             "etl_batch_id": F.lit(batch_id),
             "etl_loaded_date": wall_clock(clock),
         }
     )
-    return MONTHLY_SUMMARY.only(*keyed.columns).conform(keyed)
+    return MONTHLY_SUMMARY.only(*stamped.columns).conform(stamped)

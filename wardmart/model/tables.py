@@ -403,9 +403,10 @@ PROCEDURE_BRIDGE = Table(
 MONTHLY_SUMMARY = Table(
     "fact_encounters_monthly_summary",
     key="summary_key",
+    numbered_on_write=True,
     unique=(("date_key", "specialty_key", "department_key", "encounter_type_key"),),
     partition_by="month_key",
-    sort_by=("summary_key",),
+    sort_by=("specialty_key", "department_key", "encounter_type_key"),
     fields=(
         Field("summary_key", "bigint", required=True),
         Field("date_key", "int", required=True, parent="dim_date"),
@@ -445,3 +446,16 @@ DIMENSIONS = (
 )
 BRIDGES = (DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE)
 TABLES = (*DIMENSIONS, FACT, *BRIDGES, MONTHLY_SUMMARY)
+
+# Besides the twelve: what stays of an archived fact, so that later visits can still count it.
+ARCHIVED_VISITS = Table(
+    "etl_archived_visits",
+    fields=FACT.only(
+        "encounter_key",
+        "encounter_id",
+        "source_patient_id",
+        "encounter_type_key",
+        "encounter_date",
+        "discharge_date",
+    ).fields,
+)

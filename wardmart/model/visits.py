@@ -15,7 +15,7 @@ from wardmart.functions.dates import (
     elapsed_seconds,
     month_key,
 )
-from wardmart.functions.decimals import ratio
+from wardmart.functions.decimals import integer_ratio
 from wardmart.functions.text import map_codes
 from wardmart.model.codes import ENCOUNTER_TYPE_KEYS, INPATIENT_KEY
 from wardmart.sources.schemas import SOURCE_COLUMNS
@@ -81,7 +81,7 @@ def with_stay_measures(visits: DataFrame) -> DataFrame:
     return visits.withColumns(
         {
             "length_of_stay_hours": elapsed_hours("encounter_date", "discharge_date"),
-            "length_of_stay_days": ratio(seconds, F.lit(SECONDS_PER_DAY), 10),
+            "length_of_stay_days": integer_ratio(seconds, F.lit(SECONDS_PER_DAY), 10),
             "is_planned_readmission": F.expr("source_is_planned_readmission IS TRUE"),
             "had_complication": F.expr("source_had_complication IS TRUE"),
         }

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import follows_within, time_block
+from wardmart.operators.hot_keys import find_hot_keys, lot
+from wardmart.session import shuffle_partitions
+
+# How many partners a row of a many-to-many join is taken to have when looking for heavy keys.
+ASSUMED_PARTNERS = 100
 
 
 def shuffle_key(column: str) -> str:
@@ -42,6 +47,22 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*hidden.values())
 
 
+def join_many_to_many(few: DataFrame, many: DataFrame, on: str, row_id: str) -> DataFrame:
+    """An inner join in which a key has several rows on both sides; ``row_id`` identifies ``many``'s.
+
+    Adaptive execution judges skew by a join's input, but here a modest input can have a huge
+    output. So heavy keys are salted: their rows of ``many`` are dealt out over all partitions, and
+    their rows of ``few`` are repeated for each.
+    """
+    hot = find_hot_keys(many, on, [row_id], work_per_row=ASSUMED_PARTNERS)
+    if not hot:
+        return few.join(many, on)
+    salts = F.when(hot.match(), shuffle_partitions(many.sparkSession)).otherwise(1)
+    dealt = many.withColumn("_salt", F.least(F.floor(lot([row_id]) * salts), salts - 1))
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return repeated.join(dealt, [on, "_salt"]).drop("_salt")
+
+
 def join_following(
     earlier: DataFrame, later: DataFrame, on: str, start: str, moment: str, days: int
 ) -> DataFrame:

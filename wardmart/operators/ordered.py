@@ -21,12 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardmart.operators.hot_keys import HotKeys, find_hot_keys, lot
 from wardmart.operators.joins import lookup, shuffle_key
-from wardmart.session import reads_little, shuffle_partitions
+from wardmart.session import shuffle_partitions
 
-HOT_KEY_SETTING = "spark.wardmart.hotKeyRows"
-HOT_KEY_ROWS = 100_000
-SAMPLES_PER_HOT_KEY = 64
 SLICES_PER_PARTITION = 8
 
 
@@ -136,15 +134,16 @@ def running(
     """
     direction = F.desc if descending else F.asc
     sorting = [direction(name) for name in order]
-    slice_number = _slice_number(rows, by, order, [row_id] if row_id else [by, *order])
+    identity = [row_id] if row_id else [by, *order]
+    hot = find_hot_keys(rows, by, identity)
 
-    if slice_number is None:
+    if not hot:
         # With no hot key, a lookup by the same key may as well share this window's shuffle.
         is_id = rows.schema[by].dataType.simpleString() == "bigint"
         window = Window.partitionBy(F.expr(shuffle_key(by) if is_id else by)).orderBy(*sorting)
         return rows.withColumns({name: value.within(window) for name, value in values.items()})
 
-    sliced = rows.withColumn("_slice", slice_number)
+    sliced = rows.withColumn("_slice", _slice_number(rows, hot, order, identity))
     place = F.struct(*order)
     summaries = (
         sliced.where("_slice IS NOT NULL")
@@ -179,46 +178,19 @@ def rank_descending(rows: DataFrame, by: str, value: str, name: str) -> DataFram
 
 
 def _slice_number(
-    rows: DataFrame, by: str, order: Sequence[str], identity: Sequence[str]
-) -> Column | None:
-    """The slice of each row of a hot key, null for other rows; None if no key is hot."""
-    if reads_little(rows):
-        return None
-    partitions = shuffle_partitions(rows.sparkSession)
-    lot = F.xxhash64(*identity) / 2.0**64 + 0.5
-    hot = _hot_keys(rows, by, lot, partitions)
-    if not hot:
-        return None
-
-    is_hot = F.expr(f"xxhash64({by}) IN ({', '.join(map(str, hot))})")
-    place = F.struct(by, *order)
-    wanted = partitions * SLICES_PER_PARTITION
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], identity: Sequence[str]
+) -> Column:
+    """The slice of each row of a hot key, and null for the other rows."""
+    place = F.struct(hot.column, *order)
+    wanted = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
     drawn = (
-        rows.where(is_hot & (lot < wanted / sum(hot.values())))
+        rows.where(hot.match() & (lot(identity) < wanted / hot.rows))
         .limit(4 * wanted)
         .agg(F.collect_list(place).alias("cuts"))
     )
     as_json, count = drawn.select(F.to_json("cuts"), F.size("cuts")).first()
     cuts = F.sort_array(F.from_json(F.lit(as_json), drawn.schema["cuts"].dataType))
-    return F.when(is_hot, _count_at_most(cuts, count, place))
-
-
-def _hot_keys(rows: DataFrame, by: str, lot: Column, partitions: int) -> dict[int, float]:
-    """Estimated rows, by hash of the key, of the at most ``partitions`` keys too big for a task."""
-    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    share = min(1.0, SAMPLES_PER_HOT_KEY / least_rows)
-    largest = (
-        rows.where(lot < share)
-        .select(F.xxhash64(by).alias("key"))
-        .rollup("key")
-        .agg((F.count("*") / share).alias("size"))
-        .where(F.col("size") >= least_rows)
-        .orderBy(F.desc("size"))
-        .take(partitions + 1)
-    )
-    sizes = {row.key: row.size for row in largest}
-    fair_share = sizes.pop(None, 0) / partitions
-    return {key: size for key, size in sizes.items() if size >= fair_share}
+    return F.when(hot.match(), _count_at_most(cuts, count, place))
 
 
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:

@@ -33,14 +33,20 @@ def merge_type1(
     """Overwrite members under their keys with their greatest ``change_id``, and add new ones.
 
     Whole rows replace one another, so a null overwrites a value, and a change that arrives after a
-    newer one has no effect. Only the members that ``delivered`` names are regrouped.
+    newer one has no effect. Where there are no change ids, the delivered row wins. Only the members
+    that ``delivered`` names are regrouped.
     """
-    newest = latest_by(delivered.drop(key), [member_id], RECENCY)
-    named = newest.select(member_id)
-    rivals = stored.join(named, member_id, "left_semi").unionByName(newest, True)
-    winners = latest_by(rivals, [member_id], RECENCY, F.max(key).alias("_key"))
-    keyed = assign_keys(winners.drop(key).withColumnRenamed("_key", key), key, [member_id], last_key)
-    return stored.join(named, member_id, "left_anti").unionByName(keyed).select(*stored.columns)
+    columns = stored.columns
+    if "change_id" not in columns:
+        stored = stored.withColumn("change_id", F.lit(0))
+        delivered = delivered.withColumn("change_id", F.lit(1))
+    named = delivered.select(member_id).distinct()
+    known = stored.join(named, member_id, "left_semi")
+    rivals = known.unionByName(delivered, allowMissingColumns=True)
+    winners = latest_by(rivals, [member_id], RECENCY, F.max(key).alias("_stored_key"))
+    keyed = assign_keys(winners.withColumn(key, F.col("_stored_key")), key, [member_id], last_key)
+    untouched = stored.join(named, member_id, "left_anti")
+    return untouched.selectExpr(*columns).unionByName(keyed.selectExpr(*columns))
 
 
 def daily_states(changes: DataFrame, member_id: str, tracked: Sequence[str]) -> DataFrame:

@@ -15,8 +15,9 @@ from wardmart.model.visits import DELIVERED_COLUMNS
 from wardmart.plans.common import derived_star, fact_step, first_batch, open_warehouse
 from wardmart.reports import clinical, estimates, finance
 from wardmart.sources.extracts import Extract
+from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.fact_loads import summarize
-from wardmart.warehouse.loads import delivery_steps, refresh_summary_month
+from wardmart.warehouse.loads import refresh_summary_month
 from wardmart.warehouse.store import Snapshot
 
 
@@ -44,9 +45,9 @@ def refresh_touched_months(spark: SparkSession, source_dir: str) -> DataFrame:
     source, warehouse = Extract(spark, source_dir), open_warehouse(spark)
     columns = [*summary_inputs(), *DELIVERED_COLUMNS, *AUDIT_COLUMNS]
     first_batch(warehouse, fact_step(source, columns), summarize)
-    delivery = {"encounter_changes": source["encounter_changes"]}
-    state = warehouse.run_batch("changes", delivery_steps(source, delivery))
-    summary = state.describe(state.read(tables.MONTHLY_SUMMARY), tables.DIM_DEPARTMENT, "department_id")
+    delivery = Delivery({"encounter_changes": source["encounter_changes"]}, source)
+    state = warehouse.run_batch("changes", delivery.steps())
+    summary = state.identify(state.read(tables.MONTHLY_SUMMARY), tables.DIM_DEPARTMENT)
     return summary.groupBy("date_key", "department_id").agg(
         F.sum("encounter_count").alias("encounter_count"),
         total("total_allowed_amount").alias("total_allowed_amount"),

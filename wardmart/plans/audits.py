@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.model.declarations import Table
+from wardmart.model.tables import ARCHIVED_VISITS
 from wardmart.model.visits import admitted_visits
 from wardmart.plans.common import derived_star, first_batch, loaded_warehouse, open_warehouse
 from wardmart.quality import integrity, screening, source_audits
 from wardmart.quality.reconciliation import reconcile
 from wardmart.session import run_together
 from wardmart.sources.extracts import Extract
-from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, SOURCE_COLUMNS
+from wardmart.sources.schemas import ENCOUNTER_TABLES, SOURCE_COLUMNS
 from wardmart.warehouse.store import Batch
 
 
@@ -47,8 +48,8 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Extract(spark, source_dir)
 
     def split(batch: Batch) -> None:
-        facts = admitted_visits(source["encounters"])
-        screened = screening.screen(source, facts, ("encounters", *ENCOUNTER_DETAIL_TABLES))
+        facts, archived = admitted_visits(source["encounters"]), batch.read(ARCHIVED_VISITS)
+        screened = screening.screen(source, ENCOUNTER_TABLES, facts, archived)
         outputs = {Table(f"accepted_{n}"): screening.accepted_rows(t) for n, t in screened.items()}
         outputs[screening.QUARANTINE] = screening.rejected_rows(screened, batch.id)
         run_together(spark, [partial(batch.replace, *output) for output in outputs.items()])

@@ -66,14 +66,8 @@ def take_in_code_release(warehouse: Warehouse, release: Source) -> DataFrame:
     A code was ``added``, or was known and its edits ``ignored``, or is ``kept`` although the
     release no longer has it.
     """
-
-    def merge(batch: Batch) -> None:
-        lists = [dimension for dimension, *_ in _CODE_SETS.values()]
-        merges = [partial(merge_code_release, batch, one, release[one.source]) for one in lists]
-        run_together(batch.spark, merges)
-
     before = warehouse.snapshot()
-    after = warehouse.run_batch("code-release", merge)
+    after = warehouse.run_batch("code-release", partial(merge_code_release, delivered=release))
 
     def outcomes(code_set: str, dimension: Dimension, code: str, description: str) -> DataFrame:
         member_id, key = dimension.member_id, dimension.key

@@ -10,9 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_DATE, day_literal
+from wardmart.model.as_delivered import (
+    DELIVERED_PATIENTS,
+    DELIVERED_PROVIDERS,
+    DEMOGRAPHICS,
+    PATIENT_HISTORY,
+    PATIENT_STATE,
+    PLACEMENT,
+    PROVIDER_HISTORY,
+    PROVIDER_STATE,
+)
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.dimensions import unknown_member, with_specialty_and_department
-from wardmart.model.providers import PLACEMENT
 from wardmart.model.tables import DIM_PATIENT
 from wardmart.operators.sets import union_all
 from wardmart.plans.common import (
@@ -30,12 +39,6 @@ from wardmart.sources.extracts import (
     extract_days,
 )
 from wardmart.warehouse import dimension_loads
-from wardmart.warehouse.dimension_loads import (
-    DELIVERED_PATIENTS,
-    DELIVERED_PROVIDERS,
-    PATIENT_HISTORY,
-    PROVIDER_HISTORY,
-)
 from wardmart.warehouse.loads import nightly_clock
 from wardmart.warehouse.store import Batch, Snapshot, Warehouse
 
@@ -46,9 +49,6 @@ PATIENT_INDEX = Table(
     unique=(("patient_id",), ("mrn",)),
 )
 
-DEMOGRAPHICS = ("mrn", "first_name", "last_name", "date_of_birth", "gender")
-PROVIDER_STATE = ("first_name", "last_name", "credential", *PLACEMENT, "is_active")
-
 Merge = Callable[[Batch, DataFrame], None]
 
 
@@ -88,15 +88,13 @@ def merge_patients_type1(
 ) -> DataFrame:
     """Overwrite patients with each day's changes, and show what became of each and of its key."""
     patients, warehouse = Extract(spark, source_dir)["patients"], open_warehouse(spark)
-    tracked = [*DEMOGRAPHICS, "is_test_patient"]
 
     def merge(batch: Batch, rows: DataFrame) -> None:
-        delivered = rows.select("patient_id", "change_id", *tracked)
-        dimension_loads.overwrite_members(batch, DELIVERED_PATIENTS, delivered)
+        dimension_loads.overwrite_members(batch, DELIVERED_PATIENTS, rows)
 
     start = first_batch(warehouse, partial(merge, rows=delivered_through(patients, full_extract_day)))
     *_, end = _day_by_day(warehouse, delivered_after(patients, full_extract_day), merge)
-    return _outcomes(start, end, DELIVERED_PATIENTS, tracked)
+    return _outcomes(start, end, DELIVERED_PATIENTS, PATIENT_STATE)
 
 
 def merge_providers_type1(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,9 +102,7 @@ def merge_providers_type1(spark: SparkSession, source_dir: str) -> DataFrame:
     star, warehouse = derived_star(spark, source_dir), open_warehouse(spark)
 
     def merge(batch: Batch, rows: DataFrame) -> None:
-        delivered = with_specialty_and_department(rows, star).select(
-            "provider_id", "change_id", *PROVIDER_STATE, "specialty_name", "department_name"
-        )
+        delivered = with_specialty_and_department(rows, star)
         dimension_loads.overwrite_members(batch, DELIVERED_PROVIDERS, delivered)
 
     start = first_batch(warehouse, partial(merge, rows=_first_states(star.source["providers"])))

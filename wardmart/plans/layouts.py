@@ -82,7 +82,7 @@ def archive_old_months(spark: SparkSession, source_dir: str, before: int = 20230
     star = derived_star(spark, source_dir)
     stores = {"live": open_warehouse(spark), "archive": open_warehouse(spark)}
     contents = {
-        FACT: ("encounter_key", *_TIMES_AND_AMOUNTS),
+        FACT: ("encounter_key", "encounter_type_key", *_TIMES_AND_AMOUNTS),
         DIAGNOSIS_BRIDGE: ("encounter_key", "month_key", "diagnosis_key", "diagnosis_sequence"),
         PROCEDURE_BRIDGE: ("encounter_key", "month_key", "line_id", "procedure_date"),
     }

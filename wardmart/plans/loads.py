@@ -30,7 +30,7 @@ from wardmart.plans.common import (
 from wardmart.quality import integrity
 from wardmart.quality.control_totals import control_totals
 from wardmart.reports.measures import described_facts
-from wardmart.reports.views import VIEWS
+from wardmart.reports.views import VIEWS, register_views
 from wardmart.sources.extracts import (
     Extract,
     Source,
@@ -41,6 +41,7 @@ from wardmart.sources.extracts import (
 )
 from wardmart.sources.schemas import SOURCE_COLUMNS
 from wardmart.warehouse import loads
+from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.dimension_loads import load_dimensions
 from wardmart.warehouse.store import Snapshot
 
@@ -63,7 +64,9 @@ def install_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
         as_of=REPORTING_DAY,
         dimensions=(tables.DIM_SPECIALTY, tables.DIM_DEPARTMENT),
     )
-    before = _object_counts(warehouse.run_batch("organization", load))
+    loaded = warehouse.run_batch("organization", load)
+    register_views(loaded)
+    before = _object_counts(loaded)
     after = _object_counts(loads.install(warehouse))
     return before.selectExpr("object_name", "object_type", "row_count AS rows_before").join(
         after, ["object_name", "object_type"]
@@ -151,7 +154,7 @@ def repair_history_after_late_rows(spark: SparkSession, source_dir: str) -> Data
     changes = {"encounter_changes": source["encounter_changes"]}
     states = {
         "old": first_batch(warehouse, fact_step(source, columns)),
-        "new": warehouse.run_batch("changes", loads.delivery_steps(changes, changes)),
+        "new": warehouse.run_batch("changes", Delivery(changes, source={}).steps()),
     }
 
     def history(when: str) -> DataFrame:
@@ -186,7 +189,7 @@ def rekey_late_members(
     delivery = {table: later[table] for table in ("patients", "provider_changes")}
     warehouse = open_warehouse(spark)
     old = first_batch(warehouse, fact_step(first, [*_UPDATABLE, "patient_key", "provider_key"]))
-    new = warehouse.run_batch("late-members", loads.delivery_steps(delivery, delivery))
+    new = warehouse.run_batch("late-members", Delivery(delivery, source={}).steps())
 
     def repaired(name: str, dimension: Dimension, delivered: DataFrame) -> DataFrame:
         were_unknown = old.facts().where(f"{dimension.key} = {UNKNOWN_KEY}")
@@ -217,7 +220,7 @@ def _split_at(source: Source, day: date) -> tuple[Source, Source]:
 def _object_counts(state: Snapshot) -> DataFrame:
     """The rows of every table and view, and the unknown members of every dimension."""
     objects = [(table.name, "table", state.read(table)) for table in tables.TABLES]
-    objects += [(name, "view", view(state)) for name, view in VIEWS.items()]
+    objects += [(name, "view", state.spark.table(name)) for name in VIEWS]
     unknown = {one.name: f"count_if({one.key} = {UNKNOWN_KEY})" for one in tables.DIMENSIONS}
     return union_all(
         rows.selectExpr(

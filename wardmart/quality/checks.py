@@ -43,11 +43,12 @@ def duplicate_counts(tables: Tables, keys: Sequence[UniqueKey]) -> DataFrame:
     Rows with a null in the key are skipped.
     """
 
-    def value(key: UniqueKey) -> str:
-        return " || ',' || ".join(f"CAST({column} AS STRING)" for column in key.columns)
+    def cell(number: int, key: UniqueKey) -> str:
+        value = " || ',' || ".join(f"string({column})" for column in key.columns)
+        return f"{number}, {value}"
 
     found = (
-        _stacked(tables, keys, value)
+        _stacked(tables, keys, cell, "check, value")
         .where("value IS NOT NULL")
         .groupBy("check", "value")
         .agg(F.count("*").alias("copies"))
@@ -65,23 +66,36 @@ def duplicate_counts(tables: Tables, keys: Sequence[UniqueKey]) -> DataFrame:
 def orphan_counts(children: Tables, parent_keys: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     """Per foreign key: child rows, those with a null, and the orphans with their distinct values.
 
-    ``parent_keys`` holds one column per parent. Children are counted per value before the join, so
-    that a hot or null value reaches it as a single row.
+    ``parent_keys`` holds one column per parent. There is no join: parents and children meet in one
+    grouping by value, where a hot or null value is counted down before it is shuffled. Each foreign
+    key to a parent has a slot in that parent's row of counts.
     """
-    parents = sorted({key.parent for key in keys})
-    known = union_all(
-        parent_keys[parent].toDF("id").selectExpr(f"{number} AS parent", "bigint(id) AS value")
-        for number, parent in enumerate(parents)
-    )
-    parent_numbers = ", ".join(str(parents.index(key.parent)) for key in keys)
-    is_orphan = "value IS NOT NULL AND is_known IS NULL"
+    checks_of: dict[str, list[int]] = {}
+    for number, key in enumerate(keys):
+        checks_of.setdefault(key.parent, []).append(number)
+    parents = list(checks_of)
+
+    def cell(number: int, key: ForeignKey) -> str:
+        slot = checks_of[key.parent].index(number)
+        return f"{parents.index(key.parent)}, {slot}, bigint({key.column})"
+
+    known = [
+        parent_keys[parent].toDF("id").selectExpr(f"{n} AS parent", "-1 AS slot", "id AS value")
+        for n, parent in enumerate(parents)
+    ]
+    slots = range(max(map(len, checks_of.values())))
+    check = ", ".join(f"array({', '.join(map(str, numbers))})" for numbers in checks_of.values())
+    is_orphan = "value IS NOT NULL AND NOT is_known"
     found = (
-        _stacked(children, keys, lambda key: f"bigint({key.column})")
-        .groupBy("check", "value")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("parent", F.expr(f"array({parent_numbers})[check]"))
-        .join(known.distinct().withColumn("is_known", F.lit(True)), ["parent", "value"], "left")
-        .groupBy("check")
+        union_all([_stacked(children, keys, cell, "parent, slot, value"), *known])
+        .groupBy("parent", "value")
+        .agg(
+            F.expr("bool_or(slot = -1) AS is_known"),
+            F.array(*(F.expr(f"count_if(slot = {slot})") for slot in slots)).alias("counts"),
+        )
+        .selectExpr("parent", "value", "is_known", "posexplode(counts) AS (slot, copies)")
+        .where("copies > 0")
+        .groupBy(F.expr(f"array({check})[parent][slot] AS check"))
         .agg(
             F.expr("sum(copies) AS child_rows"),
             F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_rows"),
@@ -125,14 +139,14 @@ def _rules(field: Field) -> Iterator[tuple[str, Column]]:
         yield "code", F.isnotnull(field.name) & F.isnull(match_code(field.name, field.codes))
 
 
-def _stacked(tables: Tables, checks: Sequence, value: Callable[..., str]) -> DataFrame:
-    """One row per check and row of its table: the check's number and the ``value`` it looks at."""
+def _stacked(tables: Tables, checks: Sequence, cell: Callable[..., str], columns: str) -> DataFrame:
+    """One row per check and row of its table, with the ``columns`` that its ``cell`` of SQL gives."""
     cells: dict[str, list[str]] = {}
     for number, check in enumerate(checks):
-        cells.setdefault(check.table, []).append(f"{number}, {value(check)}")
+        cells.setdefault(check.table, []).append(cell(number, check))
     return union_all(
-        tables[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (check, value)")
-        for table, pairs in cells.items()
+        tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
+        for table, rows in cells.items()
     )
 
 

@@ -14,14 +14,17 @@ from wardmart.model.declarations import Field, Table
 from wardmart.operators.joins import lookup
 from wardmart.operators.sets import union_all
 from wardmart.sources.extracts import Source
-from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, SOURCE_COLUMNS, source_schema
+from wardmart.sources.schemas import SOURCE_COLUMNS, source_schema
 
 _NO_FACT = "has_fact IS NULL"
 
 # Per source table, each reason to reject a row with the condition under which it applies.
 REASONS = {
     "encounters": {"missing_date": "encounter_date IS NULL"},
-    "encounter_changes": {"missing_date": "encounter_date IS NULL AND NOT is_deleted"},
+    "encounter_changes": {
+        "archived": "is_archived",
+        "missing_date": "encounter_date IS NULL AND NOT is_deleted",
+    },
     "encounter_diagnoses": {"missing_sequence": "diagnosis_sequence IS NULL", "no_fact": _NO_FACT},
     "encounter_procedures": {"no_fact": _NO_FACT},
     "billing": {"no_fact": _NO_FACT, "superseded": "billing_id < current_billing_id"},
@@ -50,10 +53,13 @@ QUARANTINE = Table(
 """One row per distinct rejected row, which is kept whole in the column named after its table."""
 
 
-def screen(source: Source, facts: DataFrame, tables: Iterable[str]) -> dict[str, DataFrame]:
+def screen(
+    source: Source, tables: Iterable[str], facts: DataFrame, archived: DataFrame
+) -> dict[str, DataFrame]:
     """``tables`` with ``reasons``: those that apply, comma-separated, or null for a good row.
 
-    ``facts`` has one row per ``encounter_id`` that is being loaded.
+    ``facts`` has one row per ``encounter_id`` that is being loaded, and ``archived`` one per
+    encounter that takes no more changes.
     """
     loaded = facts.selectExpr("encounter_id", "true AS has_fact")
 
@@ -62,7 +68,9 @@ def screen(source: Source, facts: DataFrame, tables: Iterable[str]) -> dict[str,
         if table == "billing":
             current = rows.groupBy("encounter_id").agg(F.max("billing_id").alias("current_billing_id"))
             known = current.join(loaded, "encounter_id", "left")
-        if table in ENCOUNTER_DETAIL_TABLES:
+        elif table == "encounter_changes":
+            known = archived.selectExpr("encounter_id", "true AS is_archived")
+        if table != "encounters":
             rows = lookup(rows, known, "encounter_id")
         found = [f"IF({test}, '{reason}', NULL)" for reason, test in sorted(REASONS[table].items())]
         reasons = f"nullif(concat_ws(',', {', '.join(found)}), '') AS reasons"

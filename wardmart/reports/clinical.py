@@ -13,7 +13,7 @@ from wardmart.model.clinical import IS_PRIMARY
 from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.model.tables import DIAGNOSIS_BRIDGE, DIM_DIAGNOSIS, PROCEDURE_BRIDGE
-from wardmart.operators.joins import lookup
+from wardmart.operators.joins import join_many_to_many, lookup
 from wardmart.operators.pairs import most_frequent
 from wardmart.reports.measures import DISCHARGED, metrics_by
 from wardmart.reports.star_questions import code_lists
@@ -60,8 +60,8 @@ def outcomes_by_primary_diagnosis(star: Star) -> DataFrame:
 
 def comorbidity_cohort(star: Star, conditions: Mapping[str, Sequence[str]]) -> DataFrame:
     """The encounters that have every one of ``conditions``, each given by starts of ICD-10 codes."""
-    if not conditions or not all(conditions.values()):
-        raise ValueError("a cohort needs at least one condition, and each condition a code")
+    if not conditions or any(not starts or isinstance(starts, str) for starts in conditions.values()):
+        raise ValueError("a cohort needs at least one condition, and each a list of code starts")
     code = tidy("icd10_code")
     matches = [
         F.when(code.startswith(start.upper()), condition)
@@ -90,15 +90,11 @@ def comorbidity_cohort(star: Star, conditions: Mapping[str, Sequence[str]]) -> D
 
 
 def pairings(star: Star) -> DataFrame:
-    """The rows of :data:`PAIRINGS`: each diagnosis of an encounter beside each of its procedures.
-
-    The size of the result is what the table is for. Both bridges reach the join through shuffles
-    of their own, so adaptive execution can split an encounter that is huge on either side.
-    """
+    """The rows of :data:`PAIRINGS`: each diagnosis of an encounter beside each of its procedures."""
     lines = star.read(PROCEDURE_BRIDGE, "encounter_key", "line_id", "procedure_key")
     ids = star.facts("encounter_key", "encounter_id")
     links = lookup(star.read(DIAGNOSIS_BRIDGE, *_LINK), ids, "encounter_key")
-    return links.join(lines, "encounter_key")
+    return join_many_to_many(links, lines, "encounter_key", "line_id")
 
 
 def top_pairs_from_pairings(stored_pairings: DataFrame, star: Star, k: int = 20) -> DataFrame:

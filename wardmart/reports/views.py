@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardmart.functions.decimals import percent, ratio
+from wardmart.functions.decimals import cents, integer_ratio
 from wardmart.model import tables
 from wardmart.model.codes import READMISSION_WINDOWS
 from wardmart.model.star import Star
@@ -93,6 +94,7 @@ def encounter_summary(star: Star) -> DataFrame:
         full_name = full_names.get(dimension, "full_name")
         stored_names = ["full_name" if name == full_name else name for name in names]
         rows = star.describe(rows, dimension, *stored_names).withColumnRenamed("full_name", full_name)
+    allowed = cents("allowed_amount")
     return rows.select(
         *_IDENTITY,
         *_CALENDAR,
@@ -106,9 +108,9 @@ def encounter_summary(star: Star) -> DataFrame:
         *_DEPARTMENT,
         *_TYPE,
         *_MEASURES,
-        percent("allowed_amount", "claim_amount", 22).alias("allowed_rate_pct"),
-        ratio("allowed_amount", "diagnosis_count", 12).alias("allowed_per_diagnosis"),
-        ratio("allowed_amount", "procedure_count", 12).alias("allowed_per_procedure"),
+        integer_ratio(allowed * 100, cents("claim_amount"), 22).alias("allowed_rate_pct"),
+        integer_ratio(allowed, F.expr("diagnosis_count * 100L"), 12).alias("allowed_per_diagnosis"),
+        integer_ratio(allowed, F.expr("procedure_count * 100L"), 12).alias("allowed_per_procedure"),
         *_AUDIT,
     )
 

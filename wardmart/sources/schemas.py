@@ -154,6 +154,7 @@ ROW_IDS = {
 CHANGE_TABLES = ("provider_changes", "encounter_changes")
 FULL_EXTRACT_TABLES = tuple(name for name in SOURCE_COLUMNS if name not in CHANGE_TABLES)
 ENCOUNTER_DETAIL_TABLES = ("encounter_diagnoses", "encounter_procedures", "billing")
+ENCOUNTER_TABLES = ("encounters", *ENCOUNTER_DETAIL_TABLES)
 
 
 def source_schema(table: str) -> str:

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardmart.model.as_delivered import DELIVERED_PATIENTS
 from wardmart.sources.extracts import Source
 from wardmart.streaming.sink import stream_into
-from wardmart.warehouse.dimension_loads import DELIVERED_PATIENTS, overwrite_members
-from wardmart.warehouse.loads import delivery_steps
+from wardmart.warehouse.delivery import Delivery
+from wardmart.warehouse.dimension_loads import overwrite_members
 from wardmart.warehouse.store import Step, Warehouse
 
 
@@ -24,7 +25,7 @@ def stream_changes(
     """Run the daily load on each micro-batch of ``changes``, a stream of one of the daily tables."""
 
     def steps_for(rows: DataFrame) -> dict[str, Step]:
-        return delivery_steps(source, {table: rows})
+        return Delivery({table: rows}, source).steps()
 
     return stream_into(warehouse, table, changes, steps_for, every)
 

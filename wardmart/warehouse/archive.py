@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY
 from wardmart.model.declarations import Table
-from wardmart.model.tables import BRIDGES, FACT
+from wardmart.model.tables import ARCHIVED_VISITS, BRIDGES, FACT
 from wardmart.operators.joins import lookup
 from wardmart.quality.integrity import IntegrityError
 from wardmart.session import run_together
@@ -28,6 +28,7 @@ def archive_months(
     The archive is written, read back and published first, and only then does the live warehouse
     let go of the months. Running again after a stop loses and doubles nothing. Facts off the
     calendar stay live, and so does the summary, so that dashboards keep their history.
+    Archived visits still count in their patients' histories, but take no more changes.
     """
 
     def old_months(batch: Batch) -> list[int]:
@@ -38,6 +39,7 @@ def archive_months(
 
     def release(batch: Batch) -> None:
         months = old_months(batch)
+        batch.append(ARCHIVED_VISITS, in_months(batch.read(FACT), months))
         for table in filter(batch.has, (FACT, *BRIDGES)):
             batch.drop_months(table, months)
 

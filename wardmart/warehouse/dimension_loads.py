@@ -18,10 +18,13 @@ from wardmart.model.dimensions import (
     provider_members,
     unknown_member,
     with_ages_on,
+    with_current_organization,
 )
 from wardmart.model.tables import (
     DIM_DEPARTMENT,
+    DIM_DIAGNOSIS,
     DIM_PATIENT,
+    DIM_PROCEDURE,
     DIM_PROVIDER,
     DIM_SPECIALTY,
     DIMENSIONS,
@@ -42,14 +45,6 @@ from wardmart.warehouse.store import Batch
 
 log = logging.getLogger(__name__)
 
-# Patients and providers with their values as delivered, for uses that must not see cleaned ones.
-DELIVERED_PATIENTS = Dimension("dim_patient_delivered", key="patient_key", member_id="patient_id")
-DELIVERED_PROVIDERS = Dimension("dim_provider_delivered", key="provider_key", member_id="provider_id")
-
-# The same as dated versions, with one key per version.
-PATIENT_HISTORY = Dimension("dim_patient_history", key="patient_key", member_id="patient_id")
-PROVIDER_HISTORY = Dimension("dim_provider_history", key="provider_key", member_id="provider_id")
-
 
 def load_dimensions(
     batch: Batch, source: Source, as_of: date, dimensions: Collection[Dimension] = DIMENSIONS
@@ -111,10 +106,11 @@ def insert_unless_taken(batch: Batch, table: Table, offered: DataFrame, order: S
     return skipped
 
 
-def merge_patients(batch: Batch, patients: DataFrame, as_of: date) -> None:
+def merge_patients(batch: Batch, patients: DataFrame) -> None:
     """Overwrite and add patients. The dimension is rewritten anyway, so all ages move along."""
-    merged = _merged(merge_type1, batch, DIM_PATIENT, patient_members(patients, as_of))
-    batch.replace(DIM_PATIENT, with_ages_on(merged, as_of))
+    today = batch.clock.date()
+    merged = _merged(merge_type1, batch, DIM_PATIENT, patient_members(patients, today))
+    batch.replace(DIM_PATIENT, with_ages_on(merged, today))
 
 
 def merge_providers(batch: Batch, provider_changes: DataFrame) -> None:
@@ -122,10 +118,23 @@ def merge_providers(batch: Batch, provider_changes: DataFrame) -> None:
     overwrite_members(batch, DIM_PROVIDER, provider_members(provider_changes, batch))
 
 
-def merge_code_release(batch: Batch, dimension: Dimension, release: DataFrame) -> None:
-    """Add the new codes of a release of the diagnosis or procedure list; known ones never change."""
-    delivered = members(dimension, {dimension.source: release}, batch, batch.clock.date())
-    add_members(batch, dimension, delivered)
+def merge_organization(batch: Batch, delivered: Source) -> None:
+    """Overwrite and add any ``delivered`` specialties and departments, and the providers' copies."""
+    changed = [one for one in (DIM_SPECIALTY, DIM_DEPARTMENT) if one.source in delivered]
+    for dimension in changed:
+        overwrite_members(batch, dimension, delivered[dimension.source])
+    if changed:
+        batch.replace(DIM_PROVIDER, with_current_organization(batch.read(DIM_PROVIDER), batch))
+
+
+def merge_code_release(batch: Batch, delivered: Source) -> None:
+    """Add the new codes of any ``delivered`` diagnosis or procedure list; known ones never change."""
+
+    def add(dimension: Dimension) -> None:
+        add_members(batch, dimension, members(dimension, delivered, batch, batch.clock.date()))
+
+    released = [one for one in (DIM_DIAGNOSIS, DIM_PROCEDURE) if one.source in delivered]
+    run_together(batch.spark, [partial(add, dimension) for dimension in released])
 
 
 def refresh_ages(batch: Batch, as_of: date) -> None:

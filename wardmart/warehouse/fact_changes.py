@@ -21,7 +21,7 @@ from wardmart.model.declarations import Dimension, Field, Table
 from wardmart.model.facts import build_facts, with_audit
 from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
 from wardmart.model.summary import summary_inputs
-from wardmart.model.tables import DIM_PATIENT, DIM_PROVIDER, FACT, PROCEDURE_BRIDGE
+from wardmart.model.tables import ARCHIVED_VISITS, DIM_PATIENT, DIM_PROVIDER, FACT, PROCEDURE_BRIDGE
 from wardmart.model.visits import DELIVERED_COLUMNS, as_visits
 from wardmart.operators.joins import lookup
 from wardmart.operators.keys import assign_keys
@@ -42,7 +42,7 @@ delete or repair) and, as the struct ``before``, the values that it had where th
 
 _MEMBER_KEYS = ("patient_key", "provider_key", "specialty_key")
 _HISTORY = (*VISIT_HISTORY_COLUMNS, *READMISSION_COLUMNS)
-_REMEMBERED = {"source_patient_id", *summary_inputs(), *_HISTORY}
+_REMEMBERED = {"source_patient_id", "etl_loaded_date", *summary_inputs(), *_HISTORY}
 
 
 @dataclass(frozen=True)
@@ -54,29 +54,34 @@ class ChangedMonths:
     summary: list[int]
 
 
-def merge_facts(batch: Batch, source: Source, changes: DataFrame) -> None:
+def merge_facts(
+    batch: Batch, source: Source, changes: DataFrame, restated: DataFrame | None = None
+) -> None:
     """Apply ``changes`` and the batch's new members to the fact, whichever columns it stores.
 
+    ``restated`` names encounters whose diagnoses, procedures or bills in ``source`` have changed.
     A month is rewritten only if one of its stored rows changes; elsewhere new rows are appended.
     """
     stored = batch.read(FACT)
-    newer = _not_yet_outdated(changes, batch.read(APPLIED_CHANGES))
-    edits = batch.scratch.stage(_edits(stored, newer, batch))
+    judged = batch.scratch.stage(_compared(stored, _applicable(changes, batch)))
 
     def rewrite_fact() -> None:
-        batch.replace(FACT_CHANGES, _effects(batch, source, edits.where("action IS NOT NULL")))
+        edits = judged.where("action IS NOT NULL").drop("change_id")
+        if restated is not None:
+            edits = batch.scratch.stage(_with_restatements(edits, stored, restated))
+        batch.replace(FACT_CHANGES, _effects(batch, source, edits))
         effects, months = batch.read(FACT_CHANGES), changed_months(batch).fact
         kept = in_months(stored, months).join(effects, "encounter_key", "left_anti")
         current = effects.where("action != 'delete'").selectExpr(*stored.columns)
         batch.replace_months(FACT.only(*stored.columns), months, kept.unionByName(current))
 
-    run_together(batch.spark, [rewrite_fact, partial(batch.append, APPLIED_CHANGES, edits)])
+    run_together(batch.spark, [rewrite_fact, partial(batch.append, APPLIED_CHANGES, judged)])
 
 
 def changed_months(state: Snapshot) -> ChangedMonths:
     """Where the last :func:`merge_facts` had an effect. The calendar bounds each list."""
     effects = state.read(FACT_CHANGES)
-    moves_summary = f"action = 'delete' OR {_differs(_held(effects, summary_inputs()))}"
+    moves_summary = _differs(_held(effects, summary_inputs()))
     fact, bridges, left, entered = effects.selectExpr(
         "collect_set(before.month_key)",
         "collect_set(before.month_key) FILTER (WHERE action != 'repair')",
@@ -92,49 +97,53 @@ def merge_bridge(batch: Batch, source: Source, bridge: Table, months: Collection
     edited = batch.read(FACT_CHANGES).where("action != 'repair'")
     live = edited.where("action != 'delete'")
     fresh = stamped_links(batch, for_encounters(source, live), live, bridge)
-
-    is_unknown = f"performing_provider_key <=> {UNKNOWN_KEY}"
-    has_late_performers = bridge is PROCEDURE_BRIDGE and _has_grown(batch, DIM_PROVIDER)
-    if has_late_performers:
-        found = with_performer_key(stored.where(is_unknown), batch).where(f"NOT {is_unknown}")
-        months = {*months, *found.agg(F.collect_set("month_key")).first()[0]}
-    kept = lookup(in_months(stored, months), edited.select("encounter_key"), "encounter_key", "anti")
-    if has_late_performers:
-        rekeyed = with_performer_key(kept.where(is_unknown), batch)
-        kept = kept.where(f"NOT {is_unknown}").unionByName(rekeyed)
+    if bridge is PROCEDURE_BRIDGE and _has_grown(batch, DIM_PROVIDER):
+        stored, repaired_months = _with_late_performers(stored, batch)
+        months = {*months, *repaired_months}
+    edited_keys = edited.select("encounter_key")
+    kept = lookup(in_months(stored, months), edited_keys, "encounter_key", "left_anti")
     batch.replace_months(bridge, months, kept.unionByName(fresh, allowMissingColumns=True))
 
 
-def _not_yet_outdated(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each encounter's newest change, unless that or a newer one has been applied before."""
-    newest = latest_by(changes, ["encounter_id"], "change_id")
-    outdated = F.expr("encounter_id = applied_encounter_id AND change_id <= applied_change_id")
-    return newest.join(applied.toDF("applied_encounter_id", "applied_change_id"), outdated, "anti")
+def _applicable(changes: DataFrame, batch: Batch) -> DataFrame:
+    """Each encounter's newest change, unless it is old news or the encounter is archived."""
+    applied = batch.read(APPLIED_CHANGES).toDF("applied_encounter_id", "applied_change_id")
+    is_outdated = F.expr("encounter_id = applied_encounter_id AND change_id <= applied_change_id")
+    return (
+        latest_by(changes, ["encounter_id"], "change_id")
+        .join(applied, is_outdated, "left_anti")
+        .join(batch.read(ARCHIVED_VISITS), "encounter_id", "left_anti")
+    )
 
 
-def _edits(stored: DataFrame, changes: DataFrame, batch: Batch) -> DataFrame:
-    """``changes`` as stamped visits with their ``action``, which is null if nothing changes."""
+def _compared(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """``changes`` as visits with their stored key, ``before`` and ``action`` (null for no change)."""
+    delivered = f"struct({', '.join(DELIVERED_COLUMNS)})"
     named = stored.join(changes, "encounter_id", "left_semi").selectExpr(
-        "encounter_id",
-        "encounter_key",
-        "etl_loaded_date AS _first_loaded",
-        f"struct({', '.join(DELIVERED_COLUMNS)}) AS _delivered",
-        _before(stored),
+        "encounter_id", "encounter_key", f"{delivered} AS _stored", _before(stored)
     )
     action = f"""
         CASE WHEN is_deleted OR encounter_date IS NULL THEN IF(before IS NULL, NULL, 'delete')
              WHEN before IS NULL THEN 'insert'
-             WHEN _delivered != struct({", ".join(DELIVERED_COLUMNS)}) THEN 'update'
+             WHEN _stored != {delivered} THEN 'update'
         END"""
-    compared = as_visits(changes).join(named, "encounter_id", "left")
     return (
-        with_audit(compared, batch.id, batch.clock)
-        .withColumn("etl_loaded_date", F.coalesce("_first_loaded", "etl_loaded_date"))
+        as_visits(changes)
+        .join(named, "encounter_id", "left")
         .withColumn("action", F.expr(action))
-        .drop("_first_loaded", "_delivered", "is_deleted", "extract_date")
+        .drop("_stored", "is_deleted", "extract_date")
     )
 
 
+def _with_restatements(edits: DataFrame, stored: DataFrame, restated: DataFrame) -> DataFrame:
+    """``edits``, and an update to its own stored state for every other ``restated`` fact."""
+    others = restated.select("encounter_id").distinct().join(edits, "encounter_id", "left_anti")
+    updates = stored.join(others, "encounter_id", "left_semi").selectExpr(
+        *edits.drop("before", "action").columns, _before(stored), "'update' AS action"
+    )
+    return edits.unionByName(updates)
+
+
 def _effects(batch: Batch, source: Source, edits: DataFrame) -> DataFrame:
     """The rows of :data:`FACT_CHANGES`: ``edits`` made whole, and the repairs that they cause."""
     stored = batch.read(FACT)
@@ -143,35 +152,44 @@ def _effects(batch: Batch, source: Source, edits: DataFrame) -> DataFrame:
 
     live = edits.where("action != 'delete'")
     keyed = assign_keys(live, "encounter_key", ["encounter_id"], batch.last_key(FACT))
-    rows = build_facts(keyed, for_encounters(source, live), batch, own_columns)
-    rows = rows.withColumn("_is_touched", F.lit(True))
+    measured = build_facts(keyed, for_encounters(source, live), batch, own_columns)
+    rows = with_audit(measured, batch.id, batch.clock).withColumns(
+        {
+            "etl_loaded_date": F.coalesce("before.etl_loaded_date", "etl_loaded_date"),
+            "_is_touched": F.lit(True),
+        }
+    )
     if member_keys or history:
         rows = rows.unionByName(_bystanders(batch, edits), allowMissingColumns=True)
     if member_keys:
         rows = _with_current_members(rows, batch, member_keys)
     if history:
-        rows = batch.scratch.stage(rows)
-        redone = build_facts(rows.where("_is_touched").drop(*history), source, batch, history)
-        rows = redone.selectExpr(*rows.columns).unionByName(rows.where("_is_touched IS NOT TRUE"))
+        rows = _with_current_history(batch.scratch.stage(rows), batch, edits, history)
 
     changed = rows.where(f"action != 'repair' OR {_differs([*member_keys, *history])}")
-    deleted = edits.where("action = 'delete'").select("encounter_key", "encounter_id", "action", "before")
-    return changed.selectExpr(*stored.columns, "action", "before").unionByName(deleted, True)
+    deleted = edits.where("action = 'delete'")
+    return changed.selectExpr(*stored.columns, "action", "before").unionByName(
+        deleted.select("encounter_key", "encounter_id", "action", "before"),
+        allowMissingColumns=True,
+    )
+
+
+def _touched_patients(edits: DataFrame) -> DataFrame:
+    """The patients that ``edits`` take a visit from, give one to, or alter one of."""
+    both = "array(source_patient_id, before.source_patient_id)"
+    return edits.selectExpr(f"explode({both}) AS source_patient_id").distinct()
 
 
 def _bystanders(batch: Batch, edits: DataFrame) -> DataFrame:
     """Stored facts that no edit names but that may need repair.
 
-    These are all visits of the patients that an edit ``_is_touched`` on, before or after it, and
-    the facts with an unknown patient or provider if that dimension has grown.
+    These are all visits of the touched patients, marked ``_is_touched``, and the facts with an
+    unknown patient or provider if that dimension has grown.
     """
     stored = batch.read(FACT)
     rows, reasons = stored, ["false"]
     if _held(stored, _HISTORY):
-        patients = edits.selectExpr(
-            "explode(array(source_patient_id, before.source_patient_id)) AS source_patient_id"
-        )
-        touched = patients.distinct().withColumn("_is_touched", F.lit(True))
+        touched = _touched_patients(edits).withColumn("_is_touched", F.lit(True))
         rows, reasons = lookup(stored, touched, "source_patient_id"), ["_is_touched"]
     reasons += [
         f"({dimension.key} = {UNKNOWN_KEY} AND source_{dimension.member_id} IS NOT NULL)"
@@ -190,8 +208,27 @@ def _with_current_members(rows: DataFrame, batch: Batch, keys: Collection[str])
     resolved = build_facts(rows.drop(*keys), {}, batch, keys)
     if "specialty_key" not in keys:
         return resolved
-    specialty = F.expr("IF(provider_key = before.provider_key, before.specialty_key, specialty_key)")
-    return resolved.withColumn("specialty_key", specialty)
+    specialty = "IF(provider_key = before.provider_key, before.specialty_key, specialty_key)"
+    return resolved.withColumn("specialty_key", F.expr(specialty))
+
+
+def _with_current_history(
+    rows: DataFrame, batch: Batch, edits: DataFrame, history: Collection[str]
+) -> DataFrame:
+    """Recompute ``history`` for the touched patients, whose archived visits still count."""
+    patients = _touched_patients(edits)
+    archived = lookup(batch.read(ARCHIVED_VISITS), patients, "source_patient_id", "left_semi")
+    visits = rows.where("_is_touched").drop(*history).unionByName(archived, allowMissingColumns=True)
+    redone = build_facts(visits, {}, batch, history).where("action IS NOT NULL")
+    return redone.selectExpr(*rows.columns).unionByName(rows.where("_is_touched IS NOT TRUE"))
+
+
+def _with_late_performers(lines: DataFrame, batch: Batch) -> tuple[DataFrame, list[int]]:
+    """``lines`` with their unknown performers looked up again, and the months where that helped."""
+    is_unknown = f"performing_provider_key <=> {UNKNOWN_KEY}"
+    retried = with_performer_key(lines.where(is_unknown), batch)
+    (months,) = retried.where(f"NOT {is_unknown}").agg(F.collect_set("month_key")).first()
+    return lines.where(f"NOT {is_unknown}").unionByName(retried), months
 
 
 def _has_grown(batch: Batch, dimension: Dimension) -> bool:

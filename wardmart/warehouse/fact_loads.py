@@ -13,7 +13,7 @@ from wardmart.model.clinical import bridge_rows
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.facts import build_facts, with_audit
 from wardmart.model.summary import monthly_summary, summary_inputs
-from wardmart.model.tables import DIMENSIONS, FACT, MONTHLY_SUMMARY
+from wardmart.model.tables import ARCHIVED_VISITS, DIMENSIONS, FACT, MONTHLY_SUMMARY
 from wardmart.model.visits import admitted_visits, with_date_keys
 from wardmart.operators.keys import assign_keys
 from wardmart.quality.screening import QUARANTINE, rejected_rows, screen
@@ -59,7 +59,8 @@ def load_bridge(batch: Batch, source: Source, visits: DataFrame, bridge: Table)
 
 def quarantine(batch: Batch, source: Source, facts: DataFrame, tables: Collection[str]) -> None:
     """Add the rows of ``tables`` that cannot be loaded beside ``facts`` to the quarantine."""
-    batch.append(QUARANTINE, rejected_rows(screen(source, facts, tables), batch.id))
+    screened = screen(source, tables, facts, batch.read(ARCHIVED_VISITS))
+    batch.append(QUARANTINE, rejected_rows(screened, batch.id))
 
 
 def summarize(batch: Batch, months: Collection[int] | None = None) -> None:

@@ -8,17 +8,17 @@ from datetime import date, datetime, time
 from functools import partial
 
 from wardmart.functions.dates import CALENDAR, Period
-from wardmart.model.tables import BRIDGES, FACT, MONTHLY_SUMMARY, TABLES
+from wardmart.model.tables import ARCHIVED_VISITS, BRIDGES, TABLES
 from wardmart.quality.integrity import verify_tables, verify_unknown_members
 from wardmart.quality.screening import QUARANTINE
 from wardmart.reports.views import register_views
 from wardmart.session import run_together
-from wardmart.sources.extracts import Source, delivered_on, for_encounters, overriding
-from wardmart.sources.literals import literal_rows
-from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, source_schema
-from wardmart.warehouse import dimension_loads, fact_changes, fact_loads
+from wardmart.sources.extracts import Source, delivered_on
+from wardmart.sources.schemas import ENCOUNTER_TABLES
+from wardmart.warehouse import dimension_loads, fact_loads
+from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.fact_changes import APPLIED_CHANGES, FACT_CHANGES
-from wardmart.warehouse.store import Batch, Snapshot, Step, Warehouse
+from wardmart.warehouse.store import Batch, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,13 +62,12 @@ def full_load(
             fact_loads.load_facts(batch, source, visits)
             fact_loads.summarize(batch)
 
-        screened = ("encounters", *ENCOUNTER_DETAIL_TABLES)
         run_together(
             batch.spark,
             [
                 load_fact_and_summary,
                 *(partial(fact_loads.load_bridge, batch, source, visits, b) for b in BRIDGES),
-                partial(fact_loads.quarantine, batch, source, visits, screened),
+                partial(fact_loads.quarantine, batch, source, visits, ENCOUNTER_TABLES),
             ],
         )
 
@@ -91,57 +90,11 @@ def daily_load(
     A day that was loaded before is skipped, and one that was interrupted resumes. Days may come in
     any order, because every row is ranked by its change id.
     """
-    delivery = {table: delivered_on(source[table], day) for table in tables}
-    steps = delivery_steps(source, delivery)
+    steps = Delivery({table: delivered_on(source[table], day) for table in tables}, source).steps()
     label, clock = f"extract-{day}", nightly_clock(day)
     return warehouse.run_batch(label, steps, clock=clock, once=True, after_step=after_step)
 
 
-def delivery_steps(source: Source, delivery: Source) -> dict[str, Step]:
-    """The steps that merge one ``delivery`` of any of the daily tables.
-
-    ``source`` supplies the diagnoses, procedures and bills of the encounters that change. Of the
-    bridges, the summary and the quarantine, those that the warehouse has are kept up.
-    """
-
-    def members(batch: Batch) -> None:
-        merges = {
-            "patients": partial(dimension_loads.merge_patients, as_of=batch.clock.date()),
-            "provider_changes": dimension_loads.merge_providers,
-        }
-        jobs = [partial(merge, batch, delivery[t]) for t, merge in merges.items() if t in delivery]
-        run_together(batch.spark, jobs)
-
-    def changes(batch: Batch):
-        if "encounter_changes" in delivery:
-            return delivery["encounter_changes"]
-        return literal_rows(batch.spark, source_schema("encounter_changes"))
-
-    def facts(batch: Batch) -> None:
-        if not batch.has(FACT):
-            raise LookupError("a daily load needs a warehouse that was installed or loaded before")
-        fact_changes.merge_facts(batch, source, changes(batch))
-
-    def set_aside(batch: Batch) -> None:
-        came_or_went = batch.read(FACT_CHANGES).where("action IN ('insert', 'delete')")
-        rows = overriding(for_encounters(source, came_or_went), encounter_changes=changes(batch))
-        screened = ("encounter_changes", *ENCOUNTER_DETAIL_TABLES)
-        fact_loads.quarantine(batch, rows, came_or_went.where("action = 'insert'"), screened)
-
-    def dependent_tables(batch: Batch) -> None:
-        if not any(map(batch.has, (*BRIDGES, MONTHLY_SUMMARY, QUARANTINE))):
-            return
-        months = fact_changes.changed_months(batch)
-        jobs = {
-            **{b: partial(fact_changes.merge_bridge, batch, source, b, months.bridges) for b in BRIDGES},
-            MONTHLY_SUMMARY: partial(fact_loads.summarize, batch, months.summary),
-            QUARANTINE: partial(set_aside, batch),
-        }
-        run_together(batch.spark, [job for table, job in jobs.items() if batch.has(table)])
-
-    return {"members": members, "facts": facts, "bridges and summary": dependent_tables}
-
-
 def refresh_summary_month(
     warehouse: Warehouse, year: int, month: int, *, clock: datetime | None = None
 ) -> str:
@@ -156,6 +109,6 @@ def refresh_summary_month(
 
 
 def _create_tables(batch: Batch) -> None:
-    for table in (*TABLES, QUARANTINE, APPLIED_CHANGES):
+    for table in (*TABLES, QUARANTINE, APPLIED_CHANGES, ARCHIVED_VISITS):
         batch.create(table)
     batch.drop(FACT_CHANGES)

@@ -35,6 +35,8 @@ from wardmart.warehouse.journal import COMPLETED, STARTED, Contents, Entry, Jour
 
 log = logging.getLogger(__name__)
 
+COMPACT_AFTER_APPENDS = 100
+
 
 def in_months(rows: DataFrame, months: Collection[int]) -> DataFrame:
     """The rows of ``months``. On a stored table, no file of any other month is opened."""
@@ -116,7 +118,13 @@ class Batch(Snapshot):
         self._write(table, rows, kept=())
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, kept=self._contents(table).folders)
+        """Add ``rows`` to ``table``. Once many small appends have piled up, they are compacted."""
+        folders = self._contents(table).folders
+        if len({folder.partition("/")[0] for folder in folders}) < COMPACT_AFTER_APPENDS:
+            self._write(table, rows, kept=folders)
+        else:
+            together = self.read(table).unionByName(table.conform(rows) if table.fields else rows)
+            self.replace(table, together.hint("rebalance"))
 
     def replace_months(self, table: Table, months: Collection[int], rows: DataFrame) -> None:
         """Empty ``months`` and add ``rows``. Rows of other months join those already there."""
