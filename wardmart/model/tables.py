@@ -447,15 +447,28 @@ DIMENSIONS = (
 BRIDGES = (DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE)
 TABLES = (*DIMENSIONS, FACT, *BRIDGES, MONTHLY_SUMMARY)
 
-# Besides the twelve: what stays of an archived fact, so that later visits can still count it.
+# Besides the twelve: what stays of an archived fact. Later visits count it in their history, and
+# the summary counts it again when a late visit joins its month.
 ARCHIVED_VISITS = Table(
     "etl_archived_visits",
+    partition_by="month_key",
     fields=FACT.only(
         "encounter_key",
         "encounter_id",
-        "source_patient_id",
+        "patient_key",
+        "provider_key",
+        "specialty_key",
+        "department_key",
         "encounter_type_key",
         "encounter_date",
         "discharge_date",
+        "diagnosis_count",
+        "procedure_count",
+        "claim_amount",
+        "allowed_amount",
+        "length_of_stay_days",
+        "is_readmission_30day",
+        "source_patient_id",
+        "month_key",
     ).fields,
 )

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.decimals import total
 from wardmart.model import tables
-from wardmart.model.facts import AUDIT_COLUMNS
 from wardmart.model.summary import SUMMARY_MEASURES, summary_inputs
-from wardmart.model.visits import DELIVERED_COLUMNS
-from wardmart.plans.common import derived_star, fact_step, first_batch, open_warehouse
+from wardmart.plans.common import UPDATABLE, derived_star, fact_step, first_batch, open_warehouse
 from wardmart.reports import clinical, estimates, finance
 from wardmart.sources.extracts import Extract
 from wardmart.warehouse.delivery import Delivery
@@ -43,8 +41,7 @@ def refresh_monthly_summary(
 def refresh_touched_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the encounter changes, refresh only the summary months they reach, and total it."""
     source, warehouse = Extract(spark, source_dir), open_warehouse(spark)
-    columns = [*summary_inputs(), *DELIVERED_COLUMNS, *AUDIT_COLUMNS]
-    first_batch(warehouse, fact_step(source, columns), summarize)
+    first_batch(warehouse, fact_step(source, [*UPDATABLE, *summary_inputs()]), summarize)
     delivery = Delivery({"encounter_changes": source["encounter_changes"]}, source)
     state = warehouse.run_batch("changes", delivery.steps())
     summary = state.identify(state.read(tables.MONTHLY_SUMMARY), tables.DIM_DEPARTMENT)
@@ -56,7 +53,7 @@ def refresh_touched_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_from_summary(
-    spark: SparkSession, source_dir: str, by: Sequence[str] = ("year", "quarter", "specialty_name")
+    spark: SparkSession, source_dir: str, by: Sequence[str] = finance.QUARTER_AND_SPECIALTY
 ) -> DataFrame:
     """A dashboard answered from the monthly summary alone, by default per quarter and specialty."""
     return finance.from_summary(derived_star(spark, source_dir), by)

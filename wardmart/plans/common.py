@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.model.derived import DerivedStar
+from wardmart.model.facts import AUDIT_COLUMNS
 from wardmart.model.tables import DIM_DIAGNOSIS, DIM_PROVIDER, DIMENSIONS, FACT, PROCEDURE_BRIDGE
+from wardmart.model.visits import DELIVERED_COLUMNS
 from wardmart.sources.extracts import Extract, Source
 from wardmart.sources.schemas import FULL_EXTRACT_TABLES
 from wardmart.sources.scratch import new_location
@@ -21,6 +23,9 @@ from wardmart.warehouse.store import Batch, Snapshot, Step, Warehouse
 FULL_EXTRACT_DAY = date(2027, 1, 3)
 REPORTING_DAY = date(2027, 1, 7)
 
+# The columns that a stored fact needs in order to take changes.
+UPDATABLE = (*DELIVERED_COLUMNS, "encounter_type_key", *AUDIT_COLUMNS)
+
 # Fact columns that look up a dimension without holding its key.
 _LOOKED_UP = {"diagnosis_count": DIM_DIAGNOSIS.name, "specialty_key": DIM_PROVIDER.name}
 

@@ -1,4 +1,4 @@
-"""Taking in what does not come with the regular extracts: text dumps and code-list releases."""
+"""Taking in what does not come with the regular extracts: text dumps, code releases, late bills."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from wardmart.functions.dates import UNKNOWN_KEY
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.tables import DIM_DIAGNOSIS, DIM_PATIENT, DIM_PROCEDURE
 from wardmart.operators.sets import union_all
+from wardmart.reports.finance import from_summary
 from wardmart.reports.source_questions import DIAGNOSIS_TEXTS, PROCEDURE_TEXTS
 from wardmart.session import run_together
 from wardmart.sources.extracts import Source
 from wardmart.sources.text_dump import read_text_dump
+from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.dimension_loads import merge_code_release
 from wardmart.warehouse.store import Batch, Warehouse
 
@@ -90,3 +92,13 @@ def take_in_code_release(warehouse: Warehouse, release: Source) -> DataFrame:
         )
 
     return union_all(outcomes(name, *code_set) for name, code_set in _CODE_SETS.items())
+
+
+def take_in_late_bills(warehouse: Warehouse, bills: DataFrame, source: Source) -> DataFrame:
+    """Post ``bills`` to facts that are already stored, and total the refreshed summary by month.
+
+    ``source`` holds all bills, these included.
+    """
+    state = warehouse.run_batch("late-bills", Delivery({"billing": bills}, source).steps())
+    months = from_summary(state, ["year", "month"])
+    return months.select("year", "month", "encounter_count", "total_claimed", "total_allowed")

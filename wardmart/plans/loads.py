@@ -14,12 +14,12 @@ from wardmart.model import tables
 from wardmart.model.declarations import Dimension
 from wardmart.model.facts import AUDIT_COLUMNS
 from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
-from wardmart.model.visits import DELIVERED_COLUMNS
 from wardmart.operators.joins import lookup
 from wardmart.operators.sets import union_all
 from wardmart.plans.common import (
     FULL_EXTRACT_DAY,
     REPORTING_DAY,
+    UPDATABLE,
     fact_step,
     first_batch,
     loaded_warehouse,
@@ -45,8 +45,6 @@ from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.dimension_loads import load_dimensions
 from wardmart.warehouse.store import Snapshot
 
-# What a stored fact needs in order to take changes.
-_UPDATABLE = (*DELIVERED_COLUMNS, *AUDIT_COLUMNS)
 _VISITS_ONLY = ("encounter_changes",)
 
 
@@ -140,7 +138,7 @@ def restart_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_fact_with_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert each day's encounter changes, and show when each fact was loaded and last altered."""
     source, warehouse = Extract(spark, source_dir), open_warehouse(spark)
-    state = first_batch(warehouse, fact_step(source, _UPDATABLE))
+    state = first_batch(warehouse, fact_step(source, UPDATABLE))
     changes = {"encounter_changes": source["encounter_changes"]}
     for day in extract_days(*changes.values()):
         state = loads.daily_load(warehouse, changes, day, tables=_VISITS_ONLY)
@@ -150,7 +148,7 @@ def upsert_fact_with_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def repair_history_after_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the encounter changes, and list the other visits whose history they alter."""
     source, warehouse = Extract(spark, source_dir), open_warehouse(spark)
-    columns = [*_UPDATABLE, "encounter_type_key", *VISIT_HISTORY_COLUMNS, *READMISSION_COLUMNS]
+    columns = [*UPDATABLE, *VISIT_HISTORY_COLUMNS, *READMISSION_COLUMNS]
     changes = {"encounter_changes": source["encounter_changes"]}
     states = {
         "old": first_batch(warehouse, fact_step(source, columns)),
@@ -188,7 +186,7 @@ def rekey_late_members(
     first, later = _split_at(Extract(spark, source_dir), full_extract_day)
     delivery = {table: later[table] for table in ("patients", "provider_changes")}
     warehouse = open_warehouse(spark)
-    old = first_batch(warehouse, fact_step(first, [*_UPDATABLE, "patient_key", "provider_key"]))
+    old = first_batch(warehouse, fact_step(first, [*UPDATABLE, "patient_key", "provider_key"]))
     new = warehouse.run_batch("late-members", Delivery(delivery, source={}).steps())
 
     def repaired(name: str, dimension: Dimension, delivered: DataFrame) -> DataFrame:

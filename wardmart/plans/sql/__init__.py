@@ -10,7 +10,16 @@ from importlib.resources import files
 
 
 def expected_sql(job: str) -> str:
-    """The statement for the job of that name, with the shared definitions in front of it."""
-    folder = files(__name__)
-    definitions = folder.joinpath("shared_definitions.sql").read_text()
-    return f"{definitions}SELECT * FROM (\n{folder.joinpath(f'{job}.sql').read_text()})"
+    """The whole statement for the job of that name."""
+    return with_definitions(job_query(job))
+
+
+def job_query(job: str) -> str:
+    """The job's own part of its statement."""
+    return files(__name__).joinpath(f"{job}.sql").read_text()
+
+
+def with_definitions(query: str) -> str:
+    """``query`` behind the shared definitions, such as ``facts``, that it may select from."""
+    definitions = files(__name__).joinpath("shared_definitions.sql").read_text()
+    return f"{definitions}SELECT * FROM (\n{query})"

@@ -14,6 +14,8 @@ from wardmart.model.star import Star
 from wardmart.operators.allocation import allocate
 from wardmart.reports.measures import metrics_by
 
+QUARTER_AND_SPECIALTY = ("year", "quarter", "specialty_name")
+
 _SUMMARY_DIMENSIONS = (
     tables.DIM_DATE,
     tables.DIM_SPECIALTY,
@@ -37,7 +39,7 @@ def fiscal_rollup(star: Star) -> DataFrame:
     )
 
 
-def from_summary(star: Star, by: Sequence[str]) -> DataFrame:
+def from_summary(star: Star, by: Sequence[str] = QUARTER_AND_SPECIALTY) -> DataFrame:
     """Volume, money and readmissions by attributes of month, specialty, department or visit type.
 
     Only the monthly summary is read. Ratios are recomputed from totals; the counts of distinct

@@ -29,19 +29,16 @@ class ExtractError(ValueError):
 class Extract(Mapping[str, DataFrame]):
     """The source tables in a folder, each a Parquet file or a folder named ``<table>.parquet``.
 
-    A table is opened when it is first asked for, so a job needs only the tables that it reads.
+    A table is opened each time it is asked for. A job thus needs only the tables that it reads, and
+    a long-running one sees files that have arrived in the meantime.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
-        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            reader = self.spark.read.schema(source_schema(table))
-            self._opened[table] = reader.parquet(self._path(table))
-        return self._opened[table]
+        return self.spark.read.schema(source_schema(table)).parquet(self._path(table))
 
     def __contains__(self, table: object) -> bool:
         return table in SOURCE_COLUMNS and self._folder.has(f"{table}.parquet")

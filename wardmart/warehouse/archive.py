@@ -39,7 +39,8 @@ def archive_months(
 
     def release(batch: Batch) -> None:
         months = old_months(batch)
-        batch.append(ARCHIVED_VISITS, in_months(batch.read(FACT), months))
+        leaving = in_months(batch.read(FACT), months)
+        batch.append(ARCHIVED_VISITS.only(*leaving.columns), leaving)
         for table in filter(batch.has, (FACT, *BRIDGES)):
             batch.drop_months(table, months)
 

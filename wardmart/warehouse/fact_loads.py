@@ -65,7 +65,7 @@ def quarantine(batch: Batch, source: Source, facts: DataFrame, tables: Collectio
 
 def summarize(batch: Batch, months: Collection[int] | None = None) -> None:
     """Rebuild the monthly summary from the stored fact: ``months`` only, or else all of it."""
-    facts = batch.facts(*summary_inputs())
+    facts = batch.facts(*summary_inputs()).union(batch.read(ARCHIVED_VISITS, *summary_inputs()))
     if months is None:
         batch.replace(MONTHLY_SUMMARY, monthly_summary(facts, batch.id, batch.clock))
     elif months:
