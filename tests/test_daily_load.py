@@ -220,8 +220,9 @@ def test_refreshing_a_month_without_facts_empties_it(loaded):
     loads.refresh_summary_month(loaded, 2024, 6)
     after = loaded.snapshot()
     assert rewritten_months(before, after, tables.MONTHLY_SUMMARY) == {"05", "06"}
-    summaries = [state.read(tables.MONTHLY_SUMMARY, "month_key", *SUMMARY_MEASURES) for state in (before, after)]
-    assert bag(summaries[1]) == bag(summaries[0].where("month_key != 202405"))
+    columns = ("month_key", *SUMMARY_MEASURES)
+    old, new = (state.read(tables.MONTHLY_SUMMARY, *columns) for state in (before, after))
+    assert bag(new) == bag(old.where("month_key != 202405"))
 
 
 @pytest.mark.parametrize(("year", "month"), [(2024, 0), (2024, 13), (1999, 1)])

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import as_if_large, at, bag, frame, tuples
 from wardmart.operators.allocation import allocate
@@ -16,14 +15,7 @@ from wardmart.operators.chains import label_chains
 from wardmart.operators.joins import join_following, join_many_to_many, lookup
 from wardmart.operators.keys import assign_keys
 from wardmart.operators.nearest import join_as_of, nearest_other
-from wardmart.operators.ordered import (
-    GroupSize,
-    LastBefore,
-    Position,
-    SumBefore,
-    rank_descending,
-    running,
-)
+from wardmart.operators.ordered import LastBefore, Position, SumBefore, rank_descending, running
 from wardmart.operators.unique_insert import insert_ignore
 from wardmart.sources.scratch import Scratch
 
@@ -69,14 +61,13 @@ def test_running_values_equal_a_loop(session, descending):
         for number in range(600)
     ]
     wanted, seen = [], defaultdict(list)
-    sizes = Counter(key for key, *_ in rows)
     for row in sorted(rows, key=lambda row: (row[1] or 0, row[2]), reverse=descending):
         earlier = seen[row[0]]
         known = [value for value in earlier if value is not None]
-        wanted.append((*row, len(earlier) + 1, sizes[row[0]], sum(known), known[-1] if known else None))
+        wanted.append((*row, len(earlier) + 1, sum(known), known[-1] if known else None))
         earlier.append(row[3])
 
-    values = {"n": Position(), "size": GroupSize(), "sum": SumBefore("v"), "last": LastBefore("v")}
+    values = {"n": Position(), "sum": SumBefore("v"), "last": LastBefore("v")}
     table = frame(session, "key bigint, t int, id bigint, v bigint", rows)
     assert bag(running(table, "key", ["t", "id"], values, descending=descending)) == bag(wanted)
 
@@ -194,7 +185,8 @@ def test_allocation_gives_the_remainder_to_the_first_link(session):
     amounts = [(1, Decimal("1.00")), (2, Decimal("-0.05")), (3, Decimal("7.77")), (4, Decimal("2.50"))]
     rows = [(1, 3), (1, 1), (1, 2), (2, -1), (2, 0), (9, 1), *((4, place) for place in range(200))]
     owners = frame(session, "key bigint, amount decimal(12,2)", amounts)
-    shares = allocate(owners, frame(session, "key bigint, place int", rows), "key", "amount", ["place"], {"place": 0})
+    places = frame(session, "key bigint, place int", rows)
+    shares = allocate(owners, places, "key", "amount", ["place"], {"place": 0})
     wanted = [(1, 1, "0.34"), (1, 2, "0.33"), (1, 3, "0.33"), (2, -1, "-0.03"), (2, 0, "-0.02")]
     wanted += [(3, 0, "7.77"), (4, 0, "0.51"), *((4, place, "0.01") for place in range(1, 200))]
     found = bag(shares, "key", "place", "allocated_amount")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,7 @@ from wardmart.model.facts import AUDIT_COLUMNS, build_facts, with_audit
 from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
 from wardmart.model.star import Star
 from wardmart.model.summary import monthly_summary, summary_inputs
-from wardmart.model.tables import (
-    BRIDGES,
-    DIM_PATIENT,
-    DIM_PROVIDER,
-    DIM_SPECIALTY,
-    FACT,
-    MONTHLY_SUMMARY,
-)
+from wardmart.model.tables import BRIDGES, DIM_PATIENT, DIM_SPECIALTY, FACT, MONTHLY_SUMMARY
 from wardmart.model.visits import admitted_visits, within
 from wardmart.sources.extracts import Source
 
@@ -34,14 +28,22 @@ class DerivedStar(Star):
 
     Each request plans only the columns that it names and reads only their source tables. Nothing
     has to be remembered between requests, so business ids serve as the keys; the source never uses
-    the unknown member's id.
+    the unknown member's id. Dimensions that are already ``stored`` are used with their own keys.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, as_of: date):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        as_of: date,
+        stored: Mapping[Dimension, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.source = source
         self.as_of = as_of
         self._stamp = (1, datetime.combine(as_of, time()))
+        self._stored = dict(stored or {})
+        self._dimensions = dict(self._stored)
 
     def read(self, table: Table, *columns: str) -> DataFrame:
         if table is FACT:
@@ -78,16 +80,28 @@ class DerivedStar(Star):
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """Key lookups go straight to the source ids and skip the cleaning of other columns."""
-        keyed = self.source[dimension.source].withColumn(dimension.key, F.col(dimension.member_id))
-        if dimension is DIM_PROVIDER and attributes == ("specialty_key",):
-            keyed = self.resolve(keyed, DIM_SPECIALTY)
-        elif attributes:
+        if dimension in self._stored or attributes not in ((), ("specialty_key",)):
             return super().members(dimension, *attributes)
+        keyed = _keyed_by_id(self.source[dimension.source], dimension)
+        if attributes:
+            keyed = self.resolve(keyed, DIM_SPECIALTY)
         keyed = keyed.selectExpr(dimension.member_id, dimension.key, *attributes)
         return keyed.distinct() if dimension is DIM_PATIENT else keyed
 
+    def describe(
+        self, rows: DataFrame, dimension: Dimension, *attributes: str, by: str | None = None
+    ) -> DataFrame:
+        """Where only the business id is asked for, the key already is the answer."""
+        if dimension not in self._stored and attributes == (dimension.member_id,):
+            return rows.withColumn(dimension.member_id, F.col(by or dimension.key))
+        return super().describe(rows, dimension, *attributes, by=by)
+
     def _dimension(self, dimension: Dimension) -> DataFrame:
-        rows = members(dimension, self.source, self, self.as_of)
-        if dimension.member_id:
-            rows = rows.withColumn(dimension.key, F.col(dimension.member_id))
-        return as_dimension(rows, dimension)
+        if dimension not in self._dimensions:
+            rows = members(dimension, self.source, self, self.as_of)
+            self._dimensions[dimension] = as_dimension(_keyed_by_id(rows, dimension), dimension)
+        return self._dimensions[dimension]
+
+
+def _keyed_by_id(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    return rows.withColumn(dimension.key, F.col(dimension.member_id)) if dimension.member_id else rows

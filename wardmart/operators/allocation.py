@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.operators.ordered import GroupSize, LastBefore, Position, running
+from wardmart.functions.decimals import cents
+from wardmart.operators.joins import lookup
 
 
 def allocate(
@@ -21,26 +22,24 @@ def allocate(
     """``links`` with their owner's columns, ``link_count`` and ``allocated_amount``.
 
     Every link of an owner gets an equal share of ``amount``, truncated toward zero to whole cents,
-    and the first in ``order``, which holds no nulls, also gets the remainder. An owner without
+    and the first in ``order``, which leaves no ties, also gets the remainder. An owner without
     links gives no row, or one with the values of ``stand_in``.
 
-    Owners are sorted in ahead of their links, so one pass counts the links, finds the first and
-    hands the amount down, where a join would need a second shuffle.
+    An aggregate finds each owner's count and first link, so no owner's links are sorted together.
     """
-    own_columns = [name for name in owners.columns if name != key]
-    heads = owners.select(key, F.struct(*own_columns).alias("_head"))
-    values = {"_owner": LastBefore("_head"), "_position": Position(), "_size": GroupSize()}
-    placed = running(links.unionByName(heads, allowMissingColumns=True), key, order, values)
+    place = F.struct(*order)
+    counts = links.groupBy(key).agg(F.count("*").alias("link_count"), F.min(place).alias("_first"))
+    counted = owners.join(counts, key, "left" if stand_in else "inner")
+    rows = lookup(links, counted, key, "inner").withColumn("_is_first", place == F.col("_first"))
     if stand_in:
-        alone = placed.withColumn("_owner", F.expr("IF(_size = 1, _head, _owner)"))
-        placed = alone.fillna(dict(stand_in))
+        only_link = {**stand_in, "link_count": 1, "_is_first": True}
+        unlinked = counted.where("link_count IS NULL")
+        rows = rows.unionByName(unlinked.withColumns({n: F.lit(v) for n, v in only_link.items()}))
 
-    cents = f"CAST(_owner.{amount} * 100 AS BIGINT)"
-    share = f"({cents} DIV link_count)"
-    allocated = f"({share} + IF(_position <= 2, {cents} - {share} * link_count, 0)) * 0.01"
+    share = "(_cents DIV link_count)"
+    allocated = F.expr(f"({share} + IF(_is_first, _cents - {share} * link_count, 0)) * 0.01")
     return (
-        placed.where("_owner IS NOT NULL")
-        .withColumn("link_count", F.expr("greatest(_size - 1, 1)"))
-        .withColumn("allocated_amount", F.expr(allocated).cast(owners.schema[amount].dataType))
-        .select(*links.columns, "_owner.*", "link_count", "allocated_amount")
+        rows.withColumn("_cents", cents(amount))
+        .withColumn("allocated_amount", allocated.cast(owners.schema[amount].dataType))
+        .drop("_cents", "_first", "_is_first")
     )

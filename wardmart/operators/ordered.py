@@ -14,6 +14,7 @@ hot keys the plan is one ordinary window.
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -27,15 +28,13 @@ from wardmart.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 8
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 class RunningValue(ABC):
     """A window value that can be put together from consecutive slices of its group."""
 
@@ -69,19 +68,6 @@ class Position(RunningValue):
         return F.sum(summary).over(_preceding(slices))
 
 
-class GroupSize(RunningValue):
-    """The number of rows in the row's group."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.count("*").over(_whole(rows))
-
-    def summary(self, place: Column, descending: bool) -> Column:
-        return F.count("*")
-
-    def carried(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.sum(summary).over(_whole(slices)) - summary
-
-
 @dataclass(frozen=True)
 class SumBefore(RunningValue):
     """The sum of ``value`` over the preceding rows, 0 if there are none."""
@@ -143,10 +129,10 @@ def running(
         window = Window.partitionBy(F.expr(shuffle_key(by) if is_id else by)).orderBy(*sorting)
         return rows.withColumns({name: value.within(window) for name, value in values.items()})
 
-    sliced = rows.withColumn("_slice", _slice_number(rows, hot, order, identity))
+    sliced = _with_slice(rows, hot, order, identity)
     place = F.struct(*order)
     summaries = (
-        sliced.where("_slice IS NOT NULL")
+        sliced.where(hot.match())
         .groupBy(F.col(by).alias("_carry_key"), F.col("_slice").alias("_carry_slice"))
         .agg(*(value.summary(place, descending).alias(name) for name, value in values.items()))
     )
@@ -177,28 +163,24 @@ def rank_descending(rows: DataFrame, by: str, value: str, name: str) -> DataFram
     return lookup(rows.selectExpr("*", level), ranks, ["_level", by, value]).drop("_level")
 
 
-def _slice_number(
+def _with_slice(
     rows: DataFrame, hot: HotKeys, order: Sequence[str], identity: Sequence[str]
-) -> Column:
-    """The slice of each row of a hot key, and null for the other rows."""
+) -> DataFrame:
+    """Add ``_slice``: how many cuts a row of a hot key has reached, and 0 for all other rows."""
     place = F.struct(hot.column, *order)
     wanted = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
     drawn = (
         rows.where(hot.match() & (lot(identity) < wanted / hot.rows))
-        .limit(4 * wanted)
-        .agg(F.collect_list(place).alias("cuts"))
+        .limit(2 * wanted)
+        .agg(F.sort_array(F.collect_list(place)).alias("cuts"))
     )
-    as_json, count = drawn.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.sort_array(F.from_json(F.lit(as_json), drawn.schema["cuts"].dataType))
-    return F.when(hot.match(), _count_at_most(cuts, count, place))
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are at most ``value``."""
-    strides = F.lit([1 << bit for bit in range(length.bit_length(), -1, -1)])
-
-    def advance(found: Column, stride: Column) -> Column:
-        fits = F.try_element_at(ascending, found + stride) <= value
-        return F.when(fits, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    cuts = json.loads(drawn.select(F.to_json("cuts", _EXACT_TIMES)).first()[0])
+
+    # A binary search with one projection per level of its tree, which keeps it in generated code.
+    rows = rows.withColumns({"_place": F.when(hot.match(), place), "_slice": F.lit(0)})
+    for height in reversed(range(len(cuts).bit_length())):
+        level_json = json.dumps(cuts[2**height - 1 :: 2 ** (height + 1)])
+        level = F.from_json(F.lit(level_json), drawn.schema["cuts"].dataType, _EXACT_TIMES)
+        is_reached = F.get(level, "_slice") <= F.col("_place")
+        rows = rows.withColumn("_slice", F.col("_slice") * 2 + F.when(is_reached, 1).otherwise(0))
+    return rows.drop("_place")

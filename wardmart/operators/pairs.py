@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.operators.joins import lookup
@@ -25,9 +25,8 @@ class CodeList:
 
     def unify(self, links: DataFrame) -> DataFrame:
         """``links`` under the keys that stand for their codes; unlisted keys drop out."""
-        standing = self.labels().withColumnRenamed(self.key, "_standing")
-        keys = self.rows.join(standing, list(self.texts)).select(self.key, "_standing")
-        unified = lookup(links, keys, self.key, "inner")
+        standing = F.min(self.key).over(Window.partitionBy(*self.texts)).alias("_standing")
+        unified = lookup(links, self.rows.select(self.key, standing), self.key, "inner")
         return unified.drop(self.key).withColumnRenamed("_standing", self.key)
 
 

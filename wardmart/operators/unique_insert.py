@@ -30,8 +30,8 @@ def insert_ignore(
     Each pass takes, in parallel, every waiting row that is the earliest for all of its values, and
     drops the rows that these block. That settles nearly everything at once, hot values included.
     What is left are lines of rows that each wait for the one before. The earliest waiting rows
-    depend on nothing outside themselves, so one task settles up to ``one_task_rows`` of them in
-    turn, and the passes go on until no row waits.
+    depend on nothing outside themselves, so after a pass that got little done, one task settles up
+    to ``one_task_rows`` of them in turn. The passes go on until no row waits.
     """
     waiting = scratch.stage(_unblocked(offered.dropDuplicates(list(order)), target, unique))
     taken = [waiting.where("false")]
@@ -44,7 +44,7 @@ def insert_ignore(
         taken.append(scratch.stage(winners))
         waiting = scratch.stage(_unblocked(waiting, taken[-1], unique))
         before, left = left, waiting.count()
-        in_turn = left <= one_task_rows or (not in_turn and before - left < one_task_rows)
+        in_turn = not in_turn and before - left < min(left, one_task_rows)
     return union_all(taken).select(*offered.columns)
 
 

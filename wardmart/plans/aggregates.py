@@ -9,20 +9,33 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.decimals import total
 from wardmart.model import tables
-from wardmart.model.summary import SUMMARY_MEASURES, summary_inputs
-from wardmart.plans.common import UPDATABLE, derived_star, fact_step, first_batch, open_warehouse
+from wardmart.model.derived import DerivedStar
+from wardmart.model.summary import SUMMARY_MEASURES, monthly_summary, summary_inputs
+from wardmart.plans.common import (
+    REPORTING_DAY,
+    UPDATABLE,
+    derived_star,
+    fact_step,
+    first_batch,
+    open_warehouse,
+)
 from wardmart.reports import clinical, estimates, finance
-from wardmart.sources.extracts import Extract
+from wardmart.sources.extracts import Extract, Source
 from wardmart.warehouse.delivery import Delivery
+from wardmart.warehouse.dimension_loads import load_dimensions
 from wardmart.warehouse.fact_loads import summarize
 from wardmart.warehouse.loads import refresh_summary_month
-from wardmart.warehouse.store import Snapshot
+from wardmart.warehouse.store import Batch, Snapshot
 
 
 def build_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill the monthly summary for all months in one pass over the fact."""
-    load_fact = fact_step(Extract(spark, source_dir), summary_inputs())
-    return _readable_summary(first_batch(open_warehouse(spark), load_fact, summarize))
+
+    def backfill(batch: Batch) -> None:
+        facts = _summary_facts(batch, Extract(spark, source_dir))
+        batch.replace(tables.MONTHLY_SUMMARY, monthly_summary(facts, batch.id, batch.clock))
+
+    return _readable_summary(first_batch(open_warehouse(spark), backfill))
 
 
 def refresh_monthly_summary(
@@ -31,8 +44,13 @@ def refresh_monthly_summary(
     months: Iterable[tuple[int, int]] = ((2026, 1), (2026, 2), (2026, 2)),
 ) -> DataFrame:
     """Refresh single (year, month)s of an empty summary; refreshing one again doubles nothing."""
+
+    def store_fact(batch: Batch) -> None:
+        facts = _summary_facts(batch, Extract(spark, source_dir))
+        batch.replace(tables.FACT.only(*facts.columns), facts)
+
     warehouse = open_warehouse(spark)
-    first_batch(warehouse, fact_step(Extract(spark, source_dir), summary_inputs()))
+    first_batch(warehouse, store_fact)
     for year, month in months:
         refresh_summary_month(warehouse, year, month)
     return _readable_summary(warehouse.snapshot())
@@ -73,9 +91,9 @@ def materialize_diagnosis_procedure_pairs(spark: SparkSession, source_dir: str)
     """Store each diagnosis of an encounter beside each of its procedures."""
     star = derived_star(spark, source_dir)
     stored = open_warehouse(spark).publish(clinical.PAIRINGS, clinical.pairings(star))
-    diagnosed = star.describe(stored, tables.DIM_DIAGNOSIS, "diagnosis_id")
-    return star.describe(diagnosed, tables.DIM_PROCEDURE, "procedure_id").select(
-        "encounter_id", "diagnosis_id", "diagnosis_sequence", "line_id", "procedure_id"
+    # The derived star's encounter keys are the encounter ids.
+    return star.identify(stored, tables.DIM_DIAGNOSIS, tables.DIM_PROCEDURE).selectExpr(
+        "encounter_key AS encounter_id", "diagnosis_id", "diagnosis_sequence", "line_id", "procedure_id"
     )
 
 
@@ -103,6 +121,14 @@ def _stored_trend(spark: SparkSession, source_dir: str, grain: str) -> DataFrame
     return described.select(period, "diagnosis_id", "icd10_code", *counts)
 
 
+def _summary_facts(batch: Batch, source: Source) -> DataFrame:
+    """Store the dimensions that the summary points to, and derive the facts to add up from them."""
+    grain = (tables.DIM_SPECIALTY, tables.DIM_DEPARTMENT, tables.DIM_ENCOUNTER_TYPE)
+    load_dimensions(batch, source, REPORTING_DAY, grain)
+    stored = {dimension: batch.read(dimension) for dimension in grain}
+    return DerivedStar(batch.spark, source, REPORTING_DAY, stored).facts(*summary_inputs())
+
+
 def _readable_summary(state: Snapshot) -> DataFrame:
     """The stored summary with business ids and the type's name in place of surrogate keys."""
     names = {

@@ -92,9 +92,7 @@ def comorbidity_cohort(star: Star, conditions: Mapping[str, Sequence[str]]) -> D
 def pairings(star: Star) -> DataFrame:
     """The rows of :data:`PAIRINGS`: each diagnosis of an encounter beside each of its procedures."""
     lines = star.read(PROCEDURE_BRIDGE, "encounter_key", "line_id", "procedure_key")
-    ids = star.facts("encounter_key", "encounter_id")
-    links = lookup(star.read(DIAGNOSIS_BRIDGE, *_LINK), ids, "encounter_key")
-    return join_many_to_many(links, lines, "encounter_key", "line_id")
+    return join_many_to_many(star.read(DIAGNOSIS_BRIDGE, *_LINK), lines, "encounter_key", "line_id")
 
 
 def top_pairs_from_pairings(stored_pairings: DataFrame, star: Star, k: int = 20) -> DataFrame:

@@ -86,9 +86,11 @@ def revenue_by_diagnosis_link(star: Star) -> DataFrame:
 def revenue_by_procedure(star: Star) -> DataFrame:
     """Revenue per procedure, each encounter's money being spread evenly over its lines."""
     facts = star.facts("encounter_key", "allowed_amount")
-    lines = star.read(tables.PROCEDURE_BRIDGE, "encounter_key", "procedure_key", "procedure_sequence")
+    columns = ("encounter_key", "procedure_key", "procedure_date", "line_id")
+    lines = star.identify(star.read(tables.PROCEDURE_BRIDGE, *columns), tables.DIM_PROCEDURE)
+    order = ["procedure_date", "procedure_id", "line_id"]
     totals = (
-        allocate(facts, lines, "encounter_key", "allowed_amount", ["procedure_sequence"])
+        allocate(facts, lines, "encounter_key", "allowed_amount", order)
         .groupBy("procedure_key")
         .agg(
             F.count("*").alias("line_count"),

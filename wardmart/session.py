@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 SMALL_INPUT_SETTING = "spark.wardmart.smallInputBytes"
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
+SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
 # These only affect speed. Every job gives the same result in a session without them.
 SESSION_SETTINGS = {
@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily load compiles several hundred classes and needs the same ones again for the next day.

@@ -21,10 +21,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self.file_system.exists(self.hadoop_path(name))
 
-    def names(self, pattern: str = "*") -> list[str]:
+    def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob pattern, sorted."""
-        matches = self.file_system.globStatus(self.hadoop_path(pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching all the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self.hadoop_path(name))
@@ -52,6 +56,9 @@ class Folder:
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._path_class(self.path).getFileSystem(settings)
 
+    def _matches(self, pattern: str):
+        return self.file_system.globStatus(self.hadoop_path(pattern)) or []
+
     @cached_property
     def _path_class(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,7 +54,7 @@ def stream_encounters(
 
 
 def detect_readmissions(batch: Batch, encounters: DataFrame, days: int = READMISSION_DAYS) -> None:
-    """Record the new stays among ``encounters``, and judge again the admissions that they affect.
+    """Record the new stays among ``encounters``, and look again at the admissions that they affect.
 
     A new stay bears on its own admission, and on those within ``days`` after its discharge. Only
     these stretches of a patient's time line are revisited, however long the rest of it is.
@@ -68,7 +68,7 @@ def detect_readmissions(batch: Batch, encounters: DataFrame, days: int = READMIS
     # A discharge can explain an admission in its own block of time or in the next.
     explaining = F.array(admitted_in - 1, admitted_in, discharged_in - 1, discharged_in, discharged_in + 1)
 
-    def stays_in(blocks, own_block) -> DataFrame:
+    def stays_in(blocks: Column, own_block: Column) -> DataFrame:
         wanted = new.select("source_patient_id", F.explode(blocks).alias("block")).distinct()
         old = lookup(seen.withColumn("block", own_block), wanted, wanted.columns, "left_semi")
         return new.unionByName(old.drop("block"))

@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardmart.model import tables
-from wardmart.operators.sets import union_all
 from wardmart.quality.screening import QUARANTINE
 from wardmart.session import run_together
-from wardmart.sources.extracts import Source, for_encounters, overriding
+from wardmart.sources.extracts import Source
 from wardmart.sources.literals import literal_rows
 from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, SOURCE_COLUMNS, source_schema
 from wardmart.warehouse import dimension_loads, fact_changes, fact_loads
@@ -60,9 +59,8 @@ class Delivery:
         run_together(batch.spark, jobs)
 
     def _merge_facts(self, batch: Batch) -> None:
-        details = [self.rows[name] for name in ENCOUNTER_DETAIL_TABLES if name in self.rows]
-        restated = union_all(rows.select("encounter_id") for rows in details) if details else None
-        fact_changes.merge_facts(batch, self.source, self._changes(batch), restated)
+        details = {name: self.rows[name] for name in ENCOUNTER_DETAIL_TABLES if name in self.rows}
+        fact_changes.merge_facts(batch, self.source, self._changes(batch), details)
 
     def _merge_dependent_tables(self, batch: Batch) -> None:
         """Keep up those of the bridges, the summary and the quarantine that the warehouse has."""
@@ -70,7 +68,7 @@ class Delivery:
             return
         months = fact_changes.changed_months(batch)
         jobs = {
-            bridge: partial(fact_changes.merge_bridge, batch, self.source, bridge, months.bridges)
+            bridge: partial(fact_changes.merge_bridge, batch, bridge, months.bridges)
             for bridge in tables.BRIDGES
         }
         jobs[tables.MONTHLY_SUMMARY] = partial(fact_loads.summarize, batch, months.summary)
@@ -79,14 +77,9 @@ class Delivery:
 
     def _set_aside(self, batch: Batch) -> None:
         """Quarantine unusable changes, and the unusable details of the encounters that changed."""
-        edited = batch.read(fact_changes.FACT_CHANGES).where("action != 'repair'")
-        details = [self.rows[name] for name in ENCOUNTER_DETAIL_TABLES if name in self.rows]
-        named = union_all(rows.select("encounter_id") for rows in (edited, *details)).distinct()
-        screened = dict(for_encounters(self.source, named))
-        for name in screened.keys() & self.rows.keys():
-            screened[name] = screened[name].unionByName(self.rows[name].where("encounter_id IS NULL"))
-        rows = overriding(screened, encounter_changes=self._changes(batch))
-        fact_loads.quarantine(batch, rows, edited.where("action != 'delete'"), list(rows))
+        loaded = batch.read(fact_changes.FACT_CHANGES).where("action IN ('insert', 'update')")
+        rows = {**fact_changes.changed_details(batch), "encounter_changes": self._changes(batch)}
+        fact_loads.quarantine(batch, rows, loaded, list(rows))
 
     def _changes(self, batch: Batch) -> DataFrame:
         if "encounter_changes" in self.rows:

@@ -3,7 +3,7 @@
 A change reaches further than its own row. A late visit renumbers the patient's later ones and may
 turn one of them into a readmission; a late patient re-keys facts that no change names. So the full
 effect on the fact is worked out first and stored as :data:`FACT_CHANGES`. Rewriting the fact, the
-bridges and the summary then needs nothing but that table, which lets a stopped load resume.
+bridges and the summary then needs nothing but stored tables, which lets a stopped load resume.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from wardmart.model.tables import ARCHIVED_VISITS, DIM_PATIENT, DIM_PROVIDER, FA
 from wardmart.model.visits import DELIVERED_COLUMNS, as_visits
 from wardmart.operators.joins import lookup
 from wardmart.operators.keys import assign_keys
-from wardmart.operators.sets import latest_by
+from wardmart.operators.sets import latest_by, union_all
 from wardmart.session import run_together
-from wardmart.sources.extracts import Source, for_encounters
+from wardmart.sources.extracts import Source
+from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES
 from wardmart.warehouse.fact_loads import stamped_links
 from wardmart.warehouse.store import Batch, Snapshot, in_months
 
@@ -40,6 +41,7 @@ FACT_CHANGES = Table("etl_fact_changes")
 """What the last batch did to the fact: each row as it now is, its ``action`` (insert, update,
 delete or repair) and, as the struct ``before``, the values that it had where those matter."""
 
+_CHANGED_DETAILS = {name: Table(f"etl_changed_{name}") for name in ENCOUNTER_DETAIL_TABLES}
 _MEMBER_KEYS = ("patient_key", "provider_key", "specialty_key")
 _HISTORY = (*VISIT_HISTORY_COLUMNS, *READMISSION_COLUMNS)
 _REMEMBERED = {"source_patient_id", "etl_loaded_date", *summary_inputs(), *_HISTORY}
@@ -54,28 +56,41 @@ class ChangedMonths:
     summary: list[int]
 
 
-def merge_facts(
-    batch: Batch, source: Source, changes: DataFrame, restated: DataFrame | None = None
-) -> None:
+def merge_facts(batch: Batch, source: Source, changes: DataFrame, new_details: Source) -> None:
     """Apply ``changes`` and the batch's new members to the fact, whichever columns it stores.
 
-    ``restated`` names encounters whose diagnoses, procedures or bills in ``source`` have changed.
-    A month is rewritten only if one of its stored rows changes; elsewhere new rows are appended.
+    ``source`` holds all diagnoses, procedures and bills, and ``new_details`` those of them that have
+    just arrived. A month is rewritten only if one of its stored rows changes; elsewhere new rows
+    are appended.
     """
     stored = batch.read(FACT)
-    judged = batch.scratch.stage(_compared(stored, _applicable(changes, batch)))
+    compared = batch.scratch.stage(_compared(stored, _applicable(changes, batch)))
+    edits = compared.where("action IS NOT NULL").drop("change_id")
+    named = union_all(rows.select("encounter_id") for rows in (edits, *new_details.values()))
+    if new_details:
+        named = batch.scratch.stage(named.distinct())
+        edits = batch.scratch.stage(_with_restatements(edits, stored, named))
+
+    copies = [
+        partial(batch.replace, table, _details_of(named, source[name], new_details.get(name)))
+        for name, table in _CHANGED_DETAILS.items()
+        if name in source
+    ]
+    run_together(batch.spark, [*copies, partial(batch.append, APPLIED_CHANGES, compared)])
+    batch.replace(FACT_CHANGES, _effects(batch, edits))
+
+    effects, months = batch.read(FACT_CHANGES), changed_months(batch).fact
+    kept = in_months(stored, months).join(effects, "encounter_key", "left_anti")
+    current = effects.where("action != 'delete'").selectExpr(*stored.columns)
+    batch.replace_months(FACT.only(*stored.columns), months, kept.unionByName(current))
+
 
-    def rewrite_fact() -> None:
-        edits = judged.where("action IS NOT NULL").drop("change_id")
-        if restated is not None:
-            edits = batch.scratch.stage(_with_restatements(edits, stored, restated))
-        batch.replace(FACT_CHANGES, _effects(batch, source, edits))
-        effects, months = batch.read(FACT_CHANGES), changed_months(batch).fact
-        kept = in_months(stored, months).join(effects, "encounter_key", "left_anti")
-        current = effects.where("action != 'delete'").selectExpr(*stored.columns)
-        batch.replace_months(FACT.only(*stored.columns), months, kept.unionByName(current))
+def changed_details(state: Snapshot) -> Source:
+    """The diagnoses, procedures and bills of the encounters that the last :func:`merge_facts` named.
 
-    run_together(batch.spark, [rewrite_fact, partial(batch.append, APPLIED_CHANGES, judged)])
+    They are cut out of the big source tables once, for the fact, the bridges and the quarantine.
+    """
+    return {name: state.read(table) for name, table in _CHANGED_DETAILS.items() if state.has(table)}
 
 
 def changed_months(state: Snapshot) -> ChangedMonths:
@@ -91,12 +106,12 @@ def changed_months(state: Snapshot) -> ChangedMonths:
     return ChangedMonths(sorted(fact), sorted(bridges), sorted({*left, *entered} - {UNKNOWN_KEY}))
 
 
-def merge_bridge(batch: Batch, source: Source, bridge: Table, months: Collection[int]) -> None:
+def merge_bridge(batch: Batch, bridge: Table, months: Collection[int]) -> None:
     """Let a bridge follow the last :func:`merge_facts`; ``months`` are those that lose rows."""
     stored = batch.read(bridge)
     edited = batch.read(FACT_CHANGES).where("action != 'repair'")
     live = edited.where("action != 'delete'")
-    fresh = stamped_links(batch, for_encounters(source, live), live, bridge)
+    fresh = stamped_links(batch, changed_details(batch), live, bridge)
     if bridge is PROCEDURE_BRIDGE and _has_grown(batch, DIM_PROVIDER):
         stored, repaired_months = _with_late_performers(stored, batch)
         months = {*months, *repaired_months}
@@ -135,16 +150,22 @@ def _compared(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _with_restatements(edits: DataFrame, stored: DataFrame, restated: DataFrame) -> DataFrame:
-    """``edits``, and an update to its own stored state for every other ``restated`` fact."""
-    others = restated.select("encounter_id").distinct().join(edits, "encounter_id", "left_anti")
+def _details_of(encounters: DataFrame, details: DataFrame, new: DataFrame | None) -> DataFrame:
+    """The ``details`` of ``encounters``, and the ``new`` ones that name no encounter at all."""
+    rows = lookup(details, encounters, "encounter_id", "left_semi")
+    return rows if new is None else rows.unionByName(new.where("encounter_id IS NULL"))
+
+
+def _with_restatements(edits: DataFrame, stored: DataFrame, named: DataFrame) -> DataFrame:
+    """``edits``, and an update to its own stored state for every other ``named`` fact."""
+    others = named.join(edits, "encounter_id", "left_anti")
     updates = stored.join(others, "encounter_id", "left_semi").selectExpr(
         *edits.drop("before", "action").columns, _before(stored), "'update' AS action"
     )
     return edits.unionByName(updates)
 
 
-def _effects(batch: Batch, source: Source, edits: DataFrame) -> DataFrame:
+def _effects(batch: Batch, edits: DataFrame) -> DataFrame:
     """The rows of :data:`FACT_CHANGES`: ``edits`` made whole, and the repairs that they cause."""
     stored = batch.read(FACT)
     member_keys, history = _held(stored, _MEMBER_KEYS), _held(stored, _HISTORY)
@@ -152,7 +173,7 @@ def _effects(batch: Batch, source: Source, edits: DataFrame) -> DataFrame:
 
     live = edits.where("action != 'delete'")
     keyed = assign_keys(live, "encounter_key", ["encounter_id"], batch.last_key(FACT))
-    measured = build_facts(keyed, for_encounters(source, live), batch, own_columns)
+    measured = build_facts(keyed, changed_details(batch), batch, own_columns)
     rows = with_audit(measured, batch.id, batch.clock).withColumns(
         {
             "etl_loaded_date": F.coalesce("before.etl_loaded_date", "etl_loaded_date"),

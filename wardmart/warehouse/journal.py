@@ -49,8 +49,8 @@ class Journal:
 
     def latest(self, status: str = "*") -> Entry:
         """The newest entry, or the newest with ``status``; a blank one if there is none."""
-        names = self._folder.names(f"*.{status}.json")
-        return self._load(names[-1]) if names else Entry()
+        name = self._folder.last_name(f"*.{status}.json")
+        return self._load(name) if name else Entry()
 
     def entries(self) -> list[Entry]:
         return [self._load(name) for name in self._folder.names("*.json")]
