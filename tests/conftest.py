@@ -15,12 +15,11 @@ from wardmart.session import session_builder
 from wardmart.sources.scratch import CHECKPOINT_SETTING
 from wardmart.warehouse.store import Warehouse
 
-# Tiny inputs are dominated by compiling and by listing folders, which these settings cut short.
+# Tiny inputs are dominated by compiling, which these settings cut short.
 _FOR_TINY_INPUTS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.retainedExecutions": "10",
 }

@@ -28,7 +28,7 @@ class DerivedStar(Star):
 
     Each request plans only the columns that it names and reads only their source tables. Nothing
     has to be remembered between requests, so business ids serve as the keys; the source never uses
-    the unknown member's id. Dimensions that are already ``stored`` are used with their own keys.
+    the unknown member's id. Dimensions and summaries that are already ``stored`` are read instead.
     """
 
     def __init__(
@@ -36,19 +36,21 @@ class DerivedStar(Star):
         spark: SparkSession,
         source: Source,
         as_of: date,
-        stored: Mapping[Dimension, DataFrame] | None = None,
+        stored: Mapping[Table, DataFrame] | None = None,
     ):
         self.spark = spark
         self.source = source
         self.as_of = as_of
         self._stamp = (1, datetime.combine(as_of, time()))
         self._stored = dict(stored or {})
-        self._dimensions = dict(self._stored)
+        self._dimensions: dict[Dimension, DataFrame] = {}
 
     def read(self, table: Table, *columns: str) -> DataFrame:
         if table is FACT:
             return self.facts(*columns)
-        if table is MONTHLY_SUMMARY:
+        if table in self._stored:
+            rows = self._stored[table]
+        elif table is MONTHLY_SUMMARY:
             rows = monthly_summary(self.facts(*summary_inputs(columns or table.columns)), *self._stamp)
         elif table in BRIDGES:
             columns = columns or [name for name in table.columns if name not in _GIVEN_WHEN_STORED]

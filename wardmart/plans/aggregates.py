@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.decimals import total
 from wardmart.model import tables
+from wardmart.model.declarations import Table
 from wardmart.model.derived import DerivedStar
 from wardmart.model.summary import SUMMARY_MEASURES, monthly_summary, summary_inputs
 from wardmart.plans.common import (
@@ -74,7 +75,11 @@ def report_from_summary(
     spark: SparkSession, source_dir: str, by: Sequence[str] = finance.QUARTER_AND_SPECIALTY
 ) -> DataFrame:
     """A dashboard answered from the monthly summary alone, by default per quarter and specialty."""
-    return finance.from_summary(derived_star(spark, source_dir), by)
+    star, summary = derived_star(spark, source_dir), tables.MONTHLY_SUMMARY
+    [grain] = summary.unique
+    totals = star.read(summary, *grain, *finance.DASHBOARD_TOTALS)
+    stored = {summary: open_warehouse(spark).publish(Table(summary.name), totals)}
+    return finance.from_summary(DerivedStar(spark, star.source, star.as_of, stored), by)
 
 
 def diagnosis_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 from functools import partial
 
@@ -15,10 +14,12 @@ from wardmart.model.visits import admitted_visits, as_visits, with_date_keys
 from wardmart.plans.common import REPORTING_DAY, first_batch, open_warehouse
 from wardmart.quality import integrity
 from wardmart.sources.extracts import Extract
-from wardmart.warehouse.dimension_loads import add_unknown_members, load_dimensions
-from wardmart.warehouse.store import Snapshot
-
-log = logging.getLogger(__name__)
+from wardmart.warehouse.dimension_loads import (
+    add_unknown_members,
+    load_dimensions,
+    report_shared_record_numbers,
+)
+from wardmart.warehouse.store import Batch, Snapshot
 
 
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,11 +31,12 @@ def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_dim_patient(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Store the patients with full name, age and gender label; warn of shared record numbers."""
-    state = _loaded(spark, source_dir, tables.DIM_PATIENT, as_of=as_of)
-    shared = integrity.shared_record_numbers(state).count()
-    if shared:
-        log.warning("%d record numbers are shared; the job shared_record_numbers lists them", shared)
+    """Store the patients with full name, age and gender label, and the record numbers they share."""
+
+    def load(batch: Batch) -> None:
+        load_dimensions(batch, Extract(spark, source_dir), as_of, [tables.DIM_PATIENT])
+
+    state = first_batch(open_warehouse(spark), load, report_shared_record_numbers)
     return state.read(tables.DIM_PATIENT).drop("change_id")
 
 
@@ -143,9 +145,7 @@ def seed_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.unknown_members(state)
 
 
-def _loaded(
-    spark: SparkSession, source_dir: str, *dimensions: Dimension, as_of: date = REPORTING_DAY
-) -> Snapshot:
+def _loaded(spark: SparkSession, source_dir: str, *dimensions: Dimension) -> Snapshot:
     source = Extract(spark, source_dir)
-    load = partial(load_dimensions, source=source, as_of=as_of, dimensions=dimensions)
+    load = partial(load_dimensions, source=source, as_of=REPORTING_DAY, dimensions=dimensions)
     return first_batch(open_warehouse(spark), load)

@@ -15,6 +15,7 @@ from wardmart.operators.allocation import allocate
 from wardmart.reports.measures import metrics_by
 
 QUARTER_AND_SPECIALTY = ("year", "quarter", "specialty_name")
+DASHBOARD_TOTALS = ("encounter_count", "total_claim_amount", "total_allowed_amount", "readmission_count")
 
 _SUMMARY_DIMENSIONS = (
     tables.DIM_DATE,
@@ -47,8 +48,7 @@ def from_summary(star: Star, by: Sequence[str] = QUARTER_AND_SPECIALTY) -> DataF
     """
     attributes = {one: [name for name in by if name in one.columns] for one in _SUMMARY_DIMENSIONS}
     asked = {dimension: names for dimension, names in attributes.items() if names}
-    additive = ["encounter_count", "total_claim_amount", "total_allowed_amount", "readmission_count"]
-    rows = star.read(tables.MONTHLY_SUMMARY, *(dimension.key for dimension in asked), *additive)
+    rows = star.read(tables.MONTHLY_SUMMARY, *(dimension.key for dimension in asked), *DASHBOARD_TOTALS)
     for dimension, names in asked.items():
         rows = star.describe(rows, dimension, *names)
     encounters, readmissions = F.sum("encounter_count"), F.sum("readmission_count")

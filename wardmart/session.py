@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,12 +31,35 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_listing_lock = Lock()
+
 
 def session_builder(name: str = "wardmart") -> SparkSession.Builder:
     """A session builder with the settings that suit these jobs; the master is left open."""
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def direct_listing(spark: SparkSession) -> Iterator[None]:
+    """Have a local session list many folders itself. Only a cluster gains from a job for that."""
+    if not is_local(spark):
+        yield
+        return
+    with _listing_lock:
+        usual = spark.conf.get(_LISTING_SETTING)
+        spark.conf.set(_LISTING_SETTING, 2**31 - 1)
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_SETTING, usual)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

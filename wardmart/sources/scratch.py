@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardmart.session import is_local
 from wardmart.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not location:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wardmart-"))
         location = context.getCheckpointDir()

@@ -24,8 +24,8 @@ _FULL_EXTRACT_ONLY = ("providers", "encounters")
 class Delivery:
     """The ``rows`` that have arrived, by source table, and the steps that merge them.
 
-    ``source`` holds all diagnoses, procedures and bills, the delivered ones included. Those of an
-    encounter are read again whenever the delivery names it.
+    ``source`` holds all diagnoses, procedures and bills of the encounters that the delivery names,
+    the delivered ones included. It may hold those of other encounters too.
     """
 
     rows: Source

@@ -38,13 +38,15 @@ from wardmart.operators.slowly_changing import (
     new_members,
 )
 from wardmart.operators.unique_insert import insert_ignore
-from wardmart.quality.integrity import unknown_members
+from wardmart.quality.integrity import shared_record_numbers, unknown_members
 from wardmart.session import run_together
 from wardmart.sources.extracts import Source
 from wardmart.warehouse.store import Batch
 
 log = logging.getLogger(__name__)
 
+SHARED_RECORD_NUMBERS = Table("etl_shared_record_numbers")
+
 
 def load_dimensions(
     batch: Batch, source: Source, as_of: date, dimensions: Collection[Dimension] = DIMENSIONS
@@ -69,6 +71,14 @@ def load_dimensions(
     run_together(batch.spark, [load_organization, partial(load_all, others)])
 
 
+def report_shared_record_numbers(batch: Batch) -> None:
+    """Store the record numbers that several patients hold, and warn if there are any."""
+    batch.replace(SHARED_RECORD_NUMBERS, shared_record_numbers(batch))
+    count = batch.read(SHARED_RECORD_NUMBERS).count()
+    if count:
+        log.warning("record numbers held by several patients: %d, see %s", count, SHARED_RECORD_NUMBERS.name)
+
+
 def add_unknown_members(batch: Batch) -> None:
     """Add its unknown member to each dimension that lacks it. No stored row is rewritten."""
     lacking = {row.table_name for row in unknown_members(batch).where("unknown_count = 0").collect()}

@@ -1,14 +1,12 @@
-"""Bringing the stored fact in line with a batch of changes, and the other tables in line with it.
+"""Bringing the stored fact in line with a batch of changes, and the bridges in line with the fact.
 
-A change reaches further than its own row. A late visit renumbers the patient's later ones and may
-turn one of them into a readmission; a late patient re-keys facts that no change names. So the full
-effect on the fact is worked out first and stored as :data:`FACT_CHANGES`. Rewriting the fact, the
+The full effect on the fact is worked out first and stored as :data:`FACT_CHANGES`. Rewriting the
 bridges and the summary then needs nothing but stored tables, which lets a stopped load resume.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,34 +15,27 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY
 from wardmart.model.clinical import with_performer_key
-from wardmart.model.declarations import Dimension, Field, Table
+from wardmart.model.declarations import Table
 from wardmart.model.facts import build_facts, with_audit
-from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
 from wardmart.model.summary import summary_inputs
-from wardmart.model.tables import ARCHIVED_VISITS, DIM_PATIENT, DIM_PROVIDER, FACT, PROCEDURE_BRIDGE
-from wardmart.model.visits import DELIVERED_COLUMNS, as_visits
+from wardmart.model.tables import DIM_PROVIDER, FACT, PROCEDURE_BRIDGE
 from wardmart.operators.joins import lookup
-from wardmart.operators.keys import assign_keys
-from wardmart.operators.sets import latest_by, union_all
+from wardmart.operators.sets import union_all
 from wardmart.session import run_together
 from wardmart.sources.extracts import Source
 from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES
+from wardmart.warehouse.fact_edits import APPLIED_CHANGES, compare_changes, with_restatements
 from wardmart.warehouse.fact_loads import stamped_links
+from wardmart.warehouse.fact_repairs import effects_of, is_edit_or_alters, repairable_columns
 from wardmart.warehouse.store import Batch, Snapshot, in_months
 
-APPLIED_CHANGES = Table(
-    "etl_applied_changes", fields=(Field("encounter_id", "bigint"), Field("change_id", "bigint"))
-)
-"""Every change that has taken effect, deletions included, so that no older one can undo it."""
-
 FACT_CHANGES = Table("etl_fact_changes")
-"""What the last batch did to the fact: each row as it now is, its ``action`` (insert, update,
-delete or repair) and, as the struct ``before``, the values that it had where those matter."""
+"""What the last batch did to the fact: per row the ``action`` (insert, update, delete or repair),
+its month, member keys and history as they are now, and the same as the struct ``before``."""
 
 _CHANGED_DETAILS = {name: Table(f"etl_changed_{name}") for name in ENCOUNTER_DETAIL_TABLES}
-_MEMBER_KEYS = ("patient_key", "provider_key", "specialty_key")
-_HISTORY = (*VISIT_HISTORY_COLUMNS, *READMISSION_COLUMNS)
-_REMEMBERED = {"source_patient_id", "etl_loaded_date", *summary_inputs(), *_HISTORY}
+
+WORKING_TABLES = (FACT_CHANGES, *_CHANGED_DETAILS.values())
 
 
 @dataclass(frozen=True)
@@ -59,30 +50,34 @@ class ChangedMonths:
 def merge_facts(batch: Batch, source: Source, changes: DataFrame, new_details: Source) -> None:
     """Apply ``changes`` and the batch's new members to the fact, whichever columns it stores.
 
-    ``source`` holds all diagnoses, procedures and bills, and ``new_details`` those of them that have
-    just arrived. A month is rewritten only if one of its stored rows changes; elsewhere new rows
-    are appended.
+    ``new_details`` are diagnoses, procedures and bills that have just arrived, and ``source`` holds
+    all those of any encounter that they or the changes name. A month is rewritten only if one of
+    its stored rows changes; elsewhere new rows are appended.
     """
-    stored = batch.read(FACT)
-    compared = batch.scratch.stage(_compared(stored, _applicable(changes, batch)))
+    compared = batch.scratch.stage(compare_changes(batch, changes))
     edits = compared.where("action IS NOT NULL").drop("change_id")
     named = union_all(rows.select("encounter_id") for rows in (edits, *new_details.values()))
     if new_details:
         named = batch.scratch.stage(named.distinct())
-        edits = batch.scratch.stage(_with_restatements(edits, stored, named))
-
-    copies = [
-        partial(batch.replace, table, _details_of(named, source[name], new_details.get(name)))
-        for name, table in _CHANGED_DETAILS.items()
-        if name in source
-    ]
-    run_together(batch.spark, [*copies, partial(batch.append, APPLIED_CHANGES, compared)])
-    batch.replace(FACT_CHANGES, _effects(batch, edits))
-
-    effects, months = batch.read(FACT_CHANGES), changed_months(batch).fact
-    kept = in_months(stored, months).join(effects, "encounter_key", "left_anti")
-    current = effects.where("action != 'delete'").selectExpr(*stored.columns)
-    batch.replace_months(FACT.only(*stored.columns), months, kept.unionByName(current))
+        edits = batch.scratch.stage(with_restatements(batch, edits, named))
+
+    def copy_details(name: str) -> None:
+        rows = lookup(source[name], named, "encounter_id", "left_semi")
+        if name in new_details:
+            rows = rows.unionByName(new_details[name].where("encounter_id IS NULL"))
+        batch.replace(_CHANGED_DETAILS[name], rows)
+
+    run_together(
+        batch.spark,
+        [
+            lambda: batch.replace(FACT_CHANGES, effects_of(batch, edits)),
+            partial(batch.append, APPLIED_CHANGES, compared),
+            *(partial(copy_details, name) for name in _CHANGED_DETAILS if name in source),
+        ],
+    )
+    stored, months = batch.read(FACT), changed_months(batch).fact
+    rows = _kept_facts(batch, months).unionByName(_edited_facts(batch, edits))
+    batch.replace_months(FACT.only(*stored.columns), months, rows)
 
 
 def changed_details(state: Snapshot) -> Source:
@@ -96,7 +91,7 @@ def changed_details(state: Snapshot) -> Source:
 def changed_months(state: Snapshot) -> ChangedMonths:
     """Where the last :func:`merge_facts` had an effect. The calendar bounds each list."""
     effects = state.read(FACT_CHANGES)
-    moves_summary = _differs(_held(effects, summary_inputs()))
+    moves_summary = is_edit_or_alters(name for name in summary_inputs() if name in effects.columns)
     fact, bridges, left, entered = effects.selectExpr(
         "collect_set(before.month_key)",
         "collect_set(before.month_key) FILTER (WHERE action != 'repair')",
@@ -110,159 +105,44 @@ def merge_bridge(batch: Batch, bridge: Table, months: Collection[int]) -> None:
     """Let a bridge follow the last :func:`merge_facts`; ``months`` are those that lose rows."""
     stored = batch.read(bridge)
     edited = batch.read(FACT_CHANGES).where("action != 'repair'")
-    live = edited.where("action != 'delete'")
-    fresh = stamped_links(batch, changed_details(batch), live, bridge)
-    if bridge is PROCEDURE_BRIDGE and _has_grown(batch, DIM_PROVIDER):
+    fresh = stamped_links(batch, changed_details(batch), edited.where("action != 'delete'"), bridge)
+    if bridge is PROCEDURE_BRIDGE and batch.has_grown(DIM_PROVIDER):
         stored, repaired_months = _with_late_performers(stored, batch)
         months = {*months, *repaired_months}
-    edited_keys = edited.select("encounter_key")
-    kept = lookup(in_months(stored, months), edited_keys, "encounter_key", "left_anti")
+    kept = lookup(in_months(stored, months), edited.select("encounter_key"), "encounter_key", "left_anti")
     batch.replace_months(bridge, months, kept.unionByName(fresh, allowMissingColumns=True))
 
 
-def _applicable(changes: DataFrame, batch: Batch) -> DataFrame:
-    """Each encounter's newest change, unless it is old news or the encounter is archived."""
-    applied = batch.read(APPLIED_CHANGES).toDF("applied_encounter_id", "applied_change_id")
-    is_outdated = F.expr("encounter_id = applied_encounter_id AND change_id <= applied_change_id")
-    return (
-        latest_by(changes, ["encounter_id"], "change_id")
-        .join(applied, is_outdated, "left_anti")
-        .join(batch.read(ARCHIVED_VISITS), "encounter_id", "left_anti")
-    )
-
-
-def _compared(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """``changes`` as visits with their stored key, ``before`` and ``action`` (null for no change)."""
-    delivered = f"struct({', '.join(DELIVERED_COLUMNS)})"
-    named = stored.join(changes, "encounter_id", "left_semi").selectExpr(
-        "encounter_id", "encounter_key", f"{delivered} AS _stored", _before(stored)
-    )
-    action = f"""
-        CASE WHEN is_deleted OR encounter_date IS NULL THEN IF(before IS NULL, NULL, 'delete')
-             WHEN before IS NULL THEN 'insert'
-             WHEN _stored != {delivered} THEN 'update'
-        END"""
+def _kept_facts(batch: Batch, months: Collection[int]) -> DataFrame:
+    """The stored facts of ``months`` that no edit replaces, with their repairs applied."""
+    stored = in_months(batch.read(FACT), months)
+    effects = batch.read(FACT_CHANGES).selectExpr("encounter_key", "struct(* EXCEPT (before)) AS _effect")
+    repairs = {name: F.expr(f"nvl2(_effect, _effect.{name}, {name})") for name in repairable_columns(stored)}
     return (
-        as_visits(changes)
-        .join(named, "encounter_id", "left")
-        .withColumn("action", F.expr(action))
-        .drop("_stored", "is_deleted", "extract_date")
-    )
-
-
-def _details_of(encounters: DataFrame, details: DataFrame, new: DataFrame | None) -> DataFrame:
-    """The ``details`` of ``encounters``, and the ``new`` ones that name no encounter at all."""
-    rows = lookup(details, encounters, "encounter_id", "left_semi")
-    return rows if new is None else rows.unionByName(new.where("encounter_id IS NULL"))
-
-
-def _with_restatements(edits: DataFrame, stored: DataFrame, named: DataFrame) -> DataFrame:
-    """``edits``, and an update to its own stored state for every other ``named`` fact."""
-    others = named.join(edits, "encounter_id", "left_anti")
-    updates = stored.join(others, "encounter_id", "left_semi").selectExpr(
-        *edits.drop("before", "action").columns, _before(stored), "'update' AS action"
+        stored.join(effects, "encounter_key", "left")
+        .where("_effect IS NULL OR _effect.action = 'repair'")
+        .withColumns(repairs)
+        .drop("_effect")
     )
-    return edits.unionByName(updates)
 
 
-def _effects(batch: Batch, edits: DataFrame) -> DataFrame:
-    """The rows of :data:`FACT_CHANGES`: ``edits`` made whole, and the repairs that they cause."""
+def _edited_facts(batch: Batch, edits: DataFrame) -> DataFrame:
+    """The inserted and updated facts in full. An update keeps the time of its first load."""
     stored = batch.read(FACT)
-    member_keys, history = _held(stored, _MEMBER_KEYS), _held(stored, _HISTORY)
-    own_columns = set(stored.columns) - {*member_keys, *history}
-
-    live = edits.where("action != 'delete'")
-    keyed = assign_keys(live, "encounter_key", ["encounter_id"], batch.last_key(FACT))
-    measured = build_facts(keyed, changed_details(batch), batch, own_columns)
-    rows = with_audit(measured, batch.id, batch.clock).withColumns(
-        {
-            "etl_loaded_date": F.coalesce("before.etl_loaded_date", "etl_loaded_date"),
-            "_is_touched": F.lit(True),
-        }
-    )
-    if member_keys or history:
-        rows = rows.unionByName(_bystanders(batch, edits), allowMissingColumns=True)
-    if member_keys:
-        rows = _with_current_members(rows, batch, member_keys)
-    if history:
-        rows = _with_current_history(batch.scratch.stage(rows), batch, edits, history)
-
-    changed = rows.where(f"action != 'repair' OR {_differs([*member_keys, *history])}")
-    deleted = edits.where("action = 'delete'")
-    return changed.selectExpr(*stored.columns, "action", "before").unionByName(
-        deleted.select("encounter_key", "encounter_id", "action", "before"),
-        allowMissingColumns=True,
-    )
-
-
-def _touched_patients(edits: DataFrame) -> DataFrame:
-    """The patients that ``edits`` take a visit from, give one to, or alter one of."""
-    both = "array(source_patient_id, before.source_patient_id)"
-    return edits.selectExpr(f"explode({both}) AS source_patient_id").distinct()
-
-
-def _bystanders(batch: Batch, edits: DataFrame) -> DataFrame:
-    """Stored facts that no edit names but that may need repair.
-
-    These are all visits of the touched patients, marked ``_is_touched``, and the facts with an
-    unknown patient or provider if that dimension has grown.
-    """
-    stored = batch.read(FACT)
-    rows, reasons = stored, ["false"]
-    if _held(stored, _HISTORY):
-        touched = _touched_patients(edits).withColumn("_is_touched", F.lit(True))
-        rows, reasons = lookup(stored, touched, "source_patient_id"), ["_is_touched"]
-    reasons += [
-        f"({dimension.key} = {UNKNOWN_KEY} AND source_{dimension.member_id} IS NOT NULL)"
-        for dimension in (DIM_PATIENT, DIM_PROVIDER)
-        if dimension.key in stored.columns and _has_grown(batch, dimension)
-    ]
+    worked_out = ["encounter_id", "encounter_key", *repairable_columns(stored)]
+    live = edits.where("action != 'delete'").drop("encounter_key")
+    visits = live.join(batch.read(FACT_CHANGES, *worked_out), "encounter_id")
+    facts = build_facts(visits, changed_details(batch), batch, set(stored.columns) - set(worked_out))
     return (
-        rows.where(" OR ".join(reasons))
-        .join(edits, "encounter_id", "left_anti")
-        .selectExpr("*", "'repair' AS action", _before(stored))
+        with_audit(facts, batch.id, batch.clock)
+        .withColumn("etl_loaded_date", F.coalesce("before.etl_loaded_date", "etl_loaded_date"))
+        .selectExpr(*stored.columns)
     )
 
 
-def _with_current_members(rows: DataFrame, batch: Batch, keys: Collection[str]) -> DataFrame:
-    """Look up ``keys`` again. A fact keeps its specialty for as long as it keeps its provider."""
-    resolved = build_facts(rows.drop(*keys), {}, batch, keys)
-    if "specialty_key" not in keys:
-        return resolved
-    specialty = "IF(provider_key = before.provider_key, before.specialty_key, specialty_key)"
-    return resolved.withColumn("specialty_key", F.expr(specialty))
-
-
-def _with_current_history(
-    rows: DataFrame, batch: Batch, edits: DataFrame, history: Collection[str]
-) -> DataFrame:
-    """Recompute ``history`` for the touched patients, whose archived visits still count."""
-    patients = _touched_patients(edits)
-    archived = lookup(batch.read(ARCHIVED_VISITS), patients, "source_patient_id", "left_semi")
-    visits = rows.where("_is_touched").drop(*history).unionByName(archived, allowMissingColumns=True)
-    redone = build_facts(visits, {}, batch, history).where("action IS NOT NULL")
-    return redone.selectExpr(*rows.columns).unionByName(rows.where("_is_touched IS NOT TRUE"))
-
-
 def _with_late_performers(lines: DataFrame, batch: Batch) -> tuple[DataFrame, list[int]]:
     """``lines`` with their unknown performers looked up again, and the months where that helped."""
     is_unknown = f"performing_provider_key <=> {UNKNOWN_KEY}"
     retried = with_performer_key(lines.where(is_unknown), batch)
     (months,) = retried.where(f"NOT {is_unknown}").agg(F.collect_set("month_key")).first()
     return lines.where(f"NOT {is_unknown}").unionByName(retried), months
-
-
-def _has_grown(batch: Batch, dimension: Dimension) -> bool:
-    return batch.last_key(dimension) > batch.before.last_key(dimension)
-
-
-def _held(rows: DataFrame, columns: Collection[str]) -> list[str]:
-    return [name for name in rows.columns if name in columns]
-
-
-def _before(stored: DataFrame) -> str:
-    return f"struct({', '.join(_held(stored, _REMEMBERED))}) AS before"
-
-
-def _differs(columns: Iterable[str]) -> str:
-    return " OR ".join(f"NOT {name} <=> before.{name}" for name in columns) or "false"

@@ -17,7 +17,8 @@ from wardmart.sources.extracts import Source, delivered_on
 from wardmart.sources.schemas import ENCOUNTER_TABLES
 from wardmart.warehouse import dimension_loads, fact_loads
 from wardmart.warehouse.delivery import Delivery
-from wardmart.warehouse.fact_changes import APPLIED_CHANGES, FACT_CHANGES
+from wardmart.warehouse.fact_changes import WORKING_TABLES
+from wardmart.warehouse.fact_edits import APPLIED_CHANGES
 from wardmart.warehouse.store import Batch, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -111,4 +112,5 @@ def refresh_summary_month(
 def _create_tables(batch: Batch) -> None:
     for table in (*TABLES, QUARANTINE, APPLIED_CHANGES, ARCHIVED_VISITS):
         batch.create(table)
-    batch.drop(FACT_CHANGES)
+    for table in WORKING_TABLES:
+        batch.drop(table)

@@ -27,7 +27,7 @@ from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.model.tables import FACT
 from wardmart.model.visits import within
-from wardmart.session import reads_little
+from wardmart.session import direct_listing, reads_little
 from wardmart.sources.files import Folder
 from wardmart.sources.literals import literal_rows
 from wardmart.sources.scratch import Scratch
@@ -93,7 +93,8 @@ class Snapshot(Star):
             return literal_rows(self.spark, contents.schema)
         base = self._folder.locate(table.name)
         reader = self.spark.read.schema(f"{contents.schema}, write string").option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in contents.folders)).drop("write")
+        with direct_listing(self.spark):
+            return reader.parquet(*(f"{base}/{folder}" for folder in contents.folders)).drop("write")
 
 
 class Batch(Snapshot):
@@ -106,6 +107,10 @@ class Batch(Snapshot):
         self.clock = datetime.fromisoformat(entry.clock)
         self.scratch = scratch
 
+    def has_grown(self, table: Table) -> bool:
+        """Whether this batch has handed out new keys in ``table``."""
+        return self.last_key(table) > self.before.last_key(table)
+
     def create(self, table: Table) -> None:
         """Make ``table`` an empty table with its declared columns, and forget its keys."""
         self._tables[table.name] = Contents(table.schema)
