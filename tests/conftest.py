@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_extract import awkward_tables
+from tests.job_runs import JobRuns
 from tests.support import write_extract
 from wardmart.session import session_builder
 from wardmart.sources.scratch import CHECKPOINT_SETTING
@@ -47,6 +49,28 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extract(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=2)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request, spark, data_dir, awkward_dir, tmp_path_factory) -> Iterator[dict[str, JobRuns]]:
+    """Job results by extract. Those that the selected tests will ask for are started at once."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    runs = {
+        "sample": JobRuns(pool, spark, str(data_dir / "sf0.001")),
+        "awkward": JobRuns(pool, spark, awkward_dir, "America/New_York"),
+        "empty": JobRuns(pool, spark, write_extract(tmp_path_factory.mktemp("empty"), {})),
+    }
+    for test in request.session.items:
+        chosen = test.callspec.params if hasattr(test, "callspec") else {}
+        if "results" in chosen and "job" in chosen:
+            runs[chosen["results"]].start(chosen["job"])
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests that wait for background jobs go last."""
+    items.sort(key=lambda test: "results" in test.fixturenames)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -19,7 +19,7 @@ from wardmart.quality.control_totals import control_totals
 from wardmart.quality.screening import QUARANTINE
 from wardmart.session import run_together
 from wardmart.sources.extracts import Extract, delivered_through, overriding
-from wardmart.warehouse import fact_loads, loads
+from wardmart.warehouse import loads
 from wardmart.warehouse.archive import archive_months
 from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.store import Snapshot, Warehouse
@@ -240,14 +240,10 @@ def test_loading_again_leaves_the_same_rows(spark, loaded):
     assert after.read(QUARANTINE).count() == 1
 
 
-def test_a_load_that_fails_its_checks_is_not_published(spark, loaded, monkeypatch):
-    def load_twice(batch, source, visits, load=fact_loads.load_facts):
-        load(batch, source, visits)
-        batch.append(tables.FACT, batch.facts())
-
-    monkeypatch.setattr(fact_loads, "load_facts", load_twice)
-    with pytest.raises(integrity.IntegrityError, match=r"fact_encounters\(encounter_id\)"):
-        loads.full_load(loaded, source_of(spark, encounters=[MAY]))
+def test_a_load_that_fails_its_checks_is_not_published(spark, loaded):
+    source = source_of(spark, encounters=[MAY], providers=SMALL_EXTRACT["providers"] * 2)
+    with pytest.raises(integrity.IntegrityError, match=r"dim_provider\(provider_id\)"):
+        loads.full_load(loaded, source)
     assert loaded.snapshot().facts().count() == 4
 
 

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import pairwise
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
+from tests.job_runs import JobRuns
 from tests.support import assert_matches_sql, bag, duckdb_rows, expected, tuples
 from wardmart.model.tables import TABLES
 from wardmart.plans.catalog import JOBS
@@ -25,42 +22,12 @@ TESTED_WITHOUT_SQL = {
 }
 
 
-class Results:
-    """Runs each job once on one extract. Tiny jobs mostly wait, so several run at a time."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, time_zone: str):
-        self.spark, self.source_dir, self.time_zone = spark, source_dir, time_zone
-        self.pool = ThreadPoolExecutor(max_workers=6)
-        self._started: dict[str, Future] = {}
-
-    def start(self, job: str) -> Future:
-        if job not in self._started:
-            self._started[job] = self.pool.submit(self._run, job)
-        return self._started[job]
-
-    def __getitem__(self, job: str) -> pa.Table:
-        return self.start(job).result()
-
-    def _run(self, job: str) -> pa.Table:
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.session.timeZone", self.time_zone)
-        return JOBS[job](session, self.source_dir).toArrow()
-
-
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def results(request, spark, data_dir, awkward_dir) -> Iterator[Results]:
-    if request.param == "sample":
-        runs = Results(spark, str(data_dir / "sf0.001"), "UTC")
-    else:
-        runs = Results(spark, awkward_dir, "America/New_York")
-    for test in request.session.items:
-        chosen = test.callspec.params if hasattr(test, "callspec") else {}
-        if chosen.get("results") == request.param and "job" in chosen:
-            runs.start(chosen["job"])
-    yield runs
-    runs.pool.shutdown(cancel_futures=True)
+@pytest.fixture(params=["sample", "awkward"])
+def results(request, job_runs) -> JobRuns:
+    return job_runs[request.param]
 
 
+@pytest.mark.parametrize("results", ["sample", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("job", [job for job in JOBS if job not in TESTED_WITHOUT_SQL])
 def test_job_matches_its_sql(results, job):
     assert_matches_sql(results[job], job, results.source_dir)

@@ -94,6 +94,11 @@ def test_metrics_by_any_attributes_lose_no_fact(run, state):
     assert sum(grouped["encounter_count"].to_pylist()) == state.facts().count()
 
 
+def test_a_mistyped_location_is_no_empty_warehouse(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        cli.main(["stats", "--warehouse", str(tmp_path)])
+
+
 def test_an_installed_warehouse_takes_deliveries(spark, awkward_dir, tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     add_file(tmp_path / "delivery", "departments", [{"department_id": 1, "department_name": "New"}])

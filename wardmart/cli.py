@@ -64,6 +64,14 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse of a command. A mistyped folder must not pass for an empty warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.journal.latest().number:
+        raise SystemExit(f"there is no warehouse in {args.warehouse}; install or load one first")
+    return warehouse
+
+
 @_command("install", "--warehouse")
 def _install(spark: SparkSession, args: Namespace) -> Outcome:
     """Create the twelve tables with their unknown members, giving up their earlier content."""
@@ -82,7 +90,7 @@ def _load(spark: SparkSession, args: Namespace) -> Outcome:
 def _daily(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge one day's extract; run it again to resume after a stop."""
     source = Extract(spark, args.source).validated(*loads.DAILY_TABLES, *ENCOUNTER_DETAIL_TABLES)
-    loads.daily_load(Warehouse(spark, args.warehouse), source, args.day)
+    loads.daily_load(_existing(spark, args), source, args.day)
     return f"The extract of {args.day} is loaded"
 
 
@@ -92,7 +100,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> Outcome:
     source = Extract(spark, args.source).validated(*ENCOUNTER_DETAIL_TABLES)
     rows = Extract(spark, args.delivery)
     steps = Delivery(rows.validated(*rows), source).steps()
-    Warehouse(spark, args.warehouse).run_batch(args.label, steps, once=True)
+    _existing(spark, args).run_batch(args.label, steps, once=True)
     return f"The delivery {args.label} is loaded"
 
 
@@ -100,7 +108,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> Outcome:
 def _stream(spark: SparkSession, args: Namespace) -> Outcome:
     """Load the change files that have arrived since the last run."""
     source = Extract(spark, args.source).validated(args.table, *ENCOUNTER_DETAIL_TABLES)
-    warehouse, changes = Warehouse(spark, args.warehouse), source.stream(args.table)
+    warehouse, changes = _existing(spark, args), source.stream(args.table)
     stream_changes(warehouse, changes, source, args.table, args.every).awaitTermination()
     return f"All files of {args.table} are loaded"
 
@@ -108,34 +116,34 @@ def _stream(spark: SparkSession, args: Namespace) -> Outcome:
 @_command("refresh-summary", "--warehouse", "--year", "--month")
 def _refresh_summary(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace one month of the monthly summary from the fact."""
-    return loads.refresh_summary_month(Warehouse(spark, args.warehouse), args.year, args.month)
+    return loads.refresh_summary_month(_existing(spark, args), args.year, args.month)
 
 
 @_command("refresh-ages", "--warehouse", "--as-of")
 def _refresh_ages(spark: SparkSession, args: Namespace) -> Outcome:
     """Bring the patients' ages and age bands up to date."""
     as_of = args.as_of or date.today()
-    Warehouse(spark, args.warehouse).run_batch("ages", partial(refresh_ages, as_of=as_of))
+    _existing(spark, args).run_batch("ages", partial(refresh_ages, as_of=as_of))
     return f"Ages are as of {as_of}"
 
 
 @_command("archive", "--warehouse", "--archive", "--before")
 def _archive(spark: SparkSession, args: Namespace) -> Outcome:
     """Move old months of the fact and the bridges to an archive."""
-    archive_months(Warehouse(spark, args.warehouse), Warehouse(spark, args.archive), args.before)
+    archive_months(_existing(spark, args), Warehouse(spark, args.archive), args.before)
     return f"The months before {args.before} are archived"
 
 
 @_command("stats", "--warehouse")
 def _stats(spark: SparkSession, args: Namespace) -> Outcome:
     """Count the rows of the twelve tables."""
-    return integrity.table_stats(Warehouse(spark, args.warehouse).snapshot())
+    return integrity.table_stats(_existing(spark, args).snapshot())
 
 
 @_command("verify", "--warehouse")
 def _verify(spark: SparkSession, args: Namespace) -> Outcome:
     """Check all keys and unknown members, then show the monthly control totals."""
-    state = Warehouse(spark, args.warehouse).snapshot()
+    state = _existing(spark, args).snapshot()
     integrity.verify_tables(state)
     return control_totals(state).orderBy("month_key")
 
@@ -143,7 +151,7 @@ def _verify(spark: SparkSession, args: Namespace) -> Outcome:
 @_command("reconcile", "--warehouse", "--source")
 def _reconcile(spark: SparkSession, args: Namespace) -> Outcome:
     """Compare monthly volume and revenue with the full extract that was loaded."""
-    state = Warehouse(spark, args.warehouse).snapshot()
+    state = _existing(spark, args).snapshot()
     return reconcile(Extract(spark, args.source), state).orderBy("month_key")
 
 
@@ -152,20 +160,20 @@ def _batches(spark: SparkSession, args: Namespace) -> Outcome:
     """List the starts, finished steps and completions of all batches."""
     return "\n".join(
         f"{entry.batch_id:6d}  {entry.clock}  {entry.label}  {entry.status}  {list(entry.steps)}"
-        for entry in Warehouse(spark, args.warehouse).journal.entries()
+        for entry in _existing(spark, args).journal.entries()
     )
 
 
 @_command("superseded", "--warehouse")
 def _superseded(spark: SparkSession, args: Namespace) -> Outcome:
     """List the data folders that are no longer part of any table."""
-    return "\n".join(Warehouse(spark, args.warehouse).superseded_folders())
+    return "\n".join(_existing(spark, args).superseded_folders())
 
 
 @_command("report", "report", "--warehouse", "--year")
 def _report(spark: SparkSession, args: Namespace) -> Outcome:
     """Run one of the standard reports."""
-    state = Warehouse(spark, args.warehouse).snapshot()
+    state = _existing(spark, args).snapshot()
     if args.report in YEARLY_REPORTS:
         return YEARLY_REPORTS[args.report](state, args.year)
     return REPORTS[args.report](state)
@@ -174,13 +182,13 @@ def _report(spark: SparkSession, args: Namespace) -> Outcome:
 @_command("metrics", "--warehouse", "--by", "--measures")
 def _metrics(spark: SparkSession, args: Namespace) -> Outcome:
     """Compute standard measures by any attributes."""
-    return metrics_by(Warehouse(spark, args.warehouse).snapshot(), args.by, args.measures)
+    return metrics_by(_existing(spark, args).snapshot(), args.by, args.measures)
 
 
 @_command("sql", "sql", "--warehouse")
 def _sql(spark: SparkSession, args: Namespace) -> Outcome:
     """Run a Spark SQL query."""
-    state = Warehouse(spark, args.warehouse).snapshot()
+    state = _existing(spark, args).snapshot()
     views.register_tables(state, QUARANTINE)
     views.register_views(state)
     return spark.sql(args.sql)

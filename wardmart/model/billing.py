@@ -23,7 +23,8 @@ def counts_as_revenue(statuses: Iterable[str] = REVENUE_STATUSES) -> Column:
 def current_bills(billing: DataFrame, *extra: Column) -> DataFrame:
     """Per encounter, its latest bill whatever the status, plus ``extra`` aggregates of its bills."""
     assigned = billing.where("encounter_id IS NOT NULL")
-    return latest_by(assigned, ["encounter_id"], "billing_id", *extra)
+    reported = ("claim_amount", "allowed_amount", "claim_status")
+    return latest_by(assigned, ["encounter_id"], "billing_id", *extra, apart=reported)
 
 
 def with_billing(visits: DataFrame, bills: DataFrame) -> DataFrame:

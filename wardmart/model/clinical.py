@@ -83,15 +83,14 @@ def procedure_links(
     Lines are numbered within their encounter by date, then procedure id, then line id. A missing
     date counts as the unknown date, and a procedure that is not listed as the unknown one.
     """
-    lines = (
-        procedures.dropDuplicates(["line_id"])
-        .withColumnRenamed("performing_provider_id", "source_provider_id")
-        .withColumns(
-            {
-                "procedure_date": F.expr(f"coalesce(procedure_date, DATE '{UNKNOWN_DATE}')"),
-                "procedure_quantity": F.expr("coalesce(procedure_quantity, 1)"),
-            }
-        )
+    # By id, unused columns are pruned; with the text column, comparing whole rows is faster.
+    is_whole = "procedure_modifier" in columns
+    once = procedures.distinct() if is_whole else procedures.dropDuplicates(["line_id"])
+    lines = once.withColumnRenamed("performing_provider_id", "source_provider_id").withColumns(
+        {
+            "procedure_date": F.expr(f"coalesce(procedure_date, DATE '{UNKNOWN_DATE}')"),
+            "procedure_quantity": F.expr("coalesce(procedure_quantity, 1)"),
+        }
     )
     if "performing_provider_key" in columns:
         lines = with_performer_key(lines, star)

@@ -90,7 +90,7 @@ def encounter_type_members(spark: SparkSession) -> DataFrame:
 
 def current_patients(patients: DataFrame) -> DataFrame:
     """Each patient's newest saved version, as delivered."""
-    return latest_by(patients, ["patient_id"], "change_id")
+    return latest_by(patients, ["patient_id"], "change_id", apart=("date_of_birth", "gender"))
 
 
 def gender_code(gender: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +14,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
-def latest_by(rows: DataFrame, keys: Sequence[str], version: str, *extra: Column) -> DataFrame:
+def latest_by(
+    rows: DataFrame, keys: Sequence[str], version: str, *extra: Column, apart: Collection[str] = ()
+) -> DataFrame:
     """Per key, the row with the greatest ``version``, plus any ``extra`` aggregates of the key.
 
     ``version`` is never null, and rows that share it are copies. This is an aggregate and not a
-    window, so each task forwards one row per key however many versions a hot key has, and columns
-    that the caller does not use are pruned from the scan.
+    window, so each task forwards one row per key however many versions a hot key has.
+
+    A row travels fastest as one struct, but Spark cannot prune inside it. Columns that are often
+    wanted on their own can be kept ``apart``; a query of only those skips the struct altogether.
     """
-    values = [
-        F.expr(f"max_by({name}, {version}) AS {name}") for name in rows.columns if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*values, *extra)
+    packed = [name for name in rows.columns if name not in keys and name not in apart]
+    latest = rows.groupBy(*keys).agg(
+        F.expr(f"max_by(struct({', '.join(packed)}), {version}) AS _packed"),
+        *(F.expr(f"max_by({name}, {version}) AS {name}") for name in apart),
+        *extra,
+    )
+    columns = [f"_packed.{name}" if name in packed else name for name in rows.columns]
+    return latest.selectExpr(*columns, *latest.columns[len(keys) + 1 + len(apart) :])

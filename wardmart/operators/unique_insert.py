@@ -33,7 +33,7 @@ def insert_ignore(
     depend on nothing outside themselves, so after a pass that got little done, one task settles up
     to ``one_task_rows`` of them in turn. The passes go on until no row waits.
     """
-    waiting = scratch.stage(_unblocked(offered.dropDuplicates(list(order)), target, unique))
+    waiting = scratch.stage(_unblocked(offered.distinct(), target, unique))
     taken = [waiting.where("false")]
     left, in_turn = waiting.count(), False
     while left:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wardmart.model import codes
 from wardmart.model.declarations import Field
-from wardmart.model.dimensions import current_patients
-from wardmart.operators.sets import union_all
+from wardmart.operators.sets import latest_by, union_all
 from wardmart.quality import checks
 from wardmart.quality.checks import ForeignKey, UniqueKey
 from wardmart.sources.extracts import Source, overriding
@@ -116,9 +115,10 @@ def orphans(source: Source) -> DataFrame:
 
 def duplicates(source: Source) -> DataFrame:
     """How far the delivered rows are from the keys that the warehouse needs to be unique."""
+    record_numbers = source["patients"].select("patient_id", "change_id", "mrn")
     tables = overriding(
         source,
-        current_patients=current_patients(source["patients"]),
+        current_patients=latest_by(record_numbers, ["patient_id"], "change_id"),
         distinct_bills=without_repeats(source, "billing"),
     )
     return checks.duplicate_counts(tables, UNIQUE_KEYS)

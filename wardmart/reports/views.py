@@ -12,6 +12,7 @@ from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.reports.measures import DISCHARGED, metrics_by
 
+# The columns of the wide view, by where they come from, in the order in which it shows them.
 _IDENTITY = ("encounter_key", "encounter_id", "encounter_date", "discharge_date")
 _CALENDAR = (
     "calendar_date",
@@ -47,6 +48,8 @@ _MEASURES = (
     "is_first_visit",
 )
 _AUDIT = ("etl_batch_id", "etl_loaded_date")
+
+# What the two aggregate views group by.
 _MONTH_AND_ORGANIZATION = (
     "year",
     "quarter",

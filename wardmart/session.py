@@ -52,12 +52,15 @@ def direct_listing(spark: SparkSession) -> Iterator[None]:
         yield
         return
     with _listing_lock:
-        usual = spark.conf.get(_LISTING_SETTING)
+        usual = spark.conf.get(_LISTING_SETTING, None)
         spark.conf.set(_LISTING_SETTING, 2**31 - 1)
         try:
             yield
         finally:
-            spark.conf.set(_LISTING_SETTING, usual)
+            if usual is None:
+                spark.conf.unset(_LISTING_SETTING)
+            else:
+                spark.conf.set(_LISTING_SETTING, usual)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,7 +14,7 @@ from wardmart.model.declarations import Dimension, Table
 from wardmart.model.facts import build_facts, with_audit
 from wardmart.model.summary import monthly_summary, summary_inputs
 from wardmart.model.tables import ARCHIVED_VISITS, DIMENSIONS, FACT, MONTHLY_SUMMARY
-from wardmart.model.visits import admitted_visits, with_date_keys
+from wardmart.model.visits import whole_visits, with_date_keys
 from wardmart.operators.keys import assign_keys
 from wardmart.quality.screening import QUARANTINE, rejected_rows, screen
 from wardmart.session import run_together
@@ -32,7 +32,7 @@ def hand_out_keys(
     """
 
     def keyed_visits() -> DataFrame:
-        visits = admitted_visits(source["encounters"])
+        visits = whole_visits(source["encounters"])
         return batch.scratch.stage(assign_keys(visits, "encounter_key", ["encounter_id"]))
 
     jobs = [keyed_visits, partial(load_dimensions, batch, source, as_of, dimensions)]
