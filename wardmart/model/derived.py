@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.functions.dates import Period
+from wardmart.functions.dates import UNKNOWN_KEY, Period
 from wardmart.model.clinical import bridge_rows
 from wardmart.model.declarations import Dimension, Table
-from wardmart.model.dimensions import as_dimension, members
+from wardmart.model.dimensions import as_dimension, cleaned_providers, members
 from wardmart.model.facts import AUDIT_COLUMNS, build_facts, with_audit
 from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
 from wardmart.model.star import Star
 from wardmart.model.summary import monthly_summary, summary_inputs
-from wardmart.model.tables import BRIDGES, DIM_PATIENT, DIM_SPECIALTY, FACT, MONTHLY_SUMMARY
+from wardmart.model.tables import BRIDGES, DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY, FACT, MONTHLY_SUMMARY
 from wardmart.model.visits import admitted_visits, within
+from wardmart.operators.joins import lookup
 from wardmart.sources.extracts import Source
 
 _GIVEN_WHEN_STORED = ("bridge_key", "etl_loaded_date")
@@ -43,7 +44,6 @@ class DerivedStar(Star):
         self.as_of = as_of
         self._stamp = (1, datetime.combine(as_of, time()))
         self._stored = dict(stored or {})
-        self._dimensions: dict[Dimension, DataFrame] = {}
 
     def read(self, table: Table, *columns: str) -> DataFrame:
         if table is FACT:
@@ -57,7 +57,7 @@ class DerivedStar(Star):
             owners = self.facts("encounter_id", "encounter_key", "month_key")
             rows = bridge_rows(table, self.source, owners, self, columns)
         else:
-            rows = self._dimension(table)
+            rows = self._dimension(table, columns or table.columns)
         return rows.selectExpr(*columns) if columns else rows
 
     def facts(
@@ -82,13 +82,21 @@ class DerivedStar(Star):
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """Key lookups go straight to the source ids and skip the cleaning of other columns."""
-        if dimension in self._stored or attributes not in ((), ("specialty_key",)):
+        if dimension in self._stored or attributes:
             return super().members(dimension, *attributes)
-        keyed = _keyed_by_id(self.source[dimension.source], dimension)
-        if attributes:
-            keyed = self.resolve(keyed, DIM_SPECIALTY)
-        keyed = keyed.selectExpr(dimension.member_id, dimension.key, *attributes)
-        return keyed.distinct() if dimension is DIM_PATIENT else keyed
+        ids = self.source[dimension.source].select(dimension.member_id)
+        return _keyed_by_id(ids.distinct() if dimension is DIM_PATIENT else ids, dimension)
+
+    def resolve(
+        self, rows: DataFrame, dimension: Dimension, *attributes: str, by: str | None = None
+    ) -> DataFrame:
+        """A provider's specialty takes two lookups in tables of known size, not one in their join."""
+        if dimension in self._stored or attributes != ("specialty_key",):
+            return super().resolve(rows, dimension, *attributes, by=by)
+        providers = _keyed_by_id(self.source["providers"].select("provider_id", "specialty_id"), dimension)
+        placed = lookup(rows, providers, {by or "provider_id": "provider_id"})
+        known = placed.fillna({dimension.key: UNKNOWN_KEY})
+        return self.resolve(known, DIM_SPECIALTY).drop("specialty_id")
 
     def describe(
         self, rows: DataFrame, dimension: Dimension, *attributes: str, by: str | None = None
@@ -98,11 +106,13 @@ class DerivedStar(Star):
             return rows.withColumn(dimension.member_id, F.col(by or dimension.key))
         return super().describe(rows, dimension, *attributes, by=by)
 
-    def _dimension(self, dimension: Dimension) -> DataFrame:
-        if dimension not in self._dimensions:
+    def _dimension(self, dimension: Dimension, columns: Collection[str]) -> DataFrame:
+        needs_organization = any(name.startswith(("specialty_", "department_")) for name in columns)
+        if dimension is DIM_PROVIDER and not needs_organization:
+            rows = cleaned_providers(self.source["providers"])
+        else:
             rows = members(dimension, self.source, self, self.as_of)
-            self._dimensions[dimension] = as_dimension(_keyed_by_id(rows, dimension), dimension)
-        return self._dimensions[dimension]
+        return as_dimension(_keyed_by_id(rows, dimension), dimension.only(dimension.key, *columns))
 
 
 def _keyed_by_id(rows: DataFrame, dimension: Dimension) -> DataFrame:

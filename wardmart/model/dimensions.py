@@ -123,11 +123,15 @@ def with_ages_on(dim_patient: DataFrame, as_of: date) -> DataFrame:
 
 def provider_members(providers: DataFrame, star: Star) -> DataFrame:
     """Rows of ``providers`` or of their changes, with specialty and department copied in."""
+    return with_specialty_and_department(cleaned_providers(providers), star)
+
+
+def cleaned_providers(providers: DataFrame) -> DataFrame:
+    """Providers with tidy names and credential. Those of the full extract have always been valid."""
     if "effective_date" not in providers.columns:
         providers = providers.withColumn("effective_date", day_literal(UNKNOWN_DATE))
     credential = or_default(tidy("credential"), DIM_PROVIDER.unknown["credential"])
-    cleaned = providers.withColumns({**_names(DIM_PROVIDER), "credential": credential})
-    return with_specialty_and_department(cleaned, star)
+    return providers.withColumns({**_names(DIM_PROVIDER), "credential": credential})
 
 
 def with_specialty_and_department(providers: DataFrame, star: Star) -> DataFrame:

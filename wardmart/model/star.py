@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.functions.dates import UNKNOWN_KEY, Period, month_key
+from wardmart.functions.dates import UNKNOWN_KEY, Period
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.tables import DIM_DATE
 from wardmart.operators.joins import lookup
@@ -55,9 +55,9 @@ class Star(ABC):
         """
         if dimension is DIM_DATE and by is None and "month_key" in rows.columns:
             # Joining on the month too lets a filter on any calendar attribute prune stored months.
-            days = self.read(DIM_DATE).withColumn("month_key", month_key("calendar_date"))
-            keys = ["date_key", "month_key"]
-            return rows.join(F.broadcast(days.select(*keys, *attributes)), keys)
+            month = F.expr(f"IF(date_key = {UNKNOWN_KEY}, date_key, int(date_key DIV 100))")
+            days = self.read(DIM_DATE, "date_key", *attributes).withColumn("month_key", month)
+            return rows.join(F.broadcast(days), ["date_key", "month_key"])
         described = self.read(dimension, dimension.key, *attributes)
         if dimension.source is None:
             described = F.broadcast(described)  # The calendar and the visit types never grow.

@@ -21,12 +21,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardmart.operators.hot_keys import HotKeys, find_hot_keys, lot
 from wardmart.operators.joins import lookup, shuffle_key
 from wardmart.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 8
+# The cuts become constants of the plan, so their number is bounded. Fewer only make slices larger.
+MAX_CUTS = 30_000
+# Sampling several rows for each cut makes the slices more even.
+DRAWS_PER_CUT = 8
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -168,19 +173,24 @@ def _with_slice(
 ) -> DataFrame:
     """Add ``_slice``: how many cuts a row of a hot key has reached, and 0 for all other rows."""
     place = F.struct(hot.column, *order)
-    wanted = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
-    drawn = (
-        rows.where(hot.match() & (lot(identity) < wanted / hot.rows))
-        .limit(2 * wanted)
-        .agg(F.sort_array(F.collect_list(place)).alias("cuts"))
-    )
-    cuts = json.loads(drawn.select(F.to_json("cuts", _EXACT_TIMES)).first()[0])
+    cuts = _draw_cuts(rows, hot, place, identity)
+    level_type = ArrayType(rows.select(place).schema[0].dataType)
 
     # A binary search with one projection per level of its tree, which keeps it in generated code.
     rows = rows.withColumns({"_place": F.when(hot.match(), place), "_slice": F.lit(0)})
     for height in reversed(range(len(cuts).bit_length())):
         level_json = json.dumps(cuts[2**height - 1 :: 2 ** (height + 1)])
-        level = F.from_json(F.lit(level_json), drawn.schema["cuts"].dataType, _EXACT_TIMES)
+        level = F.from_json(F.lit(level_json), level_type, _EXACT_TIMES)
         is_reached = F.get(level, "_slice") <= F.col("_place")
         rows = rows.withColumn("_slice", F.col("_slice") * 2 + F.when(is_reached, 1).otherwise(0))
     return rows.drop("_place")
+
+
+def _draw_cuts(rows: DataFrame, hot: HotKeys, place: Column, identity: Sequence[str]) -> list[dict]:
+    """Evenly spaced ``place``s among the rows of the hot keys, ascending; twice MAX_CUTS at most."""
+    wanted = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_CUTS)
+    draws = wanted * DRAWS_PER_CUT
+    sample = rows.where(hot.match() & (lot(identity) < draws / hot.rows)).limit(2 * draws)
+    in_order = F.sort_array(F.collect_list(place))
+    cuts = F.filter(in_order, lambda _, index: index % DRAWS_PER_CUT == DRAWS_PER_CUT - 1)
+    return json.loads(sample.agg(F.to_json(cuts, _EXACT_TIMES)).first()[0])

@@ -37,7 +37,8 @@ def drilldown(star: Star) -> DataFrame:
             total("procedure_quantity * relative_value_units").alias("work_units"),
         )
     )
-    providers = star.members(DIM_PROVIDER, "specialty_key").where(f"provider_key != {UNKNOWN_KEY}")
+    ids = star.members(DIM_PROVIDER).where(f"provider_key != {UNKNOWN_KEY}").select("provider_id")
+    providers = star.resolve(ids, DIM_PROVIDER, "specialty_key")
     work = (
         star.describe(providers, DIM_SPECIALTY, "specialty_name")
         .join(attended, "provider_key", "left")

@@ -28,10 +28,11 @@ PROCEDURE_TEXTS = ("cpt_code", "cpt_description")
 
 def attributed(visits: DataFrame, source: Source) -> DataFrame:
     """The visits whose provider has a listed specialty, with its ``specialty_name``."""
+    # One table at a time: Spark knows the size of each, but not that of their join.
+    providers = source["providers"].select("provider_id", "specialty_id")
+    placed = lookup(visits, providers, {"source_provider_id": "provider_id"}, "inner")
     names = source["specialties"].select("specialty_id", "specialty_name")
-    providers = lookup(source["providers"], names, "specialty_id", "inner")
-    on = {"source_provider_id": "provider_id"}
-    return lookup(visits, providers.select("provider_id", "specialty_name"), on, "inner")
+    return lookup(placed, names, "specialty_id", "inner").drop("specialty_id")
 
 
 def monthly_encounters(source: Source, year: int) -> DataFrame:
