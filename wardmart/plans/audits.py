@@ -48,8 +48,8 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Extract(spark, source_dir)
 
     def split(batch: Batch) -> None:
-        facts, archived = admitted_visits(source["encounters"]), batch.read(ARCHIVED_VISITS)
-        screened = screening.screen(source, ENCOUNTER_TABLES, facts, archived)
+        facts = batch.scratch.stage(admitted_visits(source["encounters"]).select("encounter_id"))
+        screened = screening.screen(source, ENCOUNTER_TABLES, facts, batch.read(ARCHIVED_VISITS))
         outputs = {Table(f"accepted_{n}"): screening.accepted_rows(t) for n, t in screened.items()}
         outputs[screening.QUARANTINE] = screening.rejected_rows(screened, batch.id)
         run_together(spark, [partial(batch.replace, *output) for output in outputs.items()])

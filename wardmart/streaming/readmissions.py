@@ -12,7 +12,7 @@ from wardmart.functions.dates import calendar_days, follows_within, time_block
 from wardmart.model.codes import READMISSION_DAYS
 from wardmart.model.declarations import Field, Table
 from wardmart.model.history import prior_discharges
-from wardmart.model.visits import admitted_visits
+from wardmart.model.visits import IS_INPATIENT, as_visits
 from wardmart.operators.joins import lookup
 from wardmart.session import run_together
 from wardmart.streaming.sink import stream_into
@@ -46,22 +46,24 @@ def stream_encounters(
     warehouse: Warehouse, encounters: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep :data:`READMISSIONS` current from a stream of ``encounters``."""
+    stays = as_visits(encounters.where("patient_id IS NOT NULL AND encounter_date IS NOT NULL"))
 
     def step_for(rows: DataFrame) -> Step:
-        return partial(detect_readmissions, encounters=rows)
+        return partial(_detect_readmissions, stays=rows)
 
-    return stream_into(warehouse, "stays", encounters, step_for, every)
+    narrow = stays.where(IS_INPATIENT).select(*SEEN_STAYS.columns)
+    return stream_into(warehouse, "stays", narrow, step_for, every)
 
 
-def detect_readmissions(batch: Batch, encounters: DataFrame, days: int = READMISSION_DAYS) -> None:
-    """Record the new stays among ``encounters``, and look again at the admissions that they affect.
+def _detect_readmissions(batch: Batch, stays: DataFrame, days: int = READMISSION_DAYS) -> None:
+    """Record the new ones among ``stays``, and look again at the admissions that they affect.
 
     A new stay bears on its own admission, and on those within ``days`` after its discharge. Only
     these stretches of a patient's time line are revisited, however long the rest of it is.
     """
     seen = batch.read(SEEN_STAYS)
-    arriving = admitted_visits(encounters.where("patient_id IS NOT NULL"), inpatient_only=True)
-    new = batch.scratch.stage(arriving.select(*seen.columns).join(seen, "encounter_id", "left_anti"))
+    arriving = stays.dropDuplicates(["encounter_id"])
+    new = batch.scratch.stage(arriving.join(seen, "encounter_id", "left_anti"))
 
     admitted_in, discharged_in = time_block("encounter_date", days), time_block("discharge_date", days)
     affected = F.array(admitted_in, discharged_in, discharged_in + 1)

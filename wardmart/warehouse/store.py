@@ -124,12 +124,10 @@ class Batch(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``. Once many small appends have piled up, they are compacted."""
-        folders = self._contents(table).folders
-        if len({folder.partition("/")[0] for folder in folders}) < COMPACT_AFTER_APPENDS:
-            self._write(table, rows, kept=folders)
-        else:
-            together = self.read(table).unionByName(table.conform(rows) if table.fields else rows)
-            self.replace(table, together.hint("rebalance"))
+        self._write(table, rows, kept=self._contents(table).folders)
+        writes = {folder.partition("/")[0] for folder in self._contents(table).folders}
+        if len(writes) > COMPACT_AFTER_APPENDS:
+            self.replace(table, self.read(table).hint("rebalance"))
 
     def replace_months(self, table: Table, months: Collection[int], rows: DataFrame) -> None:
         """Empty ``months`` and add ``rows``. Rows of other months join those already there."""
