@@ -7,13 +7,14 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_file, assert_matches_sql, bag, final_plan, tuples
+from tests.awkward_extract import DAILY_EXTRACTS
+from tests.support import add_file, assert_matches_sql, bag, expected, final_plan, tuples
 from wardmart import cli
 from wardmart.functions.dates import Period
 from wardmart.model import tables
 from wardmart.plans.common import REPORTING_DAY
 from wardmart.quality import integrity
-from wardmart.reports import star_questions, views
+from wardmart.reports import clinical, star_questions, views
 from wardmart.warehouse.store import Warehouse
 
 # Each report with the job whose SQL states its result.
@@ -94,6 +95,26 @@ def test_metrics_by_any_attributes_lose_no_fact(run, state):
     assert sum(grouped["encounter_count"].to_pylist()) == state.facts().count()
 
 
+def test_refreshed_aggregates_replace_the_earlier_ones(spark, location, awkward_dir):
+    for _ in range(2):
+        cli.main(["refresh-aggregates", "--warehouse", location])
+    state = Warehouse(spark, location).snapshot()
+    pairings = state.read(clinical.PAIRINGS)
+    assert pairings.count() == len(expected("materialize_diagnosis_procedure_pairs", awkward_dir))
+    assert_matches_sql(clinical.top_pairs_from_pairings(pairings, state), "warehouse_top_pairs", awkward_dir)
+
+
+def test_history_can_be_started_on_any_day(run, location, awkward_dir):
+    for day in DAILY_EXTRACTS:
+        cli.main(["keep-history", "--warehouse", location, "--source", awkward_dir, "--day", str(day)])
+    assert_matches_sql(run("sql", "TABLE dim_provider_history"), "provider_history_type2", awkward_dir)
+
+
+def test_watched_revenue_uses_the_stored_facts(run, awkward_dir, tmp_path):
+    revenue = run("watch-revenue", "--source", awkward_dir, "--into", str(tmp_path / "revenue"))
+    assert_matches_sql(revenue, "stream_revenue", awkward_dir)
+
+
 def test_a_mistyped_location_is_no_empty_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["stats", "--warehouse", str(tmp_path)])

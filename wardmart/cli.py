@@ -14,7 +14,6 @@ from wardmart.plans.catalog import JOBS
 from wardmart.quality import integrity
 from wardmart.quality.control_totals import control_totals
 from wardmart.quality.reconciliation import reconcile
-from wardmart.quality.screening import QUARANTINE
 from wardmart.reports import views
 from wardmart.reports.catalog import REPORTS, YEARLY_REPORTS
 from wardmart.reports.measures import MEASURES, metrics_by
@@ -22,7 +21,9 @@ from wardmart.session import session_builder
 from wardmart.sources.extracts import Extract
 from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, FULL_EXTRACT_TABLES
 from wardmart.streaming.loads import stream_changes
-from wardmart.warehouse import loads
+from wardmart.streaming.readmissions import READMISSIONS, stream_encounters
+from wardmart.streaming.revenue import REVENUE, stream_bills
+from wardmart.warehouse import companions, loads
 from wardmart.warehouse.archive import archive_months
 from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.dimension_loads import refresh_ages
@@ -38,6 +39,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder with the source tables as <table>.parquet"},
     "--delivery": {"required": True, "help": "folder with the new rows of some source tables"},
     "--archive": {"required": True, "help": "folder of the archive"},
+    "--into": {"required": True, "help": "folder for the stream's result and state"},
     "--label": {"required": True, "help": "name under which the delivery is loaded only once"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "extract date, YYYY-MM-DD"},
     "--as-of": {"type": date.fromisoformat, "help": "day on which ages are taken; default today"},
@@ -51,7 +53,7 @@ _OPTIONS = {
     "--output": {"help": "write the whole result as Parquet to this new folder"},
     "report": {"choices": [*YEARLY_REPORTS, *REPORTS]},
     "job": {"choices": JOBS, "metavar": "job", "help": "a name that the command 'jobs' lists"},
-    "sql": {"help": "a query over the twelve tables, the three views and etl_quarantine"},
+    "sql": {"help": "a query over any stored table and the three views"},
 }
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -113,6 +115,39 @@ def _stream(spark: SparkSession, args: Namespace) -> Outcome:
     return f"All files of {args.table} are loaded"
 
 
+@_command("watch-revenue", "--warehouse", "--source", "--into", "--every")
+def _watch_revenue(spark: SparkSession, args: Namespace) -> Outcome:
+    """Keep revenue by specialty and month current from arriving bills for the warehouse's facts."""
+    bills = Extract(spark, args.source).validated("billing").stream("billing")
+    results = Warehouse(spark, args.into)
+    stream_bills(results, bills, _existing(spark, args).snapshot(), args.every).awaitTermination()
+    return results.snapshot().read(REVENUE)
+
+
+@_command("watch-readmissions", "--source", "--into", "--every")
+def _watch_readmissions(spark: SparkSession, args: Namespace) -> Outcome:
+    """Keep the list of readmissions current from arriving encounters."""
+    encounters = Extract(spark, args.source).validated("encounters").stream("encounters")
+    results = Warehouse(spark, args.into)
+    stream_encounters(results, encounters, args.every).awaitTermination()
+    return results.snapshot().read(READMISSIONS)
+
+
+@_command("keep-history", "--warehouse", "--source", "--day")
+def _keep_history(spark: SparkSession, args: Namespace) -> Outcome:
+    """Merge a day's patient and provider changes into their dated versions."""
+    source = Extract(spark, args.source).validated("patients", "providers", "provider_changes")
+    companions.keep_history(_existing(spark, args), source, args.day)
+    return f"The history includes the extract of {args.day}"
+
+
+@_command("refresh-aggregates", "--warehouse")
+def _refresh_aggregates(spark: SparkSession, args: Namespace) -> Outcome:
+    """Rebuild the diagnosis and procedure pairings, the diagnosis trend and the patient sketches."""
+    companions.refresh_aggregates(_existing(spark, args))
+    return "The aggregates are refreshed"
+
+
 @_command("refresh-summary", "--warehouse", "--year", "--month")
 def _refresh_summary(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace one month of the monthly summary from the fact."""
@@ -189,7 +224,8 @@ def _metrics(spark: SparkSession, args: Namespace) -> Outcome:
 def _sql(spark: SparkSession, args: Namespace) -> Outcome:
     """Run a Spark SQL query."""
     state = _existing(spark, args).snapshot()
-    views.register_tables(state, QUARANTINE)
+    for table in state.tables():
+        state.read(table).createOrReplaceTempView(table.name)
     views.register_views(state)
     return spark.sql(args.sql)
 

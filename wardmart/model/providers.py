@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.functions.dates import UNKNOWN_DATE, day_literal
 from wardmart.model.as_delivered import PLACEMENT
 from wardmart.operators.nearest import join_as_of
 from wardmart.operators.sets import latest_by
@@ -16,6 +17,13 @@ def provider_states(providers: DataFrame, provider_changes: DataFrame) -> DataFr
     return providers.unionByName(provider_changes, allowMissingColumns=True)
 
 
+def first_states(providers: DataFrame) -> DataFrame:
+    """The full extract's providers as the first versions of a history; any change outranks them."""
+    return providers.withColumns(
+        {"change_id": F.expr("CAST(NULL AS BIGINT)"), "effective_date": day_literal(UNKNOWN_DATE)}
+    )
+
+
 def current_providers(states: DataFrame) -> DataFrame:
     """Each provider's newest state, whatever day it took effect."""
     return latest_by(states, ["provider_id"], RECENCY)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.model.declarations import Table
@@ -12,7 +10,6 @@ from wardmart.model.visits import admitted_visits
 from wardmart.plans.common import derived_star, first_batch, loaded_warehouse, open_warehouse
 from wardmart.quality import integrity, screening, source_audits
 from wardmart.quality.reconciliation import reconcile
-from wardmart.session import run_together
 from wardmart.sources.extracts import Extract
 from wardmart.sources.schemas import ENCOUNTER_TABLES, SOURCE_COLUMNS
 from wardmart.warehouse.store import Batch
@@ -52,7 +49,7 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         screened = screening.screen(source, ENCOUNTER_TABLES, facts, batch.read(ARCHIVED_VISITS))
         outputs = {Table(f"accepted_{n}"): screening.accepted_rows(t) for n, t in screened.items()}
         outputs[screening.QUARANTINE] = screening.rejected_rows(screened, batch.id)
-        run_together(spark, [partial(batch.replace, *output) for output in outputs.items()])
+        batch.replace_all(outputs)
 
     state = first_batch(open_warehouse(spark), split)
     return state.read(screening.QUARANTINE, "table_name", "encounter_id", "row_id", "reasons", "copies")

@@ -13,12 +13,11 @@ from wardmart.model.tables import DIM_DIAGNOSIS, DIM_PATIENT, DIM_PROCEDURE
 from wardmart.operators.sets import union_all
 from wardmart.reports.finance import from_summary
 from wardmart.reports.source_questions import DIAGNOSIS_TEXTS, PROCEDURE_TEXTS
-from wardmart.session import run_together
 from wardmart.sources.extracts import Source
 from wardmart.sources.text_dump import read_text_dump
 from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.dimension_loads import merge_code_release
-from wardmart.warehouse.store import Batch, Warehouse
+from wardmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +50,7 @@ def take_in_patient_dump(warehouse: Warehouse, dump_dir: str) -> DataFrame:
     """
     dump = read_text_dump(warehouse.spark, dump_dir, PATIENT_VERSIONS)
     outputs = {PATIENT_VERSIONS: dump.conformed().distinct(), CAST_FAILURES: dump.cast_failures()}
-
-    def store(batch: Batch) -> None:
-        run_together(batch.spark, [partial(batch.replace, *output) for output in outputs.items()])
-
-    state = warehouse.run_batch("patient-dump", store)
+    state = warehouse.run_batch("patient-dump", lambda batch: batch.replace_all(outputs))
     failures = state.read(CAST_FAILURES).count()
     if failures:
         log.warning("%d values in %s cannot be cast; see %s", failures, dump_dir, CAST_FAILURES.name)

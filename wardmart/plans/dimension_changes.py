@@ -7,9 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardmart.functions.dates import UNKNOWN_DATE, day_literal
 from wardmart.model.as_delivered import (
     DELIVERED_PATIENTS,
     DELIVERED_PROVIDERS,
@@ -22,6 +20,7 @@ from wardmart.model.as_delivered import (
 )
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.dimensions import unknown_member, with_specialty_and_department
+from wardmart.model.providers import first_states
 from wardmart.model.tables import DIM_PATIENT
 from wardmart.operators.sets import union_all
 from wardmart.plans.common import (
@@ -105,7 +104,7 @@ def merge_providers_type1(spark: SparkSession, source_dir: str) -> DataFrame:
         delivered = with_specialty_and_department(rows, star)
         dimension_loads.overwrite_members(batch, DELIVERED_PROVIDERS, delivered)
 
-    start = first_batch(warehouse, partial(merge, rows=_first_states(star.source["providers"])))
+    start = first_batch(warehouse, partial(merge, rows=first_states(star.source["providers"])))
     *_, end = _day_by_day(warehouse, star.source["provider_changes"], merge)
     return _outcomes(start, end, DELIVERED_PROVIDERS, PROVIDER_STATE).drop("change_id")
 
@@ -127,7 +126,7 @@ def provider_history_type2(spark: SparkSession, source_dir: str) -> DataFrame:
     def merge(batch: Batch, rows: DataFrame) -> None:
         dimension_loads.merge_history(batch, PROVIDER_HISTORY, rows, PLACEMENT)
 
-    first_batch(warehouse, partial(merge, rows=_first_states(source["providers"])))
+    first_batch(warehouse, partial(merge, rows=first_states(source["providers"])))
     *_, end = _day_by_day(warehouse, source["provider_changes"], merge)
     return end.read(PROVIDER_HISTORY)
 
@@ -179,13 +178,6 @@ def _day_by_day(warehouse: Warehouse, rows: DataFrame, merge: Merge) -> list[Sna
     ]
 
 
-def _first_states(providers: DataFrame) -> DataFrame:
-    """The full extract's providers as states that have always held and that any change outranks."""
-    return providers.withColumns(
-        {"change_id": F.expr("CAST(NULL AS BIGINT)"), "effective_date": day_literal(UNKNOWN_DATE)}
-    )
-
-
 def _outcomes(start: Snapshot, end: Snapshot, dimension: Dimension, tracked: Sequence[str]) -> DataFrame:
     """The members at the ``end``: inserted, updated or unchanged since the ``start``, with both keys."""
     state = f"struct({', '.join(tracked)})"

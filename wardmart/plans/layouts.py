@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +14,9 @@ from wardmart.operators.sets import union_all
 from wardmart.plans.common import derived_star, first_batch, open_warehouse
 from wardmart.quality.control_totals import control_totals
 from wardmart.reports.measures import described_facts
-from wardmart.session import run_together
 from wardmart.warehouse import layout
 from wardmart.warehouse.archive import archive_months
-from wardmart.warehouse.store import Batch, Snapshot
+from wardmart.warehouse.store import Snapshot
 
 _TIMES_AND_AMOUNTS = (
     "encounter_id",
@@ -86,12 +84,8 @@ def archive_old_months(spark: SparkSession, source_dir: str, before: int = 20230
         DIAGNOSIS_BRIDGE: ("encounter_key", "month_key", "diagnosis_key", "diagnosis_sequence"),
         PROCEDURE_BRIDGE: ("encounter_key", "month_key", "line_id", "procedure_date"),
     }
-
-    def store(batch: Batch) -> None:
-        writes = [partial(batch.replace, t.only(*c), star.read(t, *c)) for t, c in contents.items()]
-        run_together(spark, writes)
-
-    first_batch(stores["live"], store)
+    rows = {table.only(*columns): star.read(table, *columns) for table, columns in contents.items()}
+    first_batch(stores["live"], lambda batch: batch.replace_all(rows))
     archive_months(stores["live"], stores["archive"], before)
     totals = ("fact_rows", "diagnosis_links", "procedure_links", "total_allowed")
     return union_all(

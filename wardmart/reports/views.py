@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardmart.functions.decimals import cents, integer_ratio
 from wardmart.model import tables
 from wardmart.model.codes import READMISSION_WINDOWS
-from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.reports.measures import DISCHARGED, metrics_by
 
@@ -160,9 +159,3 @@ def register_views(star: Star, *names: str) -> None:
     """Expose the named views, or all three, to SQL in the session, replacing earlier ones."""
     for name in names or VIEWS:
         VIEWS[name](star).createOrReplaceTempView(name)
-
-
-def register_tables(star: Star, *others: Table) -> None:
-    """Expose the twelve tables, and any ``others``, to SQL in the session under their own names."""
-    for table in (*tables.TABLES, *others):
-        star.read(table).createOrReplaceTempView(table.name)

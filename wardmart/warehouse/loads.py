@@ -69,6 +69,7 @@ def full_load(
                 load_fact_and_summary,
                 *(partial(fact_loads.load_bridge, batch, source, visits, b) for b in BRIDGES),
                 partial(fact_loads.quarantine, batch, source, visits, ENCOUNTER_TABLES),
+                partial(dimension_loads.report_shared_record_numbers, batch),
             ],
         )
 
@@ -112,5 +113,5 @@ def refresh_summary_month(
 def _create_tables(batch: Batch) -> None:
     for table in (*TABLES, QUARANTINE, APPLIED_CHANGES, ARCHIVED_VISITS):
         batch.create(table)
-    for table in WORKING_TABLES:
+    for table in (*WORKING_TABLES, dimension_loads.SHARED_RECORD_NUMBERS):
         batch.drop(table)

@@ -17,6 +17,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,7 +28,7 @@ from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.model.tables import FACT
 from wardmart.model.visits import within
-from wardmart.session import direct_listing, reads_little
+from wardmart.session import direct_listing, reads_little, run_together
 from wardmart.sources.files import Folder
 from wardmart.sources.literals import literal_rows
 from wardmart.sources.scratch import Scratch
@@ -55,6 +56,10 @@ class Snapshot(Star):
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def tables(self) -> list[Table]:
+        """All stored tables, the loads' own bookkeeping included."""
+        return [Table(name) for name in sorted(self._tables)]
+
     def months(self, table: Table) -> list[int]:
         """The months in which a table stored by month has rows."""
         return sorted({_month_of(folder) for folder in self._contents(table).folders})
@@ -122,6 +127,10 @@ class Batch(Snapshot):
         """Make ``rows`` the whole content of ``table``."""
         self._write(table, rows, kept=())
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        run_together(self.spark, [partial(self.replace, *content) for content in contents.items()])
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``. Once many small appends have piled up, they are compacted."""
         self._write(table, rows, kept=self._contents(table).folders)
