@@ -12,13 +12,7 @@ from wardmart.functions.text import map_codes, map_values
 from wardmart.model.codes import ADMISSION_INDICATORS
 from wardmart.model.declarations import Table
 from wardmart.model.star import Star
-from wardmart.model.tables import (
-    DIAGNOSIS_BRIDGE,
-    DIM_DIAGNOSIS,
-    DIM_PROCEDURE,
-    DIM_PROVIDER,
-    PROCEDURE_BRIDGE,
-)
+from wardmart.model.tables import DIAGNOSIS_BRIDGE, DIM_DIAGNOSIS, DIM_PROCEDURE, DIM_PROVIDER
 from wardmart.operators.joins import lookup
 from wardmart.operators.ordered import Position, running
 from wardmart.sources.extracts import Source
@@ -51,34 +45,39 @@ def with_procedure_count(visits: DataFrame, procedures: DataFrame) -> DataFrame:
     return joined.withColumn("procedure_count", F.zeroifnull("_lines")).drop("_lines")
 
 
+def candidate_links(bridge: Table, source: Source, star: Star, columns: Collection[str]) -> DataFrame:
+    """The rows of either bridge by ``encounter_id``, before they are matched with facts."""
+    if bridge is DIAGNOSIS_BRIDGE:
+        return diagnosis_links(source["encounter_diagnoses"], star)
+    return procedure_links(source["encounter_procedures"], star, columns)
+
+
 def bridge_rows(
     bridge: Table, source: Source, facts: DataFrame, star: Star, columns: Collection[str]
 ) -> DataFrame:
-    """The rows of either bridge for ``facts``, with ``columns`` but for bridge key and load time."""
-    if bridge is DIAGNOSIS_BRIDGE:
-        return diagnosis_links(source["encounter_diagnoses"], facts, star)
-    return procedure_links(source["encounter_procedures"], facts, star, columns)
+    """The rows of either bridge for ``facts``, with ``columns`` but for bridge key and load time.
 
+    An encounter's links are weighted as one group, so its key is also their group key.
+    """
+    owners = facts.select("encounter_id", "encounter_key", "month_key")
+    links = lookup(candidate_links(bridge, source, star, columns), owners, "encounter_id", "inner")
+    group_key = "diagnosis_group_key" if bridge is DIAGNOSIS_BRIDGE else "procedure_group_key"
+    return links.withColumn(group_key, F.col("encounter_key"))
 
-def diagnosis_links(diagnoses: DataFrame, facts: DataFrame, star: Star) -> DataFrame:
-    """One row per fact, diagnosis and sequence; rows that differ in nothing else are merged."""
+
+def diagnosis_links(diagnoses: DataFrame, star: Star) -> DataFrame:
+    """One row per encounter, diagnosis and sequence; rows that differ in nothing else are merged."""
     precedence = {code: rank for rank, code in enumerate(ADMISSION_INDICATORS)}
     strongest = F.min(map_codes("present_on_admission", precedence))
-    links = (
+    return (
         _keyed_diagnoses(diagnoses, star)
         .groupBy("encounter_id", "diagnosis_key", "diagnosis_sequence")
         .agg(map_values(strongest, dict(enumerate(precedence))).alias("present_on_admission"))
     )
-    return _of_facts(links, facts).selectExpr("*", "encounter_key AS diagnosis_group_key")
 
 
-def procedure_links(
-    procedures: DataFrame,
-    facts: DataFrame,
-    star: Star,
-    columns: Collection[str] = tuple(PROCEDURE_BRIDGE.columns),
-) -> DataFrame:
-    """One row per procedure line of a fact. Lookups that ``columns`` does not need are left out.
+def procedure_links(procedures: DataFrame, star: Star, columns: Collection[str]) -> DataFrame:
+    """One row per procedure line. Lookups that ``columns`` does not need are left out.
 
     Lines are numbered within their encounter by date, then procedure id, then line id. A missing
     date counts as the unknown date, and a procedure that is not listed as the unknown one.
@@ -105,7 +104,7 @@ def procedure_links(
             {"_number": Position()},
             row_id="line_id",
         ).selectExpr("* EXCEPT (_number)", "CAST(_number AS INT) AS procedure_sequence")
-    return _of_facts(lines, facts).selectExpr("*", "encounter_key AS procedure_group_key")
+    return lines
 
 
 def with_performer_key(lines: DataFrame, star: Star) -> DataFrame:
@@ -127,8 +126,3 @@ def _diagnosis_at(sequence: int) -> Column:
         f"coalesce(min_by(diagnosis_key, diagnosis_id) FILTER (WHERE {listed}),"
         f" min(diagnosis_key) FILTER (WHERE {here}))"
     )
-
-
-def _of_facts(links: DataFrame, facts: DataFrame) -> DataFrame:
-    owners = facts.select("encounter_id", "encounter_key", "month_key")
-    return lookup(links, owners, "encounter_id", "inner")

@@ -9,14 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY, Period
-from wardmart.model.clinical import bridge_rows
+from wardmart.model.clinical import bridge_rows, candidate_links
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.dimensions import as_dimension, cleaned_providers, members
 from wardmart.model.facts import AUDIT_COLUMNS, build_facts, with_audit
 from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
 from wardmart.model.star import Star
 from wardmart.model.summary import monthly_summary, summary_inputs
-from wardmart.model.tables import BRIDGES, DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY, FACT, MONTHLY_SUMMARY
+from wardmart.model.tables import (
+    BRIDGES,
+    DIM_PATIENT,
+    DIM_PROCEDURE,
+    DIM_PROVIDER,
+    DIM_SPECIALTY,
+    FACT,
+    MONTHLY_SUMMARY,
+)
 from wardmart.model.visits import admitted_visits, within
 from wardmart.operators.joins import lookup
 from wardmart.sources.extracts import Source
@@ -80,6 +88,16 @@ class DerivedStar(Star):
             facts = within(facts, period, inpatient_only)
         return facts.selectExpr(*columns)
 
+    def links(self, bridge: Table, *columns: str) -> DataFrame:
+        """Leaving the match with facts to the caller saves shuffling the links for it."""
+        rows = candidate_links(bridge, self.source, self, columns)
+        return rows.withColumnRenamed("encounter_id", "encounter_key").selectExpr(*columns)
+
+    def procedures_done(self) -> DataFrame:
+        """The delivered lines will do, without the shuffle that removes their repeats."""
+        lines = self.resolve(self.source["encounter_procedures"], DIM_PROCEDURE)
+        return lines.selectExpr("encounter_id AS encounter_key", "procedure_key")
+
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """Key lookups go straight to the source ids and skip the cleaning of other columns."""
         if dimension in self._stored or attributes:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY, Period
 from wardmart.model.declarations import Dimension, Table
-from wardmart.model.tables import DIM_DATE
+from wardmart.model.tables import DIM_DATE, PROCEDURE_BRIDGE
 from wardmart.operators.joins import lookup
 
 
@@ -28,6 +28,14 @@ class Star(ABC):
     ) -> DataFrame:
         """The named columns of the facts, or only of those admitted in ``period`` or inpatient."""
 
+    def links(self, bridge: Table, *columns: str) -> DataFrame:
+        """A bridge's rows for a caller that joins them to facts: some may have no fact."""
+        return self.read(bridge, *columns)
+
+    def procedures_done(self) -> DataFrame:
+        """Encounter and procedure keys like :meth:`links`, for a caller that also ignores repeats."""
+        return self.links(PROCEDURE_BRIDGE, "encounter_key", "procedure_key")
+
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """Business id, surrogate key and ``attributes`` of a dimension's members."""
         return self.read(dimension, dimension.member_id, dimension.key, *attributes)

@@ -46,7 +46,8 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def split(batch: Batch) -> None:
         facts = batch.scratch.stage(admitted_visits(source["encounters"]).select("encounter_id"))
-        screened = screening.screen(source, ENCOUNTER_TABLES, facts, batch.read(ARCHIVED_VISITS))
+        archived = batch.read(ARCHIVED_VISITS)
+        screened = screening.screen(source, ENCOUNTER_TABLES, facts, archived, batch.scratch)
         outputs = {Table(f"accepted_{n}"): screening.accepted_rows(t) for n, t in screened.items()}
         outputs[screening.QUARANTINE] = screening.rejected_rows(screened, batch.id)
         batch.replace_all(outputs)

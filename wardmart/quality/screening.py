@@ -5,7 +5,8 @@ An unmatched patient, provider or code is no reason: the unknown member stands i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from wardmart.model.declarations import Field, Table
 from wardmart.operators.joins import lookup
 from wardmart.operators.sets import union_all
+from wardmart.session import reads_little, run_together
 from wardmart.sources.extracts import Source
-from wardmart.sources.schemas import SOURCE_COLUMNS, source_schema
-
-_NO_FACT = "has_fact IS NULL"
+from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, SOURCE_COLUMNS, source_schema
+from wardmart.sources.scratch import Scratch
 
 # Per source table, each reason to reject a row with the condition under which it applies.
 REASONS = {
@@ -25,9 +26,9 @@ REASONS = {
         "archived": "is_archived",
         "missing_date": "encounter_date IS NULL AND NOT is_deleted",
     },
-    "encounter_diagnoses": {"missing_sequence": "diagnosis_sequence IS NULL", "no_fact": _NO_FACT},
-    "encounter_procedures": {"no_fact": _NO_FACT},
-    "billing": {"no_fact": _NO_FACT, "superseded": "billing_id < current_billing_id"},
+    "encounter_diagnoses": {"missing_sequence": "diagnosis_sequence IS NULL", "no_fact": "lacks_fact"},
+    "encounter_procedures": {"no_fact": "lacks_fact"},
+    "billing": {"no_fact": "lacks_fact", "superseded": "billing_id < current_billing_id"},
 }
 
 # The column that tells a rejected row from the others of its encounter.
@@ -54,29 +55,27 @@ QUARANTINE = Table(
 
 
 def screen(
-    source: Source, tables: Iterable[str], facts: DataFrame, archived: DataFrame
+    source: Source, tables: Collection[str], facts: DataFrame, archived: DataFrame, scratch: Scratch
 ) -> dict[str, DataFrame]:
     """``tables`` with ``reasons``: those that apply, comma-separated, or null for a good row.
 
     ``facts`` has one row per ``encounter_id`` that is being loaded, and ``archived`` one per
     encounter that takes no more changes.
     """
-    loaded = facts.selectExpr("encounter_id", "true AS has_fact")
 
     def with_reasons(table: str) -> DataFrame:
-        rows, known = source[table], loaded
-        if table == "billing":
-            current = rows.groupBy("encounter_id").agg(F.max("billing_id").alias("current_billing_id"))
-            known = current.join(loaded, "encounter_id", "left")
-        elif table == "encounter_changes":
-            known = archived.selectExpr("encounter_id", "true AS is_archived")
-        if table != "encounters":
-            rows = lookup(rows, known, "encounter_id")
+        rows = source[table]
+        if table == "encounter_changes":
+            rows = lookup(rows, archived.selectExpr("encounter_id", "true AS is_archived"), "encounter_id")
+        elif table in ENCOUNTER_DETAIL_TABLES:
+            flawed = _flawed_encounters(rows, facts)
+            rows = lookup(rows, flawed if reads_little(rows) else scratch.stage(flawed), "encounter_id")
+            rows = rows.withColumn("lacks_fact", F.expr("lacks_fact OR encounter_id IS NULL"))
         found = [f"IF({test}, '{reason}', NULL)" for reason, test in sorted(REASONS[table].items())]
         reasons = f"nullif(concat_ws(',', {', '.join(found)}), '') AS reasons"
         return rows.selectExpr(*SOURCE_COLUMNS[table], reasons)
 
-    return {table: with_reasons(table) for table in tables}
+    return dict(zip(tables, run_together(facts.sparkSession, [partial(with_reasons, t) for t in tables])))
 
 
 def rejected_rows(screened: Mapping[str, DataFrame], batch_id: int) -> DataFrame:
@@ -101,3 +100,23 @@ def rejected_rows(screened: Mapping[str, DataFrame], batch_id: int) -> DataFrame
 def accepted_rows(screened: DataFrame) -> DataFrame:
     """The distinct rows of one table of :func:`screen` that have no reason against them."""
     return screened.where("reasons IS NULL").drop("reasons").distinct()
+
+
+def _flawed_encounters(details: DataFrame, facts: DataFrame) -> DataFrame:
+    """The encounters of ``details`` that have no fact, or several bills.
+
+    They are found from ids alone and are usually few, in which case the wide detail rows are
+    marked without being shuffled.
+    """
+    if "billing_id" in details.columns:
+        named = details.groupBy("encounter_id").agg(
+            F.expr("max(billing_id) AS current_billing_id"),
+            F.expr("min(billing_id) < max(billing_id) AS has_several"),
+        )
+    else:
+        named = details.selectExpr("encounter_id", "false AS has_several").distinct()
+    return (
+        named.join(facts.selectExpr("encounter_id", "true AS has_fact"), "encounter_id", "left")
+        .withColumn("lacks_fact", F.isnull("has_fact"))
+        .where("lacks_fact OR has_several")
+    )

@@ -35,8 +35,8 @@ def diagnosis_trend(star: Star, grain: str = "month") -> DataFrame:
     if grain == "month":
         period, links = "month_key", star.read(DIAGNOSIS_BRIDGE, *_LINK, "month_key")
     elif grain == "day":
-        days = star.facts("encounter_key", "date_key")
-        period, links = "date_key", lookup(star.read(DIAGNOSIS_BRIDGE, *_LINK), days, "encounter_key")
+        period, days = "date_key", star.facts("encounter_key", "date_key")
+        links = lookup(star.links(DIAGNOSIS_BRIDGE, *_LINK), days, "encounter_key", "inner")
     else:
         raise ValueError(f"the grain is month or day, not {grain}")
     return links.groupBy(period, "diagnosis_key").agg(
@@ -76,7 +76,7 @@ def comorbidity_cohort(star: Star, conditions: Mapping[str, Sequence[str]]) -> D
     )
     has_each = [F.bool_or(F.array_contains("conditions", name)) for name in conditions]
     cohort = (
-        lookup(star.read(DIAGNOSIS_BRIDGE, *_LINK), codes, "diagnosis_key", "inner")
+        lookup(star.links(DIAGNOSIS_BRIDGE, *_LINK), codes, "diagnosis_key", "inner")
         .groupBy("encounter_key")
         .agg(
             F.count_distinct("diagnosis_key").cast("int").alias("matching_diagnoses"),
@@ -91,7 +91,7 @@ def comorbidity_cohort(star: Star, conditions: Mapping[str, Sequence[str]]) -> D
 
 def pairings(star: Star) -> DataFrame:
     """The rows of :data:`PAIRINGS`: each diagnosis of an encounter beside each of its procedures."""
-    lines = star.read(PROCEDURE_BRIDGE, "encounter_key", "line_id", "procedure_key")
+    lines = star.links(PROCEDURE_BRIDGE, "encounter_key", "line_id", "procedure_key")
     return join_many_to_many(star.read(DIAGNOSIS_BRIDGE, *_LINK), lines, "encounter_key", "line_id")
 
 

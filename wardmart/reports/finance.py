@@ -70,7 +70,7 @@ def revenue_by_diagnosis_link(star: Star) -> DataFrame:
     An encounter without diagnoses keeps its revenue on the unknown diagnosis at sequence 0.
     """
     facts = star.facts("encounter_key", "encounter_id", "allowed_amount")
-    bridge = star.read(tables.DIAGNOSIS_BRIDGE, "encounter_key", "diagnosis_key", "diagnosis_sequence")
+    bridge = star.links(tables.DIAGNOSIS_BRIDGE, "encounter_key", "diagnosis_key", "diagnosis_sequence")
     links = star.describe(bridge, tables.DIM_DIAGNOSIS, "diagnosis_id").drop("diagnosis_key")
     order = ["diagnosis_sequence", "diagnosis_id"]
     stand_in = {"diagnosis_sequence": 0, "diagnosis_id": UNKNOWN_KEY}
@@ -87,7 +87,7 @@ def revenue_by_procedure(star: Star) -> DataFrame:
     """Revenue per procedure, each encounter's money being spread evenly over its lines."""
     facts = star.facts("encounter_key", "allowed_amount")
     columns = ("encounter_key", "procedure_key", "procedure_date", "line_id")
-    lines = star.identify(star.read(tables.PROCEDURE_BRIDGE, *columns), tables.DIM_PROCEDURE)
+    lines = star.identify(star.links(tables.PROCEDURE_BRIDGE, *columns), tables.DIM_PROCEDURE)
     order = ["procedure_date", "procedure_id", "line_id"]
     totals = (
         allocate(facts, lines, "encounter_key", "allowed_amount", order)

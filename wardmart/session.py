@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 SMALL_INPUT_SETTING = "spark.wardmart.smallInputBytes"
 SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
+_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 # These only affect speed. Every job gives the same result in a session without them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,7 +26,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide the skew.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    _SKEWED_BLOCKS: "5",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily load compiles several hundred classes and needs the same ones again for the next day.
@@ -67,6 +69,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def can_split_skewed_joins(spark: SparkSession) -> bool:
+    """Whether the session is set up to notice and split the hot keys of a join."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    sees_sizes = shuffle_partitions(spark) <= 2000 or float(spark.conf.get(_SKEWED_BLOCKS, "-1")) > 0
+    return sees_sizes and all(spark.conf.get(switch).lower() == "true" for switch in switches)
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all that ``rows`` reads is so small that no key in it can overload a task.
 

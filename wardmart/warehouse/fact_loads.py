@@ -59,7 +59,7 @@ def load_bridge(batch: Batch, source: Source, visits: DataFrame, bridge: Table)
 
 def quarantine(batch: Batch, source: Source, facts: DataFrame, tables: Collection[str]) -> None:
     """Add the rows of ``tables`` that cannot be loaded beside ``facts`` to the quarantine."""
-    screened = screen(source, tables, facts, batch.read(ARCHIVED_VISITS))
+    screened = screen(source, tables, facts, batch.read(ARCHIVED_VISITS), batch.scratch)
     batch.append(QUARANTINE, rejected_rows(screened, batch.id))
 
 

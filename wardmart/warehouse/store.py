@@ -28,7 +28,7 @@ from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.model.tables import FACT
 from wardmart.model.visits import within
-from wardmart.session import direct_listing, reads_little, run_together
+from wardmart.session import can_split_skewed_joins, direct_listing, reads_little, run_together
 from wardmart.sources.files import Folder
 from wardmart.sources.literals import literal_rows
 from wardmart.sources.scratch import Scratch
@@ -179,6 +179,8 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.journal = Journal(Folder(spark, self.folder.locate("_journal")))
         self._opened: dict[str, tuple[Contents, DataFrame]] = {}
+        if not can_split_skewed_joins(spark):
+            log.warning("this session cannot split joins on hot keys; see wardmart.session_builder")
 
     def snapshot(self) -> Snapshot:
         """The tables as the last completed batch left them."""
