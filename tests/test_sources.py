@@ -56,6 +56,17 @@ def test_source_tables_survive_a_dump(spark, awkward_dir, tmp_path, name):
     assert bag(read_text_dump(spark, str(tmp_path / "dump"), table).conformed()) == bag(rows)
 
 
+def test_a_dump_may_have_windows_line_ends_but_no_broken_records(spark, tmp_path):
+    table = Table("t", (Field("id", "bigint"), Field("note", "string")))
+    (tmp_path / "windows.csv").write_bytes(b'id,note\r\n1,"a\r\nb"\r\n2,\r\n')
+    rows = read_text_dump(spark, str(tmp_path / "windows.csv"), table).conformed()
+    assert tuples(rows) == [(1, "a\r\nb"), (2, None)]
+    # Deliberately corrupted: the record has one value too many.
+    (tmp_path / "broken.csv").write_text("id,note\n1,a,b\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_text_dump(spark, str(tmp_path / "broken.csv"), table).conformed().collect()
+
+
 def test_a_patient_dump_takes_defaults_and_reports_bad_values(warehouse, tmp_path):
     # Made-up patients; the second one's birth date is deliberately impossible.
     (tmp_path / "patients.csv").write_text(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ from wardmart.streaming.loads import stream_patients
 from wardmart.streaming.readmissions import READMISSIONS, stream_encounters
 from wardmart.streaming.revenue import REVENUE, stream_bills
 from wardmart.streaming.sink import stream_into
+from wardmart.warehouse.store import Warehouse
 
 
 def arrivals(spark, folder: Path, table: str):
@@ -61,6 +63,16 @@ def test_the_streamed_load_does_not_depend_on_the_split(spark, tmp_path):
     assert_matches_sql(facts, "stream_daily_load", source_dir)
 
 
+def test_a_lost_checkpoint_loses_no_file(spark, warehouse, tmp_path):
+    for number, versions in enumerate(arrivals(spark, tmp_path, "patients")):
+        copy = tmp_path / f"without-checkpoint-{number}"
+        stream_patients(warehouse, versions).awaitTermination()
+        shutil.copytree(warehouse.folder.path, copy, ignore=shutil.ignore_patterns("_streams"))
+        warehouse = Warehouse(spark, str(copy))
+    patients = warehouse.snapshot().read(DELIVERED_PATIENTS).withColumn("gender", gender_code("gender"))
+    assert_matches_sql(patients, "stream_patient_dimension", tmp_path)
+
+
 def test_a_micro_batch_that_is_replayed_is_applied_once(spark, warehouse, tmp_path, monkeypatch):
     log = Table("log")
     add_file(tmp_path, "billing", [{"billing_id": 1}])

@@ -56,14 +56,19 @@ class TextDump:
         return [f for f in self.table.fields if f.name in dumped and f.spark_type != "string"]
 
 
-def read_text_dump(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> TextDump:
+def read_text_dump(spark: SparkSession, path: str, table: Table) -> TextDump:
     """Open a CSV file, or a folder of them, whose header names some of the columns of ``table``.
 
-    Values may span lines, so each file is read by one task; dumps of size come as many files.
+    Values may span lines, so each file is read by one task; dumps of size come as many files. A
+    record with too few or too many values fails the read, as nothing in it can be trusted.
     """
     # Spark reads its null marker as null even when quoted, so the marker must never occur.
-    options = {"multiLine": True, "enforceSchema": False, "nullValue": uuid4().hex}
-    return TextDump(spark.read.options(**_DIALECT | options | {"lineSep": line_end}).csv(path), table)
+    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid4().hex}
+    reader = spark.read.options(**_DIALECT, **options)
+    text = reader.csv(path)
+    if text.columns[-1].endswith("\r"):
+        text = reader.option("lineSep", "\r\n").csv(path)
+    return TextDump(text, table)
 
 
 def _fails(field: Field) -> str:
