@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, assert_matches_sql, final_plan, tuples
+from tests.support import as_if_large, assert_matches_sql, bag, final_plan, tuples
 from wardmart.operators.joins import join_many_to_many, lookup
 from wardmart.operators.keys import assign_keys
 from wardmart.operators.ordered import Position, running
@@ -68,6 +68,17 @@ def test_a_lookup_in_an_aggregate_can_still_be_split(session):
     assert "skew=true" in final_plan(regrouped)
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_lookup_is_salted_where_it_cannot_be_split(session, hot_key):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = skewed(session, hot_key)
+    evens = session.range(0, ROWS, 2).selectExpr("int(id) AS number", "id + 1 AS successor")
+    assert largest_share(lookup(rows, evens, {"key": "number"})) < 0.15
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        plain = rows.join(evens, F.expr("key = number"), how).drop("number")
+        assert bag(lookup(rows, evens, {"key": "number"}, how)) == bag(plain)
+
+
 @pytest.mark.parametrize(
     "job",
     [

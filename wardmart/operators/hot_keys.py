@@ -27,9 +27,9 @@ class HotKeys:
     hashes: tuple[int, ...]
     rows: float
 
-    def match(self) -> Column:
-        """Whether a row has one of the hot keys. Null can be one of them."""
-        return F.expr(f"xxhash64({self.column}) IN ({', '.join(map(str, self.hashes))})")
+    def match(self, key: str | None = None) -> Column:
+        """Whether the column, or another ``key`` of its type, is hot. Null can be a hot key."""
+        return F.expr(f"xxhash64({key or self.column}) IN ({', '.join(map(str, self.hashes))})")
 
 
 def lot(identity: Sequence[str]) -> Column:

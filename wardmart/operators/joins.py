@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import follows_within, time_block
-from wardmart.operators.hot_keys import find_hot_keys, lot
-from wardmart.session import shuffle_partitions
+from wardmart.operators.hot_keys import HotKeys, find_hot_keys
+from wardmart.session import can_split_skewed_joins, reads_little, shuffle_partitions
 
 # How many partners a row of a many-to-many join is taken to have when looking for heavy keys.
 ASSUMED_PARTNERS = 100
@@ -35,31 +35,35 @@ def lookup(
     Otherwise adaptive execution splits each oversized partition of ``rows`` over many tasks. It
     only does so for a join that has both of its shuffles to itself, and passes over one that
     inherits the partitioning of an aggregate on the same key, or hands its own on to one. Joining
-    on :func:`shuffle_key` matches the same rows and rules out both.
+    on :func:`shuffle_key` matches the same rows and rules out both. In a session that is not set up
+    to split skewed joins, the hot keys are looked for and salted instead.
     """
     names = [on] if isinstance(on, str) else list(on)
-    theirs = on if isinstance(on, Mapping) else {name: name for name in names}
-    hidden = {name: f"_their_{name}" for name in names}
-    first, *others = names
+    theirs = dict(on) if isinstance(on, Mapping) else {name: name for name in names}
+    first = names[0]
+    if not can_split_skewed_joins(rows.sparkSession) and not reads_little(table):
+        hot = find_hot_keys(rows, first, rows.columns)
+        if hot:
+            rows, table = _salted(rows, table, hot, theirs[first], rows.columns)
+            theirs["_salt"] = "_salt"
+
+    hidden = {name: f"_their_{name}" for name in theirs}
     equalities = [f"{shuffle_key(first)} = {shuffle_key(hidden[first])}"]
-    equalities += [f"{name} = {hidden[name]}" for name in others]
-    renamed = table.withColumnsRenamed({theirs[name]: hidden[name] for name in names})
-    return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*hidden.values())
+    equalities += [f"{name} = {hidden[name]}" for name in theirs if name != first]
+    renamed = table.withColumnsRenamed({theirs[name]: hidden[name] for name in theirs})
+    return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop("_salt", *hidden.values())
 
 
 def join_many_to_many(few: DataFrame, many: DataFrame, on: str, row_id: str) -> DataFrame:
     """An inner join in which a key has several rows on both sides; ``row_id`` identifies ``many``'s.
 
-    Adaptive execution judges skew by a join's input, but here a modest input can have a huge
-    output. So heavy keys are salted: their rows of ``many`` are dealt out over all partitions, and
-    their rows of ``few`` are repeated for each.
+    Adaptive execution measures skew by a join's input, but here a modest input can have a huge
+    output. So heavy keys are always salted.
     """
     hot = find_hot_keys(many, on, [row_id], work_per_row=ASSUMED_PARTNERS)
     if not hot:
         return few.join(many, on)
-    salts = F.when(hot.match(), shuffle_partitions(many.sparkSession)).otherwise(1)
-    dealt = many.withColumn("_salt", F.least(F.floor(lot([row_id]) * salts), salts - 1))
-    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt, repeated = _salted(many, few, hot, on, [row_id])
     return repeated.join(dealt, [on, "_salt"]).drop("_salt")
 
 
@@ -77,3 +81,14 @@ def join_following(
     placed = later.withColumn("_block", time_block(moment, days))
     pairs = reaching.join(placed, [on, "_block"])
     return pairs.where(follows_within(start, moment, days)).drop("_block")
+
+
+def _salted(
+    many: DataFrame, few: DataFrame, hot: HotKeys, few_key: str, identity: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt``: hot rows of ``many`` get one of all values, and hot rows of ``few`` each of them."""
+    partitions = shuffle_partitions(many.sparkSession)
+    one = F.when(hot.match(), F.pmod(F.hash(*identity), partitions)).otherwise(0)
+    is_hot = hot.match(f"CAST({few_key} AS {many.schema[hot.column].dataType.simpleString()})")
+    each = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
+    return many.withColumn("_salt", one), few.withColumn("_salt", each)
