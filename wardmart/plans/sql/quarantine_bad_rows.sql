@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT 'encounters' AS table_name, encounter_id, NULL::BIGINT AS row_id,
            if(encounter_date IS NULL, 'missing_date', NULL) AS missing, false AS is_superseded, copies
     FROM (SELECT *, count(*) AS copies FROM encounters GROUP BY ALL)
@@ -20,5 +20,5 @@ FROM (SELECT table_name, encounter_id, row_id,
                           NULL, 'no_fact'),
                        if(is_superseded, 'superseded', NULL)) AS reasons,
              copies
-      FROM judged)
+      FROM screened)
 WHERE reasons != ''

@@ -27,7 +27,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide the skew.
     _SKEWED_BLOCKS: "5",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily load compiles several hundred classes and needs the same ones again for the next day.
     "spark.sql.codegen.cache.maxEntries": "4000",
