@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,15 @@ def shared_folder(spark: SparkSession) -> Folder:
 
     Only a local session, whose executors share one disk, may fall back to a temporary folder.
     """
-    context = spark.sparkContext
-    location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not location:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardmart-"))
-        location = context.getCheckpointDir()
-    return Folder(spark, location)
+    location = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not location and not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return Folder(spark, location or _temporary_folder())
+
+
+@cache
+def _temporary_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='wardmart-')}"
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
@@ -40,13 +42,17 @@ class Scratch:
         self._parent = shared_folder(spark)
         self._name = f"wardmart-scratch-{uuid4().hex}"
 
+    def new_path(self) -> str:
+        """An unused path inside this folder."""
+        return self._parent.locate(f"{self._name}/{uuid4().hex}")
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and continue from the written copy.
 
         This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint,
         the copy is columnar and of known size, so later steps prune it and pick their joins by it.
         """
-        path = self._parent.locate(f"{self._name}/{uuid4().hex}")
+        path = self.new_path()
         rows.write.parquet(path)
         return self._parent.spark.read.schema(rows.schema).parquet(path)
 
