@@ -35,6 +35,12 @@ _ENDED_BY = {
 }
 _NAMING = frozenset(("class", "id", "role", "itemprop", "aria-label"))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that sites commonly use to name what is not the article. How much they count is learned.
+_FURNITURE = re.compile(
+    r"\b(ads?|nav|side|share|tags)\b|advert|adsby|sponsor|promo|banner|comment|repl[yi]|respons[^i]|discuss|disqus"
+    r"|sidebar|widget|related|footer|masthead|menu|navbar|navigat|breadcrumb|cookie|consent|notice|newsletter"
+    r"|subscri|signup|social|popup|modal"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _SENTENCE_ENDS = tuple('.!?:"”’»)。！？')
@@ -76,7 +82,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.parents, self.depths, self.tags = [], [], []
         self.texts, self.text_nodes, self.linked = [], [], []
-        self.named_nodes, self.names, self.controls = [], [], []
+        self.named_nodes, self.names, self.furniture, self.controls = [], [], [], []
 
     def add_page(self, html: str) -> int:
         """Returns the page's number of nodes."""
@@ -155,7 +161,10 @@ class _TreeBuilder(HTMLParser):
     def _add_names(self, node: int, attrs: list[tuple[str, str | None]]) -> None:
         """The words of an element's class, id and role. Cut to six letters, their word forms coincide."""
         naming = " ".join(value for name, value in attrs if value and name in _NAMING)
-        for word in sorted({word[:6].lower() for word in _NAME_WORD.findall(naming)}):
+        words = [word.lower() for word in _NAME_WORD.findall(naming)]
+        if _FURNITURE.search(" ".join(words)):
+            self.furniture.append(node)
+        for word in sorted({word[:6] for word in words}):
             self.named_nodes.append(node)
             self.names.append(crc32(word.encode()))
 
@@ -212,10 +221,12 @@ def _shape_features(
     _, kind, alike = np.unique(above << 33 | tag << 1 | is_record, return_inverse=True, return_counts=True)
     first_child_tag = np.where(np.roll(parent, -1) == node, np.roll(tag, -1), 0)
     records = np.bincount(parent[is_record], minlength=count)
-    is_group = n_texts > 1
+    is_group, is_furniture = n_texts > 1, np.isin(node, builder.furniture)
     return [
         tag,
         tag + 3 * tag[above],
+        2 * holds_headline + is_furniture,
+        (2 * side + is_group) * 2 + is_furniture,
         2 * first_child_tag + is_group,
         4 * tag + side,
         2 * magnitude(length, 12) + is_group,

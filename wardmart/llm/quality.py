@@ -3,7 +3,8 @@
 Two bag-of-n-grams models are counted, one on documents labelled good and one on the whole corpus.
 A document's importance weight is its likelihood under the first over that under the second. The
 ``k`` highest log weights after adding Gumbel noise are a sample without replacement, drawn in
-proportion to the weights.
+proportion to the weights. A long document weighs what an average passage of it does, since otherwise
+its length would blow any slight accident of vocabulary up into a verdict.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BUCKET_BITS = 18
 MAX_EXAMPLES = 50_000
 # Pseudo-counts that pull the ratio of a sparsely seen bucket towards 1.
 SMOOTHING = 20.0
+PASSAGE_TOKENS = 128
+_HELD_OUT_ONE_IN = 3
 _STEPS_PER_UNIT = 16
 
 
@@ -65,7 +68,7 @@ class ImportanceModel:
                 text, unigram, bigram = _ngram_buckets(block["text"])
                 n_tokens = np.bincount(text, minlength=len(block))
                 total = np.bincount(text, self.log_ratio[unigram] + self.log_ratio[bigram], len(block))
-                log_weight = pa.array(total.astype(float), mask=n_tokens == 0)
+                log_weight = pa.array(total / np.maximum(n_tokens / PASSAGE_TOKENS, 1), mask=n_tokens == 0)
                 yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": n_tokens, "log_weight": log_weight})
 
         return id_and_text(docs).mapInArrow(weigh_texts, "doc_id long, n_tokens long, log_weight double")
@@ -84,11 +87,14 @@ def resample_by_importance(
     good labels nothing else is rejected. Rows without an id are left out, and rows that share an id
     and a text are kept or rejected together. Other columns are ignored.
     """
-    weighed = keep(ImportanceModel.fit(docs, labels, max_examples, seed).weigh(docs))
-    quota = {"corpus": 0, "quota": _likely_good(weighed, labels) if k is None else k}
+    # The model flatters its own examples, so others have to show how low a good document can weigh.
+    is_held_out = F.lit(k is None) & (uniform("doc_id", seed, "held out") * _HELD_OUT_ONE_IN < 1)
+    weighed = keep(ImportanceModel.fit(docs, labels.where(~is_held_out), max_examples, seed).weigh(docs))
+    if k is None:
+        k = _likely_good(weighed, labels.where(is_held_out | (F.col("quality") == 0)))
     gumbel = -F.log(-F.log(uniform("doc_id", seed, "quality")))
     ranked = weighed.withColumns({"corpus": F.lit(0), "rank": -(F.col("log_weight") + gumbel), "one": F.lit(1)})
-    quotas = literal_rows(docs.sparkSession, "corpus int, quota bigint", [quota])
+    quotas = literal_rows(docs.sparkSession, "corpus int, quota bigint", [{"corpus": 0, "quota": k}])
     return mark_lowest(ranked, quotas, "corpus", "rank", "one", "kept").select(*weighed.columns, "kept")
 
 
@@ -99,14 +105,15 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataF
 
 def _likely_good(weighed: DataFrame, labels: DataFrame) -> int:
     """How many documents lie above the weight that misjudges the fewest labelled ones."""
-    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    vote = F.expr(f"CASE quality WHEN 1 THEN {_HELD_OUT_ONE_IN} WHEN 0 THEN -1 END")
+    verdicts = labels.groupBy("doc_id").agg(F.max(vote).alias("vote"))
     # On this nearly logarithmic scale, any log weights make a few hundred steps at most.
     step = F.floor(F.asinh("log_weight") * _STEPS_PER_UNIT).alias("step")
     steps = sorted(
         weighed.where(F.col("log_weight").isNotNull())
         .join(verdicts, "doc_id", "left")
         .groupBy(step)
-        .agg(F.count("*").alias("size"), F.zeroifnull(F.sum(2 * F.col("quality") - 1)).alias("net_good"))
+        .agg(F.count("*").alias("size"), F.zeroifnull(F.sum("vote")).alias("net_good"))
         .collect()
     )
     # A text that is no less likely under the target model is never rejected.
