@@ -62,4 +62,5 @@ def repetitive_corpus(seed: int) -> list[str]:
         part = " ".join(passage[first : first + lot.choice((19, 20, 21, 70, 150))])
         texts.append(f"{prose(lot, lot.randrange(30), 3)}\n{part}\t {prose(lot, lot.randrange(30), 3)}")
     twice = prose(lot, 90)
-    return [*texts, f"{twice} {prose(lot, 5)} {twice}", prose(lot, 2500, 2), "la " * 19, "la " * 21, (prose(lot, 7) + " ") * 30]
+    periodic = ["la " * 19, "la " * 21, (prose(lot, 7) + " ") * 30]
+    return [*texts, f"{twice} {prose(lot, 5)} {twice}", prose(lot, 2500, 2), *periodic]

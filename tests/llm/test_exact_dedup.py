@@ -28,7 +28,9 @@ def test_identical_texts_keep_their_largest_id(spark):
     assert all(row.digest == sha256((dict(rows)[row.doc_id] or "").encode()).hexdigest() for row in found)
 
 
-@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.length(text).cast("string")], ids=["sound", "colliding"])
+@pytest.mark.parametrize(
+    "digest", [exact_dedup.sha256, lambda text: F.length(text).cast("string")], ids=["sound", "colliding"]
+)
 def test_state_outlasts_restarts_and_bytes_decide(spark, tmp_path, digest):
     source, location = str(tmp_path / "new documents"), tmp_path / "stream"
     waves = [[(5, "aa"), (6, "bb"), (7, "bb"), (8, None)], [(1, "aa"), (9, "bb"), (2, "cc")], [(3, "cc"), (4, "")]]

@@ -30,9 +30,11 @@ def classes_by_brute_force(texts: dict[int, str], threshold: Fraction, width: in
     for doc_id, text in texts.items():
         words = [word.lower() for word in words_of(text)]
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-    pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    roots = least_reachable(sets, ((a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])))
-    return {doc_id: (len(shingles), roots[doc_id]) for doc_id, shingles in sets.items()}
+    sizes = {doc_id: len(shingles) for doc_id, shingles in sets.items()}
+    pairs = combinations(filter(sizes.get, sets), 2)
+    links = [(a, b) for a, b in pairs if (both := len(sets[a] & sets[b])) >= threshold * (sizes[a] + sizes[b] - both)]
+    roots = least_reachable(sets, links)
+    return {doc_id: (size, roots[doc_id]) for doc_id, size in sizes.items()}
 
 
 def corpus_around_the_threshold(seed: int) -> list[str]:
@@ -49,7 +51,9 @@ def corpus_around_the_threshold(seed: int) -> list[str]:
     return [*texts, long, edited(lot, long, 3000), "Only THREE words", "only  three\nwords", "É a", "é a"]
 
 
-@pytest.mark.parametrize(("threshold", "width", "block_shingles"), [("3/4", 5, 1 << 18), ("3/4", 5, 3000), ("1/2", 3, 8000)])
+@pytest.mark.parametrize(
+    ("threshold", "width", "block_shingles"), [("3/4", 5, 1 << 18), ("3/4", 5, 3000), ("1/2", 3, 8000)]
+)
 def test_classes_equal_those_from_all_pairs(spark, threshold, width, block_shingles):
     rows, threshold = with_odd_rows(corpus_around_the_threshold(block_shingles)), Fraction(threshold)
     found = near_duplicate_classes(documents(spark, rows), float(threshold), width, block_shingles).collect()

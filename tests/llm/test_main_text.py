@@ -64,7 +64,8 @@ def test_marginals_equal_a_sum_over_all_labellings():
     child, wanted = np.flatnonzero(forest.parent >= 0), np.zeros((len(forest.parent), len(STATES)))
     for states in map(np.array, product(STATES, repeat=len(forest.parent))):
         score = model.node_weights[states[forest.feature_nodes], forest.features].sum()
-        score += model.edge_weights[forest.is_text[child].astype(int), states[forest.parent[child]], states[child]].sum()
+        edges = (forest.is_text[child].astype(int), states[forest.parent[child]], states[child])
+        score += model.edge_weights[edges].sum()
         wanted[np.arange(len(states)), states] += np.exp(score)
     assert model.marginals(forest)[0] == pytest.approx(wanted / wanted[0].sum())
 

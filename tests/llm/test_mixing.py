@@ -85,5 +85,6 @@ def test_the_selection_ends_where_sorting_would_end_it(spark):
             wanted += [at] if 2 * left >= weight else []
             left -= weight
     ranked = spark.createDataFrame([*rows, (-1, 2, None, 1), (-2, 9, 0.0, 1)], "at long, g long, r double, w long")
-    found = mark_lowest(ranked, spark.createDataFrame(list(quotas.items()), "g long, quota double"), "g", "r", "w", "taken")
+    limits = spark.createDataFrame(list(quotas.items()), "g long, quota double")
+    found = mark_lowest(ranked, limits, "g", "r", "w", "taken")
     assert ids_of(found.where("taken").collect()) == sorted(wanted)

@@ -34,7 +34,8 @@ def test_every_text_comes_back_from_its_pieces(spark, vocabulary):
 
 def test_a_draw_depends_on_id_and_seed_but_not_on_the_other_rows(spark, vocabulary):
     def drawn(rows, partitions, seed):
-        return {row.doc_id: row.piece_ids for row in encode_pieces(documents(spark, rows, partitions), vocabulary, seed=seed).collect()}
+        encoded = encode_pieces(documents(spark, rows, partitions), vocabulary, seed=seed)
+        return {row.doc_id: row.piece_ids for row in encoded.collect()}
 
     rows = list(enumerate([TEXTS[0] * 20] * 30 + TEXTS))
     first = drawn(rows, 1, seed=0)

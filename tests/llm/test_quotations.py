@@ -23,7 +23,8 @@ def quoting(text: str) -> str:
 
 
 def test_levels_are_told_apart_however_they_are_marked():
-    text = "Kim wrote:\r\n> Ash wrote:\n>> Deep\n> > down.\n>\n> First?\nYes.\n> Second?\n\nNo, a > b. As I wrote:\nnever."
+    text = "Kim wrote:\r\n> Ash wrote:\n>> Deep\n> > down.\n>\n> First?\nYes.\n> Second?\n\n"
+    text += "No, a > b. As I wrote:\nnever."
     assert quote_levels(text) == {0: "Yes.\n\nNo, a > b. As I wrote:\nnever.", 1: "First?\n\nSecond?", 2: "Deep\ndown."}
 
 
@@ -52,8 +53,10 @@ def test_a_random_forest_of_replies_is_rebuilt(spark):
 def test_nested_quotes_settle_doubts_and_odd_rows_have_a_place(spark):
     yes_to_tea, yes_to_cake = (f"Yes please.\n{quoting(offer)}" for offer in ("Tea?", "Cake?"))
     long = " ".join(f"Sentence {number}." for number in range(20_000))
-    rows = [(1, None, None, "Tea?"), (2, 2, "user", "Cake?"), (3, 3, "assistant", yes_to_tea), (4, 3, "assistant", yes_to_cake)]
-    rows += [(5, 5, "user", f"Here.\n{quoting(yes_to_tea)}"), (6, 6, "user", quoting(f"Never archived.\n{quoting('Cake?')}"))]
+    rows = [(1, None, None, "Tea?"), (2, 2, "user", "Cake?")]
+    rows += [(3, 3, "assistant", yes_to_tea), (4, 3, "assistant", yes_to_cake)]
+    rows += [(5, 5, "user", f"Here.\n{quoting(yes_to_tea)}")]
+    rows += [(6, 6, "user", quoting(f"Never archived.\n{quoting('Cake?')}"))]
     rows += [(7, 7, "user", None), (8, 8, "user", "> Me.\nMe."), (9, 9, "user", long), (10, 10, "user", quoting(long))]
     found = conversations(spark, [*rows, rows[2], (None, 0, "user", "Tea?")])
     assert {key: row.reply_to for key, row in found.items() if row.reply_to} == {3: 1, 4: 2, 5: 3, 6: 2, 10: 9}

@@ -106,5 +106,6 @@ def test_suffixes_come_out_sorted_even_if_hashes_collide(modulus, monkeypatch):
         order, common = suffix_sort.sort_suffixes(data, starts, ends, group, modulus)
         found = [(group[at], data[starts[at] : ends[at]].tobytes()) for at in order]
         assert sorted(order) == list(range(200)) and found == sorted(found)
-        assert common[1:].tolist() == [len(commonprefix([a[1], b[1]])) * (a[0] == b[0]) for a, b in zip(found, found[1:])]
+        shared = [len(commonprefix([a[1], b[1]])) * (a[0] == b[0]) for a, b in zip(found, found[1:])]
+        assert common.tolist() == [0, *shared]
     assert all(verdicts) == (modulus == suffix_sort.MODULUS)

@@ -29,7 +29,8 @@ def best_by_brute_force(queries, candidates, k, skip_own_id=True) -> list[tuple]
 
 
 def assert_exact(spark, queries, candidates, k, skip_own_id=True, **options):
-    frames = [spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS score", "2 AS query_block") for rows in (queries, candidates)]
+    clashing = ("1 AS score", "2 AS query_block")
+    frames = [spark.createDataFrame(rows, VECTORS).selectExpr("*", *clashing) for rows in (queries, candidates)]
     found = top_inner_products(*frames, k, skip_own_id, **options).collect()
     assert sorted(map(tuple, found)) == best_by_brute_force(queries, candidates, k, skip_own_id)
 

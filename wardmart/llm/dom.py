@@ -214,7 +214,8 @@ def _shape_features(
     side = np.where(holds_headline, 1, 2 + (node > headline[page])) * (headline[page] > 0)
     # How much prose lies between the headline and a node tells the article from what follows it.
     passed = np.cumsum(prose * is_text) - prose * is_text
-    since_headline = np.maximum(passed - passed[np.maximum(headline[page], root)] - prose[headline[page]] * (side > 0), 0)
+    since_headline = np.maximum(passed - passed[headline[page]] - prose[headline[page]], 0)
+    since_headline = np.where(side > 0, since_headline, passed - passed[root])
 
     # Comments and teasers are records: siblings of one tag that each hold a few text blocks.
     is_record = (n_texts >= 2) & (n_texts <= 6) & (parent >= 0)

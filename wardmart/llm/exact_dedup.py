@@ -95,7 +95,8 @@ class DedupStream:
             arrivals = self._digested(self._read(entries.where("digest IS NULL").select("arrived_in")))
             prefix = F.xxhash64("digest")
             witnesses = entries.where("digest IS NOT NULL").select("digest", "witness", prefix.alias("prefix"))
-            placed = workspace.stage(lookup(arrivals.withColumn("prefix", prefix), witnesses, ["prefix", "digest"], "inner"))
+            placed = lookup(arrivals.withColumn("prefix", prefix), witnesses, ["prefix", "digest"], "inner")
+            placed = workspace.stage(placed)
             hits = placed.where("row != witness.row OR file != witness.file")
             ledger = placed.join(self._collisions(hits, workspace), ["row", "file"], "left")
             ledger = ledger.selectExpr("doc_id", "digest", "witness.doc_id AS witness_id", "differing_text")

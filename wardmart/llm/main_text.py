@@ -54,7 +54,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float
             content = model.marginals(parsed.forest)[0][parsed.text_nodes, CONTENT]
             for number in np.flatnonzero(content > min_probability):
                 kept[parsed.text_pages[number]].append(parsed.texts[number])
-            yield pa.record_batch({"page_id": block["page_id"], "url": block["url"], "text": list(map("\n".join, kept))})
+            texts = ["\n".join(lines) for lines in kept]
+            yield pa.record_batch({"page_id": block["page_id"], "url": block["url"], "text": texts})
 
     return (
         pages.where("page_id IS NOT NULL")

@@ -21,6 +21,11 @@ from wardmart.operators.ordered import Position, running
 Weights = Mapping[str | None, float] | Sequence[float]
 """By source, where one that is not named weighs nothing; or a cycle over the sorted sources, null last."""
 
+# A target a rounding error short of a whole copy must still give finite odds.
+_ALL_BUT_CERTAIN = 1 - 1e-12
+# By default a document of this many words is liked half as much as a very short one.
+_HALF_LIKED_WORDS = 1000
+
 
 def plan_mix(
     docs: DataFrame,
@@ -52,7 +57,7 @@ def plan_mix(
             size.alias("size"),
             liking.cast("double").alias("liking"),
         )
-    ).withColumn("liking", F.coalesce("liking", 1 / (1 + F.col("size") / 1000)))
+    ).withColumn("liking", F.coalesce("liking", 1 / (1 + F.col("size") / _HALF_LIKED_WORDS)))
     sources = _targets(_weighted_sources(sized, weights), total_share, max_copies)
 
     # As a struct, a null source matches itself.
@@ -60,7 +65,7 @@ def plan_mix(
     placed = lookup(sized.withColumns(key), sources.withColumns(key).drop("source"), list(key), "inner")
     # The tilt averages to nothing over a source's words, and keeps probabilities between 0 and 1.
     rest = F.try_divide("quota", "source_size")
-    inclusion = rest + rest * (1 - rest) * (F.col("liking") - F.col("mean_liking"))
+    inclusion = F.least(rest + rest * (1 - rest) * (F.col("liking") - F.col("mean_liking")), F.lit(_ALL_BUT_CERTAIN))
     lot = uniform("doc_id", seed, "mixing")
     pareto_rank = F.when((F.col("size") > 0) & (rest > 0), _log_odds(lot) - _log_odds(inclusion))
     columns = ["doc_id", "size", "source_size", "target", "source", "number", "certain"]
@@ -72,7 +77,9 @@ def plan_mix(
     )
 
 
-def mix_sources(docs: DataFrame, weights: Weights, total_share: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, total_share: float = 1.0, max_copies: int = 2, seed: int = 0
+) -> DataFrame:
     """The rows of ``docs``, each as many times as :func:`plan_mix` takes it."""
     plan = plan_mix(docs, weights, total_share, max_copies, seed=seed)
     copies = plan.groupBy("doc_id").agg(F.max("copies").alias("copies"))

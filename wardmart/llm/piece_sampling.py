@@ -46,7 +46,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, s
         trie = pd.Index(vocabulary.steps)
         for block in blocks(batches, limit=_BLOCK_BYTES):
             texts = block["text"].cast(pa.binary())
-            prefixed = pc.if_else(pc.equal(texts, b""), texts, pc.binary_join_element_wise(vocabulary.prefix, texts, b""))
+            prefixes = pc.if_else(pc.equal(texts, b""), b"", vocabulary.prefix)
+            prefixed = pc.binary_join_element_wise(prefixes, texts, b"")
             piece_ids = _sample(Bytes.of(prefixed), block["lot"].to_numpy().view(np.uint64), vocabulary, trie, alpha)
             yield pa.record_batch(
                 {

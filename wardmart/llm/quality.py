@@ -39,7 +39,9 @@ class ImportanceModel:
     log_ratio: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> ImportanceModel:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0
+    ) -> ImportanceModel:
         """Count all of ``docs``, and up to ``max_examples`` of those that have ``quality`` 1 in ``labels``.
 
         The bound lets their ids be broadcast, so one scan counts both models and no text is shuffled.

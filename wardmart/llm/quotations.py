@@ -28,7 +28,9 @@ CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
-_PASSAGE = pa.schema({"message_id": pa.int64(), "passage": pa.int64(), "level": pa.int32(), "share": pa.float64(), "in_context": pa.bool_()})
+_PASSAGE = pa.schema(
+    {"message_id": "int64", "passage": "int64", "level": "int32", "share": "float64", "in_context": "bool"}
+)
 
 
 def build_conversations(messages: DataFrame, min_share: float = 0.5, turn_format: str = CHAT_TURN) -> DataFrame:
@@ -94,7 +96,7 @@ def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             levels = {depth: _sentences(said) for depth, said in quote_levels(text).items()}
             for depth, sentences in levels.items():
                 if total := sum(map(len, sentences)):
-                    rows += [(message_id, hashed(sentence), depth, len(sentence) / total, False) for sentence in sentences]
+                    rows += [(message_id, hashed(one), depth, len(one) / total, False) for one in sentences]
                     rows.append((message_id, hashed(*sentences, "", *levels.get(depth + 1, ())), depth, 0.0, True))
         if rows:
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_PASSAGE)

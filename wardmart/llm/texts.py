@@ -16,7 +16,9 @@ BLOCK_BYTES = 1 << 19
 SPACE = 0x20
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of at most ``limit`` bytes of text. A longer row is a block of its own."""
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)

@@ -77,7 +77,8 @@ def _blocks_needed(rows: DataFrame, block_values: int) -> int:
 def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Put each row into one of its side's blocks, and send that block to every block of the other side."""
     block = F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int").alias(own)
-    tiles = rows.select("vec_id", "vector", block, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+    partners = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
+    tiles = rows.select("vec_id", "vector", block, partners)
     # A tile's work far exceeds its bytes, so its partitions are not left to be merged by size.
     return tiles.repartition(shuffle_partitions(rows.sparkSession), "query_block", "candidate_block")
 

@@ -51,7 +51,8 @@ class TreeModel:
     def marginals(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         """Each node's probability by state, and by its parent's state and its own together."""
         count = len(forest.parent)
-        belief = np.stack([np.bincount(forest.feature_nodes, row[forest.features], count) for row in self.node_weights], 1)
+        by_state = [np.bincount(forest.feature_nodes, row[forest.features], count) for row in self.node_weights]
+        belief = np.stack(by_state, axis=1)
         pair = self.edge_weights[forest.is_text.astype(int)]
         # Upward, each node sums out its own state. What remains is its state given its parent's.
         for level in forest.levels[:0:-1]:

@@ -42,8 +42,9 @@ class Vocabulary:
         byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         if not all(model.is_byte(byte_ids.tolist())):
             raise ValueError(f"{path} has no byte fallback, so it cannot spell every text")
-        is_text = ~np.any([kind(ids) for kind in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)], 0)
-        spellings = [piece.replace("▁", " ").encode() * int(keep) for piece, keep in zip(model.id_to_piece(ids), is_text)]
+        special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+        is_text = ~np.any([kind(ids) for kind in special], axis=0)
+        spellings = [model.id_to_piece(one).replace("▁", " ").encode() if is_text[one] else b"" for one in ids]
         trie = _trie(spellings)
 
         scores = np.array(model.get_score(ids))
