@@ -44,6 +44,8 @@ ERAS = [
     datetime(2025, 12, 22),
     datetime(2034, 12, 22),
 ]
+ADDED_DATES = [date(2016, 1, 1), date(2021, 12, 31), date(2022, 1, 1), None]
+PAYMENT_DATES = [None, date(2020, 1, 31), date(2024, 3, 1), date(2026, 2, 28), date(2027, 1, 1)]
 BIRTH_DATES = [
     None,
     date(1900, 1, 1),
@@ -58,7 +60,7 @@ BIRTH_DATES = [
 
 
 def awkward_tables(seed: int = 0, visits: int = 500) -> dict[str, Rows]:
-    """All twelve source tables. They keep the source's promises, and nothing else."""
+    """All source tables. They keep the source's promises, and nothing else."""
     maker = _Maker(seed)
     encounter_ids = [number for number in range(-20, visits - 19) if number != -1]
     all_ids = [*encounter_ids, *range(2**40, 2**40 + visits // 20)]
@@ -77,7 +79,14 @@ def awkward_tables(seed: int = 0, visits: int = 500) -> dict[str, Rows]:
         maker.encounter_change(number, tables["encounters"], all_ids)
         for number in maker.shuffled(visits // 3)
     ]
-    return {**maker.lists(), **{name: maker.with_repeats(rows) for name, rows in tables.items()}}
+    tables = {**maker.lists(), **{name: maker.with_repeats(rows) for name, rows in tables.items()}}
+    late = {
+        "organization_changes": [maker.organization() for _ in range(12)],
+        "late_diagnoses": [maker.diagnosis(owners) for _ in range(visits // 3)],
+        "late_procedures": [maker.line(maker.pick(range(-30, 60)), owners) for _ in range(visits // 3)],
+        "late_billing": [maker.bill(2 * visits + maker.pick(range(-60, 30)), owners) for _ in range(visits // 3)],
+    }
+    return tables | {name: maker.as_feed(rows) for name, rows in late.items()}
 
 
 class _Maker:
@@ -92,6 +101,21 @@ class _Maker:
         rows = rows + self.random.choices(rows, k=len(rows) // 8)
         return self.random.sample(rows, len(rows))
 
+    def as_feed(self, rows: Rows) -> Rows:
+        stamps = [{"change_id": number, "extract_date": self.pick(DAILY_EXTRACTS)} for number in range(len(rows))]
+        return self.with_repeats([row | stamp for row, stamp in zip(rows, stamps)])
+
+    def organization(self) -> dict:
+        """An edit of a specialty, a department, both or neither. The unmatched id arrives this way."""
+        return {
+            "specialty_id": self.pick([None, SPECIALTY_IDS[0], SPECIALTY_IDS[2], UNMATCHED_ID]),
+            "department_id": self.pick([None, *DEPARTMENT_IDS[:2], UNMATCHED_ID]),
+            "member_name": self.pick(["Heart", "heart", "A", "A "]),
+            "member_code": " c",
+            "capacity": self.pick([None, 3]),
+            "is_surgical": self.pick([None, False]),
+        }
+
     def pointer(self, ids: list[int]) -> int | None:
         return self.pick([*ids, *ids, None, UNMATCHED_ID])
 
@@ -118,7 +142,12 @@ class _Maker:
                 for id_, name, capacity in zip(DEPARTMENT_IDS, "AABC", [3, 0, None, 7])
             ],
             "diagnosis_codes": [
-                {"diagnosis_id": id_, "icd10_code": code, "icd10_description": "Unknown Diagnosis"}
+                {
+                    "diagnosis_id": id_,
+                    "icd10_code": code,
+                    "icd10_description": "Unknown Diagnosis",
+                    "added_date": ADDED_DATES[id_ % 4],
+                }
                 for id_, code in zip(DIAGNOSIS_IDS, DIAGNOSIS_CODES)
             ],
             "procedure_codes": [
@@ -126,6 +155,7 @@ class _Maker:
                     "procedure_id": id_,
                     "cpt_code": code,
                     "cpt_description": "Unknown Procedure",
+                    "added_date": ADDED_DATES[id_ % 4],
                     "relative_value_units": self.pick([None, Decimal("1.25")]),
                 }
                 for id_, code in zip(PROCEDURE_IDS, PROCEDURE_CODES)
@@ -232,4 +262,5 @@ class _Maker:
             "insurance_payment": self.amount(),
             "claim_status": self.pick(STATUSES),
             "claim_date": self.pick([None, self.moment().date()]),
+            "payment_date": PAYMENT_DATES[billing_id % 5],
         }

@@ -50,16 +50,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def job_runs(request, spark, data_dir, awkward_dir, tmp_path_factory) -> Iterator[dict[str, JobRuns]]:
+def job_runs(request, spark, awkward_dir, tmp_path_factory) -> Iterator[dict[str, JobRuns]]:
     """Job results by extract. Those that the selected tests will ask for are started at once."""
     pool = ThreadPoolExecutor(max_workers=4)
     runs = {
-        "sample": JobRuns(pool, spark, str(data_dir / "sf0.001")),
         "awkward": JobRuns(pool, spark, awkward_dir, "America/New_York"),
         "empty": JobRuns(pool, spark, write_extract(tmp_path_factory.mktemp("empty"), {})),
     }
     for test in request.session.items:
         chosen = test.callspec.params if hasattr(test, "callspec") else {}
+        if chosen.get("results") == "sample" and "sample" not in runs:
+            runs["sample"] = JobRuns(pool, spark, str(request.getfixturevalue("data_dir") / "sf0.001"))
         if "results" in chosen and "job" in chosen:
             runs[chosen["results"]].start(chosen["job"])
     yield runs

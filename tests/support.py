@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.operators.hot_keys import HOT_KEY_SETTING
 from wardmart.plans.sql import job_query, with_definitions
-from wardmart.session import SMALL_INPUT_SETTING
 from wardmart.sources.schemas import SOURCE_COLUMNS, source_schema
 
 Rows = list[dict[str, object]]
@@ -40,7 +39,6 @@ def at(moment: str) -> datetime:
 def as_if_large(spark: SparkSession) -> SparkSession:
     """A session that plans tiny inputs like huge ones: hot keys are split, nothing is broadcast."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "0")
     session.conf.set(HOT_KEY_SETTING, "20")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -60,7 +58,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 
 def source_of(spark: SparkSession, **tables: Rows) -> dict[str, DataFrame]:
-    """All twelve source tables, empty unless rows are given for them."""
+    """All source tables, empty unless rows are given for them."""
     return {
         name: spark.createDataFrame(arrow_table(columns, tables.get(name, [])), source_schema(name))
         for name, columns in SOURCE_COLUMNS.items()
@@ -75,7 +73,7 @@ def add_file(folder: Path, table: str, rows: Rows) -> None:
 
 
 def write_extract(folder: Path, tables: Mapping[str, Rows], files: int = 1) -> str:
-    """Write all twelve source tables, empty unless rows are given for them."""
+    """Write all source tables, empty unless rows are given for them."""
     for table in SOURCE_COLUMNS:
         for part in range(files):
             add_file(folder, table, tables.get(table, [])[part::files])

@@ -7,22 +7,32 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_extract import DAILY_EXTRACTS, FULL_EXTRACT, awkward_tables
-from tests.support import as_if_large, at, bag, source_of, tuples, write_extract
+from tests.support import add_file, as_if_large, at, bag, final_plan, source_of, tuples, write_extract
+from wardmart import cli
 from wardmart.model import tables
 from wardmart.model.facts import AUDIT_COLUMNS
 from wardmart.model.summary import SUMMARY_MEASURES
+from wardmart.plans import aggregates, audits
+from wardmart.plans.deliveries import take_in_late_bills
 from wardmart.quality import integrity
 from wardmart.quality.control_totals import control_totals
+from wardmart.quality.reconciliation import IS_UNEXPLAINED
 from wardmart.quality.screening import QUARANTINE
+from wardmart.reports import star_questions
 from wardmart.session import run_together
 from wardmart.sources.extracts import Extract, delivered_through, overriding
-from wardmart.warehouse import loads
+from wardmart.warehouse import loads, locators
+from wardmart.warehouse.aggregates import FOLLOWING_TABLES, TREND
 from wardmart.warehouse.archive import archive_months
+from wardmart.warehouse.compaction import compact
+from wardmart.warehouse.companions import refresh_aggregates
 from wardmart.warehouse.delivery import Delivery
-from wardmart.warehouse.store import Snapshot, Warehouse
+from wardmart.warehouse.fact_changes import FACT_CHANGES
+from wardmart.warehouse.store import ARCHIVE, Snapshot, Warehouse
 
 
 def business_rows(state: Snapshot, table) -> list[tuple]:
@@ -45,11 +55,22 @@ def test_daily_loads_in_any_order_equal_a_rebuild(spark, tmp_path):
     known = {row["provider_id"] for row in delivered["providers"]}
     late = {row["provider_id"]: row for row in delivered["provider_changes"]}
     delivered["provider_changes"] = [row for id_, row in late.items() if id_ not in known]
-    changes = sorted(delivered["encounter_changes"], key=lambda row: row["change_id"])
-    states = {row["encounter_id"]: row for row in delivered["encounters"] + changes}
+
+    def latest(table: str, feed: str, row_id: str) -> list[dict]:
+        changes = sorted(delivered[feed], key=lambda row: row["change_id"])
+        kind = row_id.removesuffix("id")
+        renamed = [{name.replace("member_", kind): value for name, value in row.items()} for row in changes]
+        states = {row[row_id]: row for row in delivered[table] + renamed if row[row_id] is not None}
+        return [row for row in states.values() if not row.get("is_deleted")]
+
     final = delivered | {
-        "encounters": [row for row in states.values() if not row.get("is_deleted")],
+        "specialties": latest("specialties", "organization_changes", "specialty_id"),
+        "departments": latest("departments", "organization_changes", "department_id"),
         "providers": delivered["providers"] + delivered["provider_changes"],
+        "encounters": latest("encounters", "encounter_changes", "encounter_id"),
+        "encounter_diagnoses": delivered["encounter_diagnoses"] + delivered["late_diagnoses"],
+        "encounter_procedures": latest("encounter_procedures", "late_procedures", "line_id"),
+        "billing": latest("billing", "late_billing", "billing_id"),
     }
 
     def load_by_day() -> Snapshot:
@@ -58,7 +79,7 @@ def test_daily_loads_in_any_order_equal_a_rebuild(spark, tmp_path):
         loads.full_load(Warehouse(spark, str(tmp_path / "merged")), first, as_of=FULL_EXTRACT)
         for session, day in zip((spark, as_if_large(spark)), reversed(DAILY_EXTRACTS)):
             warehouse = Warehouse(session, str(tmp_path / "merged"))
-            loads.daily_load(warehouse, Extract(session, str(tmp_path / "daily")), day)
+            loads.nightly_run(warehouse, Extract(session, str(tmp_path / "daily")), day)
         return Warehouse(spark, str(tmp_path / "merged")).snapshot()
 
     def rebuild() -> Snapshot:
@@ -70,6 +91,13 @@ def test_daily_loads_in_any_order_equal_a_rebuild(spark, tmp_path):
     integrity.verify_tables(merged)
     for table in (tables.DIM_PATIENT, tables.FACT, *tables.BRIDGES, tables.MONTHLY_SUMMARY):
         assert bag(business_rows(merged, table)) == bag(business_rows(rebuilt, table)), table.name
+    for table, build in FOLLOWING_TABLES.items():
+        assert bag(merged.read(table)) == bag(build(merged)), table.name
+    outcomes = merged.read(loads.RECONCILIATIONS)
+    assert {day for (day,) in bag(outcomes, "extract_date")} == set(DAILY_EXTRACTS)
+    assert outcomes.where(IS_UNEXPLAINED).isEmpty()
+    from_pairs = aggregates.top_pairs_from_stored_pairs(spark, "unused", warehouse_dir=str(tmp_path / "merged"))
+    assert tuples(from_pairs) == tuples(star_questions.top_pairs(rebuilt))
 
 
 def stay(encounter_id: int, patient_id: int, admitted: str, discharged: str) -> dict:
@@ -98,6 +126,7 @@ SMALL_EXTRACT = {
     "providers": [{"provider_id": 1, "specialty_id": 1}],
     "encounters": [JANUARY, MARCH, MAY, JUNE],
     "encounter_procedures": [{"line_id": n, "encounter_id": n} for n in (10, 30, 40, 50)],
+    "encounter_diagnoses": [{"encounter_id": n, "diagnosis_id": 7, "diagnosis_sequence": 1} for n in (10, 30)],
     "billing": [bill(1, 30, "5.00")],
 }
 
@@ -125,8 +154,8 @@ def deliver(warehouse: Warehouse, label: str = "delivery", after_step=None, **ro
 
 
 def rewritten_months(before: Snapshot, after: Snapshot, table) -> set[str]:
-    files = set(before.read(table).inputFiles()) ^ set(after.read(table).inputFiles())
-    return {Path(file).parent.name.removeprefix("month_key=2024") for file in files}
+    folders = set(before.contents(table).folders) ^ set(after.contents(table).folders)
+    return {folder[-2:] for folder in folders}
 
 
 def stop_after(name: str):
@@ -154,6 +183,73 @@ def test_a_late_stay_rewrites_only_the_months_it_reaches(loaded):
     assert rewritten_months(before, after, tables.PROCEDURE_BRIDGE) == {"02"}
 
 
+def rows_on_disk(location: str, table) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(location, table.name).rglob("*.parquet"))
+
+
+def test_a_load_writes_what_changed_and_compaction_folds_it_in(loaded):
+    crowd = [change(number, stay(number, number, "05-03", "05-04")) for number in range(100, 300)]
+    patients = [{"patient_id": number, "change_id": number, "effective_date": FULL_EXTRACT} for number in range(200)]
+    deliver(loaded, "crowd", encounter_changes=crowd, patients=patients)
+    watched = (tables.FACT, tables.PROCEDURE_BRIDGE, tables.DIM_PATIENT)
+    before = [rows_on_disk(loaded.folder.path, table) for table in watched]
+    changes = [change(301, MAY | {"wait_time_minutes": 1}), change(302, JANUARY, is_deleted=True)]
+    edited = deliver(loaded, "few", encounter_changes=changes, patients=[patients[5] | {"change_id": 303}])
+    assert bag(edited.read(FACT_CHANGES), "action") == bag([("update",), ("delete",), ("repair",)])
+    assert [rows_on_disk(loaded.folder.path, table) - rows for table, rows in zip(watched, before)] == [2, 1, 1]
+
+    contents = [bag(edited.read(table)) for table in watched]
+    with pytest.raises(InterruptedError):
+        compact(loaded, after_step=stop_after("compaction"))
+    compacted = compact(loaded)
+    assert [bag(compacted.read(table)) for table in watched] == contents
+    assert rewritten_months(edited, compacted, tables.FACT) == {"01", "03", "05"}
+    assert len(compacted.facts().inputFiles()) == 3
+    assert deliver(loaded, "older", encounter_changes=[change(1, JANUARY)]).facts().count() == 203
+
+
+def test_a_day_that_was_run_too_early_is_completed_later(spark, loaded, tmp_path, capsys):
+    source_dir, day = write_extract(tmp_path / "source", SMALL_EXTRACT), DAILY_EXTRACTS[0]
+    command = ["daily", "--warehouse", loaded.folder.path, "--source", source_dir, "--day", str(day)]
+    loads.daily_load(loaded, Extract(spark, source_dir), day, tables=["encounter_changes"])
+    add_file(tmp_path / "source", "encounter_changes", [change(1, JUNE, is_deleted=True) | {"extract_date": day}])
+    add_file(tmp_path / "source", "late_billing", [bill(1, 10, "6.00") | {"change_id": 1, "extract_date": day}])
+    cli.main(command)
+    amounts = loaded.snapshot().facts("encounter_id", "allowed_amount")
+    assert bag(amounts) == bag([(10, 6), (20, 0), (30, 0)])
+    latest = loaded.journal.latest()
+    cli.main(command)
+    assert loaded.journal.latest() == latest and "Nothing new" in capsys.readouterr().out
+
+
+def test_a_code_release_repairs_links_once(spark, loaded):
+    release = source_of(spark, diagnosis_codes=[{"diagnosis_id": 7, "icd10_code": "A00", "icd10_description": "x"}])
+    delivery = Delivery({"diagnosis_codes": release["diagnosis_codes"]}, source_of(spark, **SMALL_EXTRACT))
+    after = loads.deliver(loaded, delivery, "release")
+    assert bag(after.read(tables.DIAGNOSIS_BRIDGE), "diagnosis_key") == bag([(1,), (1,)])
+    assert bag(loads.deliver(loaded, delivery, "the same again").facts()) == bag(after.facts())
+
+
+def test_lookups_follow_loads_and_open_only_their_months(loaded):
+    loaded.run_batch("locators", locators.build_locators)
+    after = deliver(loaded, encounter_changes=[change(1, stay(30, 1, "07-01", "07-02"))])
+    history = locators.find_facts(after, locators.BY_PATIENT, [1, 2, 99])
+    assert bag(history, "encounter_id", "encounter_sequence_number") == bag([(10, 1), (20, 2), (30, 3)])
+    one = locators.find_facts(after, locators.BY_ENCOUNTER, [40])
+    assert tuples(one, "encounter_id") == [(40,)] and "= 202406" in final_plan(one)
+
+
+def test_the_ready_made_audits_report_planted_faults(spark, loaded, tmp_path):
+    paid = SMALL_EXTRACT | {"billing": [bill(1, 30, "5.00") | {"claim_status": "Paid"}]}
+    facts = loaded.snapshot().facts()
+    loaded.publish(tables.FACT, facts.where("encounter_id != 30").union(facts.where("encounter_id = 40")))
+    arguments = (spark, write_extract(tmp_path / "source", paid), loaded.folder.path)
+    assert audits.warehouse_foreign_key_audit(*arguments).where("orphan_rows > 0").count() == 2
+    assert audits.warehouse_uniqueness_audit(*arguments).where("duplicate_keys > 0").count() == 2
+    unexplained = audits.reconcile_source_and_warehouse(*arguments).where("unexplained != 0")
+    assert tuples(unexplained, "month_key", "unexplained") == [(202405, -5)]
+
+
 def test_a_stopped_load_shows_nothing_and_resumes_to_a_whole_one(spark, loaded):
     changes = [change(1, stay(30, 2, "07-01", "07-02")), change(2, JUNE, is_deleted=True)]
     totals = ("fact_rows", "procedure_links", "summary_encounters")
@@ -166,7 +262,7 @@ def test_a_stopped_load_shows_nothing_and_resumes_to_a_whole_one(spark, loaded):
     restarted = Warehouse(spark, loaded.folder.path)
     for _ in range(2):
         after = deliver(restarted, encounter_changes=changes, after_step=steps_run.append)
-    assert steps_run == ["bridges and summary"]
+    assert steps_run == ["bridges and summary", "aggregates"]
     months = [(202401, 1, 1, 1), (202403, 1, 0, 1), (202407, 1, 1, 1)]
     assert bag(control_totals(after, *totals)) == bag(months)
     assert bag(after.facts("encounter_id", "encounter_key")) == bag([(10, 1), (20, 2), (30, 3)])
@@ -183,36 +279,36 @@ def test_a_moved_provider_takes_only_new_visits_along(loaded):
 
 def test_late_bills_replace_amounts_and_stray_ones_are_set_aside(loaded):
     bills = [bill(2, 30, "7.00"), bill(3, 10, "1.00"), bill(4, 99, "9.00"), bill(5, None, "9.00")]
-    after = deliver(loaded, billing=bills)
-    totals = after.read(tables.MONTHLY_SUMMARY, "month_key", "total_allowed_amount")
-    assert bag(totals) == bag([(202401, 1), (202403, 0), (202405, 7), (202406, 0)])
-    rejected = after.read(QUARANTINE).where("etl_batch_id = 2")
+    source = source_of(loaded.spark, **SMALL_EXTRACT | {"billing": SMALL_EXTRACT["billing"] + bills})
+    totals = take_in_late_bills(loaded, source["billing"].where("billing_id > 1"), source)
+    assert bag(totals, "month", "total_allowed") == bag([(1, 1), (3, 0), (5, 7), (6, 0)])
+    rejected = loaded.snapshot().read(QUARANTINE).where("etl_batch_id = 2")
     wanted = [(1, "superseded"), (4, "no_fact"), (5, "no_fact")]
     assert bag(rejected.selectExpr("billing.billing_id", "reasons")) == bag(wanted)
 
 
-def test_archiving_survives_a_stop_and_archived_visits_still_count(spark, loaded, tmp_path):
-    archive = Warehouse(spark, str(tmp_path / "archive"))
+def test_archiving_survives_a_stop_and_archived_visits_still_change(loaded, tmp_path):
+    archive = str(tmp_path / "archive")
     with pytest.raises(InterruptedError):
         archive_months(loaded, archive, 202403, after_step=stop_after("copy"))
     assert loaded.snapshot().facts().count() == 4
-    archive_months(loaded, archive, 202403)
+    for _ in range(2):
+        archive_months(loaded, archive, 202403)
+    assert bag(refresh_aggregates(loaded).read(TREND), "month_key") == bag([(202401,), (202405,)])
 
-    changes = [change(1, stay(50, 1, "01-20", "01-21")), change(2, JANUARY, is_deleted=True)]
+    changes = [change(1, stay(50, 1, "01-01", "01-02")), change(2, stay(30, 2, "02-01", "02-02"))]
     live = deliver(loaded, encounter_changes=changes)
-    history = live.facts("encounter_id", "encounter_sequence_number", "is_readmission_30day")
-    assert bag(history) == bag([(50, 2, True), (20, 3, False), (30, 1, False), (40, 1, False)])
-    rejected = live.read(QUARANTINE).where("etl_batch_id > 1")
-    assert tuples(rejected, "encounter_id", "reasons") == [(10, "archived")]
+    archived = live.in_stores(ARCHIVE)
+    columns = ("encounter_id", "encounter_key", "encounter_sequence_number", "is_readmission_30day")
+    assert bag(archived.facts(*columns)) == bag([(50, 5, 1, False), (10, 1, 2, True), (30, 3, 1, False)])
+    assert bag(live.facts(*columns)) == bag([(20, 2, 3, False), (40, 4, 1, False)])
+    assert all(archive in file for file in archived.facts().inputFiles() if "month_key" in file)
+    assert bag(live.read(tables.PROCEDURE_BRIDGE), "line_id") == bag([(40,)])
+    assert bag(live.read(TREND), "month_key") == bag([(202401,), (202402,)])
+    totals = control_totals(live.whole(), "fact_rows", "procedure_links", "summary_encounters")
+    assert bag(totals) == bag([(202401, 2, 2, 2), (202402, 1, 1, 1), (202403, 1, 0, 1), (202406, 1, 1, 1)])
     integrity.verify_foreign_keys(live, [tables.FACT, *tables.BRIDGES])
 
-    archive_months(loaded, archive, 202403)
-    totals = control_totals(archive.snapshot(), "fact_rows", "procedure_links")
-    assert tuples(totals) == [(202401, 2, 2)]
-    assert loaded.snapshot().months(tables.PROCEDURE_BRIDGE) == [202405, 202406]
-    january = loaded.snapshot().read(tables.MONTHLY_SUMMARY).where("month_key = 202401")
-    assert tuples(january, "encounter_count", "unique_patients") == [(2, 1)]
-
 
 def test_refreshing_a_month_without_facts_empties_it(loaded):
     before = loaded.run_batch("drop", lambda batch: batch.drop_months(tables.FACT, [202405]))

@@ -116,4 +116,5 @@ def test_inserting_reports_the_skipped_rows(spark, warehouse):
 
     state = warehouse.run_batch("insert", {"once": insert, "again": insert})
     assert skipped == [1, 3]
+    assert bag(state.read(dimension_loads.INSERT_COUNTS), "inserted", "skipped") == bag([(2, 1), (0, 3)])
     assert bag(state.read(index)) == bag([(1, 1), (2, 2)])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.job_runs import JobRuns
-from tests.support import assert_matches_sql, bag, duckdb_rows, expected, tuples
+from tests.support import assert_matches_sql, at, bag, duckdb_rows, expected, tuples
 from wardmart.model.tables import TABLES
 from wardmart.plans.catalog import JOBS
 
@@ -48,6 +49,28 @@ def test_open_keys_are_distinct_and_positive(results, job, key):
     assert len(set(keys)) == len(keys) and min(keys) > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "scope"), [("compact_warehouse", []), ("merge_organization_type1", ["dimension"])]
+)
+def test_keys_outlast_merging_and_compacting(results, job, scope):
+    keys = tuples(results[job], "key_before", "key_after")
+    assert all(after > 0 and before in (None, after) for before, after in keys)
+    assert len(bag(results[job], *scope, "key_after")) == len(keys)
+
+
+@pytest.mark.parametrize("job", ["compact_warehouse"])
+def test_a_compact_month_is_one_file(results, job):
+    places = bag(results[job], "month_key", "file_name")
+    assert len(places) == len(bag(results[job], "month_key")) == len(bag(results[job], "file_name"))
+
+
+@pytest.mark.parametrize("job", ["forecast_open_stays"])
+def test_a_forecast_adds_whole_expected_hours_to_the_admission(results, job):
+    for _, _, admitted, hours, discharge, is_overdue in tuples(results[job]):
+        assert hours >= 0 and discharge == admitted + timedelta(hours=int(hours))
+        assert is_overdue == (discharge < at("2027-01-03"))
+
+
 def test_clustered_files_hold_consecutive_ranges(results):
     rows = JOBS["cluster_fact_for_lookups"](results.spark, results.source_dir, files=5)
     by_file = defaultdict(list)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from math import ceil
 from random import Random
 
 import pytest
@@ -13,9 +14,10 @@ from tests.support import as_if_large, at, bag, frame, tuples
 from wardmart.operators.allocation import allocate
 from wardmart.operators.chains import label_chains
 from wardmart.operators.joins import join_following, join_many_to_many, lookup
-from wardmart.operators.keys import assign_keys
+from wardmart.operators.keys import assign_keys, child_key
 from wardmart.operators.nearest import join_as_of, nearest_other
 from wardmart.operators.ordered import LastBefore, Position, SumBefore, rank_descending, running
+from wardmart.operators.quantiles import exact_percentiles
 from wardmart.operators.unique_insert import insert_ignore
 from wardmart.sources.scratch import Scratch
 
@@ -100,11 +102,11 @@ def test_nearest_other_equals_comparing_all_pairs(session, forward):
     assert bag(nearest_other(table, "key", "id", *times, forward=forward)) == bag(wanted)
 
 
-def test_join_following_finds_every_pair_once(spark):
+def test_join_following_finds_every_pair_once(session):
     stays = random_stays(seed=5)
-    table = frame(spark, STAYS, stays)
+    table = frame(session, STAYS, stays)
     earlier, later = table.selectExpr("id AS one", "key", "stop"), table.drop("stop")
-    pairs = join_following(earlier, later, "key", "stop", "start", 30)
+    pairs = join_following(earlier, later, "key", "stop", "start", 30, row_id="id")
     assert bag(pairs, "one", "id") == bag(links(stays))
 
 
@@ -161,7 +163,26 @@ def test_keys_are_consecutive_whatever_the_split(session, partitions):
     rows = [(member, None) for member in ids] + [(2**62, 17), (None, None)]
     members = frame(session, "id bigint, key bigint", rows).repartition(partitions)
     wanted = [(member, key) for key, member in enumerate(sorted(ids), start=41)] + rows[-2:]
-    assert bag(assign_keys(members, "key", ["id"], last_key=40)) == bag(wanted)
+    with Scratch(session) as scratch:
+        assert bag(assign_keys(members, "key", ["id"], scratch, last_key=40)) == bag(wanted)
+
+
+def test_child_keys_are_distinct_or_refused(spark):
+    places = [(parent, place) for parent in range(1, 70) for place in range(1, 70)] + [(2**25, 2**31 - 1), (2**55, 3)]
+    keys = bag(frame(spark, "parent bigint, place int", places).select(child_key("parent", "place").alias("key")))
+    assert len(keys) == len(places) and min(keys) > (0,)
+    with pytest.raises(Exception, match="does not fit"):
+        frame(spark, "parent bigint, place int", [(2**55, 9)]).select(child_key("parent", "place")).collect()
+
+
+def test_exact_percentiles_equal_sorting(session):
+    random = Random(13)
+    rows = [(random.choice([1, 1, 1, 2]), random.randrange(300)) for _ in range(900)] + [(3, 5), (3, None), (4, None)]
+    groups = {key: sorted(value for one, value in rows if one == key and value is not None) for key in (1, 2, 3)}
+    wanted = [(key, len(v), *(v[ceil(len(v) * p / 100) - 1] for p in (25, 50, 100))) for key, v in groups.items()]
+    percents = {"low": 25, "middle": 50, "top": 100}
+    table = frame(session, "key bigint, value int", rows)
+    assert bag(exact_percentiles(table, "key", "value", percents, "n")) == bag(wanted)
 
 
 def test_lookup_keeps_null_and_extreme_keys_apart(session):
@@ -193,10 +214,10 @@ def test_allocation_gives_the_remainder_to_the_first_link(session):
     assert found == bag((key, place, Decimal(share)) for key, place, share in wanted)
 
 
-@pytest.mark.parametrize("one_task_rows", [25, 1_000])
-def test_insert_ignore_settles_long_lines_of_waiting_rows(spark, one_task_rows):
+@pytest.mark.parametrize("length", [80, 1_500])
+def test_insert_ignore_settles_long_lines_of_waiting_rows(spark, length):
     random = Random(12)
-    staircase = [(100 + step // 2, f"s{(step + 1) // 2}") for step in range(80)]
+    staircase = [(100 + step // 2, f"s{(step + 1) // 2}") for step in range(length)]
     crowded = [(random.choice([1, random.randrange(30)]), f"c{random.randrange(30)}") for _ in range(90)]
     offered = [(*values, turn) for turn, values in enumerate(staircase + crowded)]
     held = [(2, "c3", -1)]
@@ -207,5 +228,5 @@ def test_insert_ignore_settles_long_lines_of_waiting_rows(spark, one_task_rows):
     schema = "a bigint, b string, turn int"
     target, offers = frame(spark, schema, held[:1]), frame(spark, schema, offered[::-1] * 2)
     with Scratch(spark) as scratch:
-        taken = insert_ignore(target, offers, ["a", "b"], ["turn"], scratch, one_task_rows)
+        taken = insert_ignore(target, offers, ["a", "b"], ["turn"], scratch)
         assert bag(taken) == bag(held[1:])

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import as_if_large, assert_matches_sql, bag, final_plan, tuples
-from wardmart.operators.joins import join_many_to_many, lookup
+from wardmart.operators.joins import join_following, join_many_to_many, lookup
 from wardmart.operators.keys import assign_keys
 from wardmart.operators.ordered import Position, running
+from wardmart.operators.pairs import CodeList, distinct_pairs
 from wardmart.plans.catalog import JOBS
+from wardmart.sources.scratch import Scratch
 
 ROWS = 60_000
 
@@ -44,7 +46,38 @@ def test_a_hot_group_is_spread_over_tasks(session, hot_key):
 
 
 def test_numbering_a_whole_table_uses_all_tasks(session):
-    assert largest_share(assign_keys(skewed(session), "surrogate", ["id"])) < 0.2
+    with Scratch(session) as scratch:
+        assert largest_share(assign_keys(skewed(session), "surrogate", ["id"], scratch)) < 0.2
+
+
+def test_numbering_computes_its_input_once(session):
+    evaluations = session.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            evaluations.add(len(batch))
+            yield batch
+
+    with Scratch(session) as scratch:
+        assign_keys(session.range(500).mapInArrow(counting, "id bigint"), "key", ["id"], scratch).collect()
+    assert evaluations.value == 500
+
+
+def test_one_patients_crowded_month_of_pairs_is_spread(session):
+    moment = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE"
+    earlier = session.range(400).selectExpr("0L AS key", f"{moment} AS stop")
+    later = session.range(400).selectExpr("id", "0L AS key", f"{moment} AS start")
+    pairs = join_following(earlier, later, "key", "stop", "start", 30, row_id="id")
+    assert pairs.count() == 400 * 399 // 2 and largest_share(pairs) < 0.3
+
+
+def test_pairs_of_codes_shuffle_each_side_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    codes = [CodeList(session.range(9).selectExpr(f"id AS {key}", "id % 7 AS text"), key, ["text"]) for key in "ab"]
+    links = [session.range(ROWS).selectExpr("id DIV 3 AS owner", f"id % 9 AS {key}") for key in "ab"]
+    plan = final_plan(distinct_pairs(*links, "owner", *codes).groupBy("a", "b").count())
+    assert plan.count("Exchange hashpartitioning(owner") == 2 and "hashpartitioning(~" not in plan
 
 
 def test_a_heavy_key_of_a_many_to_many_join_is_spread(session):

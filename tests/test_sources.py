@@ -16,6 +16,7 @@ from wardmart.sources.extracts import Extract, ExtractError
 from wardmart.sources.schemas import SOURCE_COLUMNS
 from wardmart.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
 from wardmart.sources.text_dump import read_text_dump, write_text_dump
+from wardmart.warehouse.loads import full_load
 
 
 def test_every_flaw_of_an_extract_is_named(spark, tmp_path):
@@ -29,6 +30,15 @@ def test_every_flaw_of_an_extract_is_named(spark, tmp_path):
     assert "table patients is missing" in str(error.value)
 
 
+@pytest.mark.parametrize("flawed_file", ["a.parquet", "z.parquet"])
+def test_a_flaw_in_any_file_stops_the_load(spark, warehouse, tmp_path, flawed_file):
+    write_extract(tmp_path, {}, files=3)
+    columns = {name: kind for name, kind in SOURCE_COLUMNS["billing"].items() if name != "allowed_amount"}
+    pq.write_table(arrow_table(columns, [{"billing_id": 1}]), tmp_path / "billing.parquet" / flawed_file)
+    with pytest.raises(ExtractError, match=f"billing.allowed_amount is missing.*/{flawed_file}$"):
+        full_load(warehouse, Extract(spark, str(tmp_path)))
+
+
 def test_a_table_may_be_many_files_or_none(spark, tmp_path):
     write_extract(tmp_path / "many", {"billing": [{"billing_id": n} for n in range(5)]}, files=3)
     (tmp_path / "none" / "billing.parquet").mkdir(parents=True)

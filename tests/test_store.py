@@ -85,21 +85,40 @@ def test_the_key_of_a_deleted_row_is_not_forgotten(warehouse, rows):
     assert warehouse.snapshot().last_key(MONTHLY) == 41
 
 
-def test_keys_given_on_write_stay_distinct_over_appends(warehouse, rows):
-    table = Table("numbered", key="key", numbered_on_write=True, partition_by="month_key")
-    for _ in range(2):
-        batch_rows = rows(*((number, number) for number in range(20)))
-        state = warehouse.run_batch("more", lambda batch: batch.append(table, batch_rows))
-    keys = bag(state.read(table), "key")
-    assert len(keys) == 40 and min(keys) > (0,)
+def test_upserts_write_only_their_rows_and_hide_the_earlier_ones(spark, warehouse, rows):
+    first = warehouse.publish(MONTHLY, rows((1, 202401), (2, 202401), (3, 202402)))
+    for added, outdated in (([(1, 202403)], (1, 2)), ([(2, 202402), (1, 202404)], (1,))):
+        ids = frame(spark, "id bigint", [(one,) for one in outdated])
+        state = warehouse.run_batch("edit", lambda batch: batch.upsert(MONTHLY, rows(*added), ids))
+    assert bag(state.read(MONTHLY)) == bag([(1, 202404), (2, 202402), (3, 202402)])
+    assert bag(state.hidden_rows(MONTHLY)) == bag([(1, 202401), (2, 202401), (1, 202403)])
+    assert bag(spark.sql(state.contents(MONTHLY).sql(warehouse.folder))) == bag(state.read(MONTHLY))
+    assert set(first.inputFiles()) < set(state.read(MONTHLY).inputFiles())
+    with pytest.raises(Exception, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(warehouse.folder.locate(MONTHLY.name)).count()
+
+
+def test_many_appends_are_merged_without_the_rest_of_the_table(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER_APPENDS", 3)
+    first = warehouse.publish(PLAIN, rows((0, 0), (1, 1)))
 
+    def edit(batch):
+        batch.upsert(PLAIN, rows((0, batch.id), (batch.id, 1)), rows((0, 0)).select("id"))
 
-def test_many_appends_are_compacted(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_AFTER_APPENDS", 3)
     for _ in range(5):
-        state = warehouse.run_batch("more", lambda batch: batch.append(PLAIN, rows((batch.id, 0))))
-    assert bag(state.read(PLAIN), "id") == bag((number,) for number in range(1, 6))
-    assert len({Path(file).parent for file in state.read(PLAIN).inputFiles()}) == 2
+        state = warehouse.run_batch("more", edit)
+    assert bag(state.read(PLAIN)) == bag([(0, 6), *((number, 1) for number in range(1, 7))])
+    assert set(first.inputFiles()) < set(state.read(PLAIN).inputFiles())
+    assert (len(state.contents(PLAIN).folders), len(state.contents(PLAIN).marks)) == (3, 2)
+
+
+def test_freeing_space_spares_what_another_run_wrote(spark, warehouse, rows):
+    theirs = Warehouse(spark, warehouse.folder.path).publish(PLAIN, rows((1, 1)))
+    for value in (2, 3):
+        latest = warehouse.publish(PLAIN, rows((value, 1)))
+    warehouse.free_space()
+    assert (tuples(theirs), tuples(latest)) == ([(1, 1)], [(3, 1)])
+    assert len(warehouse.superseded_folders()) == 1
 
 
 def test_conforming_supplies_defaults_and_demands_required_columns(spark):

@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward_extract import DAILY_EXTRACTS
-from tests.support import add_file, assert_matches_sql, bag, expected, final_plan, tuples
+from tests.awkward_extract import DAILY_EXTRACTS, awkward_tables
+from tests.support import (
+    add_file,
+    as_if_large,
+    assert_matches_sql,
+    at,
+    bag,
+    expected,
+    final_plan,
+    tuples,
+    write_extract,
+)
 from wardmart import cli
 from wardmart.functions.dates import Period
 from wardmart.model import tables
+from wardmart.model.derived import DerivedStar
 from wardmart.plans.common import REPORTING_DAY
+from wardmart.plans.facts import resolve_fact_keys
+from wardmart.plans.predictions import forecast_open_stays
 from wardmart.quality import integrity
 from wardmart.reports import clinical, star_questions, views
+from wardmart.sources.extracts import Extract
+from wardmart.warehouse.loads import full_load
+from wardmart.warehouse.publishing import publish_names
 from wardmart.warehouse.store import Warehouse
 
 # Each report with the job whose SQL states its result.
@@ -115,6 +133,48 @@ def test_watched_revenue_uses_the_stored_facts(run, awkward_dir, tmp_path):
     assert_matches_sql(revenue, "stream_revenue", awkward_dir)
 
 
+def test_another_split_of_files_and_tasks_stores_the_same_rows_and_keys(spark, location, state, tmp_path):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    clock = at(Warehouse(spark, location).journal.entries()[0].clock)
+    source = Extract(session, write_extract(tmp_path / "source", awkward_tables(), files=5))
+    again = full_load(Warehouse(session, str(tmp_path / "again")), source, clock=clock, as_of=REPORTING_DAY)
+    for table in tables.TABLES:
+        assert bag(again.read(table)) == bag(state.read(table)), table.name
+
+
+def test_published_views_equal_the_librarys_and_spare_other_names(spark, location, state, tmp_path):
+    warehouse = Warehouse(spark, str(shutil.copytree(location, tmp_path / "published")))
+    publish_names(warehouse, "ward")
+    spark.sql("CREATE VIEW ward.notes AS SELECT 1 AS note")
+    publish_names(warehouse, "ward")
+    reader = spark.newSession()
+    assert len(reader.sql("SHOW VIEWS IN ward").collect()) == 16
+    for name, view in views.VIEWS.items():
+        published = reader.table(f"ward.{name}")
+        assert (published.dtypes, bag(published)) == (view(state).dtypes, bag(view(state))), name
+
+
+def test_resolving_goes_through_keys_that_are_not_the_ids(spark, awkward_dir, warehouse):
+    resolved = resolve_fact_keys(spark, awkward_dir, warehouse.folder.path)
+    assert_matches_sql(resolved, "resolve_fact_keys", awkward_dir)
+    assert bag(warehouse.snapshot().facts("provider_key")) != bag(resolved, "provider_id")
+
+
+def test_top_pairs_come_from_both_bridges(spark, awkward_dir):
+    star = DerivedStar(spark, Extract(spark, awkward_dir), REPORTING_DAY)
+    star.read, star.links = readers = Mock(wraps=star.read), Mock(wraps=star.links)
+    star_questions.top_pairs(star)
+    assert set(tables.BRIDGES) <= {call.args[0] for reader in readers for call in reader.call_args_list}
+
+
+def test_a_stored_model_forecasts_without_training_again(spark, run, awkward_dir, tmp_path):
+    trained = run("forecast", "--model", str(tmp_path / "model"), "--as-of", "2027-01-03")
+    files = sorted(tmp_path.glob("model/**/*"))
+    assert bag(forecast_open_stays(spark, awkward_dir, str(tmp_path / "model"))) == bag(trained)
+    assert sorted(tmp_path.glob("model/**/*")) == files
+
+
 def test_a_mistyped_location_is_no_empty_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["stats", "--warehouse", str(tmp_path)])

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_extract import awkward_tables
-from tests.support import add_file, assert_matches_sql, bag, write_extract
+from tests.support import add_file, assert_matches_sql, at, bag, tuples, write_extract
 from wardmart.model.as_delivered import DELIVERED_PATIENTS
 from wardmart.model.declarations import Table
-from wardmart.model.dimensions import gender_code
 from wardmart.plans import streams
 from wardmart.plans.common import derived_star
 from wardmart.sources.extracts import Extract
@@ -51,12 +51,41 @@ def test_patients_keep_their_keys_from_wave_to_wave(spark, warehouse, tmp_path):
     for versions in arrivals(spark, tmp_path, "patients"):
         stream_patients(warehouse, versions).awaitTermination()
         patients = warehouse.snapshot().read(DELIVERED_PATIENTS)
-        coded = patients.withColumn("gender", gender_code("gender"))
-        assert_matches_sql(coded, "stream_patient_dimension", tmp_path)
+        assert_matches_sql(patients, "stream_patient_dimension", tmp_path)
         keys.append(bag(patients, "patient_id", "patient_key"))
     assert keys[0] < keys[1]
 
 
+def test_a_small_batch_of_stays_leaves_other_months_unread_and_unwritten(spark, warehouse, tmp_path):
+    def arrive(*days: str):
+        stay = {"patient_id": 1, "encounter_type": "Inpatient"}
+        times = [{"encounter_date": at(day), "discharge_date": at(day)} for day in days]
+        stays = [stay | one | {"encounter_id": one["encounter_date"].toordinal()} for one in times]
+        add_file(tmp_path, "encounters", stays)
+        stream_encounters(warehouse, Extract(spark, str(tmp_path)).stream("encounters")).awaitTermination()
+        return warehouse.snapshot().read(READMISSIONS)
+
+    first_files = set(arrive("2020-01-01", "2020-01-05", "2024-06-01", "2024-06-20").inputFiles())
+    # Deliberately corrupted, so that reading this month would fail.
+    for file in Path(warehouse.folder.path).glob("etl_seen_stays/*/month_key=202001/*.parquet"):
+        file.write_bytes(b"x" * file.stat().st_size)
+    second = arrive("2024-06-11")
+    assert bag(second, "days_to_readmit") == bag([(4,), (10,), (9,)])
+    assert first_files < set(second.inputFiles())
+
+
+def test_bills_are_booked_without_reading_the_encounters_again(spark, warehouse, tmp_path):
+    write_extract(tmp_path, {"encounters": [{"encounter_id": 1, "encounter_date": at("2024-01-01")}]})
+    bills, star = Extract(spark, str(tmp_path)).stream("billing"), derived_star(spark, str(tmp_path))
+    query = stream_bills(warehouse, bills, star, every="1 second")
+    shutil.rmtree(tmp_path / "encounters.parquet")
+    bill = {"billing_id": 1, "encounter_id": 1, "claim_status": "Paid", "allowed_amount": Decimal(2)}
+    add_file(tmp_path, "billing", [bill])
+    query.processAllAvailable()
+    query.stop()
+    assert tuples(warehouse.snapshot().read(REVENUE), "month_key", "total_allowed") == [(202401, 2)]
+
+
 def test_the_streamed_load_does_not_depend_on_the_split(spark, tmp_path):
     source_dir = write_extract(tmp_path, awkward_tables(seed=3, visits=200), files=2)
     facts = streams.stream_daily_load(spark, source_dir, files_per_batch=1)
@@ -69,7 +98,7 @@ def test_a_lost_checkpoint_loses_no_file(spark, warehouse, tmp_path):
         stream_patients(warehouse, versions).awaitTermination()
         shutil.copytree(warehouse.folder.path, copy, ignore=shutil.ignore_patterns("_streams"))
         warehouse = Warehouse(spark, str(copy))
-    patients = warehouse.snapshot().read(DELIVERED_PATIENTS).withColumn("gender", gender_code("gender"))
+    patients = warehouse.snapshot().read(DELIVERED_PATIENTS)
     assert_matches_sql(patients, "stream_patient_dimension", tmp_path)
 
 

@@ -3,7 +3,7 @@
 from wardmart.model.derived import DerivedStar
 from wardmart.session import session_builder
 from wardmart.sources.extracts import Extract
-from wardmart.warehouse.loads import daily_load, full_load, install, refresh_summary_month
+from wardmart.warehouse.loads import daily_load, full_load, install, nightly_run, refresh_summary_month
 from wardmart.warehouse.store import Warehouse
 
 __all__ = [
@@ -13,6 +13,7 @@ __all__ = [
     "daily_load",
     "full_load",
     "install",
+    "nightly_run",
     "refresh_summary_month",
     "session_builder",
 ]

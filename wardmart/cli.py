@@ -11,23 +11,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.plans.catalog import JOBS
+from wardmart.prediction import stay_length
+from wardmart.prediction.cases import inpatient_stays
 from wardmart.quality import integrity
 from wardmart.quality.control_totals import control_totals
-from wardmart.quality.reconciliation import reconcile
 from wardmart.reports import views
 from wardmart.reports.catalog import REPORTS, YEARLY_REPORTS
 from wardmart.reports.measures import MEASURES, metrics_by
 from wardmart.session import session_builder
 from wardmart.sources.extracts import Extract
-from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, FULL_EXTRACT_TABLES
+from wardmart.sources.files import Folder
+from wardmart.sources.schemas import DAILY_FEEDS, ENCOUNTER_DETAIL_TABLES
 from wardmart.streaming.loads import stream_changes
 from wardmart.streaming.readmissions import READMISSIONS, stream_encounters
 from wardmart.streaming.revenue import REVENUE, stream_bills
-from wardmart.warehouse import companions, loads
+from wardmart.warehouse import companions, loads, locators
 from wardmart.warehouse.archive import archive_months
+from wardmart.warehouse.compaction import compact
 from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.dimension_loads import refresh_ages
-from wardmart.warehouse.store import Warehouse
+from wardmart.warehouse.feeds import LOADED_FEEDS
+from wardmart.warehouse.publishing import publish_names
+from wardmart.warehouse.store import Batch, Warehouse
 
 Outcome = DataFrame | str
 Command = Callable[[SparkSession, Namespace], Outcome]
@@ -40,13 +45,17 @@ _OPTIONS = {
     "--delivery": {"required": True, "help": "folder with the new rows of some source tables"},
     "--archive": {"required": True, "help": "folder of the archive"},
     "--into": {"required": True, "help": "folder for the stream's result and state"},
-    "--label": {"required": True, "help": "name under which the delivery is loaded only once"},
+    "--label": {"required": True, "help": "name of the delivery in the list of batches"},
+    "--namespace": {"required": True, "help": "database in Spark's catalog"},
+    "--model": {"required": True, "help": "folder of the model, which is trained if it is not there"},
+    "--patients": {"nargs": "*", "type": int, "default": [], "help": "patient ids"},
+    "--encounters": {"nargs": "*", "type": int, "default": [], "help": "encounter ids"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "extract date, YYYY-MM-DD"},
-    "--as-of": {"type": date.fromisoformat, "help": "day on which ages are taken; default today"},
+    "--as-of": {"type": date.fromisoformat, "help": "day for ages and forecasts; default today"},
     "--year": {"type": int, "default": date.today().year, "help": "default: the current year"},
     "--month": {"required": True, "type": int, "help": "1 to 12"},
     "--before": {"required": True, "type": int, "help": "first month that stays live, YYYYMM"},
-    "--table": {"choices": loads.DAILY_TABLES, "default": "encounter_changes"},
+    "--table": {"choices": DAILY_FEEDS, "default": "encounter_changes"},
     "--every": {"help": "keep running and look for files this often, such as '10 minutes'"},
     "--by": {"nargs": "*", "default": [], "help": "fact columns or dimension attributes"},
     "--measures": {"required": True, "nargs": "+", "choices": MEASURES},
@@ -83,17 +92,29 @@ def _install(spark: SparkSession, args: Namespace) -> Outcome:
 @_command("load", "--warehouse", "--source", "--as-of")
 def _load(spark: SparkSession, args: Namespace) -> Outcome:
     """Rebuild the warehouse from a full extract."""
-    source = Extract(spark, args.source).validated(*FULL_EXTRACT_TABLES)
-    loaded = loads.full_load(Warehouse(spark, args.warehouse), source, as_of=args.as_of)
+    loaded = loads.full_load(Warehouse(spark, args.warehouse), Extract(spark, args.source), as_of=args.as_of)
     return integrity.table_stats(loaded)
 
 
 @_command("daily", "--warehouse", "--source", "--day")
 def _daily(spark: SparkSession, args: Namespace) -> Outcome:
-    """Merge one day's extract; run it again to resume after a stop."""
-    source = Extract(spark, args.source).validated(*loads.DAILY_TABLES, *ENCOUNTER_DETAIL_TABLES)
-    loads.daily_load(_existing(spark, args), source, args.day)
-    return f"The extract of {args.day} is loaded"
+    """Merge one day's feeds; run it again after a stop, or when more of them has landed."""
+    return _load_day(spark, args, loads.daily_load)
+
+
+@_command("nightly", "--warehouse", "--source", "--day")
+def _nightly(spark: SparkSession, args: Namespace) -> Outcome:
+    """Merge one day's feeds, keep the aggregates in step, and reconcile with the source."""
+    return _load_day(spark, args, loads.nightly_run)
+
+
+def _load_day(spark: SparkSession, args: Namespace, load: Callable[..., object]) -> Outcome:
+    warehouse = _existing(spark, args)
+    before = warehouse.journal.latest()
+    load(warehouse, Extract(spark, args.source), args.day)
+    if warehouse.journal.latest() == before:
+        return f"Nothing new has been delivered for {args.day}"
+    return warehouse.snapshot().read(LOADED_FEEDS).where(f"etl_batch_id = {warehouse.journal.latest().batch_id}")
 
 
 @_command("deliver", "--warehouse", "--source", "--delivery", "--label")
@@ -101,8 +122,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge late bills, diagnoses or procedures, new codes, or edited specialties and departments."""
     source = Extract(spark, args.source).validated(*ENCOUNTER_DETAIL_TABLES)
     rows = Extract(spark, args.delivery)
-    steps = Delivery(rows.validated(*rows), source).steps()
-    _existing(spark, args).run_batch(args.label, steps, once=True)
+    loads.deliver(_existing(spark, args), Delivery(dict(rows.validated(*rows)), source), args.label)
     return f"The delivery {args.label} is loaded"
 
 
@@ -165,10 +185,59 @@ def _refresh_ages(spark: SparkSession, args: Namespace) -> Outcome:
 @_command("archive", "--warehouse", "--archive", "--before")
 def _archive(spark: SparkSession, args: Namespace) -> Outcome:
     """Move old months of the fact and the bridges to an archive."""
-    archive_months(_existing(spark, args), Warehouse(spark, args.archive), args.before)
+    archive_months(_existing(spark, args), args.archive, args.before)
     return f"The months before {args.before} are archived"
 
 
+@_command("compact", "--warehouse")
+def _compact(spark: SparkSession, args: Namespace) -> Outcome:
+    """Fold the changes of daily loads into few files."""
+    warehouse = _existing(spark, args)
+    compact(warehouse)
+    return f"The warehouse is compact; 'superseded' lists {len(warehouse.superseded_folders())} folders to remove"
+
+
+@_command("publish", "--warehouse", "--namespace")
+def _publish(spark: SparkSession, args: Namespace) -> Outcome:
+    """Give the tables and views lasting names in the catalog, which all later loads keep current."""
+    publish_names(_existing(spark, args), args.namespace)
+    return spark.sql(f"SHOW VIEWS IN {args.namespace}").where("NOT isTemporary")
+
+
+@_command("prepare-lookups", "--warehouse")
+def _prepare_lookups(spark: SparkSession, args: Namespace) -> Outcome:
+    """List the admission days of each patient and encounter, which all later loads keep current."""
+    _existing(spark, args).run_batch("locators", locators.build_locators)
+    return "The warehouse is ready for lookups"
+
+
+@_command("lookup", "--warehouse", "--patients", "--encounters")
+def _lookup(spark: SparkSession, args: Namespace) -> Outcome:
+    """Fetch the facts of some patients or encounters without reading every month."""
+    state = _existing(spark, args).snapshot()
+    histories = locators.find_facts(state, locators.BY_PATIENT, args.patients)
+    facts = histories.union(locators.find_facts(state, locators.BY_ENCOUNTER, args.encounters))
+    return facts.distinct().orderBy("source_patient_id", "encounter_sequence_number")
+
+
+@_command("refresh-norms", "--warehouse")
+def _refresh_norms(spark: SparkSession, args: Namespace) -> Outcome:
+    """Measure each visit type's expected duration and typical claim range."""
+    return companions.refresh_norms(_existing(spark, args)).read(companions.NORM_EVIDENCE)
+
+
+@_command("forecast", "--warehouse", "--model", "--as-of")
+def _forecast(spark: SparkSession, args: Namespace) -> Outcome:
+    """Store when each open stay is expected to end, and whether it is overdue."""
+
+    def forecast(batch: Batch) -> None:
+        stays = batch.scratch.stage(inpatient_stays(batch))
+        model = stay_length.stored_or_fitted(stays, Folder(spark, args.model))
+        batch.replace(stay_length.FORECASTS, stay_length.forecast(model, stays, args.as_of or batch.clock))
+
+    return _existing(spark, args).run_batch("forecast", forecast).read(stay_length.FORECASTS)
+
+
 @_command("stats", "--warehouse")
 def _stats(spark: SparkSession, args: Namespace) -> Outcome:
     """Count the rows of the twelve tables."""
@@ -178,16 +247,16 @@ def _stats(spark: SparkSession, args: Namespace) -> Outcome:
 @_command("verify", "--warehouse")
 def _verify(spark: SparkSession, args: Namespace) -> Outcome:
     """Check all keys and unknown members, then show the monthly control totals."""
-    state = _existing(spark, args).snapshot()
+    state = _existing(spark, args).snapshot().whole()
     integrity.verify_tables(state)
     return control_totals(state).orderBy("month_key")
 
 
 @_command("reconcile", "--warehouse", "--source")
 def _reconcile(spark: SparkSession, args: Namespace) -> Outcome:
-    """Compare monthly volume and revenue with the full extract that was loaded."""
+    """Compare monthly volume and revenue with the full extract and the daily feeds that were loaded."""
     state = _existing(spark, args).snapshot()
-    return reconcile(Extract(spark, args.source), state).orderBy("month_key")
+    return loads.reconcile_loaded(Extract(spark, args.source), state).orderBy("month_key")
 
 
 @_command("batches", "--warehouse")

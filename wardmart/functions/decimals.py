@@ -16,7 +16,11 @@ TOTAL_TYPE = "decimal(22,2)"
 
 def total(amount: str) -> Column:
     """Aggregate: the sum of a column or SQL expression, 0 where there is nothing to add."""
-    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {TOTAL_TYPE})")
+    return F.expr(total_sql(amount))
+
+
+def total_sql(amount: str) -> str:
+    return f"CAST(coalesce(sum({amount}), 0) AS {TOTAL_TYPE})"
 
 
 def mean(value: str, precision: int, scale: int = 2) -> Column:
@@ -33,6 +37,12 @@ def ratio(
     return _rounded_quotient(scaled, divisor, precision, scale)
 
 
+def ratio_sql(dividend: str, divisor: str, precision: int, scale: int = 2, factor: int = 1) -> str:
+    """:func:`ratio` as SQL text."""
+    truncated = f"({dividend}) * {factor * 10 ** (scale + 1)}BD DIV nullifzero({divisor})"
+    return f"CAST(({truncated}) * {Decimal(1).scaleb(-scale - 1):f}BD AS decimal({precision},{scale}))"
+
+
 def percent(part: Column | str, whole: Column | str, precision: int = 5) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null if ``whole`` is 0."""
     return ratio(part, whole, precision, factor=100)

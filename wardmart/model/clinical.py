@@ -14,6 +14,7 @@ from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.model.tables import DIAGNOSIS_BRIDGE, DIM_DIAGNOSIS, DIM_PROCEDURE, DIM_PROVIDER
 from wardmart.operators.joins import lookup
+from wardmart.operators.keys import child_key
 from wardmart.operators.ordered import Position, running
 from wardmart.sources.extracts import Source
 
@@ -55,13 +56,20 @@ def candidate_links(bridge: Table, source: Source, star: Star, columns: Collecti
 def bridge_rows(
     bridge: Table, source: Source, facts: DataFrame, star: Star, columns: Collection[str]
 ) -> DataFrame:
-    """The rows of either bridge for ``facts``, with ``columns`` but for bridge key and load time.
+    """The rows of either bridge for ``facts``, with ``columns`` but for the load time.
 
-    An encounter's links are weighted as one group, so its key is also their group key.
+    An encounter's links are weighted as one group, so its key is also their group key. A link's own
+    key follows from that and its place in the group, so it is the same in every load.
     """
-    owners = facts.select("encounter_id", "encounter_key", "month_key")
-    links = lookup(candidate_links(bridge, source, star, columns), owners, "encounter_id", "inner")
-    group_key = "diagnosis_group_key" if bridge is DIAGNOSIS_BRIDGE else "procedure_group_key"
+    links = candidate_links(bridge, source, star, columns)
+    group_key, place = "procedure_group_key", "procedure_sequence"
+    if bridge is DIAGNOSIS_BRIDGE:
+        group_key, place = "diagnosis_group_key", "_place"
+        if bridge.key in columns:
+            links = running(links, "encounter_id", ["diagnosis_sequence", "diagnosis_key"], {place: Position()})
+    links = lookup(links, facts.select("encounter_id", "encounter_key", "month_key"), "encounter_id", "inner")
+    if bridge.key in columns:
+        links = links.withColumn(bridge.key, child_key("encounter_key", place))
     return links.withColumn(group_key, F.col("encounter_key"))
 
 

@@ -46,14 +46,12 @@ def flag(name: str, default: bool = False) -> Field:
 class Table:
     """A stored table. One without ``fields`` takes the columns of whatever is written to it.
 
-    A ``key`` that nothing points to can be ``numbered_on_write``, which costs no shuffle. Its
-    values are then distinct and positive, but neither consecutive nor repeatable.
+    Rows are ordered by ``sort_by`` within each partition, or across all files if there are none.
     """
 
     name: str
     fields: tuple[Field, ...] = ()
     key: str | None = None
-    numbered_on_write: bool = False
     unique: tuple[tuple[str, ...], ...] = ()
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
@@ -72,7 +70,6 @@ class Table:
             self,
             fields=tuple(column for column in self.fields if column.name in columns),
             key=self.key if self.key in columns else None,
-            numbered_on_write=self.numbered_on_write and self.key in columns,
             unique=tuple(key for key in self.unique if set(key) <= set(columns)),
             sort_by=tuple(name for name in self.sort_by if name in columns),
         )

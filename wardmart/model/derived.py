@@ -19,7 +19,6 @@ from wardmart.model.summary import monthly_summary, summary_inputs
 from wardmart.model.tables import (
     BRIDGES,
     DIM_PATIENT,
-    DIM_PROCEDURE,
     DIM_PROVIDER,
     DIM_SPECIALTY,
     FACT,
@@ -93,11 +92,6 @@ class DerivedStar(Star):
         rows = candidate_links(bridge, self.source, self, columns)
         return rows.withColumnRenamed("encounter_id", "encounter_key").selectExpr(*columns)
 
-    def procedures_done(self) -> DataFrame:
-        """The delivered lines will do, without the shuffle that removes their repeats."""
-        lines = self.resolve(self.source["encounter_procedures"], DIM_PROCEDURE)
-        return lines.selectExpr("encounter_id AS encounter_key", "procedure_key")
-
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """Key lookups go straight to the source ids and skip the cleaning of other columns."""
         if dimension in self._stored or attributes:

@@ -131,7 +131,8 @@ def cleaned_providers(providers: DataFrame) -> DataFrame:
     if "effective_date" not in providers.columns:
         providers = providers.withColumn("effective_date", day_literal(UNKNOWN_DATE))
     credential = or_default(tidy("credential"), DIM_PROVIDER.unknown["credential"])
-    return providers.withColumns({**_names(DIM_PROVIDER), "credential": credential})
+    placement = {f"source_{one.member_id}": F.col(one.member_id) for one in _COPIED_TO_PROVIDERS}
+    return providers.withColumns({**_names(DIM_PROVIDER), **placement, "credential": credential})
 
 
 def with_specialty_and_department(providers: DataFrame, star: Star) -> DataFrame:
@@ -142,9 +143,10 @@ def with_specialty_and_department(providers: DataFrame, star: Star) -> DataFrame
 
 
 def with_current_organization(dim_provider: DataFrame, star: Star) -> DataFrame:
-    """The provider dimension with its copies of specialty and department names taken afresh."""
+    """The provider dimension with the keys and names of specialties and departments taken afresh."""
     for dimension, names in _COPIED_TO_PROVIDERS.items():
-        dim_provider = star.describe(dim_provider.drop(*names), dimension, *names)
+        placed_by = f"source_{dimension.member_id}"
+        dim_provider = star.resolve(dim_provider.drop(dimension.key, *names), dimension, *names, by=placed_by)
     return dim_provider
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY, Period
 from wardmart.model.declarations import Dimension, Table
-from wardmart.model.tables import DIM_DATE, PROCEDURE_BRIDGE
+from wardmart.model.tables import DIM_DATE
 from wardmart.operators.joins import lookup
 
+MONTH_OF_DAY = f"IF(date_key = {UNKNOWN_KEY}, date_key, int(date_key DIV 100))"
+
 
 class Star(ABC):
     """A fact with its dimensions and bridges: stored in a warehouse, or derived from an extract."""
@@ -32,9 +34,9 @@ class Star(ABC):
         """A bridge's rows for a caller that joins them to facts: some may have no fact."""
         return self.read(bridge, *columns)
 
-    def procedures_done(self) -> DataFrame:
-        """Encounter and procedure keys like :meth:`links`, for a caller that also ignores repeats."""
-        return self.links(PROCEDURE_BRIDGE, "encounter_key", "procedure_key")
+    def whole(self) -> Star:
+        """The star with its archived months, if it has any."""
+        return self
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """Business id, surrogate key and ``attributes`` of a dimension's members."""
@@ -63,8 +65,7 @@ class Star(ABC):
         """
         if dimension is DIM_DATE and by is None and "month_key" in rows.columns:
             # Joining on the month too lets a filter on any calendar attribute prune stored months.
-            month = F.expr(f"IF(date_key = {UNKNOWN_KEY}, date_key, int(date_key DIV 100))")
-            days = self.read(DIM_DATE, "date_key", *attributes).withColumn("month_key", month)
+            days = self.read(DIM_DATE, "date_key", *attributes).withColumn("month_key", F.expr(MONTH_OF_DAY))
             return rows.join(F.broadcast(days), ["date_key", "month_key"])
         described = self.read(dimension, dimension.key, *attributes)
         if dimension.source is None:

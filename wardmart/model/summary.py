@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY, wall_clock
 from wardmart.functions.decimals import mean, percent, total
 from wardmart.model.tables import MONTHLY_SUMMARY
+from wardmart.operators.keys import child_key
 
 _GRAIN = ("specialty_key", "department_key", "encounter_type_key")
 
@@ -50,8 +51,11 @@ def monthly_summary(facts: DataFrame, batch_id: int, clock: datetime) -> DataFra
     held = set(facts.columns)
     measures = [take(reads).alias(name) for name, (reads, take) in _MEASURES.items() if reads in held]
     grouped = facts.where(f"month_key != {UNKNOWN_KEY}").groupBy("month_key", *_GRAIN).agg(*measures)
-    stamped = grouped.withColumns(
+    # The organization bounds a month's rows, however many facts there are.
+    placed = grouped.withColumn("_place", F.row_number().over(Window.partitionBy("month_key").orderBy(*_GRAIN)))
+    stamped = placed.withColumns(
         {
+            "summary_key": child_key("month_key", "_place"),
             "date_key": F.expr("month_key * 100 + 1"),
             "etl_batch_id": F.lit(batch_id),
             "etl_loaded_date": wall_clock(clock),

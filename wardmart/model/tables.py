@@ -126,6 +126,7 @@ DIM_SPECIALTY = Dimension(
         flag("is_surgical"),
         flag("is_primary_care"),
         flag("requires_referral"),
+        _CHANGE_ID,
     ),
     unknown={
         "specialty_name": "Unknown Specialty",
@@ -156,6 +157,7 @@ DIM_DEPARTMENT = Dimension(
         flag("is_critical_care"),
         Field("phone", "varchar(20)"),
         Field("email", "varchar(100)"),
+        _CHANGE_ID,
     ),
     unknown={
         "department_name": "Unknown Department",
@@ -191,6 +193,9 @@ DIM_PROVIDER = Dimension(
         Field("phone", "varchar(20)"),
         *_VALIDITY,
         _CHANGE_ID,
+        # The ids as delivered, for when that specialty or department arrives late.
+        Field("source_specialty_id", "bigint"),
+        Field("source_department_id", "bigint"),
     ),
     unknown={
         "first_name": "Unknown",
@@ -357,7 +362,6 @@ FACT = Table(
 DIAGNOSIS_BRIDGE = Table(
     "bridge_encounter_diagnoses",
     key="bridge_key",
-    numbered_on_write=True,
     unique=(("encounter_key", "diagnosis_key", "diagnosis_sequence"),),
     partition_by="month_key",
     sort_by=("encounter_key", "diagnosis_sequence", "diagnosis_key"),
@@ -376,7 +380,6 @@ DIAGNOSIS_BRIDGE = Table(
 PROCEDURE_BRIDGE = Table(
     "bridge_encounter_procedures",
     key="bridge_key",
-    numbered_on_write=True,
     unique=(("encounter_key", "procedure_key", "procedure_sequence"),),
     partition_by="month_key",
     sort_by=("encounter_key", "procedure_sequence"),
@@ -403,7 +406,6 @@ PROCEDURE_BRIDGE = Table(
 MONTHLY_SUMMARY = Table(
     "fact_encounters_monthly_summary",
     key="summary_key",
-    numbered_on_write=True,
     unique=(("date_key", "specialty_key", "department_key", "encounter_type_key"),),
     partition_by="month_key",
     sort_by=("specialty_key", "department_key", "encounter_type_key"),
@@ -446,29 +448,3 @@ DIMENSIONS = (
 )
 BRIDGES = (DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE)
 TABLES = (*DIMENSIONS, FACT, *BRIDGES, MONTHLY_SUMMARY)
-
-# Besides the twelve: what stays of an archived fact. Later visits count it in their history, and
-# the summary counts it again when a late visit joins its month.
-ARCHIVED_VISITS = Table(
-    "etl_archived_visits",
-    partition_by="month_key",
-    fields=FACT.only(
-        "encounter_key",
-        "encounter_id",
-        "patient_key",
-        "provider_key",
-        "specialty_key",
-        "department_key",
-        "encounter_type_key",
-        "encounter_date",
-        "discharge_date",
-        "diagnosis_count",
-        "procedure_count",
-        "claim_amount",
-        "allowed_amount",
-        "length_of_stay_days",
-        "is_readmission_30day",
-        "source_patient_id",
-        "month_key",
-    ).fields,
-)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import follows_within, time_block
 from wardmart.operators.hot_keys import HotKeys, find_hot_keys
-from wardmart.session import can_split_skewed_joins, reads_little, shuffle_partitions
+from wardmart.session import can_split_skewed_joins, shuffle_partitions
 
 # How many partners a row of a many-to-many join is taken to have when looking for heavy keys.
 ASSUMED_PARTNERS = 100
@@ -41,7 +41,7 @@ def lookup(
     names = [on] if isinstance(on, str) else list(on)
     theirs = dict(on) if isinstance(on, Mapping) else {name: name for name in names}
     first = names[0]
-    if not can_split_skewed_joins(rows.sparkSession) and not reads_little(table):
+    if not can_split_skewed_joins(rows.sparkSession):
         hot = find_hot_keys(rows, first, rows.columns)
         if hot:
             rows, table = _salted(rows, table, hot, theirs[first], rows.columns)
@@ -68,19 +68,23 @@ def join_many_to_many(few: DataFrame, many: DataFrame, on: str, row_id: str) ->
 
 
 def join_following(
-    earlier: DataFrame, later: DataFrame, on: str, start: str, moment: str, days: int
+    earlier: DataFrame, later: DataFrame, on: str, start: str, moment: str, days: int, row_id: str
 ) -> DataFrame:
     """Pair rows of one key where ``later.moment`` follows ``earlier.start`` within ``days``.
 
     A plain range join would compare all rows of a key with each other. Here time is cut into
     blocks of ``days``, and a row meets only its own block and the next. The work then follows the
-    size of the answer, and a hot key spreads over as many tasks as it has blocks.
+    size of the answer, and a crowded block is salted by ``row_id``, which identifies ``later``'s rows.
     """
-    block = time_block(start, days)
-    reaching = earlier.withColumn("_block", F.explode(F.array(block, block + 1)))
-    placed = later.withColumn("_block", time_block(moment, days))
-    pairs = reaching.join(placed, [on, "_block"])
-    return pairs.where(follows_within(start, moment, days)).drop("_block")
+
+    def cell(block: Column) -> Column:
+        return F.struct(F.col(on).alias("owner"), block.alias("block"))
+
+    block, has_key = time_block(start, days), F.col(on).isNotNull()
+    reaching = earlier.where(has_key).withColumn("_cell", F.explode(F.array(cell(block), cell(block + 1))))
+    placed = later.where(has_key & F.col(moment).isNotNull()).withColumn("_cell", cell(time_block(moment, days)))
+    pairs = join_many_to_many(reaching, placed.drop(on), "_cell", row_id)
+    return pairs.where(follows_within(start, moment, days)).drop("_cell")
 
 
 def _salted(

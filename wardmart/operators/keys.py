@@ -4,22 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.operators.ordered import Position, running
+from wardmart.sources.scratch import Scratch
 
 
-def assign_keys(rows: DataFrame, key: str, identity: Sequence[str], last_key: int = 0) -> DataFrame:
+def assign_keys(
+    rows: DataFrame, key: str, identity: Sequence[str], scratch: Scratch, last_key: int = 0
+) -> DataFrame:
     """Give each row without a ``key`` the next number after ``last_key``; others keep theirs.
 
     ``identity`` is the business key, distinct per row. Numbers follow its order and leave no gaps,
     so row order, file split, cluster size and task retries never change them. A row whose business
-    id is null cannot be recognised again and gets no key.
+    id is null cannot be recognised again and gets no key. ``rows`` is computed once, and only the
+    rows that get a number are sorted.
     """
     if key not in rows.columns:
         rows = rows.withColumn(key, F.expr("CAST(NULL AS BIGINT)"))
-    marked = rows.withColumn("_is_new", F.expr(f"{key} IS NULL AND {identity[0]} IS NOT NULL"))
-    numbered = running(marked, "_is_new", identity, {"_number": Position()}, row_id=identity[0])
-    keys = F.expr(f"IF(_is_new, {last_key:d} + _number, {key})")
-    return numbered.withColumn(key, keys).drop("_is_new", "_number")
+    marked = scratch.stage(rows.withColumn("_is_new", F.expr(f"{key} IS NULL AND {identity[0]} IS NOT NULL")))
+    numbered = running(marked.where("_is_new"), "_is_new", identity, {"_number": Position()}, row_id=identity[0])
+    keyed = numbered.withColumn(key, F.col("_number") + last_key).drop("_number")
+    return keyed.unionByName(marked.where("NOT _is_new")).drop("_is_new")
+
+
+def child_key(parent_key: str, position: str) -> Column:
+    """A key for the row at a ``position``, from 1, under a positive ``parent_key``.
+
+    It depends on these two alone. The position takes only the bits that it needs and five more say
+    how many, so one parent may have a billion rows and another key may be huge. Where the product
+    of the two passes about 2**57, the load fails rather than repeat a key.
+    """
+    bits = f"length(bin({position}))"
+    packed = f"try_multiply({parent_key}, shiftleft(32L, {bits})) + {position} * 32L + {bits} - 1"
+    return F.expr(f"coalesce({packed}, raise_error('a key does not fit into 64 bits'))")

@@ -35,12 +35,16 @@ def distinct_pairs(
 ) -> DataFrame:
     """One row per ``owner`` and pair of codes that it has.
 
-    Each side is first reduced to distinct codes per owner. However many links an owner has, it
-    brings no more rows to the join than the lists have codes, and only integers are shuffled.
+    Each side is first reduced to one set of codes per owner, which its list bounds however many
+    links the owner has. The join reuses that partitioning, so each side is shuffled once.
     """
-    lefts = left.unify(left_links.select(owner, left.key)).distinct()
-    rights = right.unify(right_links.select(owner, right.key)).distinct()
-    return lefts.join(rights, owner)
+
+    def code_sets(links: DataFrame, codes: CodeList) -> DataFrame:
+        unified = codes.unify(links.select(owner, codes.key))
+        return unified.groupBy(owner).agg(F.collect_set(codes.key).alias(codes.key))
+
+    both = code_sets(left_links, left).join(code_sets(right_links, right), owner)
+    return both.withColumn(left.key, F.explode(left.key)).withColumn(right.key, F.explode(right.key))
 
 
 def most_frequent(pairs: DataFrame, left: CodeList, right: CodeList, count: str, k: int) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Stacking results, and reducing repeated rows to one."""
+"""Stacking results, telling sets of rows apart, and reducing repeated rows to one."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
+def fingerprint(*frames: DataFrame) -> str:
+    """A short text that changes with any row of ``frames``, but not with their order or split."""
+    hashes = [rows.selectExpr("xxhash64(*, to_json(struct(*))) AS hash") for rows in frames]
+    totals = union_all(hashes).selectExpr("count(*)", "sum(CAST(hash AS decimal(28)))").first() if frames else ()
+    return sha256(repr(tuple(totals)).encode()).hexdigest()[:16]
+
+
 def latest_by(
     rows: DataFrame, keys: Sequence[str], version: str, *extra: Column, apart: Collection[str] = ()
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Merging delivered rows into a dimension: ignore edits, overwrite, or keep dated versions.
 
-``last_key`` is the greatest surrogate key ever handed out in the dimension. The Type 1 and Type 2
-merges return the whole dimension afterwards. Merging the same rows again changes nothing.
+``last_key`` is the greatest surrogate key ever handed out in the dimension. The Type 0 and Type 1
+merges return the rows to be written, the Type 2 merge the whole dimension afterwards. Merging the
+same rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,39 +15,34 @@ from pyspark.sql import functions as F
 from wardmart.functions.dates import END_OF_TIME, day_literal
 from wardmart.operators.keys import assign_keys
 from wardmart.operators.sets import latest_by
+from wardmart.sources.scratch import Scratch
 
 # Any change outranks a row of the full extract, which has no change id.
 RECENCY = "struct(change_id)"
 
 
 def new_members(
-    stored: DataFrame, delivered: DataFrame, member_id: str, key: str, last_key: int
+    stored: DataFrame, delivered: DataFrame, member_id: str, key: str, last_key: int, scratch: Scratch
 ) -> DataFrame:
     """The members that ``stored`` lacks, with keys. Appending them is the whole Type 0 merge."""
     newcomers = delivered.dropDuplicates([member_id]).join(stored, member_id, "left_anti")
-    return assign_keys(newcomers, key, [member_id], last_key)
+    return assign_keys(newcomers, key, [member_id], scratch, last_key)
 
 
 def merge_type1(
-    stored: DataFrame, delivered: DataFrame, member_id: str, key: str, last_key: int
+    stored: DataFrame, delivered: DataFrame, member_id: str, key: str, last_key: int, scratch: Scratch
 ) -> DataFrame:
-    """Overwrite members under their keys with their greatest ``change_id``, and add new ones.
+    """The members that ``delivered`` names as their greatest ``change_id`` has them, under their keys.
 
     Whole rows replace one another, so a null overwrites a value, and a change that arrives after a
-    newer one has no effect. Where there are no change ids, the delivered row wins. Only the members
-    that ``delivered`` names are regrouped.
+    newer one has no effect. Where there are no change ids, the delivered row wins.
     """
-    columns = stored.columns
-    if "change_id" not in columns:
-        stored = stored.withColumn("change_id", F.lit(0))
-        delivered = delivered.withColumn("change_id", F.lit(1))
-    named = delivered.select(member_id).distinct()
-    known = stored.join(named, member_id, "left_semi")
-    rivals = known.unionByName(delivered, allowMissingColumns=True)
-    winners = latest_by(rivals, [member_id], RECENCY, F.max(key).alias("_stored_key"))
-    keyed = assign_keys(winners.withColumn(key, F.col("_stored_key")), key, [member_id], last_key)
-    untouched = stored.join(named, member_id, "left_anti")
-    return untouched.selectExpr(*columns).unionByName(keyed.selectExpr(*columns))
+    known = stored.join(delivered.select(member_id), member_id, "left_semi")
+    rivals = known.unionByName(delivered.withColumn("_is_delivered", F.lit(True)), allowMissingColumns=True)
+    recency = "struct(change_id, _is_delivered)" if "change_id" in stored.columns else "struct(_is_delivered)"
+    winners = latest_by(rivals, [member_id], recency, F.max(key).alias("_stored_key"))
+    current = winners.withColumn(key, F.col("_stored_key")).select(*stored.columns)
+    return assign_keys(current, key, [member_id], scratch, last_key)
 
 
 def daily_states(changes: DataFrame, member_id: str, tracked: Sequence[str]) -> DataFrame:
@@ -87,6 +83,7 @@ def merge_type2(
     key: str,
     tracked: Sequence[str],
     last_key: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Redraw the versions of the members that ``delivered`` names, and leave the others alone.
 
@@ -100,5 +97,5 @@ def merge_type2(
     identity = [member_id, "effective_date"]
     old_keys = stored.select(*identity, key).join(named, member_id, "left_semi")
     versions = dated_versions(known.unionByName(fresh), member_id, tracked)
-    keyed = assign_keys(versions.join(old_keys, identity, "left"), key, identity, last_key)
+    keyed = assign_keys(versions.join(old_keys, identity, "left"), key, identity, scratch, last_key)
     return stored.join(named, member_id, "left_anti").unionByName(keyed).select(*stored.columns)

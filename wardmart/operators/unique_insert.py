@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.operators.joins import lookup
 from wardmart.operators.sets import union_all
 from wardmart.sources.scratch import Scratch
 
-ONE_TASK_ROWS = 500_000
-
 
 def insert_ignore(
-    target: DataFrame,
-    offered: DataFrame,
-    unique: Sequence[str],
-    order: Sequence[str],
-    scratch: Scratch,
-    one_task_rows: int = ONE_TASK_ROWS,
+    target: DataFrame, offered: DataFrame, unique: Sequence[str], order: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """The rows of ``offered`` that ``target`` would take if they were tried one by one in ``order``.
 
@@ -27,24 +21,15 @@ def insert_ignore(
     skipped row blocks nothing, so whether a row gets in can hang on a long line of earlier rows.
     The ``unique`` columns hold no nulls, and rows that agree in ``order`` are copies.
 
-    Each pass takes, in parallel, every waiting row that is the earliest for all of its values, and
-    drops the rows that these block. That settles nearly everything at once, hot values included.
-    What is left are lines of rows that each wait for the one before. The earliest waiting rows
-    depend on nothing outside themselves, so after a pass that got little done, one task settles up
-    to ``one_task_rows`` of them in turn. The passes go on until no row waits.
+    Each pass takes every waiting row that has no earlier rival. A row with just one is taken
+    exactly if that rival is not, and pointer doubling settles whole lines of such rows in
+    logarithmically many steps. The rows that these block are dropped, until no row waits.
     """
-    waiting = scratch.stage(_unblocked(offered.distinct(), target, unique))
+    waiting = scratch.stage(_unblocked(offered.distinct(), target, unique).withColumn("_place", F.struct(*order)))
     taken = [waiting.where("false")]
-    left, in_turn = waiting.count(), False
-    while left:
-        if in_turn:
-            winners = _taken_in_turn(waiting, unique, order, one_task_rows)
-        else:
-            winners = _earliest_for_all_values(waiting, unique, order)
-        taken.append(scratch.stage(winners))
+    while not waiting.isEmpty():
+        taken.append(scratch.stage(waiting.join(_certain_places(waiting, unique, scratch), "_place", "left_semi")))
         waiting = scratch.stage(_unblocked(waiting, taken[-1], unique))
-        before, left = left, waiting.count()
-        in_turn = not in_turn and before - left < min(left, one_task_rows)
     return union_all(taken).select(*offered.columns)
 
 
@@ -54,28 +39,33 @@ def _unblocked(rows: DataFrame, holders: DataFrame, unique: Sequence[str]) -> Da
     return rows
 
 
-def _earliest_for_all_values(
-    rows: DataFrame, unique: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    winners = rows
-    for column in unique:
-        earliest = rows.groupBy(column).agg(F.min(F.struct(*order)).alias("_place"))
-        winners = winners.join(earliest.select("_place.*"), list(order), "left_semi")
-    return winners
-
+def _certain_places(waiting: DataFrame, unique: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The places of the rows that this pass can tell are taken.
 
-def _taken_in_turn(
-    rows: DataFrame, unique: Sequence[str], order: Sequence[str], limit: int
-) -> DataFrame:
-    def take(batches: Iterator) -> Iterator:
-        held: set[tuple[int, object]] = set()
-        for batch in batches:
-            is_taken = []
-            for values in zip(*(batch[column].to_pylist() for column in unique)):
-                is_taken.append(held.isdisjoint(enumerate(values)))
-                if is_taken[-1]:
-                    held.update(enumerate(values))
-            yield batch.filter(is_taken)
-
-    earliest = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
-    return earliest.mapInArrow(take, rows.schema)
+    A row's fate ``agrees`` with that of the row that it ``hangs_on``, or is the opposite. Where it
+    hangs on none, ``agrees`` is its fate, and null if several rivals leave that open.
+    """
+    lines = (
+        union_all(_earlier_rivals(waiting, column) for column in unique)
+        .groupBy("_place")
+        .agg(F.min("rival").alias("rival"), F.expr("bool_or(has_several) OR min(rival) != max(rival) AS is_open"))
+        .selectExpr(
+            "_place", "IF(is_open, NULL, rival) AS hangs_on", "IF(is_open, NULL, rival IS NULL) AS agrees"
+        )
+    )
+    while not (hanging := (lines := scratch.stage(lines)).where("hangs_on IS NOT NULL")).isEmpty():
+        ahead = lines.toDF("hangs_on", "further", "also_agrees")
+        doubled = hanging.join(ahead, "hangs_on").selectExpr("_place", "further", "agrees = also_agrees")
+        lines = lines.where("hangs_on IS NULL").union(doubled).hint("rebalance")
+    return lines.where("agrees").select("_place")
+
+
+def _earlier_rivals(waiting: DataFrame, column: str) -> DataFrame:
+    """Per row, the earliest ``rival`` with its value in ``column``, and whether it ``has_several``."""
+    value = ["_hash", column]
+    rows = waiting.select(F.xxhash64(column).alias("_hash"), column, "_place")
+    rows = lookup(rows, rows.groupBy(value).agg(F.min("_place").alias("_first")), value)
+    seconds = rows.where("_place != _first").groupBy(value).agg(F.min("_place").alias("_second"))
+    return lookup(rows, seconds, value).selectExpr(
+        "_place", "nullif(_first, _place) AS rival", "(_place > _second) IS TRUE AS has_several"
+    )

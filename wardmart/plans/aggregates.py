@@ -16,6 +16,7 @@ from wardmart.plans.common import (
     REPORTING_DAY,
     UPDATABLE,
     derived_star,
+    existing_state,
     fact_step,
     first_batch,
     open_warehouse,
@@ -102,8 +103,16 @@ def materialize_diagnosis_procedure_pairs(spark: SparkSession, source_dir: str)
     )
 
 
-def top_pairs_from_stored_pairs(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    """The commonest pairs of primary diagnosis and procedure, from the stored pairings."""
+def top_pairs_from_stored_pairs(
+    spark: SparkSession, source_dir: str, k: int = 20, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The commonest pairs of primary diagnosis and procedure, from stored pairings.
+
+    These are the ones in ``warehouse_dir``, or else they are stored first.
+    """
+    if warehouse_dir:
+        state = existing_state(spark, warehouse_dir)
+        return clinical.top_pairs_from_pairings(state.read(clinical.PAIRINGS), state, k)
     star = derived_star(spark, source_dir)
     stored = open_warehouse(spark).publish(clinical.PAIRINGS, clinical.pairings(star))
     return clinical.top_pairs_from_pairings(stored, star, k)

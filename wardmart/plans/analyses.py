@@ -11,7 +11,7 @@ from wardmart.functions.dates import Period
 from wardmart.model.codes import READMISSION_DAYS
 from wardmart.model.providers import provider_states
 from wardmart.plans.common import REPORTING_DAY, derived_star
-from wardmart.reports import clinical, estimates, finance, operations, providers, readmissions
+from wardmart.reports import clinical, estimates, finance, operations, providers, readmissions, receivables
 
 # Type 2 diabetes and essential hypertension, by the start of their ICD-10 codes.
 DIABETES_AND_HYPERTENSION = {"diabetes": ("E11",), "hypertension": ("I10",)}
@@ -112,3 +112,10 @@ def compare_specialty_attribution(spark: SparkSession, source_dir: str) -> DataF
     star = derived_star(spark, source_dir)
     states = provider_states(star.source["providers"], star.source["provider_changes"])
     return providers.specialty_attribution(star, states)
+
+
+def claims_aging(
+    spark: SparkSession, source_dir: str, period: Period = Period(date(2020, 1, 1), date(2026, 12, 31))
+) -> DataFrame:
+    """Claims submitted but not yet paid at each month end, by specialty and age."""
+    return receivables.claims_aging(derived_star(spark, source_dir), period)

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.model.declarations import Table
-from wardmart.model.tables import ARCHIVED_VISITS
 from wardmart.model.visits import admitted_visits
-from wardmart.plans.common import derived_star, first_batch, loaded_warehouse, open_warehouse
+from wardmart.plans.common import derived_star, existing_state, fact_step, first_batch, loaded_warehouse, open_warehouse
 from wardmart.quality import integrity, screening, source_audits
-from wardmart.quality.reconciliation import reconcile
 from wardmart.sources.extracts import Extract
-from wardmart.sources.schemas import ENCOUNTER_TABLES, SOURCE_COLUMNS
-from wardmart.warehouse.store import Batch
+from wardmart.sources.schemas import CORE_TABLES, ENCOUNTER_TABLES
+from wardmart.warehouse.loads import reconcile_loaded
+from wardmart.warehouse.store import Batch, Snapshot
 
 
 def read_source_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check all extracts against their declared schemas, and count their rows, repeats and nulls."""
-    return source_audits.arrivals(Extract(spark, source_dir).validated(*SOURCE_COLUMNS))
+    return source_audits.arrivals(Extract(spark, source_dir).validated(*CORE_TABLES))
 
 
 def foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,8 +45,7 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def split(batch: Batch) -> None:
         facts = batch.scratch.stage(admitted_visits(source["encounters"]).select("encounter_id"))
-        archived = batch.read(ARCHIVED_VISITS)
-        screened = screening.screen(source, ENCOUNTER_TABLES, facts, archived, batch.scratch)
+        screened = screening.screen(source, ENCOUNTER_TABLES, facts, batch.scratch)
         outputs = {Table(f"accepted_{n}"): screening.accepted_rows(t) for n, t in screened.items()}
         outputs[screening.QUARANTINE] = screening.rejected_rows(screened, batch.id)
         batch.replace_all(outputs)
@@ -56,22 +54,43 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return state.read(screening.QUARANTINE, "table_name", "encounter_id", "row_id", "reasons", "copies")
 
 
-def reconcile_source_and_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Volume and revenue per month in source and warehouse, with every difference explained."""
-    star = derived_star(spark, source_dir)
-    return reconcile(star.source, star)
+def reconcile_source_and_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Volume and revenue per month in the source and in a stored fact, with every difference explained.
+
+    That is the fact in ``warehouse_dir``, or else one that is stored first.
+    """
+    source = Extract(spark, source_dir)
+    if warehouse_dir:
+        state = existing_state(spark, warehouse_dir)
+    else:
+        columns = ["source_provider_id", "claim_status", "allowed_amount"]
+        state = first_batch(open_warehouse(spark), fact_step(source, columns))
+    return reconcile_loaded(source, state).drop("unexplained_encounters")
+
+
+def warehouse_foreign_key_audit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count null and dangling values of each declared foreign key in a warehouse."""
+    return integrity.orphans(_audited(spark, source_dir, warehouse_dir))
 
 
-def warehouse_foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the warehouse, and count null and dangling values of each foreign key it declares."""
-    return integrity.orphans(loaded_warehouse(spark, source_dir).snapshot())
+def warehouse_uniqueness_audit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count duplicates of each declared primary and unique key in a warehouse."""
+    return integrity.duplicates(_audited(spark, source_dir, warehouse_dir))
 
 
-def warehouse_uniqueness_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the warehouse, and count duplicates of each primary and unique key it declares."""
-    return integrity.duplicates(loaded_warehouse(spark, source_dir).snapshot())
+def warehouse_column_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the values in a warehouse that break their column's declared rules."""
+    return integrity.broken_rules(_audited(spark, source_dir, warehouse_dir))
 
 
-def warehouse_column_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the warehouse, and count stored values that break their column's declared rules."""
-    return integrity.broken_rules(loaded_warehouse(spark, source_dir).snapshot())
+def _audited(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Snapshot:
+    """The warehouse in ``warehouse_dir``, or else a trial load that its own faults do not stop."""
+    if warehouse_dir:
+        return existing_state(spark, warehouse_dir)
+    return loaded_warehouse(spark, source_dir, verify=False).snapshot()

@@ -19,10 +19,12 @@ from wardmart.plans import (
     predictions,
     questions,
     streams,
+    upkeep,
 )
 
 _MODULES = (
     loads,
+    upkeep,
     streams,
     aggregates,
     predictions,

@@ -12,11 +12,10 @@ from wardmart.model.derived import DerivedStar
 from wardmart.model.facts import AUDIT_COLUMNS
 from wardmart.model.tables import DIM_DIAGNOSIS, DIM_PROVIDER, DIMENSIONS, FACT, PROCEDURE_BRIDGE
 from wardmart.model.visits import DELIVERED_COLUMNS
-from wardmart.sources.extracts import Extract, Source
-from wardmart.sources.schemas import FULL_EXTRACT_TABLES
+from wardmart.sources.extracts import Extract, Source, delivered_after, delivered_through, extract_days, overriding
 from wardmart.sources.scratch import new_location
 from wardmart.warehouse.fact_loads import hand_out_keys, load_facts
-from wardmart.warehouse.loads import full_load, nightly_clock
+from wardmart.warehouse.loads import daily_load, full_load, nightly_clock
 from wardmart.warehouse.store import Batch, Snapshot, Step, Warehouse
 
 # The day of the full extract, and the day on which ages are reported.
@@ -40,14 +39,39 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str | None = None) -> War
     return Warehouse(spark, warehouse_dir or new_location(spark, "warehouse"))
 
 
-def loaded_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+def loaded_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, verify: bool = True
+) -> Warehouse:
     """A warehouse after a full load from the extract in ``source_dir``."""
-    source = Extract(spark, source_dir).validated(*FULL_EXTRACT_TABLES)
-    warehouse = open_warehouse(spark, warehouse_dir)
-    full_load(warehouse, source, clock=nightly_clock(FULL_EXTRACT_DAY), as_of=REPORTING_DAY)
+    warehouse, clock = open_warehouse(spark, warehouse_dir), nightly_clock(FULL_EXTRACT_DAY)
+    full_load(warehouse, Extract(spark, source_dir), clock=clock, as_of=REPORTING_DAY, verify=verify)
     return warehouse
 
 
+def existing_state(spark: SparkSession, warehouse_dir: str) -> Snapshot:
+    """Both stores of a loaded warehouse. A mistyped folder must not pass for a flawless one."""
+    state = Warehouse(spark, warehouse_dir).snapshot().whole()
+    if not state.has(FACT):
+        raise LookupError(f"there is no warehouse in {warehouse_dir}")
+    return state
+
+
+def replay_encounter_changes(warehouse: Warehouse, source: Source) -> Snapshot:
+    """Run the daily load on the encounter changes of each day in turn."""
+    for day in extract_days(source["encounter_changes"]):
+        daily_load(warehouse, source, day, tables=["encounter_changes"])
+    return warehouse.snapshot()
+
+
+def split_at(source: Source, day: date) -> tuple[Source, Source]:
+    """``source`` with the patient versions delivered through ``day``, and with the later ones."""
+    patients = source["patients"]
+    return (
+        overriding(source, patients=delivered_through(patients, day)),
+        overriding(source, patients=delivered_after(patients, day)),
+    )
+
+
 def first_batch(warehouse: Warehouse, *steps: Step) -> Snapshot:
     """Run ``steps`` one after the other as the batch that loads the full extract."""
     numbered = {f"step {number}": step for number, step in enumerate(steps, start=1)}
@@ -68,9 +92,13 @@ def fact_step(source: Source, columns: Collection[str]) -> Step:
 
 def with_procedure_links(facts: DataFrame, state: Snapshot) -> DataFrame:
     """Add ``procedure_links``, the number of rows that the stored bridge has for each fact."""
-    lines = state.read(PROCEDURE_BRIDGE).groupBy("encounter_key")
-    counts = lines.agg(F.count("*").alias("procedure_links"))
-    return facts.join(counts, "encounter_key", "left").fillna({"procedure_links": 0})
+    return with_count_of(facts, state.read(PROCEDURE_BRIDGE), "procedure_links")
+
+
+def with_count_of(facts: DataFrame, children: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, the number of ``children`` that have each fact's key."""
+    counts = children.groupBy("encounter_key").agg(F.count("*").alias(name))
+    return facts.join(counts, "encounter_key", "left").fillna({name: 0})
 
 
 def with_plain_visit_number(facts: DataFrame) -> DataFrame:

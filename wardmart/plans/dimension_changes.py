@@ -21,7 +21,7 @@ from wardmart.model.as_delivered import (
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.dimensions import unknown_member, with_specialty_and_department
 from wardmart.model.providers import first_states
-from wardmart.model.tables import DIM_PATIENT
+from wardmart.model.tables import DIM_DEPARTMENT, DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY
 from wardmart.operators.sets import union_all
 from wardmart.plans.common import (
     FULL_EXTRACT_DAY,
@@ -109,6 +109,36 @@ def merge_providers_type1(spark: SparkSession, source_dir: str) -> DataFrame:
     return _outcomes(start, end, DELIVERED_PROVIDERS, PROVIDER_STATE).drop("change_id")
 
 
+def merge_organization_type1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite specialties and departments with each day's changes, and the names copied to providers."""
+    source, warehouse = Extract(spark, source_dir), open_warehouse(spark)
+    shown = {
+        DIM_SPECIALTY: ("specialty_name", "specialty_code", "specialty_category"),
+        DIM_DEPARTMENT: ("department_name", "floor", "capacity"),
+        DIM_PROVIDER: ("specialty_name", "specialty_code", "department_name"),
+    }
+    listed = shown[DIM_SPECIALTY] + shown[DIM_DEPARTMENT]
+
+    def merge(batch: Batch, rows: DataFrame) -> None:
+        dimension_loads.merge_organization(batch, {"organization_changes": rows})
+
+    start = first_batch(warehouse, lambda batch: dimension_loads.load_dimensions(batch, source, REPORTING_DAY, shown))
+    *_, end = _day_by_day(warehouse, source["organization_changes"], merge)
+
+    def outcomes(dimension: Dimension) -> DataFrame:
+        attributes = [name for name in dimension.columns if name != "change_id"]
+        return _outcomes(start, end, dimension, attributes).where("key_after > 0").selectExpr(
+            f"'{dimension.name.removeprefix('dim_')}' AS dimension",
+            f"{dimension.member_id} AS member_id",
+            *(name if name in shown[dimension] else f"NULL AS {name}" for name in listed),
+            "action",
+            "key_before",
+            "key_after",
+        )
+
+    return union_all(map(outcomes, shown))
+
+
 def patient_history_type2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep one dated version of a patient for each real change to name, birth date, gender or number."""
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from wardmart.model import tables
 from wardmart.model.declarations import Dimension
 from wardmart.model.visits import admitted_visits, as_visits, with_date_keys
-from wardmart.plans.common import REPORTING_DAY, first_batch, open_warehouse
+from wardmart.plans.common import REPORTING_DAY, fact_step, first_batch, open_warehouse
 from wardmart.quality import integrity
 from wardmart.sources.extracts import Extract
+from wardmart.warehouse.companions import NORM_EVIDENCE, refresh_norms
 from wardmart.warehouse.dimension_loads import (
     add_unknown_members,
     load_dimensions,
@@ -42,12 +43,12 @@ def load_dim_patient(spark: SparkSession, source_dir: str, as_of: date = REPORTI
 
 def load_dim_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the specialties with their categories and flags."""
-    return _loaded(spark, source_dir, tables.DIM_SPECIALTY).read(tables.DIM_SPECIALTY)
+    return _loaded(spark, source_dir, tables.DIM_SPECIALTY).read(tables.DIM_SPECIALTY).drop("change_id")
 
 
 def load_dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the departments with their location, capacity and care settings."""
-    return _loaded(spark, source_dir, tables.DIM_DEPARTMENT).read(tables.DIM_DEPARTMENT)
+    return _loaded(spark, source_dir, tables.DIM_DEPARTMENT).read(tables.DIM_DEPARTMENT).drop("change_id")
 
 
 def load_dim_provider(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,6 +98,24 @@ def load_dim_encounter_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return types.join(mapped, "encounter_type_key", "left").fillna(0)
 
 
+def fill_encounter_type_norms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each stored visit type its median duration and the middle half of its claims."""
+    warehouse, types = open_warehouse(spark), tables.DIM_ENCOUNTER_TYPE
+    columns = [types.key, "encounter_date", "discharge_date", "claim_amount"]
+    first_batch(warehouse, fact_step(Extract(spark, source_dir), columns))
+    state = refresh_norms(warehouse)
+    counts = state.read(NORM_EVIDENCE, types.key, "duration_count", "claim_count")
+    return state.read(types).join(counts, types.key, "left").selectExpr(
+        "encounter_type",
+        "zeroifnull(duration_count) AS duration_count",
+        "expected_duration_hours",
+        "expected_duration_days",
+        "zeroifnull(claim_count) AS claim_count",
+        "typical_claim_range_min",
+        "typical_claim_range_max",
+    )
+
+
 def load_dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the diagnosis list with dotless codes and categories."""
     state = _loaded(spark, source_dir, tables.DIM_DIAGNOSIS)

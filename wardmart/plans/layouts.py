@@ -14,9 +14,10 @@ from wardmart.operators.sets import union_all
 from wardmart.plans.common import derived_star, first_batch, open_warehouse
 from wardmart.quality.control_totals import control_totals
 from wardmart.reports.measures import described_facts
+from wardmart.sources.scratch import new_location
 from wardmart.warehouse import layout
 from wardmart.warehouse.archive import archive_months
-from wardmart.warehouse.store import Snapshot
+from wardmart.warehouse.store import STORES, Snapshot
 
 _TIMES_AND_AMOUNTS = (
     "encounter_id",
@@ -77,20 +78,19 @@ def cluster_fact_for_lookups(spark: SparkSession, source_dir: str, files: int |
 
 def archive_old_months(spark: SparkSession, source_dir: str, before: int = 202301) -> DataFrame:
     """Store fact and bridges, archive the months ``before`` one, and total both stores by month."""
-    star = derived_star(spark, source_dir)
-    stores = {"live": open_warehouse(spark), "archive": open_warehouse(spark)}
+    star, warehouse = derived_star(spark, source_dir), open_warehouse(spark)
     contents = {
         FACT: ("encounter_key", *_TIMES_AND_AMOUNTS),
         DIAGNOSIS_BRIDGE: ("encounter_key", "month_key", "diagnosis_key", "diagnosis_sequence"),
         PROCEDURE_BRIDGE: ("encounter_key", "month_key", "line_id", "procedure_date"),
     }
     rows = {table.only(*columns): star.read(table, *columns) for table, columns in contents.items()}
-    first_batch(stores["live"], lambda batch: batch.replace_all(rows))
-    archive_months(stores["live"], stores["archive"], before)
+    first_batch(warehouse, lambda batch: batch.replace_all(rows))
+    state = archive_months(warehouse, new_location(spark, "archive"), before)
     totals = ("fact_rows", "diagnosis_links", "procedure_links", "total_allowed")
     return union_all(
-        control_totals(warehouse.snapshot(), *totals).selectExpr(f"'{name}' AS store", "*")
-        for name, warehouse in stores.items()
+        control_totals(state.in_stores(name), *totals).selectExpr(f"'{name}' AS store", "*")
+        for name in STORES
     )
 
 

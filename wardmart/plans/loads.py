@@ -24,6 +24,7 @@ from wardmart.plans.common import (
     first_batch,
     loaded_warehouse,
     open_warehouse,
+    split_at,
     with_plain_visit_number,
     with_procedure_links,
 )
@@ -31,21 +32,15 @@ from wardmart.quality import integrity
 from wardmart.quality.control_totals import control_totals
 from wardmart.reports.measures import described_facts
 from wardmart.reports.views import VIEWS, register_views
-from wardmart.sources.extracts import (
-    Extract,
-    Source,
-    delivered_after,
-    delivered_through,
-    extract_days,
-    overriding,
-)
-from wardmart.sources.schemas import SOURCE_COLUMNS
+from wardmart.sources.extracts import Extract, extract_days
+from wardmart.sources.schemas import CORE_TABLES
 from wardmart.warehouse import loads
 from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.dimension_loads import load_dimensions
 from wardmart.warehouse.store import Snapshot
 
 _VISITS_ONLY = ("encounter_changes",)
+_PEOPLE_AND_VISITS = ("patients", "provider_changes", *_VISITS_ONLY)
 
 
 class DrillInterruption(Exception):
@@ -98,13 +93,13 @@ def daily_incremental_load(
     warehouse_dir: str | None = None,
     full_extract_day: date = FULL_EXTRACT_DAY,
 ) -> DataFrame:
-    """Load the full extract, merge each daily one into it, and list the facts that result."""
-    source = Extract(spark, source_dir).validated(*SOURCE_COLUMNS)
-    first, later = _split_at(source, full_extract_day)
+    """Load the full extract, merge each day's people and visits, and list the facts that result."""
+    source = Extract(spark, source_dir).validated(*CORE_TABLES)
+    first, later = split_at(source, full_extract_day)
     warehouse = open_warehouse(spark, warehouse_dir)
     state = loads.full_load(warehouse, first, clock=loads.nightly_clock(full_extract_day))
-    for day in extract_days(*(later[table] for table in loads.DAILY_TABLES)):
-        state = loads.daily_load(warehouse, later, day)
+    for day in extract_days(*(later[table] for table in _PEOPLE_AND_VISITS)):
+        state = loads.daily_load(warehouse, later, day, tables=_PEOPLE_AND_VISITS)
     identity = ["encounter_id", "encounter_date", "patient_id", "provider_id", "allowed_amount"]
     history = ["encounter_sequence_number", "is_readmission_30day"]
     facts = with_plain_visit_number(described_facts(state, "encounter_key", *identity, *history))
@@ -183,7 +178,7 @@ def rekey_late_members(
     spark: SparkSession, source_dir: str, full_extract_day: date = FULL_EXTRACT_DAY
 ) -> DataFrame:
     """Add the patients and providers that arrived late, and list the facts that found their member."""
-    first, later = _split_at(Extract(spark, source_dir), full_extract_day)
+    first, later = split_at(Extract(spark, source_dir), full_extract_day)
     delivery = {table: later[table] for table in ("patients", "provider_changes")}
     warehouse = open_warehouse(spark)
     old = first_batch(warehouse, fact_step(first, [*UPDATABLE, "patient_key", "provider_key"]))
@@ -206,15 +201,6 @@ def rekey_late_members(
     return patients.unionByName(repaired("provider", tables.DIM_PROVIDER, delivery["provider_changes"]))
 
 
-def _split_at(source: Source, day: date) -> tuple[Source, Source]:
-    """``source`` with the patient versions delivered through ``day``, and with the later ones."""
-    patients = source["patients"]
-    return (
-        overriding(source, patients=delivered_through(patients, day)),
-        overriding(source, patients=delivered_after(patients, day)),
-    )
-
-
 def _object_counts(state: Snapshot) -> DataFrame:
     """The rows of every table and view, and the unknown members of every dimension."""
     objects = [(table.name, "table", state.read(table)) for table in tables.TABLES]

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import Period, wall_clock
-from wardmart.plans.common import derived_star
+from wardmart.plans.common import FULL_EXTRACT_DAY, derived_star, open_warehouse
 from wardmart.prediction import readmission_risk, stay_length
-from wardmart.prediction.cases import inpatient_cases
+from wardmart.prediction.cases import inpatient_cases, inpatient_stays
 from wardmart.sources.files import Folder
 from wardmart.sources.scratch import new_location, stage
 
@@ -36,6 +36,19 @@ def expected_stay_model(
     return scores
 
 
+def forecast_open_stays(
+    spark: SparkSession, source_dir: str, model_dir: str | None = None, now: date = FULL_EXTRACT_DAY
+) -> DataFrame:
+    """Store when each open stay is expected to end, and whether it is overdue.
+
+    The model in ``model_dir`` is used as it is. Without one, a model is first trained on all ended stays.
+    """
+    folder = Folder(spark, model_dir or new_location(spark, "stay-model"))
+    stays = stage(inpatient_stays(derived_star(spark, source_dir)))
+    forecasts = stay_length.forecast(stay_length.stored_or_fitted(stays, folder), stays, now)
+    return open_warehouse(spark).publish(stay_length.FORECASTS, forecasts)
+
+
 def readmission_risk_model(
     spark: SparkSession,
     source_dir: str,

@@ -184,6 +184,24 @@ final_facts AS (
             WHERE l.encounter_id = a.encounter_id) AS procedure_links
     FROM final_admissions a LEFT JOIN current_bills b ON b.encounter_id = a.encounter_id
 ),
+-- Each encounter's measures once the late diagnoses, procedure lines and bills are applied.
+final_measures AS (
+    SELECT encounter_id, coalesce(diagnoses, 0)::INT AS diagnosis_count, coalesce(lines, 0)::INT AS procedure_count,
+           coalesce(claim_amount, 0) AS claim_amount, coalesce(allowed_amount, 0) AS allowed_amount
+    FROM final_states
+    LEFT JOIN (SELECT encounter_id, count(DISTINCT (coalesce(c.diagnosis_id, -1), diagnosis_sequence)) AS diagnoses
+               FROM (FROM late_diagnoses UNION ALL BY NAME FROM encounter_diagnoses) d
+               LEFT JOIN diagnosis_codes c ON c.diagnosis_id = d.diagnosis_id
+               WHERE diagnosis_sequence IS NOT NULL GROUP BY 1) USING (encounter_id)
+    LEFT JOIN (SELECT encounter_id, count(*) AS lines
+               FROM (FROM (FROM late_procedures UNION ALL BY NAME FROM encounter_procedures)
+                     QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY change_id DESC NULLS LAST) = 1)
+               GROUP BY 1) USING (encounter_id)
+    LEFT JOIN (SELECT encounter_id, claim_amount, allowed_amount
+               FROM (FROM (FROM late_billing UNION ALL BY NAME FROM billing)
+                     QUALIFY row_number() OVER (PARTITION BY billing_id ORDER BY change_id DESC NULLS LAST) = 1)
+               QUALIFY billing_id = max(billing_id) OVER (PARTITION BY encounter_id)) USING (encounter_id)
+),
 -- Every inpatient discharge beside each other inpatient admission within 30 days after it.
 readmission_links AS (
     SELECT a.encounter_id AS earlier_id, b.encounter_id AS later_id, a.patient_id, a.provider_id,

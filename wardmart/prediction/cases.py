@@ -1,4 +1,4 @@
-"""Completed inpatient stays with what was known about them, as the models see them."""
+"""Inpatient stays with what was known about them, as the models see them."""
 
 from __future__ import annotations
 
@@ -27,9 +27,16 @@ KNOWN_AT_ADMISSION = (
 )
 KNOWN_AT_DISCHARGE = (*KNOWN_AT_ADMISSION, "log_days", "had_complication", "log_diagnoses")
 
+HAS_ENDED = "discharge_date >= encounter_date"
+
 
 def inpatient_cases(star: Star) -> DataFrame:
-    """The inpatient stays that ended at or after their admission, with all features.
+    """The inpatient stays that ended at or after their admission, with all features."""
+    return inpatient_stays(star).where(HAS_ENDED)
+
+
+def inpatient_stays(star: Star) -> DataFrame:
+    """All inpatient stays, open ones included, with all features.
 
     Text and yes-or-no features are categories. Numeric ones are scaled to about one.
     """
@@ -56,8 +63,7 @@ def inpatient_cases(star: Star) -> DataFrame:
     has_age = F.expr("age_group != 'Unknown'")
     age = F.greatest(F.least(completed_years("date_of_birth", "encounter_date"), F.lit(100)), F.lit(0))
     return (
-        stays.where("discharge_date >= encounter_date")
-        .join(_recency(star), "encounter_id", "left")
+        stays.join(_recency(star), "encounter_id", "left")
         .withColumns(
             {
                 "age": F.when(has_age, age / 25 - 2).otherwise(0),

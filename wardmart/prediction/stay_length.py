@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.prediction.cases import KNOWN_AT_ADMISSION
+from wardmart.functions.dates import wall_clock
+from wardmart.model.declarations import Table
+from wardmart.prediction.cases import HAS_ENDED, KNOWN_AT_ADMISSION
 from wardmart.prediction.training import train
+from wardmart.sources.files import Folder
+
+FORECASTS = Table("forecast_open_stays")
 
 # What is expected of every stay for as long as there is none to learn from.
 UNTRAINED_HOURS = 72.0
@@ -24,13 +31,31 @@ def fit(cases: DataFrame, location: str) -> PipelineModel | None:
     return train(LinearRegression(solver="l-bfgs"), labelled, KNOWN_AT_ADMISSION, location)
 
 
+def stored_or_fitted(stays: DataFrame, folder: Folder) -> PipelineModel | None:
+    """The model in ``folder``. If there is none yet, it is learned from the ended ones of ``stays``."""
+    location = folder.locate("model")
+    return PipelineModel.load(location) if folder.has("model") else fit(stays.where(HAS_ENDED), location)
+
+
 def score(model: PipelineModel | None, cases: DataFrame) -> DataFrame:
     """``encounter_id``, ``actual_hours`` and ``expected_hours`` of ``cases``."""
-    expected = F.greatest(F.expm1("prediction"), F.lit(0.0)) if model else F.lit(UNTRAINED_HOURS)
-    return (model.transform(cases) if model else cases).select(
-        "encounter_id",
-        F.col("length_of_stay_hours").alias("actual_hours"),
-        expected.alias("expected_hours"),
+    return _with_expected_hours(model, cases).selectExpr(
+        "encounter_id", "length_of_stay_hours AS actual_hours", "expected_hours"
+    )
+
+
+def forecast(model: PipelineModel | None, stays: DataFrame, now: date | datetime) -> DataFrame:
+    """The rows of :data:`FORECASTS`: when each open one of ``stays`` should end, and if that has passed."""
+    return (
+        _with_expected_hours(model, stays.where("discharge_date IS NULL"))
+        .selectExpr(
+            "encounter_id",
+            "source_department_id AS department_id",
+            "encounter_date",
+            "expected_hours",
+            "encounter_date + floor(expected_hours) * INTERVAL 1 HOUR AS expected_discharge",
+        )
+        .withColumn("is_overdue", F.col("expected_discharge") < wall_clock(now))
     )
 
 
@@ -44,3 +69,8 @@ def quality(scores: DataFrame, training_cases: DataFrame) -> dict[str, float | N
         F.avg(F.abs(actual - F.lit(median))).alias("baseline_error"),
     )
     return errors.first().asDict()
+
+
+def _with_expected_hours(model: PipelineModel | None, stays: DataFrame) -> DataFrame:
+    expected = F.greatest(F.expm1("prediction"), F.lit(0.0)) if model else F.lit(UNTRAINED_HOURS)
+    return (model.transform(stays) if model else stays).withColumn("expected_hours", expected)

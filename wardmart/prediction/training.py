@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,6 +11,8 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+log = logging.getLogger(__name__)
+
 # Hashing fixes the size of a model however many providers and codes there are, and has no trouble
 # with a value that is missing or was never seen.
 HASHED_FEATURES = 2**15
@@ -30,6 +33,7 @@ def train(
     """
     case_count = cases.count()
     if not case_count:
+        log.warning("there are no training cases for %s; every prediction will be a fixed default", location)
         return None
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     estimator.setParams(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardmart.functions.dates import UNKNOWN_KEY
 from wardmart.model.declarations import Table
 from wardmart.model.star import Star
-from wardmart.model.tables import ARCHIVED_VISITS, DIM_PATIENT, DIMENSIONS, FACT, TABLES
+from wardmart.model.tables import DIM_PATIENT, DIMENSIONS, TABLES
 from wardmart.operators.sets import union_all
 from wardmart.quality import checks
 from wardmart.quality.checks import ForeignKey, UniqueKey
@@ -86,9 +86,7 @@ def orphans(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
         if field.parent
     ]
     needed = {key.parent for key in keys}
-    parents = {table.name: star.read(table, table.key) for table in TABLES if table.name in needed}
-    if FACT.name in parents:
-        parents[FACT.name] = parents[FACT.name].union(star.read(ARCHIVED_VISITS, FACT.key))
+    parents = {table.name: star.whole().read(table, table.key) for table in TABLES if table.name in needed}
     return checks.orphan_counts({table.name: star.read(table) for table in tables}, parents, keys)
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.functions.dates import UNKNOWN_KEY, month_key
+from wardmart.functions.dates import month_key
 from wardmart.functions.decimals import TOTAL_TYPE, total
 from wardmart.model.billing import counts_as_revenue
 from wardmart.model.star import Star
 from wardmart.model.visits import admitted_visits
+from wardmart.operators.joins import lookup
 from wardmart.reports.source_questions import attributed
 from wardmart.sources.extracts import Source
 
+IS_UNEXPLAINED = "unexplained != 0 OR unexplained_encounters != 0"
+
 
 def reconcile(source: Source, star: Star) -> DataFrame:
     """Visits and revenue per month on both sides, with the two causes of their difference.
@@ -20,8 +23,9 @@ def reconcile(source: Source, star: Star) -> DataFrame:
     Source reports drop visits without a known provider and specialty, but count every bill.
     The fact keeps every visit, but only its latest bill. ``unexplained`` is what remains once both
     are allowed for; anything but 0 means that the load has lost or invented money.
+    ``unexplained_encounters`` says the same of the visits that both sides count.
     """
-    sides = _source_side(source).unionByName(_warehouse_side(star), allowMissingColumns=True)
+    sides = _source_side(source).unionByName(_warehouse_side(star, source), allowMissingColumns=True)
     unexplained = "warehouse_allowed - source_allowed + superseded_allowed - unattributed_allowed"
     amounts = ("source_allowed", "superseded_allowed", "unattributed_allowed", "warehouse_allowed")
     return (
@@ -30,6 +34,7 @@ def reconcile(source: Source, star: Star) -> DataFrame:
             F.count("in_source").alias("source_encounters"),
             F.count("in_warehouse").alias("warehouse_encounters"),
             *(total(amount).alias(amount) for amount in amounts),
+            (F.count("is_attributed") - F.count("in_source")).alias("unexplained_encounters"),
         )
         .withColumn("unexplained", F.expr(unexplained).cast(TOTAL_TYPE))
     )
@@ -56,12 +61,16 @@ def _source_side(source: Source) -> DataFrame:
     )
 
 
-def _warehouse_side(star: Star) -> DataFrame:
+def _warehouse_side(star: Star, source: Source) -> DataFrame:
+    """A fact keeps the specialty that it was loaded under, so the source says which it can attribute."""
+    providers = attributed(source["providers"].selectExpr("provider_id AS source_provider_id"), source)
+    known = providers.selectExpr("source_provider_id", "true AS is_attributed")
+    facts = star.facts("month_key", "source_provider_id", "claim_status", "allowed_amount")
     counted = F.when(counts_as_revenue(), F.col("allowed_amount"))
-    is_unattributed = F.col("specialty_key") == UNKNOWN_KEY
-    return star.facts("month_key", "specialty_key", "claim_status", "allowed_amount").select(
+    return lookup(facts, known, "source_provider_id").select(
         "month_key",
         F.lit(True).alias("in_warehouse"),
+        "is_attributed",
         counted.alias("warehouse_allowed"),
-        F.when(is_unattributed, counted).alias("unattributed_allowed"),
+        F.when(F.isnull("is_attributed"), counted).alias("unattributed_allowed"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardmart.model.declarations import Field, Table
 from wardmart.operators.joins import lookup
 from wardmart.operators.sets import union_all
-from wardmart.session import reads_little, run_together
+from wardmart.session import run_together
 from wardmart.sources.extracts import Source
 from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, SOURCE_COLUMNS, source_schema
 from wardmart.sources.scratch import Scratch
@@ -22,10 +22,7 @@ from wardmart.sources.scratch import Scratch
 # Per source table, each reason to reject a row with the condition under which it applies.
 REASONS = {
     "encounters": {"missing_date": "encounter_date IS NULL"},
-    "encounter_changes": {
-        "archived": "is_archived",
-        "missing_date": "encounter_date IS NULL AND NOT is_deleted",
-    },
+    "encounter_changes": {"missing_date": "encounter_date IS NULL AND NOT is_deleted"},
     "encounter_diagnoses": {"missing_sequence": "diagnosis_sequence IS NULL", "no_fact": "lacks_fact"},
     "encounter_procedures": {"no_fact": "lacks_fact"},
     "billing": {"no_fact": "lacks_fact", "superseded": "billing_id < current_billing_id"},
@@ -54,22 +51,16 @@ QUARANTINE = Table(
 """One row per distinct rejected row, which is kept whole in the column named after its table."""
 
 
-def screen(
-    source: Source, tables: Collection[str], facts: DataFrame, archived: DataFrame, scratch: Scratch
-) -> dict[str, DataFrame]:
+def screen(source: Source, tables: Collection[str], facts: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
     """``tables`` with ``reasons``: those that apply, comma-separated, or null for a good row.
 
-    ``facts`` has one row per ``encounter_id`` that is being loaded, and ``archived`` one per
-    encounter that takes no more changes.
+    ``facts`` has one row per ``encounter_id`` that is being loaded.
     """
 
     def with_reasons(table: str) -> DataFrame:
         rows = source[table]
-        if table == "encounter_changes":
-            rows = lookup(rows, archived.selectExpr("encounter_id", "true AS is_archived"), "encounter_id")
-        elif table in ENCOUNTER_DETAIL_TABLES:
-            flawed = _flawed_encounters(rows, facts)
-            rows = lookup(rows, flawed if reads_little(rows) else scratch.stage(flawed), "encounter_id")
+        if table in ENCOUNTER_DETAIL_TABLES:
+            rows = lookup(rows, scratch.stage(_flawed_encounters(rows, facts)), "encounter_id")
             rows = rows.withColumn("lacks_fact", F.expr("lacks_fact OR encounter_id IS NULL"))
         found = [f"IF({test}, '{reason}', NULL)" for reason, test in sorted(REASONS[table].items())]
         reasons = f"nullif(concat_ws(',', {', '.join(found)}), '') AS reasons"

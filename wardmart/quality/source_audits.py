@@ -13,7 +13,7 @@ from wardmart.operators.sets import latest_by, union_all
 from wardmart.quality import checks
 from wardmart.quality.checks import ForeignKey, UniqueKey
 from wardmart.sources.extracts import Source, overriding
-from wardmart.sources.schemas import ROW_IDS, SOURCE_COLUMNS
+from wardmart.sources.schemas import CORE_TABLES, ROW_IDS, SOURCE_COLUMNS
 
 FOREIGN_KEYS = (
     ForeignKey("providers", "specialty_id", "specialties"),
@@ -83,7 +83,7 @@ def without_repeats(source: Source, table: str) -> DataFrame:
     return rows.dropDuplicates([ROW_IDS[table]]) if table in ROW_IDS else rows.distinct()
 
 
-def arrivals(source: Source, tables: Iterable[str] = SOURCE_COLUMNS) -> DataFrame:
+def arrivals(source: Source, tables: Iterable[str] = CORE_TABLES) -> DataFrame:
     """Per table: its columns, its delivered and its distinct rows, and its null cells."""
 
     def profile(table: str) -> DataFrame:

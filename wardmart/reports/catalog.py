@@ -11,6 +11,7 @@ from wardmart.reports import (
     operations,
     providers,
     readmissions,
+    receivables,
     star_questions,
     views,
 )
@@ -44,5 +45,6 @@ YEARLY_REPORTS = {
     "monthly-encounters": star_questions.monthly_encounters,
     "revenue": star_questions.revenue,
     "daily-census": lambda star, year: operations.daily_census(star, Period.year(year)),
+    "claims-aging": lambda star, year: receivables.claims_aging(star, Period.year(year)),
 }
 """Functions of a star and a year."""

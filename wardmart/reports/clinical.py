@@ -22,6 +22,7 @@ PAIRINGS = Table("mv_diagnosis_procedure_pairs")
 DIAGNOSIS_TRENDS = {"month": Table("agg_diagnosis_monthly"), "day": Table("agg_diagnosis_daily")}
 
 _LINK = ("encounter_key", "diagnosis_key", "diagnosis_sequence")
+_LINE = ("encounter_key", "line_id", "procedure_key")
 
 
 def diagnosis_load(star: Star) -> DataFrame:
@@ -39,6 +40,11 @@ def diagnosis_trend(star: Star, grain: str = "month") -> DataFrame:
         links = lookup(star.links(DIAGNOSIS_BRIDGE, *_LINK), days, "encounter_key", "inner")
     else:
         raise ValueError(f"the grain is month or day, not {grain}")
+    return count_diagnoses(links, period)
+
+
+def count_diagnoses(links: DataFrame, period: str) -> DataFrame:
+    """The trend of some encounters' ``links``. Those of different encounters can be added up."""
     return links.groupBy(period, "diagnosis_key").agg(
         F.count_distinct("encounter_key").alias("encounter_count"),
         F.count_if(F.expr(IS_PRIMARY)).alias("primary_count"),
@@ -91,8 +97,12 @@ def comorbidity_cohort(star: Star, conditions: Mapping[str, Sequence[str]]) -> D
 
 def pairings(star: Star) -> DataFrame:
     """The rows of :data:`PAIRINGS`: each diagnosis of an encounter beside each of its procedures."""
-    lines = star.links(PROCEDURE_BRIDGE, "encounter_key", "line_id", "procedure_key")
-    return join_many_to_many(star.read(DIAGNOSIS_BRIDGE, *_LINK), lines, "encounter_key", "line_id")
+    return pair_up(star.read(DIAGNOSIS_BRIDGE, *_LINK), star.links(PROCEDURE_BRIDGE, *_LINE))
+
+
+def pair_up(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairings of some encounters' rows in the two bridges."""
+    return join_many_to_many(links.select(*_LINK), lines.select(*_LINE), "encounter_key", "line_id")
 
 
 def top_pairs_from_pairings(stored_pairings: DataFrame, star: Star, k: int = 20) -> DataFrame:

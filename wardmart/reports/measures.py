@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY, Period
-from wardmart.functions.decimals import mean, ratio, total
+from wardmart.functions.decimals import ratio_sql, total_sql
 from wardmart.model import tables
 from wardmart.model.billing import counts_as_revenue
 from wardmart.model.codes import READMISSION_WINDOWS, REVENUE_STATUSES
@@ -19,33 +19,38 @@ from wardmart.model.visits import IS_DISCHARGED
 
 
 @dataclass(frozen=True)
-class Term:
-    """An aggregate or a condition, with the fact columns that it reads."""
+class Measure:
+    """An aggregate as SQL text, with the fact columns that it reads."""
+
+    sql: str
+    reads: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Condition:
+    """A filter on facts, with the fact columns that it reads."""
 
     reads: tuple[str, ...]
     column: Callable[[], Column]
 
 
-def _sql(expression: str, *reads: str) -> Term:
-    return Term(reads, lambda: F.expr(expression))
+def _sql(expression: str, *reads: str) -> Measure:
+    return Measure(expression, reads)
 
 
-def _total(amount: str) -> Term:
-    return Term((amount,), lambda: total(amount))
+def _total(amount: str) -> Measure:
+    return _sql(total_sql(amount), amount)
 
 
-def _mean(value: str, precision: int, scale: int = 2) -> Term:
-    return Term((value,), lambda: mean(value, precision, scale))
+def _mean(value: str, precision: int, scale: int = 2) -> Measure:
+    return _sql(ratio_sql(f"sum({value})", f"count({value})", precision, scale), value)
 
 
-def _ratio(dividend: Term, divisor: Term, precision: int, factor: int = 1) -> Term:
-    return Term(
-        dividend.reads + divisor.reads,
-        lambda: ratio(dividend.column(), divisor.column(), precision, factor=factor),
-    )
+def _ratio(dividend: Measure, divisor: Measure, precision: int, factor: int = 1) -> Measure:
+    return _sql(ratio_sql(dividend.sql, divisor.sql, precision, factor=factor), *dividend.reads, *divisor.reads)
 
 
-def _readmissions(days: int) -> Term:
+def _readmissions(days: int) -> Measure:
     return _sql(f"count_if({readmission_flag(days)})", readmission_flag(days))
 
 
@@ -82,7 +87,7 @@ MEASURES = {
     },
 }
 
-DISCHARGED = _sql(IS_DISCHARGED, "discharge_date")
+DISCHARGED = Condition(("discharge_date",), lambda: F.expr(IS_DISCHARGED))
 
 # Where several dimensions have an attribute, the one listed first supplies it.
 _DIMENSIONS = (
@@ -96,9 +101,9 @@ _DIMENSIONS = (
 )
 
 
-def billed_as(statuses: Iterable[str] = REVENUE_STATUSES) -> Term:
-    """Condition: the fact's claim has one of ``statuses``."""
-    return Term(("claim_status",), lambda: counts_as_revenue(statuses))
+def billed_as(statuses: Iterable[str] = REVENUE_STATUSES) -> Condition:
+    """The fact's claim has one of ``statuses``."""
+    return Condition(("claim_status",), lambda: counts_as_revenue(statuses))
 
 
 def described_facts(
@@ -137,7 +142,7 @@ def metrics_by(
     *,
     period: Period | None = None,
     inpatient_only: bool = False,
-    where: Term | None = None,
+    where: Condition | None = None,
     subtotals: bool = False,
 ) -> DataFrame:
     """The named :data:`MEASURES` for each combination of the attributes ``by``.
@@ -153,4 +158,4 @@ def metrics_by(
     if where:
         rows = rows.where(where.column())
     grouped = rows.rollup(*by) if subtotals else rows.groupBy(*by)
-    return grouped.agg(*(MEASURES[name].column().alias(name) for name in measures))
+    return grouped.agg(*(F.expr(MEASURES[name].sql).alias(name) for name in measures))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import Period, calendar_days
-from wardmart.functions.decimals import TOTAL_TYPE, mean, percent
+from wardmart.functions.decimals import TOTAL_TYPE, percent, ratio
 from wardmart.functions.text import respell
 from wardmart.model.billing import counts_as_revenue
 from wardmart.model.clinical import IS_PRIMARY
@@ -79,8 +79,9 @@ def readmission_pairs(source: Source, days: int = READMISSION_DAYS) -> DataFrame
         "source_patient_id AS patient_id",
         "encounter_date AS readmit_date",
     )
+    times = ("original_discharge", "readmit_date", days)
     return (
-        join_following(originals, returns, "patient_id", "original_discharge", "readmit_date", days)
+        join_following(originals, returns, "patient_id", *times, row_id="readmit_encounter_id")
         .where("original_encounter_id != readmit_encounter_id")
         .select(
             "original_encounter_id",
@@ -112,22 +113,28 @@ def revenue(source: Source, year: int, statuses: Iterable[str] = REVENUE_STATUSE
 
     Every bill with one of ``statuses`` counts, so the mean is per bill.
     """
-    visits = attributed(admitted_visits(source["encounters"], Period.year(year)), source)
-    placed = visits.selectExpr("encounter_id", "specialty_name", "month(encounter_date) AS month")
-    bills = (
+    visits = admitted_visits(source["encounters"], Period.year(year))
+    billed = (
         source["billing"]
         .where(counts_as_revenue(statuses))
         .select("billing_id", "encounter_id", "claim_amount", "allowed_amount")
+        .distinct()
+        .groupBy("encounter_id")
+        .agg(
+            F.sum("claim_amount").alias("claimed"),
+            F.sum("allowed_amount").alias("allowed"),
+            F.count("allowed_amount").alias("bills"),
+        )
     )
+    # Both sides already have one row per encounter, so their join needs no further shuffle.
     totals = (
-        lookup(bills, placed, "encounter_id", "inner")
-        .distinct()
-        .groupBy("specialty_name", "month")
+        attributed(visits.join(billed, "encounter_id"), source)
+        .groupBy("specialty_name", F.month("encounter_date").alias("month"))
         .agg(
-            F.count_distinct("encounter_id").alias("encounter_count"),
-            F.sum("claim_amount").cast(TOTAL_TYPE).alias("total_claimed"),
-            F.sum("allowed_amount").cast(TOTAL_TYPE).alias("total_allowed"),
-            mean("allowed_amount", 12).alias("avg_allowed_per_encounter"),
+            F.count("*").alias("encounter_count"),
+            F.sum("claimed").cast(TOTAL_TYPE).alias("total_claimed"),
+            F.sum("allowed").cast(TOTAL_TYPE).alias("total_allowed"),
+            ratio(F.sum("allowed").cast(TOTAL_TYPE), F.sum("bills"), 12).alias("avg_allowed_per_encounter"),
         )
         .withColumn("allowed_rate_pct", percent("total_allowed", "total_claimed", 22))
     )

@@ -11,7 +11,7 @@ from wardmart.functions.dates import Period
 from wardmart.model.clinical import IS_PRIMARY
 from wardmart.model.codes import REVENUE_STATUSES
 from wardmart.model.star import Star
-from wardmart.model.tables import DIAGNOSIS_BRIDGE, DIM_DIAGNOSIS, DIM_PROCEDURE
+from wardmart.model.tables import DIAGNOSIS_BRIDGE, DIM_DIAGNOSIS, DIM_PROCEDURE, PROCEDURE_BRIDGE
 from wardmart.operators.pairs import CodeList, distinct_pairs, most_frequent
 from wardmart.reports.measures import DISCHARGED, billed_as, metrics_by
 from wardmart.reports.source_questions import DIAGNOSIS_TEXTS, PROCEDURE_TEXTS
@@ -40,8 +40,8 @@ def code_lists(star: Star) -> tuple[CodeList, CodeList]:
 def top_pairs(star: Star, k: int = 20) -> DataFrame:
     """The ``k`` pairs of primary diagnosis and procedure that occur in the most encounters."""
     links = star.read(DIAGNOSIS_BRIDGE, "encounter_key", "diagnosis_key", "diagnosis_sequence")
-    lists = code_lists(star)
-    pairs = distinct_pairs(links.where(IS_PRIMARY), star.procedures_done(), "encounter_key", *lists)
+    lines, lists = star.links(PROCEDURE_BRIDGE, "encounter_key", "procedure_key"), code_lists(star)
+    pairs = distinct_pairs(links.where(IS_PRIMARY), lines, "encounter_key", *lists)
     return most_frequent(pairs, *lists, "encounter_count", k)
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.functions.decimals import cents, integer_ratio
+from wardmart.functions.decimals import cents, integer_ratio, ratio_sql
 from wardmart.model import tables
 from wardmart.model.codes import READMISSION_WINDOWS
-from wardmart.model.star import Star
-from wardmart.reports.measures import DISCHARGED, metrics_by
+from wardmart.model.star import MONTH_OF_DAY, Star
+from wardmart.model.visits import IS_DISCHARGED, IS_INPATIENT
+from wardmart.reports.measures import DISCHARGED, MEASURES, metrics_by
 
 # The columns of the wide view, by where they come from, in the order in which it shows them.
 _IDENTITY = ("encounter_key", "encounter_id", "encounter_date", "discharge_date")
@@ -47,8 +50,30 @@ _MEASURES = (
     "is_first_visit",
 )
 _AUDIT = ("etl_batch_id", "etl_loaded_date")
+_ATTRIBUTES = {
+    tables.DIM_PATIENT: _PATIENT,
+    tables.DIM_PROVIDER: _PROVIDER,
+    tables.DIM_SPECIALTY: _SPECIALTY,
+    tables.DIM_DEPARTMENT: _DEPARTMENT,
+    tables.DIM_ENCOUNTER_TYPE: _TYPE,
+}
+_FULL_NAMES = {tables.DIM_PATIENT: "patient_name", tables.DIM_PROVIDER: "provider_name"}
+_AS_STORED = (
+    *_IDENTITY,
+    *_CALENDAR,
+    "patient_key",
+    *_PATIENT,
+    "provider_key",
+    *_PROVIDER,
+    "specialty_key",
+    *_SPECIALTY,
+    "department_key",
+    *_DEPARTMENT,
+    *_TYPE,
+    *_MEASURES,
+)
 
-# What the two aggregate views group by.
+# What the two aggregate views group by, and what each of them measures.
 _MONTH_AND_ORGANIZATION = (
     "year",
     "quarter",
@@ -58,6 +83,25 @@ _MONTH_AND_ORGANIZATION = (
     "department_name",
     "encounter_type",
 )
+_READMISSION_MEASURES = (
+    "encounter_count",
+    *(f"readmissions_{days}day" for days in READMISSION_WINDOWS),
+    *(f"readmission_rate_{days}day_pct" for days in READMISSION_WINDOWS),
+    "avg_days_between_encounters",
+)
+_FINANCIAL_MEASURES = (
+    "encounter_count",
+    "unique_patients",
+    "total_claimed",
+    "total_allowed",
+    "total_patient_responsibility",
+    "total_insurance_payment",
+    "avg_claim_amount",
+    "avg_allowed_amount",
+    "allowed_rate_pct",
+    "revenue_per_encounter",
+    "revenue_per_patient",
+)
 
 YEARLY_OVERVIEW_SQL = """
     WITH volume AS (
@@ -82,35 +126,16 @@ YEARLY_OVERVIEW_SQL = """
 
 def encounter_summary(star: Star) -> DataFrame:
     """One wide row per encounter: when, who, where and what, with its measures."""
-    attributes = {
-        tables.DIM_PATIENT: _PATIENT,
-        tables.DIM_PROVIDER: _PROVIDER,
-        tables.DIM_SPECIALTY: _SPECIALTY,
-        tables.DIM_DEPARTMENT: _DEPARTMENT,
-        tables.DIM_ENCOUNTER_TYPE: _TYPE,
-    }
-    keys = [dimension.key for dimension in attributes]
+    keys = [dimension.key for dimension in _ATTRIBUTES]
     facts = star.facts(*_IDENTITY, "date_key", "month_key", *keys, *_MEASURES, *_AUDIT)
     rows = star.describe(facts, tables.DIM_DATE, *_CALENDAR)
-    full_names = {tables.DIM_PATIENT: "patient_name", tables.DIM_PROVIDER: "provider_name"}
-    for dimension, names in attributes.items():
-        full_name = full_names.get(dimension, "full_name")
+    for dimension, names in _ATTRIBUTES.items():
+        full_name = _FULL_NAMES.get(dimension, "full_name")
         stored_names = ["full_name" if name == full_name else name for name in names]
         rows = star.describe(rows, dimension, *stored_names).withColumnRenamed("full_name", full_name)
     allowed = cents("allowed_amount")
     return rows.select(
-        *_IDENTITY,
-        *_CALENDAR,
-        "patient_key",
-        *_PATIENT,
-        "provider_key",
-        *_PROVIDER,
-        "specialty_key",
-        *_SPECIALTY,
-        "department_key",
-        *_DEPARTMENT,
-        *_TYPE,
-        *_MEASURES,
+        *_AS_STORED,
         integer_ratio(allowed * 100, cents("claim_amount"), 22).alias("allowed_rate_pct"),
         integer_ratio(allowed, F.expr("diagnosis_count * 100L"), 12).alias("allowed_per_diagnosis"),
         integer_ratio(allowed, F.expr("procedure_count * 100L"), 12).alias("allowed_per_procedure"),
@@ -120,32 +145,14 @@ def encounter_summary(star: Star) -> DataFrame:
 
 def readmission_analysis(star: Star) -> DataFrame:
     """7, 30 and 90-day readmissions among inpatient discharges by month, specialty and department."""
-    measures = [
-        "encounter_count",
-        *(f"readmissions_{days}day" for days in READMISSION_WINDOWS),
-        *(f"readmission_rate_{days}day_pct" for days in READMISSION_WINDOWS),
-        "avg_days_between_encounters",
-    ]
-    grouped = metrics_by(star, _MONTH_AND_ORGANIZATION, measures, inpatient_only=True, where=DISCHARGED)
+    scope = {"inpatient_only": True, "where": DISCHARGED}
+    grouped = metrics_by(star, _MONTH_AND_ORGANIZATION, _READMISSION_MEASURES, **scope)
     return grouped.withColumnRenamed("encounter_count", "total_discharges")
 
 
 def financial_summary(star: Star) -> DataFrame:
     """Volume and money by month, specialty, department, visit type and claim status."""
-    measures = [
-        "encounter_count",
-        "unique_patients",
-        "total_claimed",
-        "total_allowed",
-        "total_patient_responsibility",
-        "total_insurance_payment",
-        "avg_claim_amount",
-        "avg_allowed_amount",
-        "allowed_rate_pct",
-        "revenue_per_encounter",
-        "revenue_per_patient",
-    ]
-    return metrics_by(star, [*_MONTH_AND_ORGANIZATION, "claim_status"], measures)
+    return metrics_by(star, [*_MONTH_AND_ORGANIZATION, "claim_status"], _FINANCIAL_MEASURES)
 
 
 VIEWS = {
@@ -159,3 +166,36 @@ def register_views(star: Star, *names: str) -> None:
     """Expose the named views, or all three, to SQL in the session, replacing earlier ones."""
     for name in names or VIEWS:
         VIEWS[name](star).createOrReplaceTempView(name)
+
+
+def view_queries(namespace: str) -> dict[str, str]:
+    """The same views as SQL over the tables in ``namespace``, since a catalog can only keep text."""
+
+    def joined(*dimensions: tables.Dimension) -> str:
+        days = f"SELECT *, {MONTH_OF_DAY} AS month_key FROM {namespace}.{tables.DIM_DATE.name}"
+        sources = [f"{namespace}.{tables.FACT.name} JOIN ({days}) USING (date_key, month_key)"]
+        for dimension in dimensions:
+            names = [f"full_name AS {n}" if n in _FULL_NAMES.values() else n for n in _ATTRIBUTES[dimension]]
+            members = f"SELECT {dimension.key}, {', '.join(names)} FROM {namespace}.{dimension.name}"
+            sources.append(f"({members}) USING ({dimension.key})")
+        return " LEFT JOIN ".join(sources)
+
+    def grouped(by: Sequence[str], measures: Sequence[str], where: str, **renamed: str) -> str:
+        columns = [*by, *(f"{MEASURES[name].sql} AS {renamed.get(name, name)}" for name in measures)]
+        rows = joined(tables.DIM_SPECIALTY, tables.DIM_DEPARTMENT, tables.DIM_ENCOUNTER_TYPE)
+        return f"SELECT {', '.join(columns)} FROM {rows} WHERE {where} GROUP BY {', '.join(by)}"
+
+    wide = [
+        *_AS_STORED,
+        f"{ratio_sql('allowed_amount', 'claim_amount', 22, factor=100)} AS allowed_rate_pct",
+        f"{ratio_sql('allowed_amount', 'diagnosis_count', 12)} AS allowed_per_diagnosis",
+        f"{ratio_sql('allowed_amount', 'procedure_count', 12)} AS allowed_per_procedure",
+        *_AUDIT,
+    ]
+    discharges = f"{IS_INPATIENT} AND {IS_DISCHARGED}"
+    queries = (
+        f"SELECT {', '.join(wide)} FROM {joined(*_ATTRIBUTES)}",
+        grouped(_MONTH_AND_ORGANIZATION, _READMISSION_MEASURES, discharges, encounter_count="total_discharges"),
+        grouped([*_MONTH_AND_ORGANIZATION, "claim_status"], _FINANCIAL_MEASURES, "true"),
+    )
+    return dict(zip(VIEWS, queries))

@@ -7,7 +7,6 @@ from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from wardmart.functions.dates import day_literal
 from wardmart.operators.sets import union_all
 from wardmart.session import run_together
 from wardmart.sources.files import Folder
+from wardmart.sources.footers import files_by_schema
 from wardmart.sources.schemas import SOURCE_COLUMNS, source_schema
 
 Source = Mapping[str, DataFrame]
@@ -49,7 +49,7 @@ class Extract(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def validated(self, *tables: str) -> Extract:
-        """This extract, once ``tables`` are known to carry their declared columns and types.
+        """This extract, once every file of ``tables`` is known to carry the declared columns and types.
 
         Parquet reads a missing column as nulls without complaint, so loads check first.
         """
@@ -73,17 +73,26 @@ class Extract(Mapping[str, DataFrame]):
     def _mismatches(self, table: str) -> list[str]:
         if table not in self:
             return [f"table {table} is missing"]
-        try:
-            delivered = dict(self.spark.read.parquet(self._path(table)).dtypes)
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return []  # A folder without files is a table without rows.
-            raise
-        return [
-            f"{table}.{name} is {delivered.get(name, 'missing')}, expected {kind}"
-            for name, kind in SOURCE_COLUMNS[table].items()
-            if delivered.get(name) != kind
-        ]
+        problems = []
+        for first, *others in files_by_schema(self._folder, f"{table}.parquet"):
+            delivered = dict(self.spark.read.option("basePath", self._base(table, first)).parquet(first).dtypes)
+            place = first + (f" and {len(others)} more files" if others else "")
+            problems += [
+                f"{table}.{name} is {delivered.get(name, 'missing')}, expected {kind}, in {place}"
+                for name, kind in SOURCE_COLUMNS[table].items()
+                if delivered.get(name) != kind
+            ]
+        return problems
+
+    def _base(self, table: str, file: str) -> str:
+        """The folder below which the path of ``file`` may hold partition columns."""
+        return self._folder.path if file.endswith(f"/{table}.parquet") else self._path(table)
+
+
+def validate(source: Source, *tables: str) -> None:
+    """Check ``tables`` if ``source`` is an :class:`Extract`. Other readers bring their own schemas."""
+    if isinstance(source, Extract):
+        source.validated(*tables)
 
 
 def overriding(source: Source, **tables: DataFrame) -> Source:

@@ -18,6 +18,10 @@ class Folder:
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute(self) -> Folder:
+        """The same folder under a name that means it in any session and working directory."""
+        return Folder(self.spark, self.file_system.makeQualified(self.hadoop_path(".")).toString())
+
     def has(self, name: str) -> bool:
         return self.file_system.exists(self.hadoop_path(name))
 

@@ -136,6 +136,31 @@ SOURCE_COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+_CHANGE, _DELIVERY = {"change_id": "bigint"}, {"extract_date": "date"}
+_ORGANIZATION = {
+    name: kind
+    for table in ("specialties", "departments")
+    for name, kind in SOURCE_COLUMNS[table].items()
+    if not name.endswith(("_name", "_code"))
+}
+SOURCE_COLUMNS |= {
+    "organization_changes": {**_CHANGE, "member_name": "string", "member_code": "string", **_ORGANIZATION, **_DELIVERY},
+    "late_diagnoses": {**SOURCE_COLUMNS["encounter_diagnoses"], **_DELIVERY},
+    "late_procedures": {**_CHANGE, **SOURCE_COLUMNS["encounter_procedures"], **_DELIVERY},
+    "late_billing": {**_CHANGE, **SOURCE_COLUMNS["billing"], **_DELIVERY},
+}
+
+# For tables of the full extract, the daily feed that adds to them or corrects them.
+AMENDED_BY = {
+    "specialties": "organization_changes",
+    "departments": "organization_changes",
+    "providers": "provider_changes",
+    "encounters": "encounter_changes",
+    "encounter_diagnoses": "late_diagnoses",
+    "encounter_procedures": "late_procedures",
+    "billing": "late_billing",
+}
+
 # Rows of a table that agree in this column are copies of one another. Diagnoses have no such id.
 ROW_IDS = {
     "specialties": "specialty_id",
@@ -151,10 +176,14 @@ ROW_IDS = {
     "billing": "billing_id",
 }
 
-CHANGE_TABLES = ("provider_changes", "encounter_changes")
+CHANGE_TABLES = tuple(dict.fromkeys(AMENDED_BY.values()))
+DAILY_FEEDS = ("patients", *CHANGE_TABLES)
 FULL_EXTRACT_TABLES = tuple(name for name in SOURCE_COLUMNS if name not in CHANGE_TABLES)
+# Every source delivers these twelve. The other four feeds are optional.
+CORE_TABLES = (*FULL_EXTRACT_TABLES, "provider_changes", "encounter_changes")
 ENCOUNTER_DETAIL_TABLES = ("encounter_diagnoses", "encounter_procedures", "billing")
 ENCOUNTER_TABLES = ("encounters", *ENCOUNTER_DETAIL_TABLES)
+LATE_DETAIL_TABLES = tuple(AMENDED_BY[name] for name in ENCOUNTER_DETAIL_TABLES)
 
 
 def source_schema(table: str) -> str:

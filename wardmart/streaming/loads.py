@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardmart.model.as_delivered import DELIVERED_PATIENTS
+from wardmart.model.dimensions import gender_code
 from wardmart.sources.extracts import Source
 from wardmart.streaming.sink import stream_into
 from wardmart.warehouse.delivery import Delivery
@@ -33,9 +34,10 @@ def stream_changes(
 def stream_patients(
     warehouse: Warehouse, versions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each patient's newest version, as delivered, under a key that never changes."""
+    """Keep each patient's newest version under a key that never changes. Only genders are cleaned."""
 
     def step_for(rows: DataFrame) -> Step:
         return partial(overwrite_members, dimension=DELIVERED_PATIENTS, delivered=rows)
 
-    return stream_into(warehouse, "patient-versions", versions, step_for, every)
+    coded = versions.withColumn("gender", gender_code("gender"))
+    return stream_into(warehouse, "patient-versions", coded, step_for, every)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardmart.functions.dates import calendar_days, follows_within, time_block
+from wardmart.functions.dates import calendar_days, follows_within, month_key, time_block
 from wardmart.model.codes import READMISSION_DAYS
 from wardmart.model.declarations import Field, Table
 from wardmart.model.history import prior_discharges
@@ -16,7 +16,7 @@ from wardmart.model.visits import IS_INPATIENT, as_visits
 from wardmart.operators.joins import lookup
 from wardmart.session import run_together
 from wardmart.streaming.sink import stream_into
-from wardmart.warehouse.store import Batch, Step, Warehouse
+from wardmart.warehouse.store import Batch, Step, Warehouse, in_months
 
 READMISSIONS = Table(
     "readmissions_current",
@@ -32,14 +32,19 @@ READMISSIONS = Table(
 
 SEEN_STAYS = Table(
     "etl_seen_stays",
+    partition_by="month_key",
     fields=(
         Field("encounter_id", "bigint"),
         Field("source_patient_id", "bigint"),
         Field("encounter_date", "timestamp_ntz"),
         Field("discharge_date", "timestamp_ntz"),
+        Field("month_key", "int"),
     ),
 )
-"""Every inpatient stay of a patient that has arrived so far. The table is only appended to."""
+"""Every inpatient stay so far, under the months of its admission and its discharge. It only grows."""
+
+_STAY = SEEN_STAYS.columns[:-1]
+_SHORTEST_MONTH = 28
 
 
 def stream_encounters(
@@ -51,7 +56,7 @@ def stream_encounters(
     def step_for(rows: DataFrame) -> Step:
         return partial(_detect_readmissions, stays=rows)
 
-    narrow = stays.where(IS_INPATIENT).select(*SEEN_STAYS.columns)
+    narrow = stays.where(IS_INPATIENT).select(*_STAY)
     return stream_into(warehouse, "stays", narrow, step_for, every)
 
 
@@ -59,9 +64,9 @@ def _detect_readmissions(batch: Batch, stays: DataFrame, days: int = READMISSION
     """Record the new ones among ``stays``, and look again at the admissions that they affect.
 
     A new stay bears on its own admission, and on those within ``days`` after its discharge. Only
-    these stretches of a patient's time line are revisited, however long the rest of it is.
+    these stretches of a patient's time line are revisited, and only their months are read.
     """
-    seen = batch.read(SEEN_STAYS)
+    seen = batch.scratch.stage(_seen_near(batch, stays, 2 * days))
     arriving = stays.dropDuplicates(["encounter_id"])
     new = batch.scratch.stage(arriving.join(seen, "encounter_id", "left_anti"))
 
@@ -83,7 +88,25 @@ def _detect_readmissions(batch: Batch, stays: DataFrame, days: int = READMISSION
         .withColumnRenamed("source_patient_id", "patient_id")
         .withColumn("days_to_readmit", calendar_days("prior_discharge", "encounter_date"))
     )
-    unaffected = batch.read(READMISSIONS).join(admissions, "encounter_id", "left_anti")
-    current = unaffected.unionByName(READMISSIONS.conform(found))
-    writes = [partial(batch.replace, READMISSIONS, current), partial(batch.append, SEEN_STAYS, new)]
+    # A stay never stops being a readmission; a new one can only give it a nearer discharge.
+    found, new_ids = batch.scratch.stage(found), new.select("encounter_id")
+    earlier = found.join(new_ids, "encounter_id", "left_anti")
+    revised = lookup(earlier, new_ids, {"prior_encounter_id": "encounter_id"}, "left_semi")
+    changed = found.join(new_ids, "encounter_id", "left_semi").unionByName(revised)
+    months = F.array_distinct(F.array_compact(F.array(month_key("encounter_date"), month_key("discharge_date"))))
+    writes = [
+        partial(batch.upsert, READMISSIONS, changed, revised.select("encounter_id")),
+        partial(batch.append, SEEN_STAYS, new.withColumn("month_key", F.explode(months))),
+    ]
     run_together(batch.spark, writes)
+
+
+def _seen_near(batch: Batch, stays: DataFrame, days: int) -> DataFrame:
+    """The seen stays of the patients of ``stays``, from the months within ``days`` of any of these."""
+    shifts = F.lit([*range(-days, days, _SHORTEST_MONTH), days])
+    ends = stays.selectExpr("explode(array(date(encounter_date), date(discharge_date))) AS day").distinct()
+    nearby = ends.select(F.explode(F.transform(shifts, lambda shift: F.date_add("day", shift))).alias("day"))
+    (months,) = nearby.agg(F.collect_set(month_key("day"))).first()
+    patients = stays.select("source_patient_id").distinct()
+    seen = in_months(batch.read(SEEN_STAYS), months).select(*_STAY)
+    return lookup(seen, patients, "source_patient_id", "left_semi").distinct()

@@ -2,74 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
 from wardmart.functions.dates import UNKNOWN_KEY
 from wardmart.model.declarations import Table
-from wardmart.model.tables import ARCHIVED_VISITS, BRIDGES, FACT
-from wardmart.operators.joins import lookup
-from wardmart.quality.integrity import IntegrityError
+from wardmart.model.tables import BRIDGES, FACT
 from wardmart.session import run_together
-from wardmart.warehouse.store import Batch, Snapshot, Warehouse, in_months
+from wardmart.sources.files import Folder
+from wardmart.warehouse.contents import month_of
+from wardmart.warehouse.store import LIVE, Batch, Snapshot, Warehouse
 
 
 def archive_months(
-    live: Warehouse,
-    archive: Warehouse,
-    before: int,
-    after_step: Callable[[str], None] | None = None,
-) -> None:
-    """Move the facts admitted before month ``before`` (YYYYMM), with their bridge rows.
-
-    The archive is written, read back and published first, and only then does the live warehouse
-    let go of the months. Running again after a stop loses and doubles nothing. Facts off the
-    calendar stay live, and so does the summary, so that dashboards keep their history.
-    Archived visits still count in their patients' histories, but take no more changes.
-    """
-
-    def old_months(batch: Batch) -> list[int]:
-        return [month for month in batch.months(FACT) if UNKNOWN_KEY < month < before]
-
-    def copy(batch: Batch) -> None:
-        archive.run_batch(f"archive-{before}", partial(_copy, batch, old_months(batch)))
+    warehouse: Warehouse, location: str, before: int, after_step: Callable[[str], None] | None = None
+) -> Snapshot:
+    """Move the facts admitted before month ``before`` (YYYYMM) to ``location``, with their bridge rows.
 
-    def release(batch: Batch) -> None:
-        months = old_months(batch)
-        leaving = in_months(batch.read(FACT), months)
-        batch.append(ARCHIVED_VISITS.only(*leaving.columns), leaving)
-        for table in filter(batch.has, (FACT, *BRIDGES)):
-            batch.drop_months(table, months)
+    The copy is written, read back and verified before the live tables let go of the months, so
+    running again after a stop loses and doubles nothing. Facts off the calendar stay live, and so
+    do the summary and the other aggregates, so that dashboards keep their history.
 
-    if live.folder.path == archive.folder.path:
+    Reports see the live months only. Loads see both stores: they change archived facts like any
+    others, and write each row to the store that its month belongs to.
+    """
+    location = Folder(warehouse.spark, location).absolute().path
+    if location == warehouse.folder.absolute().path:
         raise ValueError("the archive needs a location of its own")
-    live.run_batch(f"archive-{before}", {"copy": copy, "release": release}, after_step=after_step)
-
-
-def _copy(live: Snapshot, months: Collection[int], archive: Batch) -> None:
-    """Add ``months`` to the archive, where they take the place of earlier copies of their facts."""
-    met_again = sorted(set(months) & set(archive.months(FACT)))
-    moving_ids = in_months(live.read(FACT), met_again).select("encounter_id")
-    earlier_copies = in_months(archive.read(FACT), met_again).join(moving_ids, "encounter_id", "semi")
-
-    def copy_table(table: Table) -> None:
-        rows = in_months(live.read(table), months)
-        if met_again:
-            earlier = in_months(archive.read(table), met_again)
-            keys = earlier_copies.select("encounter_key")
-            rows = rows.unionByName(lookup(earlier, keys, "encounter_key", "anti"))
-        archive.replace_months(table.only(*rows.columns), months, rows)
-        written = in_months(archive.read(table, *rows.columns), months)
-        if _fingerprint(written) != _fingerprint(rows):
-            raise IntegrityError(f"the archived copy of {table.name} differs from the original")
+    if (earlier := warehouse.snapshot().contents(FACT).archive) not in ("", location):
+        raise ValueError(f"this warehouse already has its archive in {earlier}")
 
-    tables = filter(live.has, (FACT, *BRIDGES))
-    run_together(live.spark, [partial(copy_table, table) for table in tables])
+    def move(batch: Batch, table: Table) -> None:
+        live = batch.in_stores(LIVE).contents(table)
+        leaving = [folder for folder in live.folders if UNKNOWN_KEY < month_of(folder) < before]
+        batch.rewrite(table, leaving, archive=location, archived_before=max(before, live.archived_before))
 
+    def move_all(batch: Batch) -> None:
+        run_together(batch.spark, [partial(move, batch, table) for table in filter(batch.has, (FACT, *BRIDGES))])
 
-def _fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and a checksum of their values that ignores row order."""
-    return rows.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first()
+    return warehouse.run_batch(f"archive-{before}", {"copy": move_all}, after_step=after_step)

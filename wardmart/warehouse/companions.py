@@ -1,4 +1,4 @@
-"""Optional tables beside the star: ready-made aggregates, and dated versions of people."""
+"""Optional tables beside the star: ready-made aggregates, norms, and dated versions of people."""
 
 from __future__ import annotations
 
@@ -6,30 +6,44 @@ from datetime import date
 from functools import partial
 
 from wardmart.model.as_delivered import DEMOGRAPHICS, PATIENT_HISTORY, PLACEMENT, PROVIDER_HISTORY
+from wardmart.model.declarations import Table
 from wardmart.model.providers import first_states
-from wardmart.reports import clinical, estimates
+from wardmart.model.tables import DIM_ENCOUNTER_TYPE
+from wardmart.operators.sets import fingerprint
+from wardmart.reports import estimates
+from wardmart.reports.norms import NORMS, visit_type_norms
 from wardmart.session import run_together
 from wardmart.sources.extracts import Source, delivered_on, delivered_through
+from wardmart.warehouse.aggregates import FOLLOWING_TABLES
 from wardmart.warehouse.dimension_loads import merge_history
 from wardmart.warehouse.loads import nightly_clock
 from wardmart.warehouse.store import Batch, Snapshot, Warehouse
 
+NORM_EVIDENCE = Table("etl_encounter_type_norms")
+"""The norms as last measured, with the number of visits and claims that each rests on."""
+
 
 def refresh_aggregates(warehouse: Warehouse) -> Snapshot:
-    """Rebuild the pairings, the monthly diagnosis trend and the patient sketches from the star."""
+    """Rebuild the pairings, the monthly diagnosis trend and the patient sketches from both stores."""
 
     def rebuild(batch: Batch) -> None:
-        batch.replace_all(
-            {
-                clinical.PAIRINGS: clinical.pairings(batch),
-                clinical.DIAGNOSIS_TRENDS["month"]: clinical.diagnosis_trend(batch),
-                estimates.PATIENT_SKETCHES: estimates.patient_sketches(batch),
-            }
-        )
+        builders = {**FOLLOWING_TABLES, estimates.PATIENT_SKETCHES: estimates.patient_sketches}
+        batch.replace_all({table: build(batch) for table, build in builders.items()})
 
     return warehouse.run_batch("aggregates", rebuild)
 
 
+def refresh_norms(warehouse: Warehouse) -> Snapshot:
+    """Fill in each visit type's expected duration and typical claim range from the stored facts."""
+
+    def fill(batch: Batch) -> None:
+        batch.replace(NORM_EVIDENCE, visit_type_norms(batch))
+        key, types = DIM_ENCOUNTER_TYPE.key, batch.read(DIM_ENCOUNTER_TYPE)
+        batch.replace(DIM_ENCOUNTER_TYPE, types.drop(*NORMS).join(batch.read(NORM_EVIDENCE), key, "left"))
+
+    return warehouse.run_batch("norms", fill)
+
+
 def keep_history(warehouse: Warehouse, source: Source, day: date) -> Snapshot:
     """Merge a day's patient and provider changes into their dated versions.
 
@@ -48,4 +62,5 @@ def keep_history(warehouse: Warehouse, source: Source, day: date) -> Snapshot:
         ]
         run_together(batch.spark, merges)
 
-    return warehouse.run_batch(f"history-{day}", merge, clock=nightly_clock(day), once=True)
+    arrived = fingerprint(*(delivered_on(source[name], day) for name in ("patients", "provider_changes")))
+    return warehouse.run_batch(f"history-{day}-{arrived}", merge, clock=nightly_clock(day), once=True)

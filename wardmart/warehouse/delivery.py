@@ -8,24 +8,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardmart.model import tables
+from wardmart.operators.joins import lookup
+from wardmart.operators.sets import fingerprint
 from wardmart.quality.screening import QUARANTINE
 from wardmart.session import run_together
 from wardmart.sources.extracts import Source
 from wardmart.sources.literals import literal_rows
-from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES, SOURCE_COLUMNS, source_schema
-from wardmart.warehouse import dimension_loads, fact_changes, fact_loads
+from wardmart.sources.schemas import AMENDED_BY, ENCOUNTER_DETAIL_TABLES, ROW_IDS, SOURCE_COLUMNS, source_schema
+from wardmart.warehouse import aggregates, dimension_loads, fact_changes, fact_loads, feeds, locators
 from wardmart.warehouse.store import Batch, Step
 
 # These two come only with a full extract; afterwards their change tables speak for them.
 _FULL_EXTRACT_ONLY = ("providers", "encounters")
+_CODED_DETAILS = {tables.DIM_DIAGNOSIS: "encounter_diagnoses", tables.DIM_PROCEDURE: "encounter_procedures"}
 
 
 @dataclass(frozen=True)
 class Delivery:
     """The ``rows`` that have arrived, by source table, and the steps that merge them.
 
-    ``source`` holds all diagnoses, procedures and bills of the encounters that the delivery names,
-    the delivered ones included. It may hold those of other encounters too.
+    ``source`` holds all diagnoses, procedures and bills of the encounters that the delivery affects,
+    but for those that came with the late feeds. It may hold those of other encounters too.
     """
 
     rows: Source
@@ -36,12 +39,17 @@ class Delivery:
         if unfit:
             raise ValueError(f"a delivery cannot hold {', '.join(unfit)}")
 
+    def label(self, name: str) -> str:
+        """A batch label that only an identical delivery of the same ``name`` has."""
+        return f"{name}-{fingerprint(*self.rows.values())}"
+
     def steps(self) -> dict[str, Step]:
         """Each step reads only the delivery and stored tables, so a restart can begin at any."""
         return {
             "members": self._merge_members,
             "facts": self._merge_facts,
             "bridges and summary": self._merge_dependent_tables,
+            "aggregates": aggregates.follow_changes,
         }
 
     def _merge_members(self, batch: Batch) -> None:
@@ -53,32 +61,46 @@ class Delivery:
             if "provider_changes" in self.rows:
                 dimension_loads.merge_providers(batch, self.rows["provider_changes"])
 
-        jobs = [merge_organization, partial(dimension_loads.merge_code_release, batch, self.rows)]
+        jobs = [merge_organization, partial(feeds.record, batch, self.rows)]
+        jobs.append(partial(dimension_loads.merge_code_release, batch, self.rows))
         if "patients" in self.rows:
             jobs.append(partial(dimension_loads.merge_patients, batch, self.rows["patients"]))
         run_together(batch.spark, jobs)
 
     def _merge_facts(self, batch: Batch) -> None:
-        details = {name: self.rows[name] for name in ENCOUNTER_DETAIL_TABLES if name in self.rows}
-        fact_changes.merge_facts(batch, self.source, self._changes(batch), details)
+        source = feeds.with_corrections(self.source, batch)
+        fact_changes.merge_facts(batch, source, self._changes(batch), self._restated(batch, source))
+
+    def _restated(self, batch: Batch, source: Source) -> list[DataFrame]:
+        """Rows that name the encounters whose details have changed, or refer to a newly released code."""
+        named = []
+        for table in ENCOUNTER_DETAIL_TABLES:
+            feed, row_id = AMENDED_BY[table], ROW_IDS.get(table)
+            named += [self.rows[name] for name in (table, feed) if name in self.rows]
+            if feed in self.rows and row_id:
+                # A corrected line or bill may have left the encounter that it belonged to.
+                earlier = (self.source[table], batch.read(feeds.CORRECTIONS[feed]))
+                named += [rows.join(self.rows[feed].select(row_id), row_id, "left_semi") for rows in earlier]
+        for codes in filter(batch.has_grown, _CODED_DETAILS):
+            released = batch.read(codes).where(f"{codes.key} > {batch.before.last_key(codes)}")
+            named.append(lookup(source[_CODED_DETAILS[codes]], released, codes.member_id, "left_semi"))
+        return named
 
     def _merge_dependent_tables(self, batch: Batch) -> None:
-        """Keep up those of the bridges, the summary and the quarantine that the warehouse has."""
-        if not any(map(batch.has, (*tables.BRIDGES, tables.MONTHLY_SUMMARY, QUARANTINE))):
-            return
-        months = fact_changes.changed_months(batch)
-        jobs = {
-            bridge: partial(fact_changes.merge_bridge, batch, bridge, months.bridges)
-            for bridge in tables.BRIDGES
-        }
-        jobs[tables.MONTHLY_SUMMARY] = partial(fact_loads.summarize, batch, months.summary)
+        """Keep up those of the bridges, the summary, the quarantine and the locators that exist."""
+        jobs = {bridge: partial(fact_changes.merge_bridge, batch, bridge) for bridge in tables.BRIDGES}
+        jobs[tables.MONTHLY_SUMMARY] = lambda: fact_loads.summarize(batch, fact_changes.summary_months(batch))
         jobs[QUARANTINE] = partial(self._set_aside, batch)
+        jobs[locators.BY_ENCOUNTER] = partial(locators.follow_changes, batch)
         run_together(batch.spark, [job for table, job in jobs.items() if batch.has(table)])
 
     def _set_aside(self, batch: Batch) -> None:
-        """Quarantine unusable changes, and the unusable details of the encounters that changed."""
+        """Quarantine unusable changes, the unusable details of affected encounters, and stray bills."""
         loaded = batch.read(fact_changes.FACT_CHANGES).where("action IN ('insert', 'update')")
         rows = {**fact_changes.changed_details(batch), "encounter_changes": self._changes(batch)}
+        for name in {"billing", AMENDED_BY["billing"]} & set(self.rows):
+            strays = self.rows[name].where("encounter_id IS NULL").select(*SOURCE_COLUMNS["billing"])
+            rows["billing"] = rows["billing"].unionByName(strays)
         fact_loads.quarantine(batch, rows, loaded, list(rows))
 
     def _changes(self, batch: Batch) -> DataFrame:

@@ -40,12 +40,15 @@ from wardmart.operators.slowly_changing import (
 from wardmart.operators.unique_insert import insert_ignore
 from wardmart.quality.integrity import shared_record_numbers, unknown_members
 from wardmart.session import run_together
+from wardmart.sources.changes import amendments
 from wardmart.sources.extracts import Source
+from wardmart.sources.literals import literal_rows
 from wardmart.warehouse.store import Batch
 
 log = logging.getLogger(__name__)
 
 SHARED_RECORD_NUMBERS = Table("etl_shared_record_numbers")
+INSERT_COUNTS = Table("etl_insert_counts")
 
 
 def load_dimensions(
@@ -56,7 +59,7 @@ def load_dimensions(
     def load(dimension: Dimension) -> None:
         rows = members(dimension, source, batch, as_of)
         if dimension.member_id:
-            rows = assign_keys(rows, dimension.key, [dimension.member_id])
+            rows = assign_keys(rows, dimension.key, [dimension.member_id], batch.scratch)
         batch.create(dimension)
         batch.replace(dimension, as_dimension(rows, dimension))
 
@@ -97,13 +100,23 @@ def add_members(batch: Batch, dimension: Dimension, delivered: DataFrame) -> Non
 
 def overwrite_members(batch: Batch, dimension: Dimension, delivered: DataFrame) -> None:
     """Type 1: overwrite known members under their keys and add new ones."""
-    batch.replace(dimension, _merged(merge_type1, batch, dimension, delivered))
+    merged = _merged(merge_type1, batch, dimension, delivered)
+    batch.upsert(dimension, merged, merged.select(dimension.key))
+
+
+def revise(batch: Batch, dimension: Dimension, revision: Callable[[DataFrame], DataFrame]) -> None:
+    """Pass all members through ``revision``, and write those that it alters."""
+    stored = batch.read(dimension)
+    whole_row = F.struct(*stored.columns)
+    revised = revision(stored.withColumn("_stored", whole_row))
+    altered = batch.scratch.stage(revised.where(whole_row != F.col("_stored")).select(*stored.columns))
+    batch.upsert(dimension, altered, altered.select(dimension.key))
 
 
 def insert_unless_taken(batch: Batch, table: Table, offered: DataFrame, order: Sequence[str]) -> int:
     """Append the rows that collide on none of the table's one-column unique keys, tried in ``order``.
 
-    Returns how many distinct rows were skipped.
+    Returns how many distinct rows were skipped, and adds both counts to :data:`INSERT_COUNTS`.
     """
     unique = [column for (column,) in table.unique]
     taken = insert_ignore(batch.read(table), offered, unique, order, batch.scratch)
@@ -112,15 +125,17 @@ def insert_unless_taken(batch: Batch, table: Table, offered: DataFrame, order: S
         batch.spark, [partial(batch.append, table, taken), offers.count, taken.count]
     )
     skipped = offer_count - taken_count
+    counts = {"table_name": table.name, "etl_batch_id": batch.id, "inserted": taken_count, "skipped": skipped}
+    schema = "table_name string, etl_batch_id int, inserted bigint, skipped bigint"
+    batch.append(INSERT_COUNTS, literal_rows(batch.spark, schema, [counts]))
     log.info("%s took %d rows and skipped %d", table.name, taken_count, skipped)
     return skipped
 
 
 def merge_patients(batch: Batch, patients: DataFrame) -> None:
-    """Overwrite and add patients. The dimension is rewritten anyway, so all ages move along."""
-    today = batch.clock.date()
-    merged = _merged(merge_type1, batch, DIM_PATIENT, patient_members(patients, today))
-    batch.replace(DIM_PATIENT, with_ages_on(merged, today))
+    """Overwrite and add patients, and move the ages of all others along."""
+    overwrite_members(batch, DIM_PATIENT, patient_members(patients, batch.clock.date()))
+    refresh_ages(batch, batch.clock.date())
 
 
 def merge_providers(batch: Batch, provider_changes: DataFrame) -> None:
@@ -129,12 +144,21 @@ def merge_providers(batch: Batch, provider_changes: DataFrame) -> None:
 
 
 def merge_organization(batch: Batch, delivered: Source) -> None:
-    """Overwrite and add any ``delivered`` specialties and departments, and the providers' copies."""
-    changed = [one for one in (DIM_SPECIALTY, DIM_DEPARTMENT) if one.source in delivered]
-    for dimension in changed:
-        overwrite_members(batch, dimension, delivered[dimension.source])
-    if changed:
-        batch.replace(DIM_PROVIDER, with_current_organization(batch.read(DIM_PROVIDER), batch))
+    """Overwrite and add the specialties and departments in any ``delivered`` list or changes.
+
+    Providers get their new names, and leave the unknown member once theirs has arrived.
+    """
+
+    def merge(dimension: Dimension) -> bool:
+        arrived = [delivered[dimension.source]] if dimension.source in delivered else []
+        if "organization_changes" in delivered:
+            arrived.append(amendments(dimension.source, delivered["organization_changes"]))
+        for rows in arrived:
+            overwrite_members(batch, dimension, rows)
+        return bool(arrived)
+
+    if any(run_together(batch.spark, [partial(merge, one) for one in (DIM_SPECIALTY, DIM_DEPARTMENT)])):
+        revise(batch, DIM_PROVIDER, partial(with_current_organization, star=batch))
 
 
 def merge_code_release(batch: Batch, delivered: Source) -> None:
@@ -149,7 +173,7 @@ def merge_code_release(batch: Batch, delivered: Source) -> None:
 
 def refresh_ages(batch: Batch, as_of: date) -> None:
     """Move the stored ages and age bands to ``as_of``."""
-    batch.replace(DIM_PATIENT, with_ages_on(batch.read(DIM_PATIENT), as_of))
+    revise(batch, DIM_PATIENT, partial(with_ages_on, as_of=as_of))
 
 
 def merge_history(
@@ -161,10 +185,10 @@ def merge_history(
     if batch.has(history):
         stored, earlier = batch.read(history), batch.read(states)
         last_key = batch.last_key(history)
-        versions = merge_type2(stored, earlier, changes, member_id, key, tracked, last_key)
+        versions = merge_type2(stored, earlier, changes, member_id, key, tracked, last_key, batch.scratch)
     else:
         first = dated_versions(changes, member_id, tracked)
-        versions = assign_keys(first, key, [member_id, "effective_date"]).select(key, *first.columns)
+        versions = assign_keys(first, key, [member_id, "effective_date"], batch.scratch).select(key, *first.columns)
     run_together(
         batch.spark,
         [
@@ -182,4 +206,4 @@ def _merged(
     if dimension.fields:
         unkeyed = dimension.conform(unkeyed, fill_nulls=True)
     stored = batch.read(dimension) if batch.has(dimension) else unkeyed.where("false")
-    return merge(stored, unkeyed, dimension.member_id, dimension.key, batch.last_key(dimension))
+    return merge(stored, unkeyed, dimension.member_id, dimension.key, batch.last_key(dimension), batch.scratch)

@@ -7,7 +7,6 @@ bridges and the summary then needs nothing but stored tables, which lets a stopp
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,7 +26,7 @@ from wardmart.sources.schemas import ENCOUNTER_DETAIL_TABLES
 from wardmart.warehouse.fact_edits import APPLIED_CHANGES, compare_changes, with_restatements
 from wardmart.warehouse.fact_loads import stamped_links
 from wardmart.warehouse.fact_repairs import effects_of, is_edit_or_alters, repairable_columns
-from wardmart.warehouse.store import Batch, Snapshot, in_months
+from wardmart.warehouse.store import Batch, Snapshot
 
 FACT_CHANGES = Table("etl_fact_changes")
 """What the last batch did to the fact: per row the ``action`` (insert, update, delete or repair),
@@ -38,34 +37,22 @@ _CHANGED_DETAILS = {name: Table(f"etl_changed_{name}") for name in ENCOUNTER_DET
 WORKING_TABLES = (FACT_CHANGES, *_CHANGED_DETAILS.values())
 
 
-@dataclass(frozen=True)
-class ChangedMonths:
-    """The months in which stored fact rows, bridge rows and summary rows have become wrong."""
-
-    fact: list[int]
-    bridges: list[int]
-    summary: list[int]
-
-
-def merge_facts(batch: Batch, source: Source, changes: DataFrame, new_details: Source) -> None:
+def merge_facts(batch: Batch, source: Source, changes: DataFrame, restated: Collection[DataFrame]) -> None:
     """Apply ``changes`` and the batch's new members to the fact, whichever columns it stores.
 
-    ``new_details`` are diagnoses, procedures and bills that have just arrived, and ``source`` holds
-    all those of any encounter that they or the changes name. A month is rewritten only if one of
-    its stored rows changes; elsewhere new rows are appended.
+    The encounters that ``restated`` rows name take their measures afresh. ``source`` holds all
+    diagnoses, procedures and bills of these and of the changed ones. Only the facts that are edited
+    or repaired get written.
     """
     compared = batch.scratch.stage(compare_changes(batch, changes))
     edits = compared.where("action IS NOT NULL").drop("change_id")
-    named = union_all(rows.select("encounter_id") for rows in (edits, *new_details.values()))
-    if new_details:
+    named = union_all(rows.select("encounter_id") for rows in (edits, *restated))
+    if restated:
         named = batch.scratch.stage(named.distinct())
         edits = batch.scratch.stage(with_restatements(batch, edits, named))
 
     def copy_details(name: str) -> None:
-        rows = lookup(source[name], named, "encounter_id", "left_semi")
-        if name in new_details:
-            rows = rows.unionByName(new_details[name].where("encounter_id IS NULL"))
-        batch.replace(_CHANGED_DETAILS[name], rows)
+        batch.replace(_CHANGED_DETAILS[name], lookup(source[name], named, "encounter_id", "left_semi"))
 
     run_together(
         batch.spark,
@@ -75,9 +62,9 @@ def merge_facts(batch: Batch, source: Source, changes: DataFrame, new_details: S
             *(partial(copy_details, name) for name in _CHANGED_DETAILS if name in source),
         ],
     )
-    stored, months = batch.read(FACT), changed_months(batch).fact
-    rows = _kept_facts(batch, months).unionByName(_edited_facts(batch, edits))
-    batch.replace_months(FACT.only(*stored.columns), months, rows)
+    rows = _repaired_facts(batch).unionByName(_edited_facts(batch, edits))
+    outdated = batch.read(FACT_CHANGES).where("action != 'insert'").select("encounter_key")
+    batch.upsert(FACT.only(*rows.columns), rows, outdated)
 
 
 def changed_details(state: Snapshot) -> Source:
@@ -88,42 +75,32 @@ def changed_details(state: Snapshot) -> Source:
     return {name: state.read(table) for name, table in _CHANGED_DETAILS.items() if state.has(table)}
 
 
-def changed_months(state: Snapshot) -> ChangedMonths:
-    """Where the last :func:`merge_facts` had an effect. The calendar bounds each list."""
+def summary_months(state: Snapshot) -> list[int]:
+    """The months whose summary the last :func:`merge_facts` made wrong. The calendar bounds them."""
     effects = state.read(FACT_CHANGES)
-    moves_summary = is_edit_or_alters(name for name in summary_inputs() if name in effects.columns)
-    fact, bridges, left, entered = effects.selectExpr(
-        "collect_set(before.month_key)",
-        "collect_set(before.month_key) FILTER (WHERE action != 'repair')",
-        f"collect_set(before.month_key) FILTER (WHERE {moves_summary})",
-        f"collect_set(month_key) FILTER (WHERE {moves_summary})",
-    ).first()
-    return ChangedMonths(sorted(fact), sorted(bridges), sorted({*left, *entered} - {UNKNOWN_KEY}))
-
-
-def merge_bridge(batch: Batch, bridge: Table, months: Collection[int]) -> None:
-    """Let a bridge follow the last :func:`merge_facts`; ``months`` are those that lose rows."""
-    stored = batch.read(bridge)
+    moving = effects.where(is_edit_or_alters(name for name in summary_inputs() if name in effects.columns))
+    left, entered = moving.selectExpr("collect_set(before.month_key)", "collect_set(month_key)").first()
+    return sorted({*left, *entered} - {UNKNOWN_KEY})
+
+
+def merge_bridge(batch: Batch, bridge: Table) -> None:
+    """Let a bridge follow the last :func:`merge_facts`, by writing the edited encounters' links anew."""
     edited = batch.read(FACT_CHANGES).where("action != 'repair'")
-    fresh = stamped_links(batch, changed_details(batch), edited.where("action != 'delete'"), bridge)
+    rows = stamped_links(batch, changed_details(batch), edited.where("action != 'delete'"), bridge)
+    outdated = edited.where("action != 'insert'").select("encounter_key")
     if bridge is PROCEDURE_BRIDGE and batch.has_grown(DIM_PROVIDER):
-        stored, repaired_months = _with_late_performers(stored, batch)
-        months = {*months, *repaired_months}
-    kept = lookup(in_months(stored, months), edited.select("encounter_key"), "encounter_key", "left_anti")
-    batch.replace_months(bridge, months, kept.unionByName(fresh, allowMissingColumns=True))
+        repaired = batch.scratch.stage(_with_late_performers(batch, outdated))
+        rows = bridge.conform(rows).unionByName(repaired)
+        outdated = outdated.union(repaired.select("encounter_key").distinct())
+    batch.upsert(bridge, rows, outdated)
 
 
-def _kept_facts(batch: Batch, months: Collection[int]) -> DataFrame:
-    """The stored facts of ``months`` that no edit replaces, with their repairs applied."""
-    stored = in_months(batch.read(FACT), months)
-    effects = batch.read(FACT_CHANGES).selectExpr("encounter_key", "struct(* EXCEPT (before)) AS _effect")
-    repairs = {name: F.expr(f"nvl2(_effect, _effect.{name}, {name})") for name in repairable_columns(stored)}
-    return (
-        stored.join(effects, "encounter_key", "left")
-        .where("_effect IS NULL OR _effect.action = 'repair'")
-        .withColumns(repairs)
-        .drop("_effect")
-    )
+def _repaired_facts(batch: Batch) -> DataFrame:
+    """The stored facts that need repair, in full and with their repairs applied."""
+    stored = batch.read(FACT)
+    repairable, place = repairable_columns(stored), ["encounter_key", "month_key"]
+    repairs = batch.read(FACT_CHANGES).where("action = 'repair'").select(*place, *repairable)
+    return stored.drop(*repairable).join(repairs, place)
 
 
 def _edited_facts(batch: Batch, edits: DataFrame) -> DataFrame:
@@ -140,9 +117,9 @@ def _edited_facts(batch: Batch, edits: DataFrame) -> DataFrame:
     )
 
 
-def _with_late_performers(lines: DataFrame, batch: Batch) -> tuple[DataFrame, list[int]]:
-    """``lines`` with their unknown performers looked up again, and the months where that helped."""
-    is_unknown = f"performing_provider_key <=> {UNKNOWN_KEY}"
-    retried = with_performer_key(lines.where(is_unknown), batch)
-    (months,) = retried.where(f"NOT {is_unknown}").agg(F.collect_set("month_key")).first()
-    return lines.where(f"NOT {is_unknown}").unionByName(retried), months
+def _with_late_performers(batch: Batch, edited: DataFrame) -> DataFrame:
+    """All lines of those encounters, but for the ``edited``, in which an unknown performer has arrived."""
+    lines = batch.read(PROCEDURE_BRIDGE)
+    retried = with_performer_key(lines.where(f"performing_provider_key = {UNKNOWN_KEY}"), batch)
+    helped = retried.where(f"performing_provider_key != {UNKNOWN_KEY}").select("encounter_key").subtract(edited)
+    return with_performer_key(lookup(lines, helped, "encounter_key", "left_semi"), batch)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.model.declarations import Field, Table
-from wardmart.model.tables import ARCHIVED_VISITS, FACT
+from wardmart.model.tables import FACT
 from wardmart.model.visits import DELIVERED_COLUMNS, as_visits
 from wardmart.operators.sets import latest_by
-from wardmart.session import reads_little
 from wardmart.warehouse.fact_repairs import before_image
 from wardmart.warehouse.store import Snapshot, in_months
 
@@ -51,24 +50,17 @@ def with_restatements(state: Snapshot, edits: DataFrame, named: DataFrame) -> Da
 
 
 def _applicable(state: Snapshot, changes: DataFrame) -> DataFrame:
-    """Each encounter's newest change, unless it is old news or the encounter is archived."""
+    """Each encounter's newest change, unless it is old news."""
     applied = state.read(APPLIED_CHANGES).toDF("applied_encounter_id", "applied_change_id")
     is_outdated = F.expr("encounter_id = applied_encounter_id AND change_id <= applied_change_id")
-    return (
-        latest_by(changes, ["encounter_id"], "change_id")
-        .join(applied, is_outdated, "left_anti")
-        .join(state.read(ARCHIVED_VISITS), "encounter_id", "left_anti")
-    )
+    return latest_by(changes, ["encounter_id"], "change_id").join(applied, is_outdated, "left_anti")
 
 
 def _stored_rows(state: Snapshot, encounters: DataFrame) -> DataFrame:
     """The stored facts of ``encounters``.
 
-    If these are too many to broadcast, their months are first found from the ids alone, so that
-    whole rows are shuffled for those months only.
+    Their months are first found from the ids alone, so that whole rows are read for those only.
     """
     stored, ids = state.read(FACT), encounters.select("encounter_id")
-    if not reads_little(ids):
-        (months,) = stored.join(ids, "encounter_id", "left_semi").agg(F.collect_set("month_key")).first()
-        stored = in_months(stored, months)
-    return stored.join(ids, "encounter_id", "left_semi")
+    (months,) = stored.join(ids, "encounter_id", "left_semi").agg(F.collect_set("month_key")).first()
+    return in_months(stored, months).join(ids, "encounter_id", "left_semi")

@@ -13,7 +13,7 @@ from wardmart.model.clinical import bridge_rows
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.facts import build_facts, with_audit
 from wardmart.model.summary import monthly_summary, summary_inputs
-from wardmart.model.tables import ARCHIVED_VISITS, DIMENSIONS, FACT, MONTHLY_SUMMARY
+from wardmart.model.tables import DIMENSIONS, FACT, MONTHLY_SUMMARY
 from wardmart.model.visits import whole_visits, with_date_keys
 from wardmart.operators.keys import assign_keys
 from wardmart.quality.screening import QUARANTINE, rejected_rows, screen
@@ -33,7 +33,7 @@ def hand_out_keys(
 
     def keyed_visits() -> DataFrame:
         visits = whole_visits(source["encounters"])
-        return batch.scratch.stage(assign_keys(visits, "encounter_key", ["encounter_id"]))
+        return batch.scratch.stage(assign_keys(visits, "encounter_key", ["encounter_id"], batch.scratch))
 
     jobs = [keyed_visits, partial(load_dimensions, batch, source, as_of, dimensions)]
     visits, _ = run_together(batch.spark, jobs)
@@ -58,14 +58,16 @@ def load_bridge(batch: Batch, source: Source, visits: DataFrame, bridge: Table)
 
 
 def quarantine(batch: Batch, source: Source, facts: DataFrame, tables: Collection[str]) -> None:
-    """Add the rows of ``tables`` that cannot be loaded beside ``facts`` to the quarantine."""
-    screened = screen(source, tables, facts, batch.read(ARCHIVED_VISITS), batch.scratch)
-    batch.append(QUARANTINE, rejected_rows(screened, batch.id))
+    """Add the rows of ``tables`` that cannot be loaded beside ``facts`` to the quarantine, once each."""
+    rejected = rejected_rows(screen(source, tables, facts, batch.scratch), batch.id)
+    entry = "struct(* EXCEPT (copies, etl_batch_id)) AS _entry"
+    known = batch.read(QUARANTINE, entry)
+    batch.append(QUARANTINE, rejected.selectExpr("*", entry).join(known, "_entry", "left_anti"))
 
 
 def summarize(batch: Batch, months: Collection[int] | None = None) -> None:
     """Rebuild the monthly summary from the stored fact: ``months`` only, or else all of it."""
-    facts = batch.facts(*summary_inputs()).union(batch.read(ARCHIVED_VISITS, *summary_inputs()))
+    facts = batch.facts(*summary_inputs())
     if months is None:
         batch.replace(MONTHLY_SUMMARY, monthly_summary(facts, batch.id, batch.clock))
     elif months:

@@ -15,18 +15,26 @@ from pyspark.sql import functions as F
 from wardmart.functions.dates import UNKNOWN_KEY
 from wardmart.model.facts import build_facts
 from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
-from wardmart.model.tables import ARCHIVED_VISITS, DIM_PATIENT, DIM_PROVIDER, FACT
+from wardmart.model.tables import DIM_DEPARTMENT, DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY, FACT
 from wardmart.model.visits import with_date_keys
 from wardmart.operators.joins import lookup
 from wardmart.operators.keys import assign_keys
 from wardmart.warehouse.store import Batch
 
-_MEMBER_KEYS = ("patient_key", "provider_key", "specialty_key")
+# The dimensions whose members can arrive late, and the delivered id that leads a fact to each.
+_LATE_MEMBERS = {
+    DIM_PATIENT: "source_patient_id",
+    DIM_PROVIDER: "source_provider_id",
+    DIM_SPECIALTY: "source_provider_id",
+    DIM_DEPARTMENT: "source_department_id",
+}
+_MEMBER_KEYS = tuple(dimension.key for dimension in _LATE_MEMBERS)
 _HISTORY = (*VISIT_HISTORY_COLUMNS, *READMISSION_COLUMNS)
 _IDENTITY = ("encounter_key", "encounter_id", "action", "before")
 _INPUTS = (
     "source_patient_id",
     "source_provider_id",
+    "source_department_id",
     "encounter_type_key",
     "encounter_date",
     "discharge_date",
@@ -58,13 +66,13 @@ def effects_of(batch: Batch, edits: DataFrame) -> DataFrame:
     member_keys, history = _held(stored, _MEMBER_KEYS), _held(stored, _HISTORY)
     live = with_date_keys(edits.where("action != 'delete'"))
     unkeyed = live.selectExpr(*_IDENTITY, *_INPUTS, "month_key", "true AS _is_touched")
-    rows = assign_keys(unkeyed, "encounter_key", ["encounter_id"], batch.last_key(FACT))
+    rows = assign_keys(unkeyed, "encounter_key", ["encounter_id"], batch.scratch, batch.last_key(FACT))
     if member_keys or history:
         rows = rows.unionByName(_bystanders(batch, edits), allowMissingColumns=True)
     if member_keys:
         rows = _with_current_members(rows, batch, member_keys)
     if history:
-        rows = _with_current_history(batch.scratch.stage(rows), batch, edits, history)
+        rows = _with_current_history(batch.scratch.stage(rows), batch, history)
 
     repairable = [*member_keys, *history]
     changed = rows.where(is_edit_or_alters(repairable)).selectExpr(*_IDENTITY, "month_key", *repairable)
@@ -82,41 +90,42 @@ def _bystanders(batch: Batch, edits: DataFrame) -> DataFrame:
     """Stored facts that no edit names but that may need repair.
 
     These are all visits of the touched patients, marked ``_is_touched``, and the facts with an
-    unknown patient or provider if that dimension has grown.
+    unknown member of a dimension that has grown.
     """
     stored = batch.read(FACT)
-    history = _held(stored, _HISTORY)
-    rows = stored.selectExpr("*", "'repair' AS action", before_image(stored))
-    rows, reasons = rows.selectExpr(*_IDENTITY, *_INPUTS, "month_key", *history), ["false"]
-    if history:
-        touched = _touched_patients(edits).withColumn("_is_touched", F.lit(True))
-        rows, reasons = lookup(rows, touched, "source_patient_id"), ["_is_touched"]
-    reasons += [
-        f"(before.{dimension.key} = {UNKNOWN_KEY} AND source_{dimension.member_id} IS NOT NULL)"
-        for dimension in (DIM_PATIENT, DIM_PROVIDER)
+    history, patients = _held(stored, _HISTORY), _touched_patients(edits)
+    awaited = [
+        f"({dimension.key} = {UNKNOWN_KEY} AND {member_id} IS NOT NULL)"
+        for dimension, member_id in _LATE_MEMBERS.items()
         if dimension.key in stored.columns and batch.has_grown(dimension)
     ]
-    return rows.where(" OR ".join(reasons)).join(edits, "encounter_id", "left_anti")
+    rows = stored.where(" OR ".join(awaited) or "false").withColumn("_is_touched", F.lit(False))
+    if history:
+        touched = lookup(stored, patients, "source_patient_id", "left_semi").withColumn("_is_touched", F.lit(True))
+        rows = touched.unionByName(lookup(rows, patients, "source_patient_id", "left_anti"))
+    rows = rows.selectExpr("*", "'repair' AS action", before_image(stored))
+    narrow = rows.select(*_IDENTITY, *_INPUTS, "month_key", *history, "_is_touched")
+    return narrow.join(edits, "encounter_id", "left_anti")
 
 
 def _with_current_members(rows: DataFrame, batch: Batch, keys: Collection[str]) -> DataFrame:
-    """Look up ``keys`` again. A fact keeps its specialty for as long as it keeps its provider."""
+    """Look up ``keys`` again.
+
+    A fact keeps its specialty for as long as it keeps its provider, unless it had none and the
+    provider's has only now arrived.
+    """
     resolved = build_facts(rows, {}, batch, keys)
     if "specialty_key" not in keys:
         return resolved
-    specialty = "IF(provider_key = before.provider_key, before.specialty_key, specialty_key)"
-    return resolved.withColumn("specialty_key", F.expr(specialty))
-
-
-def _with_current_history(
-    rows: DataFrame, batch: Batch, edits: DataFrame, history: Collection[str]
-) -> DataFrame:
-    """Recompute ``history`` for the touched patients, whose archived visits still count."""
-    patients = _touched_patients(edits)
-    archived = lookup(batch.read(ARCHIVED_VISITS), patients, "source_patient_id", "left_semi")
-    visits = rows.where("_is_touched").unionByName(archived, allowMissingColumns=True)
-    redone = build_facts(visits.drop(*history), {}, batch, history).where("action IS NOT NULL")
-    return redone.selectExpr(*rows.columns).unionByName(rows.where("_is_touched IS NOT TRUE"))
+    has_arrived = f"before.specialty_key = {UNKNOWN_KEY} AND specialty_key > {batch.before.last_key(DIM_SPECIALTY)}"
+    keeps = f"provider_key = before.provider_key AND NOT ({has_arrived})"
+    return resolved.withColumn("specialty_key", F.expr(f"IF({keeps}, before.specialty_key, specialty_key)"))
+
+
+def _with_current_history(rows: DataFrame, batch: Batch, history: Collection[str]) -> DataFrame:
+    """Recompute ``history`` for the touched patients."""
+    redone = build_facts(rows.where("_is_touched").drop(*history), {}, batch, history)
+    return redone.selectExpr(*rows.columns).unionByName(rows.where("NOT _is_touched"))
 
 
 def _held(rows: DataFrame, columns: Collection[str]) -> list[str]:

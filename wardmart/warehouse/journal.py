@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote
 
 from wardmart.sources.files import Folder
+from wardmart.warehouse.contents import Contents
 
 STARTED, COMPLETED = "started", "completed"
 
@@ -15,20 +16,12 @@ class ConcurrentLoadError(RuntimeError):
     """Another process wrote to the warehouse while this batch was running."""
 
 
-@dataclass(frozen=True)
-class Contents:
-    """What a table consists of: its schema, its live folders, and the greatest key it ever held."""
-
-    schema: str
-    folders: tuple[str, ...] = ()
-    last_key: int = 0
-
-
 @dataclass(frozen=True)
 class Entry:
     """The state of a batch after its start, after one of its steps, or after its completion.
 
-    ``epoch`` is the number of the entry with which the warehouse last started over.
+    ``epoch`` is the number of the entry with which the warehouse last started over, and
+    ``namespace`` the place in the catalog where its tables are published, if any.
     """
 
     number: int = 0
@@ -38,6 +31,7 @@ class Entry:
     clock: str = ""
     status: str = COMPLETED
     steps: tuple[str, ...] = ()
+    namespace: str = ""
     tables: dict[str, Contents] = field(default_factory=dict)
 
 
@@ -72,11 +66,15 @@ class Journal:
     def _load(self, name: str) -> Entry:
         saved = json.loads(self._folder.read_text(name))
         tables = {
-            table: Contents(contents["schema"], tuple(contents["folders"]), contents["last_key"])
+            table: Contents(**{name: _frozen(value) for name, value in contents.items()})
             for table, contents in saved["tables"].items()
         }
         return Entry(**{**saved, "steps": tuple(saved["steps"]), "tables": tables})
 
 
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
+
 def _slug(label: str) -> str:
     return quote(label, safe="").replace("%", "+")

@@ -7,23 +7,32 @@ from collections.abc import Callable, Collection
 from datetime import date, datetime, time
 from functools import partial
 
-from wardmart.functions.dates import CALENDAR, Period
-from wardmart.model.tables import ARCHIVED_VISITS, BRIDGES, TABLES
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardmart.functions.dates import CALENDAR, Period, day_literal
+from wardmart.model.declarations import Table
+from wardmart.model.tables import BRIDGES, TABLES
 from wardmart.quality.integrity import verify_tables, verify_unknown_members
+from wardmart.quality.reconciliation import IS_UNEXPLAINED, reconcile
 from wardmart.quality.screening import QUARANTINE
+from wardmart.reports.estimates import PATIENT_SKETCHES
 from wardmart.reports.views import register_views
 from wardmart.session import run_together
-from wardmart.sources.extracts import Source, delivered_on
-from wardmart.sources.schemas import ENCOUNTER_TABLES
-from wardmart.warehouse import dimension_loads, fact_loads
+from wardmart.sources.extracts import Source, delivered_on, validate
+from wardmart.sources.schemas import DAILY_FEEDS, ENCOUNTER_DETAIL_TABLES, ENCOUNTER_TABLES, FULL_EXTRACT_TABLES
+from wardmart.warehouse import aggregates, dimension_loads, fact_loads, feeds
 from wardmart.warehouse.delivery import Delivery
 from wardmart.warehouse.fact_changes import WORKING_TABLES
 from wardmart.warehouse.fact_edits import APPLIED_CHANGES
+from wardmart.warehouse.locators import LOCATORS
 from wardmart.warehouse.store import Batch, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-DAILY_TABLES = ("patients", "provider_changes", "encounter_changes")
+RECONCILIATIONS = Table("etl_reconciliations")
+"""How each month compared with the source after each nightly run."""
+
 NIGHTLY_RUN = time(2)
 
 
@@ -48,12 +57,19 @@ def install(warehouse: Warehouse) -> Snapshot:
 
 
 def full_load(
-    warehouse: Warehouse, source: Source, *, clock: datetime | None = None, as_of: date | None = None
+    warehouse: Warehouse,
+    source: Source,
+    *,
+    clock: datetime | None = None,
+    as_of: date | None = None,
+    verify: bool = True,
 ) -> Snapshot:
     """Rebuild all twelve tables from a full extract, and publish them only if they pass the checks.
 
-    Ages are taken on ``as_of``, by default the day of ``clock``.
+    Ages are taken on ``as_of``, by default the day of ``clock``. Without ``verify`` the checks are
+    skipped, so that a flawed result can be audited.
     """
+    validate(source, *FULL_EXTRACT_TABLES)
 
     def load(batch: Batch) -> None:
         _create_tables(batch)
@@ -73,7 +89,7 @@ def full_load(
             ],
         )
 
-    steps = {"tables": load, "verification": verify_tables}
+    steps = {"tables": load, "verification": verify_tables} if verify else {"tables": load}
     loaded = warehouse.run_batch("full-load", steps, clock=clock, start_over_as=1)
     register_views(loaded)
     return loaded
@@ -84,19 +100,50 @@ def daily_load(
     source: Source,
     day: date,
     *,
-    tables: Collection[str] = DAILY_TABLES,
+    tables: Collection[str] | None = None,
     after_step: Callable[[str], None] | None = None,
 ) -> Snapshot:
-    """Merge what ``tables`` delivered on ``day`` into a loaded warehouse.
+    """Merge what ``tables``, by default all of the source's feeds, delivered on ``day``.
+
+    A delivery that was loaded before with just these rows is skipped, and one that was interrupted
+    resumes. So a day can be run again when more of it has landed. Days may come in any order,
+    because every row is ranked by its change id.
+    """
+    delivery = _delivery_on(source, day, tables)
+    label, clock = delivery.label(f"extract-{day}"), nightly_clock(day)
+    return warehouse.run_batch(label, delivery.steps(), clock=clock, once=True, after_step=after_step)
+
+
+def nightly_run(
+    warehouse: Warehouse, source: Source, day: date, *, after_step: Callable[[str], None] | None = None
+) -> Snapshot:
+    """A :func:`daily_load` of all feeds that also keeps the aggregates and reconciles the result.
 
-    A day that was loaded before is skipped, and one that was interrupted resumes. Days may come in
-    any order, because every row is ranked by its change id.
+    The outcome is added to :data:`RECONCILIATIONS`, with a warning if anything is unexplained.
     """
-    steps = Delivery({table: delivered_on(source[table], day) for table in tables}, source).steps()
-    label, clock = f"extract-{day}", nightly_clock(day)
+
+    def store_reconciliation(batch: Batch) -> None:
+        stamps = {"extract_date": day_literal(day), "etl_batch_id": F.lit(batch.id)}
+        batch.append(RECONCILIATIONS, reconcile_loaded(source, batch).withColumns(stamps))
+        if months := batch.read(RECONCILIATIONS).where(f"etl_batch_id = {batch.id} AND ({IS_UNEXPLAINED})").count():
+            log.warning("%d months disagree with the source after %s; see %s", months, day, RECONCILIATIONS.name)
+
+    delivery = _delivery_on(source, day, None)
+    steps = delivery.steps() | {"first aggregates": aggregates.build_missing, "reconciliation": store_reconciliation}
+    label, clock = delivery.label(f"night-{day}"), nightly_clock(day)
     return warehouse.run_batch(label, steps, clock=clock, once=True, after_step=after_step)
 
 
+def deliver(warehouse: Warehouse, delivery: Delivery, name: str) -> Snapshot:
+    """Merge rows that come apart from the daily extracts, such as a code release. A repeat is skipped."""
+    return warehouse.run_batch(delivery.label(name), delivery.steps(), once=True)
+
+
+def reconcile_loaded(source: Source, state: Snapshot) -> DataFrame:
+    """Reconcile the live and archived facts with ``source`` as far as its feeds have been loaded."""
+    return reconcile(feeds.as_loaded(source, state), state.whole())
+
+
 def refresh_summary_month(
     warehouse: Warehouse, year: int, month: int, *, clock: datetime | None = None
 ) -> str:
@@ -110,8 +157,16 @@ def refresh_summary_month(
     return message
 
 
+def _delivery_on(source: Source, day: date, tables: Collection[str] | None) -> Delivery:
+    tables = [name for name in DAILY_FEEDS if name in source] if tables is None else tables
+    validate(source, *tables, *ENCOUNTER_DETAIL_TABLES)
+    return Delivery({table: delivered_on(source[table], day) for table in tables}, source)
+
+
 def _create_tables(batch: Batch) -> None:
-    for table in (*TABLES, QUARANTINE, APPLIED_CHANGES, ARCHIVED_VISITS):
+    """Empty the tables, and drop what was derived from them or refers to their keys."""
+    for table in (*TABLES, QUARANTINE, APPLIED_CHANGES):
         batch.create(table)
-    for table in (*WORKING_TABLES, dimension_loads.SHARED_RECORD_NUMBERS):
+    derived = (*aggregates.FOLLOWING_TABLES, PATIENT_SKETCHES, *LOCATORS, dimension_loads.SHARED_RECORD_NUMBERS)
+    for table in (*WORKING_TABLES, *derived, feeds.LOADED_FEEDS, *feeds.CORRECTIONS.values(), RECONCILIATIONS):
         batch.drop(table)

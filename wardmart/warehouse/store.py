@@ -3,12 +3,12 @@
 Overwriting Parquet in place cannot be undone, and a load that stops between two tables leaves them
 at odds. So a batch only ever writes new folders::
 
-    <warehouse>/fact_encounters/write=<id>/month_key=202601/part-….parquet
+    <warehouse>/fact_encounters/write-<id>/month_key=202601/part-….parquet
     <warehouse>/_journal/0000000007.extract-2027-01-04.completed.json
 
 and the journal says which folders make up each table. Readers follow the last completed batch, so
-they never see half a load, and a job can read a table while writing its next version. Nothing is
-ever deleted here: :meth:`Warehouse.superseded_folders` lists what a retention job may remove.
+they never see half a load, and a job can read a table while writing its next version. Spark does not
+take these folders for partitions, so reading a table's folder directly cannot mix old rows with new.
 """
 
 from __future__ import annotations
@@ -26,17 +26,21 @@ from pyspark.sql import functions as F
 from wardmart.functions.dates import CALENDAR, UNKNOWN_KEY, Period
 from wardmart.model.declarations import Table
 from wardmart.model.star import Star
-from wardmart.model.tables import FACT
+from wardmart.model.tables import FACT, TABLES
 from wardmart.model.visits import within
-from wardmart.session import direct_listing, reads_little, run_together
+from wardmart.operators.sets import fingerprint
+from wardmart.quality.integrity import IntegrityError
+from wardmart.session import run_together
 from wardmart.sources.files import Folder
-from wardmart.sources.literals import literal_rows
 from wardmart.sources.scratch import Scratch
-from wardmart.warehouse.journal import COMPLETED, STARTED, Contents, Entry, Journal
+from wardmart.warehouse.contents import VERSION, Contents, month_of, write_of
+from wardmart.warehouse.journal import COMPLETED, STARTED, Entry, Journal
+from wardmart.warehouse.names import define_names
 
 log = logging.getLogger(__name__)
 
 COMPACT_AFTER_APPENDS = 100
+LIVE, ARCHIVE = STORES = ("live", "archive")
 
 
 def in_months(rows: DataFrame, months: Collection[int]) -> DataFrame:
@@ -47,38 +51,58 @@ def in_months(rows: DataFrame, months: Collection[int]) -> DataFrame:
 class Snapshot(Star):
     """The tables as one batch left them. Later batches do not change what it reads."""
 
-    def __init__(self, folder: Folder, tables: Mapping[str, Contents], opened: dict):
+    def __init__(
+        self, folder: Folder, tables: Mapping[str, Contents], opened: dict, stores: Collection[str] = (LIVE,)
+    ):
         self.spark = folder.spark
         self._folder = folder
         self._tables = dict(tables)
         self._opened = opened
+        self._stores = stores
+
+    def in_stores(self, *stores: str) -> Snapshot:
+        """The same state with the live months, the archived ones or both."""
+        return Snapshot(self._folder, self._tables, self._opened, stores)
+
+    def whole(self) -> Snapshot:
+        return self.in_stores(*STORES)
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
     def tables(self) -> list[Table]:
         """All stored tables, the loads' own bookkeeping included."""
-        return [Table(name) for name in sorted(self._tables)]
+        stored = sorted(self._tables.items())
+        return [Table(name, partition_by=one.partition_by, sort_by=one.sort_by) for name, one in stored]
+
+    def contents(self, table: Table) -> Contents:
+        contents = self._tables.get(table.name) or _without_rows(table)
+        folders = (f for f in contents.folders if (ARCHIVE if contents.is_archived(f) else LIVE) in self._stores)
+        return replace(contents, folders=tuple(folders))
 
     def months(self, table: Table) -> list[int]:
-        """The months in which a table stored by month has rows."""
-        return sorted({_month_of(folder) for folder in self._contents(table).folders})
+        """The months in which a table stored by month has files."""
+        return sorted(set(map(month_of, self.contents(table).folders)))
 
     def last_key(self, table: Table) -> int:
         """The greatest surrogate key that the table holds or once held, 0 if there is none."""
-        return self._contents(table).last_key
+        return self.contents(table).last_key
 
     def read(self, table: Table, *columns: str) -> DataFrame:
         """A table's rows. A declared table that was never written is empty."""
-        contents = self._contents(table)
-        if not contents.schema:
+        contents = self.contents(table)
+        if not contents.columns:
             raise KeyError(f"{self._folder.path} has no table {table.name}")
         opened_contents, rows = self._opened.get(table.name, (None, None))
         if opened_contents != contents:
-            rows = self._open(table, contents)
+            rows = contents.read(self._folder)
             self._opened[table.name] = contents, rows
         return rows.selectExpr(*columns) if columns else rows
 
+    def hidden_rows(self, table: Table) -> DataFrame:
+        """The replaced and deleted rows that still take up space in a table's files."""
+        return self.contents(table).read(self._folder, hidden=True)
+
     def facts(
         self, *columns: str, period: Period | None = None, inpatient_only: bool = False
     ) -> DataFrame:
@@ -90,27 +114,18 @@ class Snapshot(Star):
         rows = within(rows, period, inpatient_only)
         return rows.selectExpr(*columns) if columns else rows
 
-    def _contents(self, table: Table) -> Contents:
-        return self._tables.get(table.name) or Contents(table.schema)
-
-    def _open(self, table: Table, contents: Contents) -> DataFrame:
-        if not contents.folders:
-            return literal_rows(self.spark, contents.schema)
-        base = self._folder.locate(table.name)
-        reader = self.spark.read.schema(f"{contents.schema}, write string").option("basePath", base)
-        with direct_listing(self.spark):
-            return reader.parquet(*(f"{base}/{folder}" for folder in contents.folders)).drop("write")
-
 
 class Batch(Snapshot):
-    """A load in progress. It reads its own writes; ``before`` is the state it started from."""
+    """A load in progress. It reads its own writes and both stores; ``before`` is its starting state."""
 
-    def __init__(self, before: Snapshot, entry: Entry, scratch: Scratch):
-        super().__init__(before._folder, entry.tables, before._opened)
-        self.before = before
+    def __init__(self, before: Snapshot, entry: Entry, scratch: Scratch, made: set[str]):
+        super().__init__(before._folder, entry.tables, before._opened, STORES)
+        self.before = before.whole()
         self.id = entry.batch_id
         self.clock = datetime.fromisoformat(entry.clock)
+        self.namespace = entry.namespace
         self.scratch = scratch
+        self._made = made
 
     def has_grown(self, table: Table) -> bool:
         """Whether this batch has handed out new keys in ``table``."""
@@ -118,7 +133,7 @@ class Batch(Snapshot):
 
     def create(self, table: Table) -> None:
         """Make ``table`` an empty table with its declared columns, and forget its keys."""
-        self._tables[table.name] = Contents(table.schema)
+        self._tables[table.name] = _without_rows(table)
 
     def drop(self, table: Table) -> None:
         self._tables.pop(table.name, None)
@@ -126,46 +141,111 @@ class Batch(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
         self._write(table, rows, kept=())
+        self.drop_marks(table)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side."""
         run_together(self.spark, [partial(self.replace, *content) for content in contents.items()])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to ``table``. Once many small appends have piled up, they are compacted."""
-        self._write(table, rows, kept=self._contents(table).folders)
-        writes = {folder.partition("/")[0] for folder in self._contents(table).folders}
-        if len(writes) > COMPACT_AFTER_APPENDS:
-            self.replace(table, self.read(table).hint("rebalance"))
+        """Add ``rows`` to ``table``. Once many appends have piled up, these alone are merged."""
+        self._write(table, rows, self.contents(table).folders, "append")
+        self._merge_appends(table)
+
+    def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame) -> None:
+        """Add ``rows`` in place of the stored rows that the one integer column of ``outdated`` names.
+
+        This writes nothing but ``rows`` and the ids, however large the table is.
+        """
+        [column], contents = outdated.columns, self.contents(table)
+        marks = outdated.dropna().selectExpr(f"bigint({column}) AS _marked_id", f"{contents.version} AS _through")
+        adding = partial(self._write, table, rows, contents.folders, "append")
+        folders, _ = run_together(self.spark, [partial(self._write_marks, contents, marks), adding])
+        self._change(table, marks=folders, marked_by=column)
+        self._merge_appends(table)
 
     def replace_months(self, table: Table, months: Collection[int], rows: DataFrame) -> None:
         """Empty ``months`` and add ``rows``. Rows of other months join those already there."""
         self._write(table, rows, kept=self._folders_outside(table, months))
 
     def drop_months(self, table: Table, months: Collection[int]) -> None:
-        kept = self._folders_outside(table, months)
-        self._tables[table.name] = replace(self._contents(table), folders=kept)
+        self._change(table, folders=self._folders_outside(table, months))
+
+    def drop_marks(self, table: Table) -> None:
+        """Forget a table's marks, once the rows that they hid have been rewritten away."""
+        self._change(table, marks=())
+
+    def rewrite(self, table: Table, folders: Collection[str], **placement: object) -> None:
+        """Swap ``folders`` for a verified copy of their current rows, under a new archive ``placement``."""
+        contents = self.contents(table)
+        rows = replace(contents, folders=tuple(folders)).read(self._folder)
+        kept = tuple(folder for folder in contents.folders if folder not in folders)
+        self._change(table, folders=kept, **placement)
+        layout = Table(table.name, partition_by=contents.partition_by, sort_by=contents.sort_by)
+        self._write(layout, rows if layout.partition_by or layout.sort_by else rows.hint("rebalance"), kept)
+        written = self.contents(table)
+        if fingerprint(replace(written, folders=written.folders[len(kept) :]).read(self._folder)) != fingerprint(rows):
+            raise IntegrityError(f"the new copy of {table.name} differs from the original")
+
+    def _change(self, table: Table, **changes: object) -> None:
+        self._tables[table.name] = replace(self.contents(table), **changes)
 
     def _folders_outside(self, table: Table, months: Collection[int]) -> tuple[str, ...]:
-        return tuple(f for f in self._contents(table).folders if _month_of(f) not in months)
-
-    def _write(self, table: Table, rows: DataFrame, kept: tuple[str, ...]) -> None:
-        last_key = self.last_key(table)
-        rows = _laid_out(table, rows, last_key)
-        keys = Observation()
-        writer = (rows.observe(keys, F.max(table.key).alias("max")) if table.key else rows).write
-        write = f"write={self.id}-{uuid4().hex[:12]}"
-        target = Folder(self.spark, self._folder.locate(f"{table.name}/{write}"))
-        if table.partition_by:
-            writer.partitionBy(table.partition_by).parquet(target.path)
-            added = tuple(f"{write}/{name}" for name in target.names(f"{table.partition_by}=*"))
-        else:
-            writer.parquet(target.path)
-            added = (write,)
-        if table.key:
-            last_key = max(last_key, keys.get["max"] or 0)
-        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        self._tables[table.name] = Contents(schema, kept + added, last_key)
+        return tuple(f for f in self.contents(table).folders if month_of(f) not in months)
+
+    def _merge_appends(self, table: Table) -> None:
+        appended = [folder for folder in self.contents(table).folders if folder.startswith("append")]
+        if len(set(map(write_of, appended))) > COMPACT_AFTER_APPENDS:
+            self.rewrite(table, appended)
+
+    def _write(self, table: Table, rows: DataFrame, kept: tuple[str, ...], kind: str = "write") -> None:
+        contents = self.contents(table)
+        rows = table.conform(rows) if table.fields else rows
+        parts = {self._folder.path: rows}
+        if contents.archive:
+            rows = self.scratch.stage(rows)
+            is_old = F.col(table.partition_by).between(UNKNOWN_KEY + 1, contents.archived_before - 1)
+            parts = {self._folder.path: rows.where(~is_old), contents.archive: rows.where(is_old)}
+
+        added, last_key = [], contents.last_key
+        for location, part in parts.items():
+            part, keys = _laid_out(table, part).withColumn(VERSION, F.lit(contents.version + 1)), Observation()
+            writer = (part.observe(keys, F.max(table.key).alias("max")) if table.key else part).write
+            write, target = self._new_folder(f"{location}/{table.name}", kind)
+            if table.partition_by:
+                writer.partitionBy(table.partition_by).parquet(target.path)
+                added += [f"{write}/{name}" for name in target.names(f"{table.partition_by}=*")]
+            else:
+                writer.parquet(target.path)
+                added.append(write)
+            if table.key:
+                last_key = max(last_key, keys.get["max"] or 0)
+        self._change(
+            table,
+            columns=tuple(rows.dtypes),
+            partition_by=table.partition_by,
+            sort_by=table.sort_by,
+            folders=(*kept, *added),
+            version=contents.version + 1,
+            last_key=last_key,
+        )
+
+    def _write_marks(self, contents: Contents, marks: DataFrame) -> tuple[str, ...]:
+        """The folders that hold a table's marks once ``marks`` have joined them."""
+        if not contents.folders:
+            return ()
+        kept = contents.marks
+        if len(kept) >= COMPACT_AFTER_APPENDS:
+            marks = marks.union(contents.read_marks(self._folder))
+            marks, kept = marks.groupBy("_marked_id").agg(F.max("_through").alias("_through")), ()
+        write, target = self._new_folder(contents.marks_base(self._folder), "write")
+        marks.write.parquet(target.path)
+        return (*kept, write)
+
+    def _new_folder(self, base: str, kind: str) -> tuple[str, Folder]:
+        name = f"{kind}-{self.id}-{uuid4().hex[:12]}"
+        self._made.add(f"{base}/{name}")
+        return name, Folder(self.spark, f"{base}/{name}")
 
 
 Step = Callable[[Batch], object]
@@ -179,9 +259,10 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.journal = Journal(Folder(spark, self.folder.locate("_journal")))
         self._opened: dict[str, tuple[Contents, DataFrame]] = {}
+        self._made: set[str] = set()
 
     def snapshot(self) -> Snapshot:
-        """The tables as the last completed batch left them."""
+        """The tables as the last completed batch left them, without their archived months."""
         return Snapshot(self.folder, self.journal.latest(COMPLETED).tables, self._opened)
 
     def run_batch(
@@ -202,10 +283,9 @@ class Warehouse:
         ``after_step`` hears the name of each step as soon as its work is durable.
         """
         published, latest = self.journal.latest(COMPLETED), self.journal.latest()
-        before = Snapshot(self.folder, published.tables, self._opened)
         if once and self.journal.has_completed(label, published.epoch):
             log.info("batch %s has already completed", label)
-            return before
+            return self._announce(published)
 
         if once and latest.status == STARTED and latest.label == label:
             entry = latest
@@ -219,18 +299,18 @@ class Warehouse:
             entry = self.journal.add(replace(start, number=latest.number))
 
         with Scratch(self.spark) as scratch:
-            batch = Batch(before, entry, scratch)
+            batch = Batch(Snapshot(self.folder, published.tables, self._opened), entry, scratch, self._made)
             for name, step in (steps if isinstance(steps, Mapping) else {label: steps}).items():
                 if name in entry.steps:
                     continue
                 step(batch)
                 done = replace(entry, steps=(*entry.steps, name), tables=dict(batch._tables))
-                entry = self.journal.add(done)
+                entry = self.journal.add(replace(done, namespace=batch.namespace))
                 if after_step:
                     after_step(name)
         self.journal.add(replace(entry, status=COMPLETED))
         log.info("completed batch %d, %s", entry.batch_id, label)
-        return Snapshot(self.folder, entry.tables, self._opened)
+        return self._announce(entry)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a batch of its own, and return it read back."""
@@ -238,36 +318,50 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """Folders that earlier batches wrote and that neither readers nor a restart still need."""
+        unused = self._paths(*self.journal.entries()) - self._needed_paths()
+        return sorted(path for path in unused if Folder(self.spark, path).has("."))
 
-        def paths(*entries: Entry) -> set[str]:
-            return {
-                self.folder.locate(f"{table}/{folder}")
-                for entry in entries
-                for table, contents in entry.tables.items()
-                for folder in contents.folders
-            }
-
-        recorded = paths(*self.journal.entries())
-        return sorted(recorded - paths(self.journal.latest(COMPLETED), self.journal.latest()))
+    def free_space(self) -> None:
+        """Remove the superseded folders that this very object wrote. Earlier snapshots then expire.
 
-
-def _month_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
-
-
-def _laid_out(table: Table, rows: DataFrame, last_key: int) -> DataFrame:
-    """``rows`` spread and sorted for writing, in the table's declared columns."""
-    if table.partition_by and reads_little(rows):
-        # Creating the files is all the work there is, so every core gets some of them.
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, table.partition_by)
-    elif table.partition_by:
+        Folders of other runs are never removed; :meth:`superseded_folders` lists them for a
+        retention job.
+        """
+        needed = self._needed_paths()
+        partly_needed = {path.rpartition("/")[0] for path in needed}
+        for path in self._made - needed:
+            write = Folder(self.spark, path)
+            names = write.names("*=*") if path in partly_needed else ["."]
+            for name in names:
+                if write.locate(name) not in needed:
+                    write.file_system.delete(write.hadoop_path(name), True)
+
+    def _needed_paths(self) -> set[str]:
+        return self._paths(self.journal.latest(COMPLETED), self.journal.latest())
+
+    def _paths(self, *entries: Entry) -> set[str]:
+        tables = {contents for entry in entries for contents in entry.tables.values()}
+        return {path for contents in tables for path in contents.paths(self.folder)}
+
+    def _announce(self, entry: Entry) -> Snapshot:
+        """The state after a completed batch, to which any names in the catalog now point."""
+        state = Snapshot(self.folder, entry.tables, self._opened)
+        if entry.namespace:
+            home = self.folder.absolute()
+            define_names(home, entry.namespace, {table.name: state.contents(table).sql(home) for table in TABLES})
+        return state
+
+
+def _without_rows(table: Table) -> Contents:
+    columns = tuple((column.name, column.spark_type) for column in table.fields)
+    return Contents(table.name, columns, table.partition_by, table.sort_by)
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` spread and sorted for writing."""
+    if table.partition_by:
         # Evenly sized files: small partitions share a task, and a huge one is split over many.
         rows = rows.hint("rebalance", table.partition_by)
-    if table.sort_by:
-        rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, *table.sort_by]))
-    if table.numbered_on_write:
-        # Each writing task numbers its rows in a range of its own, which a retry fills afresh.
-        fresh = F.monotonically_increasing_id() + (last_key + 1)
-        given = [table.key] if table.key in rows.columns else []
-        rows = rows.withColumn(table.key, F.coalesce(*given, fresh))
-    return table.conform(rows) if table.fields else rows
+    elif table.sort_by:
+        rows = rows.repartitionByRange(*table.sort_by)
+    return rows.sortWithinPartitions(*filter(None, [table.partition_by, *table.sort_by])) if table.sort_by else rows
