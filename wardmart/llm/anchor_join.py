@@ -5,8 +5,8 @@
 3. A :class:`Matcher` compares the seeds of each anchor and reports the spans that repeat.
 
 An anchor with more than ``group_size`` seeds is salted into groups of about that size. Each such
-group passes one occurrence of each distinct window on to another round, in which a window is its
-own anchor. That shrinks a crowd by a factor of ``group_size`` per round, so no task ever holds more
+group hands one occurrence of each distinct window on to another pass, in which a window is its
+own anchor. That shrinks a crowd by a factor of ``group_size`` per pass, so no task ever holds more
 than a bounded group, and no repeat is lost.
 """
 
@@ -143,7 +143,7 @@ def _cut_seeds(fragments: DataFrame, matcher: Matcher, spacing: int) -> DataFram
 
 
 def _match_groups(seeds: DataFrame, matcher: Matcher) -> DataFrame:
-    """Rows without ``text`` are repeated spans. Rows with it are fragments for the next round."""
+    """Rows without ``text`` are repeated spans. Rows with it are fragments for the next pass."""
     schema = pa.schema([*((name, pa.int64()) for name in matcher.columns), ("text", pa.binary())])
 
     def rows(columns: dict) -> pa.RecordBatch:

@@ -13,7 +13,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the smallest node that it can reach, for every node that is no root.
 
     ``links`` has two integer columns. Large-star and small-star steps alternate until each
-    component is a star (Kiveris et al., 2014), which takes a logarithmic number of rounds even for
+    component is a star (Kiveris et al., 2014), which takes a logarithmic number of steps even for
     one long chain. Both steps are a minimum and a lookup, so no node's neighbours meet in one task.
     """
     ends = links.columns

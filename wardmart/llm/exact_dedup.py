@@ -56,8 +56,8 @@ class DedupStream:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern but no plain file; this pattern matches either.
-        parent, _, name = self._source.rstrip("/").rpartition("/")
-        arrivals = self._digested(reader.parquet(f"{parent or '.'}/{{{name}}}"))
+        parent, slash, name = self._source.rstrip("/").rpartition("/")
+        arrivals = self._digested(reader.parquet(f"{parent}{slash}{{{name}}}"))
         # A batch keeps its time when it is replayed, so a witness never changes.
         arrivals = arrivals.withColumns({"seen": F.current_timestamp(), "arrived_in": F.col("file")})
         witness = F.min(F.struct("seen", "doc_id", "row", "file")).alias("witness")

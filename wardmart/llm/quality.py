@@ -4,7 +4,7 @@ Two bag-of-n-grams models are counted, one on documents labelled good and one on
 A document's importance weight is its likelihood under the first over that under the second. The
 ``k`` highest log weights after adding Gumbel noise are a sample without replacement, drawn in
 proportion to the weights. A long document weighs what an average passage of it does, since otherwise
-its length would blow any slight accident of vocabulary up into a verdict.
+its length would magnify any slight accident of vocabulary.
 """
 
 from __future__ import annotations

@@ -129,7 +129,7 @@ def _replies(messages: DataFrame, min_share: float, workspace: Workspace) -> Dat
 
 
 def _places(replies: DataFrame, workspace: Workspace) -> DataFrame:
-    """Follow the replies up to their threads by pointer doubling, in logarithmically many rounds."""
+    """Follow the replies up to their threads by pointer doubling, in logarithmically many steps."""
     first_reply = F.min(F.struct("sent", "message_id")).message_id.alias("first_reply")
     firsts = replies.where("reply_to IS NOT NULL").groupBy("reply_to").agg(first_reply)
     places = lookup(replies, firsts, "reply_to").selectExpr(
