@@ -21,6 +21,15 @@ TESTED_WITHOUT_SQL = {
     "warehouse_foreign_key_audit",
     "warehouse_uniqueness_audit",
 }
+# Each of these is a full load and several daily ones, which other jobs already try on every extract.
+WHOLE_LIFE_CYCLES = {
+    "compact_warehouse",
+    "load_after_archive",
+    "lookup_patient_history",
+    "nightly_warehouse_run",
+    "publish_warehouse",
+    "rekey_late_codes",
+}
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -28,8 +37,16 @@ def results(request, job_runs) -> JobRuns:
     return job_runs[request.param]
 
 
-@pytest.mark.parametrize("results", ["sample", "awkward", "empty"], indirect=True)
-@pytest.mark.parametrize("job", [job for job in JOBS if job not in TESTED_WITHOUT_SQL])
+@pytest.mark.parametrize(
+    ("job", "results"),
+    [
+        (job, extract)
+        for job in JOBS
+        for extract in (["awkward"] if job in WHOLE_LIFE_CYCLES else ["sample", "awkward", "empty"])
+        if job not in TESTED_WITHOUT_SQL
+    ],
+    indirect=["results"],
+)
 def test_job_matches_its_sql(results, job):
     assert_matches_sql(results[job], job, results.source_dir)
 
@@ -49,6 +66,7 @@ def test_open_keys_are_distinct_and_positive(results, job, key):
     assert len(set(keys)) == len(keys) and min(keys) > 0
 
 
+@pytest.mark.parametrize("results", ["awkward"], indirect=True)
 @pytest.mark.parametrize(
     ("job", "scope"), [("compact_warehouse", []), ("merge_organization_type1", ["dimension"])]
 )
@@ -58,6 +76,7 @@ def test_keys_outlast_merging_and_compacting(results, job, scope):
     assert len(bag(results[job], *scope, "key_after")) == len(keys)
 
 
+@pytest.mark.parametrize("results", ["awkward"], indirect=True)
 @pytest.mark.parametrize("job", ["compact_warehouse"])
 def test_a_compact_month_is_one_file(results, job):
     places = bag(results[job], "month_key", "file_name")

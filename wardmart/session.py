@@ -19,6 +19,8 @@ _SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark describes a plan anew after every stage, and the full description of a load's is long.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

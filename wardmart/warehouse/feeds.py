@@ -50,4 +50,5 @@ def as_loaded(source: Source, state: Snapshot) -> Source:
     if not state.has(LOADED_FEEDS):
         return source
     loaded = state.read(LOADED_FEEDS).groupBy("table_name").agg(F.collect_set("extract_date")).collect()
-    return amended(source, {name: source[name].where(F.col("extract_date").isin(days)) for name, days in loaded})
+    feeds = {name: source[name].where(F.col("extract_date").isin(days)) for name, days in loaded if name in source}
+    return amended(source, feeds)
