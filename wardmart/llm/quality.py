@@ -91,13 +91,14 @@ def resample_by_importance(
     """
     # The model flatters its own examples, so others have to show how low a good document can weigh.
     is_held_out = F.lit(k is None) & (uniform("doc_id", seed, "held out") * _HELD_OUT_ONE_IN < 1)
-    weighed = keep(ImportanceModel.fit(docs, labels.where(~is_held_out), max_examples, seed).weigh(docs))
+    weights = ImportanceModel.fit(docs, labels.where(~is_held_out), max_examples, seed).weigh(docs)
+    weighed = keep(weights.withColumns({"corpus": F.lit(0), "one": F.lit(1)}))
     if k is None:
         k = _likely_good(weighed, labels.where(is_held_out | (F.col("quality") == 0)))
     gumbel = -F.log(-F.log(uniform("doc_id", seed, "quality")))
-    ranked = weighed.withColumns({"corpus": F.lit(0), "rank": -(F.col("log_weight") + gumbel), "one": F.lit(1)})
+    ranked = weighed.withColumn("rank", -(F.col("log_weight") + gumbel))
     quotas = literal_rows(docs.sparkSession, "corpus int, quota bigint", [{"corpus": 0, "quota": k}])
-    return mark_lowest(ranked, quotas, "corpus", "rank", "one", "kept").select(*weighed.columns, "kept")
+    return mark_lowest(ranked, quotas, "corpus", "rank", "one", "kept").select(*weights.columns, "kept")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
