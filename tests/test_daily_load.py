@@ -189,7 +189,7 @@ def rows_on_disk(location: str, table) -> int:
 
 def test_a_load_writes_what_changed_and_compaction_folds_it_in(loaded):
     crowd = [change(number, stay(number, number, "05-03", "05-04")) for number in range(100, 300)]
-    patients = [{"patient_id": number, "change_id": number, "effective_date": FULL_EXTRACT} for number in range(200)]
+    patients = [{"patient_id": n, "change_id": n, "effective_date": FULL_EXTRACT} for n in range(100, 300)]
     deliver(loaded, "crowd", encounter_changes=crowd, patients=patients)
     watched = (tables.FACT, tables.PROCEDURE_BRIDGE, tables.DIM_PATIENT)
     before = [rows_on_disk(loaded.folder.path, table) for table in watched]

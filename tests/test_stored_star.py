@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 from unittest.mock import Mock
@@ -186,7 +187,7 @@ def test_an_installed_warehouse_takes_deliveries(spark, awkward_dir, tmp_path, c
     delivery = ["--source", awkward_dir, "--delivery", str(tmp_path / "delivery"), "--label", "units"]
     for command in (["install"], ["deliver", *delivery], ["refresh-ages"], ["batches"]):
         cli.main([*command, *warehouse])
-    assert "units  completed" in capsys.readouterr().out
+    assert re.search("units-[0-9a-f]{16}  completed", capsys.readouterr().out)
     counts = dict(tuples(integrity.table_stats(Warehouse(spark, warehouse[1]).snapshot())))
     assert counts["dim_department"] == 2 and list(counts) == sorted(counts)
 
