@@ -142,8 +142,8 @@ def _count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token its text, its own bucket and that of the pair that it ends.
 
-    Tokens are runs of letters and digits, or of punctuation. A token that repeats one of the two
-    before it counts as one special token, so stuttering looks alike whichever word stutters.
+    Tokens are runs of letters and digits, or of punctuation. A token that repeats the one before it
+    counts as one special token, so stuttering looks alike whichever word stutters.
     """
     raw = Bytes.of(texts, suffix=b" ")
     data = raw.data
@@ -154,9 +154,6 @@ def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     text = owners(np.diff(np.searchsorted(starts, raw.bounds)))
     token = span_hashes(data, starts, changes[opens_token + 1])
 
-    stutters = np.zeros(len(token), bool)
-    for lag in (1, 2):
-        stutters[lag:] |= (token[lag:] == token[:-lag]) & (text[lag:] == text[:-lag])
-    token[stutters] = GOLDEN
+    token[~run_starts(text, token)] = GOLDEN
     pair = mix(np.roll(token, 1) * ~run_starts(text) * GOLDEN + token)
     return text, *((ngram >> (64 - BUCKET_BITS)).view(np.int64) for ngram in (token, pair))
