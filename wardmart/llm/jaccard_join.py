@@ -83,7 +83,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
 
 @dataclass(frozen=True)
 class _Join:
-    """The steps that depend on the threshold or on the width of a shingle."""
+    """The steps that depend on the threshold or on the width of a shingle.
+
+    Tasks get these two values and not the object, whose methods need the rest of the library.
+    """
 
     threshold: Fraction
     width: int
@@ -127,10 +130,11 @@ class _Join:
 
     def sign(self, texts: DataFrame) -> DataFrame:
         """Each set's signatures in its own size band and in the next, where it meets larger sets."""
+        threshold = self.threshold
 
         def sign_sets(doc_id: np.ndarray, sets: ShingleSets) -> Iterator[dict]:
             for bands_up in (0, 1):
-                text, part, signature = sets.signatures(self.threshold, bands_up)
+                text, part, signature = sets.signatures(threshold, bands_up)
                 is_guest = np.full(len(text), bands_up > 0)
                 yield {"doc_id": doc_id[text], "is_guest": is_guest, "part": part, "signature": signature}
 
@@ -161,13 +165,14 @@ class _Join:
 
     def links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the left and right sets of each tile, and tie each linked set to the least it reaches."""
+        threshold, width = self.threshold, self.width
 
         def compare(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("doc_id").combine_chunks()
             doc_id = tile["doc_id"].to_numpy()
             left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-            sets = ShingleSets.of(tile["text"].chunk(0), self.width)
-            one, other = np.nonzero(sets.similar(left, right, self.threshold))
+            sets = ShingleSets.of(tile["text"].chunk(0), width)
+            one, other = np.nonzero(sets.similar(left, right, threshold))
             root = _least_reachable(len(doc_id), left[one], right[other])
             is_tied = doc_id != doc_id[root]
             return pa.table({"node": doc_id[is_tied], "root": doc_id[root[is_tied]]})
@@ -178,9 +183,11 @@ class _Join:
     def _per_block(
         self, texts: DataFrame, rows_of: Callable[[np.ndarray, ShingleSets], Iterator[dict]], schema: str
     ) -> DataFrame:
+        width = self.width
+
         def shingle_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
-                sets = ShingleSets.of(block["text"], self.width)
+                sets = ShingleSets.of(block["text"], width)
                 yield from map(pa.record_batch, rows_of(block["doc_id"].to_numpy(), sets))
 
         return texts.mapInArrow(shingle_blocks, schema)
