@@ -64,5 +64,15 @@ def test_nested_quotes_settle_doubts_and_odd_rows_have_a_place(spark):
     assert [found[key].text for key in (5, 6, 7, 9)] == ["Here.", "", "", long]
 
 
+def test_times_order_the_messages_and_the_earliest_version_of_one_counts(spark):
+    rows = [(9, "2026-01-01", "Tea?"), (8, "2026-01-02", "Cake?")]
+    rows += [(7, "2026-01-03", f"{quoting('Tea?')}\nYes."), (7, "2026-01-04", f"{quoting('Cake?')}\nNo.")]
+    rows += [(6, "2026-01-05", quoting("Tea? Nobody ever said this longer part."))]
+    messages = spark.createDataFrame(rows, "message_id long, day string, text string")
+    found = build_conversations(messages.selectExpr("*", "timestamp(day) AS sent", "'user' AS role", "0 AS passages"))
+    linked = sorted(map(tuple, found.select("message_id", "reply_to", "text").collect()))
+    assert linked == [(6, None, ""), (7, 9, "Yes."), (8, None, "Cake?"), (9, None, "Tea?")]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert conversations(spark, []) == {}

@@ -3,6 +3,7 @@
 A message's lines are sorted into quote levels by their ``>`` marks. Each level is cut into sentences,
 normalised and hashed, so that trimmed and re-wrapped quotes still match. A quoted sentence is joined
 to the latest earlier message that has it in its own words, and the sentences vote on the parent.
+Messages are parsed once, where they are read, so only the hashes of quoted text are ever shuffled.
 
 Messages have ``message_id``, ``sent`` (of any ordered type), ``role`` and ``text``.
 """
@@ -17,6 +18,8 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from wardmart.llm.frames import Workspace, keep
 from wardmart.llm.texts import blocks
@@ -28,9 +31,7 @@ CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
-_PASSAGE = pa.schema(
-    {"message_id": "int64", "passage": "int64", "level": "int32", "share": "float64", "in_context": "bool"}
-)
+_PASSAGES = pa.list_(pa.struct({"passage": "int64", "level": "int32", "length": "int32", "level_length": "int32"}))
 
 
 def build_conversations(messages: DataFrame, min_share: float = 0.5, turn_format: str = CHAT_TURN) -> DataFrame:
@@ -53,13 +54,12 @@ def build_conversations(messages: DataFrame, min_share: float = 0.5, turn_format
         "make_valid_utf8(coalesce(text, '')) AS text",
     )
     with Workspace(messages.sparkSession) as workspace:
-        one_row = F.min(F.struct("sent", "role", "text")).alias("row")
-        messages = workspace.stage(messages.groupBy("message_id").agg(one_row).select("message_id", "row.*"))
-        replies = workspace.stage(_replies(messages, min_share, workspace))
-        own_texts = messages.mapInArrow(_own_texts, "message_id long, role string, text string")
+        one_row = F.min(F.struct("sent", "role", "text", "passages")).alias("row")
+        messages = workspace.stage(_parsed(messages).groupBy("message_id").agg(one_row).select("message_id", "row.*"))
+        replies = workspace.stage(_replies(messages, min_share))
         return keep(
             _places(replies, workspace)
-            .join(own_texts, "message_id")
+            .join(messages, "message_id")
             .select("thread_id", "conversation_id", "turn", "message_id", "reply_to", "role", "text")
         ).withColumn("chat", F.format_string(turn_format, "role", "text"))
 
@@ -78,28 +78,33 @@ def quote_levels(text: str) -> dict[int, str]:
     return {depth: re.sub(r"\n{3,}", "\n\n", "\n".join(reversed(lines))).strip() for depth, lines in levels.items()}
 
 
-def _own_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        texts = [quote_levels(text).get(0, "") for text in block["text"].to_pylist()]
-        yield pa.record_batch({"message_id": block["message_id"], "role": block["role"], "text": texts})
+def _parsed(messages: DataFrame) -> DataFrame:
+    """``messages`` with only their own words as ``text``, and the ``passages`` of all their levels."""
 
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            parsed = [quote_levels(text) for text in block["text"].to_pylist()]
+            unchanged = {name: block[name] for name in ("message_id", "sent", "role")}
+            own_texts = [levels.get(0, "") for levels in parsed]
+            passages = pa.array([_passages(levels) for levels in parsed], _PASSAGES)
+            yield pa.record_batch({**unchanged, "text": own_texts, "passages": passages})
 
-def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each sentence's hash with its share of its level; and one hash of the level with the next."""
+    schema = StructType([*messages.schema, StructField("passages", from_arrow_type(_PASSAGES))])
+    return messages.mapInArrow(parse, schema.toNullable())
 
-    def hashed(*parts: str) -> int:
-        return int.from_bytes(blake2b("\n".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
-    for block in blocks(batches):
-        rows = []
-        for message_id, text in zip(block["message_id"].to_pylist(), block["text"].to_pylist()):
-            levels = {depth: _sentences(said) for depth, said in quote_levels(text).items()}
-            for depth, sentences in levels.items():
-                if total := sum(map(len, sentences)):
-                    rows += [(message_id, hashed(one), depth, len(one) / total, False) for one in sentences]
-                    rows.append((message_id, hashed(*sentences, "", *levels.get(depth + 1, ())), depth, 0.0, True))
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=_PASSAGE)
+def _passages(levels: dict[int, str]) -> list[tuple[int, int, int, int]]:
+    """The hash and length of each sentence; and, with length 0, one hash of each level with the next."""
+    passages, sentences_at = [], {depth: _sentences(said) for depth, said in levels.items()}
+    for depth, sentences in sentences_at.items():
+        if total := sum(map(len, sentences)):
+            passages += [(_hashed(one), depth, len(one), total) for one in sentences]
+            passages.append((_hashed(*sentences, "", *sentences_at.get(depth + 1, ())), depth, 0, total))
+    return passages
+
+
+def _hashed(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
 
 def _sentences(text: str) -> list[str]:
@@ -107,20 +112,17 @@ def _sentences(text: str) -> list[str]:
     return list(dict.fromkeys(filter(None, normalised)))
 
 
-def _replies(messages: DataFrame, min_share: float, workspace: Workspace) -> DataFrame:
-    """``message_id``, ``sent`` and ``reply_to`` of every message."""
+def _replies(messages: DataFrame, min_share: float) -> DataFrame:
+    """``message_id``, ``sent`` and ``reply_to`` of every parsed message."""
     times = messages.select("message_id", "sent")
-    schema = "message_id long, passage long, level int, share double, in_context boolean"
-    passages = workspace.stage(
-        messages.mapInArrow(_passages, schema).join(times, "message_id").withColumn("is_own", F.col("level") == 0)
-    )
+    passages = messages.select("message_id", "sent", F.inline("passages")).withColumn("is_own", F.col("level") == 0)
     # One sweep along each passage's time line: however often it is said, a quote meets one original.
     original = LastBefore(F.when(F.col("is_own"), F.struct("sent", "message_id")))
     votes = (
         running(passages, "passage", ["sent", "message_id", "is_own", "level"], {"original": original})
         .where("NOT is_own AND original IS NOT NULL")
         .groupBy("message_id", "level", "original")
-        .agg(F.bool_or("in_context").alias("in_context"), F.round(F.sum("share"), 6).alias("share"))
+        .agg(F.expr("min(length) = 0 AS in_context"), F.expr("sum(length) / max(level_length) AS share"))
         .where(F.col("in_context") | (F.col("share") >= min_share))
     )
     merit = F.struct(-F.col("level"), "in_context", "share", "original")
