@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardmart.operators.id_sets import IdSet
 from wardmart.operators.sets import latest_by
 from wardmart.sources.extracts import Source, overriding
 from wardmart.sources.schemas import AMENDED_BY, ROW_IDS, SOURCE_COLUMNS
+from wardmart.sources.scratch import Scratch
 
 
 def amendments(table: str, feed: DataFrame) -> DataFrame:
@@ -18,16 +20,20 @@ def amendments(table: str, feed: DataFrame) -> DataFrame:
     return rows.select("change_id", *SOURCE_COLUMNS[table])
 
 
-def amended(source: Source, feeds: Source) -> Source:
+def amended(source: Source, feeds: Source, scratch: Scratch | None = None) -> Source:
     """``source`` with each row as its greatest ``change_id`` in ``feeds`` leaves it.
 
     Diagnoses have no id, and late ones only add rows. Just the amended rows are regrouped.
+    With ``scratch``, the others are not shuffled even if the feeds are too large to broadcast.
     """
 
     def current(table: str) -> DataFrame:
         stored, changes = source[table], amendments(table, feeds[AMENDED_BY[table]])
         if table in ROW_IDS:
-            stored = stored.join(changes.select(ROW_IDS[table]), ROW_IDS[table], "left_anti")
+            if scratch:
+                stored = IdSet(changes, ROW_IDS[table], scratch).outside(stored)
+            else:
+                stored = stored.join(changes.select(ROW_IDS[table]), ROW_IDS[table], "left_anti")
             changes = latest_by(changes, [ROW_IDS[table]], "change_id")
         if "is_deleted" in changes.columns:
             changes = changes.where("NOT is_deleted")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardmart.model.declarations import Table
 from wardmart.model.tables import BRIDGES, DIAGNOSIS_BRIDGE
-from wardmart.operators.joins import lookup
+from wardmart.operators.id_sets import IdSet
 from wardmart.reports import clinical
 from wardmart.reports.clinical import PAIRINGS
 from wardmart.session import run_together
@@ -27,10 +27,13 @@ def build_missing(batch: Batch) -> None:
 
 def follow_changes(batch: Batch) -> None:
     """Take the old links of the encounters that this batch edited out, and put their new links in."""
+    if not any(map(batch.has, FOLLOWING_TABLES)):
+        return
     edited = batch.read(FACT_CHANGES).where("action != 'repair'").select("encounter_key")
+    keys = IdSet(edited, "encounter_key", batch.scratch)
 
     def links(state: Snapshot, bridge: Table) -> DataFrame:
-        return lookup(state.read(bridge), edited, "encounter_key", "left_semi")
+        return keys.inside(state.read(bridge))
 
     def follow_pairings() -> None:
         fresh = run_together(batch.spark, [partial(batch.scratch.stage, links(batch, one)) for one in BRIDGES])

@@ -3,7 +3,8 @@
 A load that changes a few rows adds their new versions in a new folder, beside a small table of
 *marks* that name the rows they replace. Every row carries the number of the write that made it, and
 a mark hides the rows with its id up to such a number. So a table is its folders anti-joined with its
-marks, until compaction folds the two together.
+marks, until compaction folds the two together. Marks are stored as blocks of bits
+(:mod:`wardmart.operators.id_sets`), which keeps that join from shuffling the table.
 """
 
 from __future__ import annotations
@@ -15,14 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import UNKNOWN_KEY
-from wardmart.operators.joins import shuffle_key
+from wardmart.operators.id_sets import BLOCK_SCHEMA, block_of, fit_broadcast, is_in_block, words_of
 from wardmart.operators.sets import union_all
 from wardmart.session import direct_listing
 from wardmart.sources.files import Folder
 from wardmart.sources.literals import literal_rows
 
 VERSION = "_version"
-MARKS_SCHEMA = "_marked_id bigint, _through int"
+PACKED_MARKS = "blocks"
+
+# By the kind of their folder, the schema of marks and the columns that give them as blocks.
+# Older warehouses list one id per row.
+_MARK_FORMS = {
+    PACKED_MARKS: (f"{BLOCK_SCHEMA}, _through int", ("_block", "_words", "_through")),
+    "write": (
+        "_marked_id bigint, _through int",
+        (f"{block_of('_marked_id')} AS _block", f"array({', '.join(words_of('_marked_id'))}) AS _words", "_through"),
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -31,6 +42,7 @@ class Contents:
 
     ``last_key`` is the greatest key that it ever held, and ``version`` the number of its last write.
     The folders of calendar months ``archived_before`` a month lie under ``archive``.
+    ``mark_blocks`` counts the blocks of the packed marks.
     """
 
     name: str
@@ -44,11 +56,16 @@ class Contents:
     last_key: int = 0
     archive: str = ""
     archived_before: int = 0
+    mark_blocks: int = 0
 
     @property
     def schema(self) -> str:
         return ", ".join(map(" ".join, self.columns))
 
+    @property
+    def has_listed_marks(self) -> bool:
+        return any(_kind_of(folder) != PACKED_MARKS for folder in self.marks)
+
     def is_archived(self, folder: str) -> bool:
         return bool(self.archive) and UNKNOWN_KEY < month_of(folder) < self.archived_before
 
@@ -73,12 +90,17 @@ class Contents:
                 for base, folders in by_base.items()
             )
         if self.marks:
-            rows = rows.join(self.read_marks(home), F.expr(self._is_hidden), "left_semi" if hidden else "left_anti")
+            marks = self.read_marks(home).hint(self._join_hint)
+            rows = rows.join(marks, F.expr(self._is_hidden), "left_semi" if hidden else "left_anti")
         return rows.drop(VERSION)
 
     def read_marks(self, home: Folder) -> DataFrame:
         with direct_listing(home.spark):
-            return home.spark.read.schema(MARKS_SCHEMA).parquet(*self._mark_paths(home))
+            return union_all(
+                home.spark.read.schema(schema).parquet(*paths).selectExpr(*columns)
+                for kind, (schema, columns) in _MARK_FORMS.items()
+                if (paths := self._mark_paths(home, kind))
+            )
 
     def sql(self, home: Folder) -> str:
         """:meth:`read` as a query that any session can run without this library."""
@@ -94,19 +116,30 @@ class Contents:
         ]
         if not scans:
             return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in self.columns)} WHERE false"
-        marks = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in self._mark_paths(home))
-        unmarked = f" ANTI JOIN ({marks}) ON {self._is_hidden}" if marks else ""
-        return f"SELECT {names} FROM ({' UNION ALL '.join(scans)}){unmarked}"
+        stored = f"{names} FROM ({' UNION ALL '.join(scans)})"
+        if not self.marks:
+            return f"SELECT {stored}"
+        marks = " UNION ALL ".join(
+            f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+            for kind, (_, columns) in _MARK_FORMS.items()
+            for path in self._mark_paths(home, kind)
+        )
+        return f"SELECT /*+ {self._join_hint}(marks) */ {stored} ANTI JOIN ({marks}) marks ON {self._is_hidden}"
+
+    @property
+    def _join_hint(self) -> str:
+        """Blocks compress so well that Spark cannot tell their size in memory from their files."""
+        return "broadcast" if fit_broadcast(self.mark_blocks) and not self.has_listed_marks else "merge"
 
     @property
     def _is_hidden(self) -> str:
-        return f"{shuffle_key(self.marked_by)} = {shuffle_key('_marked_id')} AND {VERSION} <= _through"
+        return f"{is_in_block(self.marked_by)} AND {VERSION} <= _through"
 
     def _base(self, home: Folder, folder: str) -> str:
         return f"{self.archive if self.is_archived(folder) else home.path}/{self.name}"
 
-    def _mark_paths(self, home: Folder) -> list[str]:
-        return [f"{self.marks_base(home)}/{folder}" for folder in self.marks]
+    def _mark_paths(self, home: Folder, kind: str | None = None) -> list[str]:
+        return [f"{self.marks_base(home)}/{folder}" for folder in self.marks if kind in (None, _kind_of(folder))]
 
 
 def month_of(folder: str) -> int:
@@ -115,3 +148,7 @@ def month_of(folder: str) -> int:
 
 def write_of(folder: str) -> str:
     return folder.partition("/")[0]
+
+
+def _kind_of(folder: str) -> str:
+    return folder.partition("-")[0]

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardmart.model import tables
+from wardmart.operators.id_sets import IdSet
 from wardmart.operators.joins import lookup
 from wardmart.operators.sets import fingerprint
 from wardmart.quality.screening import QUARANTINE
@@ -80,7 +81,7 @@ class Delivery:
             if feed in self.rows and row_id:
                 # A corrected line or bill may have left the encounter that it belonged to.
                 earlier = (self.source[table], batch.read(feeds.CORRECTIONS[feed]))
-                named += [rows.join(self.rows[feed].select(row_id), row_id, "left_semi") for rows in earlier]
+                named += map(IdSet(self.rows[feed], row_id, batch.scratch).inside, earlier)
         for codes in filter(batch.has_grown, _CODED_DETAILS):
             released = batch.read(codes).where(f"{codes.key} > {batch.before.last_key(codes)}")
             named.append(lookup(source[_CODED_DETAILS[codes]], released, codes.member_id, "left_semi"))

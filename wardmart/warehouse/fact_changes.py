@@ -18,7 +18,7 @@ from wardmart.model.declarations import Table
 from wardmart.model.facts import build_facts, with_audit
 from wardmart.model.summary import summary_inputs
 from wardmart.model.tables import DIM_PROVIDER, FACT, PROCEDURE_BRIDGE
-from wardmart.operators.joins import lookup
+from wardmart.operators.id_sets import IdSet
 from wardmart.operators.sets import union_all
 from wardmart.session import run_together
 from wardmart.sources.extracts import Source
@@ -50,9 +50,10 @@ def merge_facts(batch: Batch, source: Source, changes: DataFrame, restated: Coll
     if restated:
         named = batch.scratch.stage(named.distinct())
         edits = batch.scratch.stage(with_restatements(batch, edits, named))
+    wanted = IdSet(named, "encounter_id", batch.scratch)
 
     def copy_details(name: str) -> None:
-        batch.replace(_CHANGED_DETAILS[name], lookup(source[name], named, "encounter_id", "left_semi"))
+        batch.replace(_CHANGED_DETAILS[name], wanted.inside(source[name]))
 
     run_together(
         batch.spark,
@@ -100,7 +101,7 @@ def _repaired_facts(batch: Batch) -> DataFrame:
     stored = batch.read(FACT)
     repairable, place = repairable_columns(stored), ["encounter_key", "month_key"]
     repairs = batch.read(FACT_CHANGES).where("action = 'repair'").select(*place, *repairable)
-    return stored.drop(*repairable).join(repairs, place)
+    return IdSet(repairs, "encounter_key", batch.scratch).inside(stored).drop(*repairable).join(repairs, place)
 
 
 def _edited_facts(batch: Batch, edits: DataFrame) -> DataFrame:
@@ -122,4 +123,4 @@ def _with_late_performers(batch: Batch, edited: DataFrame) -> DataFrame:
     lines = batch.read(PROCEDURE_BRIDGE)
     retried = with_performer_key(lines.where(f"performing_provider_key = {UNKNOWN_KEY}"), batch)
     helped = retried.where(f"performing_provider_key != {UNKNOWN_KEY}").select("encounter_key").subtract(edited)
-    return with_performer_key(lookup(lines, helped, "encounter_key", "left_semi"), batch)
+    return with_performer_key(IdSet(helped, "encounter_key", batch.scratch).inside(lines), batch)

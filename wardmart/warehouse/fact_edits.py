@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wardmart.model.declarations import Field, Table
 from wardmart.model.tables import FACT
 from wardmart.model.visits import DELIVERED_COLUMNS, as_visits
+from wardmart.operators.id_sets import IdSet
 from wardmart.operators.sets import latest_by
 from wardmart.warehouse.fact_repairs import before_image
-from wardmart.warehouse.store import Snapshot, in_months
+from wardmart.warehouse.store import Batch, Snapshot, in_months
 
 APPLIED_CHANGES = Table(
     "etl_applied_changes", fields=(Field("encounter_id", "bigint"), Field("change_id", "bigint"))
@@ -18,7 +19,7 @@ APPLIED_CHANGES = Table(
 """Every change that has taken effect, deletions included, so that no older one can undo it."""
 
 
-def compare_changes(state: Snapshot, changes: DataFrame) -> DataFrame:
+def compare_changes(state: Batch, changes: DataFrame) -> DataFrame:
     """The changes that count, as visits with their stored key, ``before`` image and ``action``.
 
     The action is null for a change that leaves the fact as it is.
@@ -42,7 +43,7 @@ def compare_changes(state: Snapshot, changes: DataFrame) -> DataFrame:
     )
 
 
-def with_restatements(state: Snapshot, edits: DataFrame, named: DataFrame) -> DataFrame:
+def with_restatements(state: Batch, edits: DataFrame, named: DataFrame) -> DataFrame:
     """``edits``, and for every other ``named`` fact an update that takes its measures afresh."""
     stored = _stored_rows(state, named.join(edits, "encounter_id", "left_anti"))
     columns = edits.drop("before", "action").columns
@@ -56,11 +57,11 @@ def _applicable(state: Snapshot, changes: DataFrame) -> DataFrame:
     return latest_by(changes, ["encounter_id"], "change_id").join(applied, is_outdated, "left_anti")
 
 
-def _stored_rows(state: Snapshot, encounters: DataFrame) -> DataFrame:
+def _stored_rows(state: Batch, encounters: DataFrame) -> DataFrame:
     """The stored facts of ``encounters``.
 
     Their months are first found from the ids alone, so that whole rows are read for those only.
     """
-    stored, ids = state.read(FACT), encounters.select("encounter_id")
-    (months,) = stored.join(ids, "encounter_id", "left_semi").agg(F.collect_set("month_key")).first()
-    return in_months(stored, months).join(ids, "encounter_id", "left_semi")
+    stored, ids = state.read(FACT), IdSet(encounters, "encounter_id", state.scratch)
+    (months,) = ids.inside(stored).agg(F.collect_set("month_key")).first()
+    return ids.inside(in_months(stored, months))

@@ -17,7 +17,7 @@ from wardmart.model.facts import build_facts
 from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
 from wardmart.model.tables import DIM_DEPARTMENT, DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY, FACT
 from wardmart.model.visits import with_date_keys
-from wardmart.operators.joins import lookup
+from wardmart.operators.id_sets import IdSet
 from wardmart.operators.keys import assign_keys
 from wardmart.warehouse.store import Batch
 
@@ -83,7 +83,7 @@ def effects_of(batch: Batch, edits: DataFrame) -> DataFrame:
 def _touched_patients(edits: DataFrame) -> DataFrame:
     """The patients that ``edits`` take a visit from, give one to, or alter one of."""
     both = "array(source_patient_id, before.source_patient_id)"
-    return edits.selectExpr(f"explode({both}) AS source_patient_id").distinct()
+    return edits.selectExpr(f"explode({both}) AS source_patient_id")
 
 
 def _bystanders(batch: Batch, edits: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _bystanders(batch: Batch, edits: DataFrame) -> DataFrame:
     unknown member of a dimension that has grown.
     """
     stored = batch.read(FACT)
-    history, patients = _held(stored, _HISTORY), _touched_patients(edits)
+    history = _held(stored, _HISTORY)
     awaited = [
         f"({dimension.key} = {UNKNOWN_KEY} AND {member_id} IS NOT NULL)"
         for dimension, member_id in _LATE_MEMBERS.items()
@@ -101,8 +101,9 @@ def _bystanders(batch: Batch, edits: DataFrame) -> DataFrame:
     ]
     rows = stored.where(" OR ".join(awaited) or "false").withColumn("_is_touched", F.lit(False))
     if history:
-        touched = lookup(stored, patients, "source_patient_id", "left_semi").withColumn("_is_touched", F.lit(True))
-        rows = touched.unionByName(lookup(rows, patients, "source_patient_id", "left_anti"))
+        patients = IdSet(_touched_patients(edits), "source_patient_id", batch.scratch)
+        touched = patients.inside(stored).withColumn("_is_touched", F.lit(True))
+        rows = touched.unionByName(patients.outside(rows))
     rows = rows.selectExpr("*", "'repair' AS action", before_image(stored))
     narrow = rows.select(*_IDENTITY, *_INPUTS, "month_key", *history, "_is_touched")
     return narrow.join(edits, "encounter_id", "left_anti")

@@ -40,9 +40,10 @@ def record(batch: Batch, delivered: Source) -> None:
     run_together(batch.spark, jobs)
 
 
-def with_corrections(source: Source, state: Snapshot) -> Source:
+def with_corrections(source: Source, batch: Batch) -> Source:
     """The diagnoses, procedures and bills of ``source`` with all recorded late ones applied."""
-    return amended(source, {name: state.read(table) for name, table in CORRECTIONS.items() if state.has(table)})
+    recorded = {name: batch.read(table) for name, table in CORRECTIONS.items() if batch.has(table)}
+    return amended(source, recorded, batch.scratch)
 
 
 def as_loaded(source: Source, state: Snapshot) -> Source:

@@ -28,12 +28,13 @@ from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.model.tables import FACT, TABLES
 from wardmart.model.visits import within
+from wardmart.operators.id_sets import packed, unpacked
 from wardmart.operators.sets import fingerprint
 from wardmart.quality.integrity import IntegrityError
 from wardmart.session import run_together
 from wardmart.sources.files import Folder
 from wardmart.sources.scratch import Scratch
-from wardmart.warehouse.contents import VERSION, Contents, month_of, write_of
+from wardmart.warehouse.contents import PACKED_MARKS, VERSION, Contents, month_of, write_of
 from wardmart.warehouse.journal import COMPLETED, STARTED, Entry, Journal
 from wardmart.warehouse.names import define_names
 
@@ -160,8 +161,8 @@ class Batch(Snapshot):
         [column], contents = outdated.columns, self.contents(table)
         marks = outdated.dropna().selectExpr(f"bigint({column}) AS _marked_id", f"{contents.version} AS _through")
         adding = partial(self._write, table, rows, contents.folders, "append")
-        folders, _ = run_together(self.spark, [partial(self._write_marks, contents, marks), adding])
-        self._change(table, marks=folders, marked_by=column)
+        (folders, blocks), _ = run_together(self.spark, [partial(self._write_marks, contents, marks), adding])
+        self._change(table, marks=folders, mark_blocks=blocks, marked_by=column)
         self._merge_appends(table)
 
     def replace_months(self, table: Table, months: Collection[int], rows: DataFrame) -> None:
@@ -173,7 +174,7 @@ class Batch(Snapshot):
 
     def drop_marks(self, table: Table) -> None:
         """Forget a table's marks, once the rows that they hid have been rewritten away."""
-        self._change(table, marks=())
+        self._change(table, marks=(), mark_blocks=0)
 
     def rewrite(self, table: Table, folders: Collection[str], **placement: object) -> None:
         """Swap ``folders`` for a verified copy of their current rows, under a new archive ``placement``."""
@@ -230,17 +231,17 @@ class Batch(Snapshot):
             last_key=last_key,
         )
 
-    def _write_marks(self, contents: Contents, marks: DataFrame) -> tuple[str, ...]:
-        """The folders that hold a table's marks once ``marks`` have joined them."""
+    def _write_marks(self, contents: Contents, marks: DataFrame) -> tuple[tuple[str, ...], int]:
+        """The folders that hold a table's marks once ``marks`` have joined them, and their number of blocks."""
         if not contents.folders:
-            return ()
-        kept = contents.marks
-        if len(kept) >= COMPACT_AFTER_APPENDS:
-            marks = marks.union(contents.read_marks(self._folder))
-            marks, kept = marks.groupBy("_marked_id").agg(F.max("_through").alias("_through")), ()
-        write, target = self._new_folder(contents.marks_base(self._folder), "write")
-        marks.write.parquet(target.path)
-        return (*kept, write)
+            return (), 0
+        kept, blocks, size = contents.marks, contents.mark_blocks, Observation()
+        if len(kept) >= COMPACT_AFTER_APPENDS or contents.has_listed_marks:
+            marks = marks.union(unpacked(contents.read_marks(self._folder), "_marked_id", "_through"))
+            marks, kept, blocks = marks.groupBy("_marked_id").agg(F.max("_through").alias("_through")), (), 0
+        write, target = self._new_folder(contents.marks_base(self._folder), PACKED_MARKS)
+        packed(marks, "_marked_id", "_through").observe(size, F.count("*").alias("blocks")).write.parquet(target.path)
+        return (*kept, write), blocks + size.get["blocks"]
 
     def _new_folder(self, base: str, kind: str) -> tuple[str, Folder]:
         name = f"{kind}-{self.id}-{uuid4().hex[:12]}"
