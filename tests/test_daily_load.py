@@ -25,7 +25,7 @@ from wardmart.quality.screening import QUARANTINE
 from wardmart.reports import star_questions
 from wardmart.session import run_together
 from wardmart.sources.extracts import Extract, delivered_through, overriding
-from wardmart.warehouse import loads, locators
+from wardmart.warehouse import fact_repairs, loads, locators
 from wardmart.warehouse.aggregates import FOLLOWING_TABLES, TREND
 from wardmart.warehouse.archive import archive_months
 from wardmart.warehouse.compaction import compact
@@ -183,6 +183,21 @@ def test_a_late_stay_rewrites_only_the_months_it_reaches(loaded):
     assert rewritten_months(before, after, tables.PROCEDURE_BRIDGE) == {"02"}
 
 
+def test_members_are_looked_up_only_for_facts_that_can_change(loaded, monkeypatch):
+    known = {key: 1 for key in ("patient_key", "department_key")}
+    loaded.publish(tables.FACT, loaded.snapshot().facts().replace(-1, None, list(known)).fillna(known))
+    looked_up, look_up = [], fact_repairs._with_current_members
+
+    def recording(rows, *rest):
+        looked_up.extend(tuples(rows, "encounter_id"))
+        return look_up(rows, *rest)
+
+    monkeypatch.setattr(fact_repairs, "_with_current_members", recording)
+    with pytest.raises(InterruptedError):
+        deliver(loaded, encounter_changes=[change(1, stay(50, 1, "02-20", "02-25"))], after_step=stop_after("facts"))
+    assert sorted(looked_up) == [(20,), (50,)]
+
+
 def rows_on_disk(location: str, table) -> int:
     return sum(pq.read_metadata(file).num_rows for file in Path(location, table.name).rglob("*.parquet"))
 

@@ -16,7 +16,7 @@ from wardmart.functions.dates import UNKNOWN_KEY
 from wardmart.model.facts import build_facts
 from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS
 from wardmart.model.tables import DIM_DEPARTMENT, DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY, FACT
-from wardmart.model.visits import with_date_keys
+from wardmart.model.visits import IS_INPATIENT, with_date_keys
 from wardmart.operators.id_sets import IdSet
 from wardmart.operators.keys import assign_keys
 from wardmart.warehouse.store import Batch
@@ -69,10 +69,12 @@ def effects_of(batch: Batch, edits: DataFrame) -> DataFrame:
     rows = assign_keys(unkeyed, "encounter_key", ["encounter_id"], batch.scratch, batch.last_key(FACT))
     if member_keys or history:
         rows = rows.unionByName(_bystanders(batch, edits), allowMissingColumns=True)
-    if member_keys:
-        rows = _with_current_members(rows, batch, member_keys)
     if history:
         rows = _with_current_history(batch.scratch.stage(rows), batch, history)
+    if member_keys:
+        # Keys are stable, so a bystander that has all of its members cannot get others.
+        may_change = " OR ".join([is_edit_or_alters(history), *(f"before.{k} = {UNKNOWN_KEY}" for k in member_keys)])
+        rows = _with_current_members(rows.where(may_change), batch, member_keys)
 
     repairable = [*member_keys, *history]
     changed = rows.where(is_edit_or_alters(repairable)).selectExpr(*_IDENTITY, "month_key", *repairable)
@@ -105,8 +107,8 @@ def _bystanders(batch: Batch, edits: DataFrame) -> DataFrame:
         touched = patients.inside(stored).withColumn("_is_touched", F.lit(True))
         rows = touched.unionByName(patients.outside(rows))
     rows = rows.selectExpr("*", "'repair' AS action", before_image(stored))
-    narrow = rows.select(*_IDENTITY, *_INPUTS, "month_key", *history, "_is_touched")
-    return narrow.join(edits, "encounter_id", "left_anti")
+    narrow = rows.select(*_IDENTITY, *_INPUTS, "month_key", "_is_touched")
+    return IdSet(edits, "encounter_id", batch.scratch).outside(narrow)
 
 
 def _with_current_members(rows: DataFrame, batch: Batch, keys: Collection[str]) -> DataFrame:
@@ -124,9 +126,14 @@ def _with_current_members(rows: DataFrame, batch: Batch, keys: Collection[str])
 
 
 def _with_current_history(rows: DataFrame, batch: Batch, history: Collection[str]) -> DataFrame:
-    """Recompute ``history`` for the touched patients."""
-    redone = build_facts(rows.where("_is_touched").drop(*history), {}, batch, history)
-    return redone.selectExpr(*rows.columns).unionByName(rows.where("NOT _is_touched"))
+    """Recompute ``history`` for the touched patients. Only their stays can be readmissions."""
+    touched, flags = rows.where("_is_touched"), [name for name in history if name in READMISSION_COLUMNS]
+    if flags:
+        others = touched.where(f"NOT {IS_INPATIENT}").withColumns(dict.fromkeys(flags, F.lit(False)))
+        touched = others.union(build_facts(touched.where(IS_INPATIENT), {}, batch, flags).select(*others.columns))
+    redone = build_facts(touched, {}, batch, set(history) - set(flags))
+    kept = rows.where("NOT _is_touched").withColumns({name: F.col(f"before.{name}") for name in history})
+    return redone.selectExpr(*kept.columns).unionByName(kept)
 
 
 def _held(rows: DataFrame, columns: Collection[str]) -> list[str]:
