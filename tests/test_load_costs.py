@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.support import as_if_large, bag, final_plan, frame
+from wardmart.model import clinical, tables
 from wardmart.model.declarations import Table
 from wardmart.operators import id_sets
+from wardmart.plans.common import derived_star
 from wardmart.sources.scratch import Scratch
 from wardmart.warehouse.store import Warehouse
 
@@ -54,3 +56,15 @@ def test_marks_that_list_one_id_per_row_still_hide_their_rows(spark, warehouse):
     assert bag(state.read(PLAIN)) == bag(by_name) == bag([(0,), (2,), (3,)])
     state = warehouse.run_batch("new", lambda batch: batch.upsert(PLAIN, spark.range(0), spark.range(2, 3)))
     assert bag(state.read(PLAIN)) == bag([(0,), (3,)]) and not state.contents(PLAIN).has_listed_marks
+
+
+@pytest.mark.parametrize("bridge", tables.BRIDGES, ids=lambda bridge: bridge.name)
+def test_links_take_one_shuffle_and_heavy_encounters_get_the_same_rows(spark, large, awkward_dir, bridge):
+    for session in (spark, large):
+        star = derived_star(session, awkward_dir)
+        with Scratch(session) as scratch:
+            facts = scratch.stage(star.facts("encounter_id", "encounter_key", "month_key"))
+            links = clinical.gathered_links(bridge, star.source, facts, star)
+            stepwise = clinical.bridge_rows(bridge, star.source, facts, star, bridge.columns)
+            assert bag(clinical.with_link_keys(links, bridge, bridge.columns), *stepwise.columns) == bag(stepwise)
+            assert session is large or shuffles(links) == 1

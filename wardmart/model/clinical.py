@@ -13,9 +13,11 @@ from wardmart.model.codes import ADMISSION_INDICATORS
 from wardmart.model.declarations import Table
 from wardmart.model.star import Star
 from wardmart.model.tables import DIAGNOSIS_BRIDGE, DIM_DIAGNOSIS, DIM_PROCEDURE, DIM_PROVIDER
+from wardmart.operators.hot_keys import find_hot_keys
 from wardmart.operators.joins import lookup
 from wardmart.operators.keys import child_key
 from wardmart.operators.ordered import Position, running
+from wardmart.session import tasks_for
 from wardmart.sources.extracts import Source
 
 DIAGNOSIS_COLUMNS = ("diagnosis_count", "primary_diagnosis_key", "secondary_diagnosis_key")
@@ -56,18 +58,34 @@ def candidate_links(bridge: Table, source: Source, star: Star, columns: Collecti
 def bridge_rows(
     bridge: Table, source: Source, facts: DataFrame, star: Star, columns: Collection[str]
 ) -> DataFrame:
-    """The rows of either bridge for ``facts``, with ``columns`` but for the load time.
+    """The rows of either bridge for ``facts``, with ``columns`` but for the load time."""
+    return with_link_keys(_placed(bridge, _details(bridge, source), facts, star, columns), bridge, columns)
+
+
+def gathered_links(bridge: Table, source: Source, facts: DataFrame, star: Star) -> DataFrame:
+    """Whole rows of :func:`bridge_rows`, but for the columns of :func:`with_link_keys`.
+
+    One shuffle by encounter serves to drop repeats, number the links and find their fact. Only the
+    encounters that are too heavy for one task take these steps one by one.
+    """
+    details = _details(bridge, source)
+    hot, tasks = find_hot_keys(details, "encounter_id", details.columns), tasks_for(star.spark, details.count())
+    light = (details.where(~hot.match()) if hot else details).repartition(tasks, "encounter_id")
+    links = _placed(bridge, light, facts, star, bridge.columns, is_gathered=True)
+    if hot:
+        links = links.unionByName(_placed(bridge, details.where(hot.match()), facts, star, bridge.columns))
+    return links
+
+
+def with_link_keys(links: DataFrame, bridge: Table, columns: Collection[str]) -> DataFrame:
+    """Add the group key, and the link's own key if it is among ``columns``.
 
     An encounter's links are weighted as one group, so its key is also their group key. A link's own
     key follows from that and its place in the group, so it is the same in every load.
     """
-    links = candidate_links(bridge, source, star, columns)
     group_key, place = "procedure_group_key", "procedure_sequence"
     if bridge is DIAGNOSIS_BRIDGE:
         group_key, place = "diagnosis_group_key", "_place"
-        if bridge.key in columns:
-            links = running(links, "encounter_id", ["diagnosis_sequence", "diagnosis_key"], {place: Position()})
-    links = lookup(links, facts.select("encounter_id", "encounter_key", "month_key"), "encounter_id", "inner")
     if bridge.key in columns:
         links = links.withColumn(bridge.key, child_key("encounter_key", place))
     return links.withColumn(group_key, F.col("encounter_key"))
@@ -84,7 +102,9 @@ def diagnosis_links(diagnoses: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def procedure_links(procedures: DataFrame, star: Star, columns: Collection[str]) -> DataFrame:
+def procedure_links(
+    procedures: DataFrame, star: Star, columns: Collection[str], is_gathered: bool = False
+) -> DataFrame:
     """One row per procedure line. Lookups that ``columns`` does not need are left out.
 
     Lines are numbered within their encounter by date, then procedure id, then line id. A missing
@@ -111,6 +131,7 @@ def procedure_links(procedures: DataFrame, star: Star, columns: Collection[str])
             ["procedure_date", "procedure_id", "line_id"],
             {"_number": Position()},
             row_id="line_id",
+            is_gathered=is_gathered,
         ).selectExpr("* EXCEPT (_number)", "CAST(_number AS INT) AS procedure_sequence")
     return lines
 
@@ -122,6 +143,26 @@ def with_performer_key(lines: DataFrame, star: Star) -> DataFrame:
     return resolved.withColumn("performing_provider_key", key).drop("provider_key")
 
 
+def _details(bridge: Table, source: Source) -> DataFrame:
+    return source["encounter_diagnoses" if bridge is DIAGNOSIS_BRIDGE else "encounter_procedures"]
+
+
+def _placed(
+    bridge: Table, details: DataFrame, facts: DataFrame, star: Star, columns: Collection[str], is_gathered: bool = False
+) -> DataFrame:
+    """The links of ``details`` with their fact's key and month, and their place among its links."""
+    if bridge is DIAGNOSIS_BRIDGE:
+        links, order = diagnosis_links(details, star), ["diagnosis_sequence", "diagnosis_key"]
+        if bridge.key in columns:
+            links = running(links, "encounter_id", order, {"_place": Position()}, is_gathered=is_gathered)
+    else:
+        links = procedure_links(details, star, set(columns) - {"performing_provider_key"}, is_gathered)
+    owners = facts.select("encounter_id", "encounter_key", "month_key")
+    links = links.join(owners, "encounter_id") if is_gathered else lookup(links, owners, "encounter_id", "inner")
+    # Last, since looking up a large dimension scatters an encounter's lines.
+    return with_performer_key(links, star) if "performing_provider_key" in columns else links
+
+
 def _keyed_diagnoses(diagnoses: DataFrame, star: Star) -> DataFrame:
     return star.resolve(diagnoses.where("diagnosis_sequence IS NOT NULL"), DIM_DIAGNOSIS)
 

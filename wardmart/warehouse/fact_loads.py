@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardmart.functions.dates import wall_clock
-from wardmart.model.clinical import bridge_rows
+from wardmart.model.clinical import gathered_links, with_link_keys
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.facts import build_facts, with_audit
 from wardmart.model.summary import monthly_summary, summary_inputs
@@ -48,13 +48,12 @@ def load_facts(batch: Batch, source: Source, visits: DataFrame, table: Table = F
 
 def stamped_links(batch: Batch, source: Source, facts: DataFrame, bridge: Table) -> DataFrame:
     """The rows of ``bridge`` for ``facts``, with the batch's load time."""
-    links = bridge_rows(bridge, source, facts, batch, bridge.columns)
-    return links.withColumn("etl_loaded_date", wall_clock(batch.clock))
+    return _finished_links(batch, bridge, gathered_links(bridge, source, facts, batch))
 
 
 def load_bridge(batch: Batch, source: Source, visits: DataFrame, bridge: Table) -> None:
     """Write one of the two bridges for the visits of :func:`hand_out_keys`."""
-    batch.replace(bridge, stamped_links(batch, source, visits, bridge))
+    batch.replace(bridge, gathered_links(bridge, source, visits, batch), partial(_finished_links, batch, bridge))
 
 
 def quarantine(batch: Batch, source: Source, facts: DataFrame, tables: Collection[str]) -> None:
@@ -73,3 +72,7 @@ def summarize(batch: Batch, months: Collection[int] | None = None) -> None:
     elif months:
         rows = monthly_summary(in_months(facts, months), batch.id, batch.clock)
         batch.replace_months(MONTHLY_SUMMARY, months, rows)
+
+
+def _finished_links(batch: Batch, bridge: Table, links: DataFrame) -> DataFrame:
+    return with_link_keys(links, bridge, bridge.columns).withColumn("etl_loaded_date", wall_clock(batch.clock))

@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 COMPACT_AFTER_APPENDS = 100
 LIVE, ARCHIVE = STORES = ("live", "archive")
 
+Projection = Callable[[DataFrame], DataFrame]
+
 
 def in_months(rows: DataFrame, months: Collection[int]) -> DataFrame:
     """The rows of ``months``. On a stored table, no file of any other month is opened."""
@@ -139,9 +141,13 @@ class Batch(Snapshot):
     def drop(self, table: Table) -> None:
         self._tables.pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``table``."""
-        self._write(table, rows, kept=())
+    def replace(self, table: Table, rows: DataFrame, finish: Projection | None = None) -> None:
+        """Make ``rows`` the whole content of ``table``.
+
+        ``finish`` adds the columns that each row yields on its own. It runs once the rows have been
+        dealt to their files, so these columns are never shuffled.
+        """
+        self._write(table, rows, kept=(), finish=finish)
         self.drop_marks(table)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
@@ -199,9 +205,16 @@ class Batch(Snapshot):
         if len(set(map(write_of, appended))) > COMPACT_AFTER_APPENDS:
             self.rewrite(table, appended)
 
-    def _write(self, table: Table, rows: DataFrame, kept: tuple[str, ...], kind: str = "write") -> None:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kept: tuple[str, ...],
+        kind: str = "write",
+        finish: Projection | None = None,
+    ) -> None:
         contents = self.contents(table)
-        rows = table.conform(rows) if table.fields else rows
+        rows = rows if finish else _conformed(table, rows)
         parts = {self._folder.path: rows}
         if contents.archive:
             rows = self.scratch.stage(rows)
@@ -210,7 +223,8 @@ class Batch(Snapshot):
 
         added, last_key = [], contents.last_key
         for location, part in parts.items():
-            part, keys = _laid_out(table, part).withColumn(VERSION, F.lit(contents.version + 1)), Observation()
+            laid_out = _laid_out(table, part, finish)
+            part, keys = laid_out.withColumn(VERSION, F.lit(contents.version + 1)), Observation()
             writer = (part.observe(keys, F.max(table.key).alias("max")) if table.key else part).write
             write, target = self._new_folder(f"{location}/{table.name}", kind)
             if table.partition_by:
@@ -223,7 +237,7 @@ class Batch(Snapshot):
                 last_key = max(last_key, keys.get["max"] or 0)
         self._change(
             table,
-            columns=tuple(rows.dtypes),
+            columns=tuple(laid_out.dtypes),
             partition_by=table.partition_by,
             sort_by=table.sort_by,
             folders=(*kept, *added),
@@ -358,11 +372,17 @@ def _without_rows(table: Table) -> Contents:
     return Contents(table.name, columns, table.partition_by, table.sort_by)
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+def _conformed(table: Table, rows: DataFrame) -> DataFrame:
+    return table.conform(rows) if table.fields else rows
+
+
+def _laid_out(table: Table, rows: DataFrame, finish: Projection | None) -> DataFrame:
     """``rows`` spread and sorted for writing."""
     if table.partition_by:
         # Evenly sized files: small partitions share a task, and a huge one is split over many.
         rows = rows.hint("rebalance", table.partition_by)
     elif table.sort_by:
         rows = rows.repartitionByRange(*table.sort_by)
+    if finish:
+        rows = _conformed(table, finish(rows))
     return rows.sortWithinPartitions(*filter(None, [table.partition_by, *table.sort_by])) if table.sort_by else rows
