@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import as_if_large, bag, final_plan, frame
@@ -68,3 +70,8 @@ def test_links_take_one_shuffle_and_heavy_encounters_get_the_same_rows(spark, la
             stepwise = clinical.bridge_rows(bridge, star.source, facts, star, bridge.columns)
             assert bag(clinical.with_link_keys(links, bridge, bridge.columns), *stepwise.columns) == bag(stepwise)
             assert session is large or shuffles(links) == 1
+
+
+def test_ascending_keys_take_under_a_byte_each_on_disk(spark, warehouse):
+    assert warehouse.publish(PLAIN, spark.range(0, 700_000, 7, numPartitions=1)).count() == 100_000
+    assert sum(file.stat().st_size for file in Path(warehouse.folder.path).rglob("*.parquet")) < 100_000

@@ -32,7 +32,7 @@ from wardmart.operators.id_sets import packed, unpacked
 from wardmart.operators.sets import fingerprint
 from wardmart.quality.integrity import IntegrityError
 from wardmart.session import run_together
-from wardmart.sources.files import Folder
+from wardmart.sources.files import PARQUET_OPTIONS, Folder
 from wardmart.sources.scratch import Scratch
 from wardmart.warehouse.contents import PACKED_MARKS, VERSION, Contents, month_of, write_of
 from wardmart.warehouse.journal import COMPLETED, STARTED, Entry, Journal
@@ -225,7 +225,8 @@ class Batch(Snapshot):
         for location, part in parts.items():
             laid_out = _laid_out(table, part, finish)
             part, keys = laid_out.withColumn(VERSION, F.lit(contents.version + 1)), Observation()
-            writer = (part.observe(keys, F.max(table.key).alias("max")) if table.key else part).write
+            part = part.observe(keys, F.max(table.key).alias("max")) if table.key else part
+            writer = part.write.options(**PARQUET_OPTIONS)
             write, target = self._new_folder(f"{location}/{table.name}", kind)
             if table.partition_by:
                 writer.partitionBy(table.partition_by).parquet(target.path)
@@ -313,7 +314,7 @@ class Warehouse:
             start = replace(start, label=label, clock=moment, status=STARTED, steps=())
             entry = self.journal.add(replace(start, number=latest.number))
 
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark, **PARQUET_OPTIONS) as scratch:
             batch = Batch(Snapshot(self.folder, published.tables, self._opened), entry, scratch, self._made)
             for name, step in (steps if isinstance(steps, Mapping) else {label: steps}).items():
                 if name in entry.steps:
