@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import as_if_large, bag, final_plan, frame
+from tests.support import as_if_large, at, bag, final_plan, frame
 from wardmart.model import clinical, tables
 from wardmart.model.declarations import Table
+from wardmart.model.summary import monthly_summary
 from wardmart.operators import id_sets
 from wardmart.plans.common import derived_star
 from wardmart.sources.scratch import Scratch
@@ -75,3 +76,11 @@ def test_links_take_one_shuffle_and_heavy_encounters_get_the_same_rows(spark, la
 def test_ascending_keys_take_under_a_byte_each_on_disk(spark, warehouse):
     assert warehouse.publish(PLAIN, spark.range(0, 700_000, 7, numPartitions=1)).count() == 100_000
     assert sum(file.stat().st_size for file in Path(warehouse.folder.path).rglob("*.parquet")) < 100_000
+
+
+def test_the_summary_counts_distinct_members_without_multiplying_the_facts(spark):
+    cell = ["202401 AS month_key", *(f"1L AS {name}_key" for name in ("specialty", "department", "encounter_type"))]
+    facts = spark.range(90).selectExpr(*cell, "id % 30 * 100000 - 1 AS patient_key", "id % 7 AS provider_key")
+    summary = monthly_summary(facts, 1, at("2024-02-01"))
+    assert bag(summary, "encounter_count", "unique_patients", "unique_providers") == bag([(90, 30, 7)])
+    assert "Expand" not in final_plan(summary)

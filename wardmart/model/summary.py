@@ -12,8 +12,12 @@ from wardmart.functions.dates import UNKNOWN_KEY, wall_clock
 from wardmart.functions.decimals import mean, percent, total
 from wardmart.model.tables import MONTHLY_SUMMARY
 from wardmart.operators.keys import child_key
+from wardmart.operators.sets import union_all
 
 _GRAIN = ("specialty_key", "department_key", "encounter_type_key")
+_CELL = ("month_key", *_GRAIN)
+# Distinct keys are collected by ranges of this many, which bounds each set.
+_KEYS_PER_SET = 2**18
 
 # Each measure with the fact column that it reads and the aggregate that it takes of it.
 _MEASURES = {
@@ -48,9 +52,14 @@ def monthly_summary(facts: DataFrame, batch_id: int, clock: datetime) -> DataFra
     It has all measures whose inputs ``facts`` holds. Every claim status counts, and so do open
     stays, which the mean length of stay skips.
     """
-    held = set(facts.columns)
-    measures = [take(reads).alias(name) for name, (reads, take) in _MEASURES.items() if reads in held]
-    grouped = facts.where(f"month_key != {UNKNOWN_KEY}").groupBy("month_key", *_GRAIN).agg(*measures)
+    facts = facts.where(f"month_key != {UNKNOWN_KEY}")
+    held = {name: measure for name, measure in _MEASURES.items() if measure[0] in facts.columns}
+    # In one aggregate with a distinct count, all totals would be shuffled once per patient and cell.
+    totals = [take(reads).alias(name) for name, (reads, take) in held.items() if take is not F.count_distinct]
+    counts = [_distinct_keys(facts, reads, name) for name, (reads, take) in held.items() if take is F.count_distinct]
+    parts = [facts.groupBy(*_CELL).agg(*totals), *counts]
+    padded = union_all(part.withColumns({n: F.lit(None) for n in held if n not in part.columns}) for part in parts)
+    grouped = padded.repartition("month_key").groupBy(*_CELL).agg(*(F.max(name).alias(name) for name in held))
     # The organization bounds a month's rows, however many facts there are.
     placed = grouped.withColumn("_place", F.row_number().over(Window.partitionBy("month_key").orderBy(*_GRAIN)))
     stamped = placed.withColumns(
@@ -62,3 +71,9 @@ def monthly_summary(facts: DataFrame, batch_id: int, clock: datetime) -> DataFra
         }
     )
     return MONTHLY_SUMMARY.only(*stamped.columns).conform(stamped)
+
+
+def _distinct_keys(facts: DataFrame, key: str, name: str) -> DataFrame:
+    """Per cell, the exact number ``name`` of distinct values of ``key``. They travel in sets, not as rows."""
+    sets = facts.groupBy(*_CELL, F.expr(f"{key} DIV {_KEYS_PER_SET}")).agg(F.size(F.collect_set(key)).alias(name))
+    return sets.groupBy(*_CELL).agg(F.sum(name).alias(name))
