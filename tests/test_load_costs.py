@@ -11,6 +11,7 @@ from wardmart.model import clinical, tables
 from wardmart.model.declarations import Table
 from wardmart.model.summary import monthly_summary
 from wardmart.operators import id_sets
+from wardmart.operators.keys import distinct_with_keys
 from wardmart.plans.common import derived_star
 from wardmart.sources.scratch import Scratch
 from wardmart.warehouse.store import Warehouse
@@ -84,3 +85,21 @@ def test_the_summary_counts_distinct_members_without_multiplying_the_facts(spark
     summary = monthly_summary(facts, 1, at("2024-02-01"))
     assert bag(summary, "encounter_count", "unique_patients", "unique_providers") == bag([(90, 30, 7)])
     assert "Expand" not in final_plan(summary)
+
+
+def test_distinct_rows_are_numbered_in_order_from_one_staged_copy(spark, monkeypatch):
+    monkeypatch.setattr("wardmart.session.ROWS_PER_TASK", 300)
+    rows, plans = spark.range(3000).selectExpr("nullif(id * 7 % 1000, 0) * 3 AS id", "'x' AS text"), []
+    with Scratch(spark) as scratch:
+        stage = scratch.stage
+        monkeypatch.setattr(scratch, "stage", lambda staged: plans.append(shuffles(staged)) or stage(staged))
+        keyed = bag(distinct_with_keys(rows, "key", "id", scratch), "id", "key")
+    assert keyed == bag([(None, None), *((3 * number, number) for number in range(1, 1000))])
+    assert plans == [1]
+
+
+def test_patient_keys_follow_their_ids_across_ranges(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr("wardmart.session.ROWS_PER_TASK", 10)
+    state = first_batch(warehouse, fact_step(Extract(spark, awkward_dir), ["patient_key"]))
+    keys = [key for _, key in sorted(bag(state.members(tables.DIM_PATIENT).where("patient_key > 0")))]
+    assert len(keys) > 10 and keys == list(range(1, len(keys) + 1))

@@ -56,15 +56,6 @@ def admitted_visits(
     return within(visits, period, inpatient_only).dropDuplicates(["encounter_id"])
 
 
-def whole_visits(encounters: DataFrame) -> DataFrame:
-    """The rows of :func:`admitted_visits`, for a caller that needs all of their columns.
-
-    De-duplicating by id lets Spark prune columns, but makes it sort as soon as one of them is text.
-    Comparing whole rows stays a hash aggregate and is then several times faster.
-    """
-    return as_visits(encounters.where("encounter_date IS NOT NULL").distinct())
-
-
 def within(visits: DataFrame, period: Period | None, inpatient_only: bool) -> DataFrame:
     """The visits admitted in ``period``, if there is one, and of these only the stays if asked."""
     if period:

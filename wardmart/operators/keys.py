@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.operators.ordered import Position, running
+from wardmart.session import tasks_for
 from wardmart.sources.scratch import Scratch
 
 
@@ -29,6 +31,28 @@ def assign_keys(
     return keyed.unionByName(marked.where("NOT _is_new")).drop("_is_new")
 
 
+def distinct_with_keys(
+    rows: DataFrame, key: str, member_id: str, scratch: Scratch, merge: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The distinct ``rows``, staged, with the keys that :func:`assign_keys` would give them from 1.
+
+    One shuffle into ranges of ids serves both to drop repeats and to number each range. The ranges'
+    sizes are then taken from the staged copy, so no retry can change a key.
+    ``merge`` takes the place of dropping repeats; it may group by the id, but must not move rows otherwise.
+    """
+    tasks, order = tasks_for(rows.sparkSession, rows.count()), F.asc_nulls_last(member_id)
+    ranges = rows.repartitionByRange(tasks, order)
+    ranges = (merge(ranges) if merge else ranges.distinct()).sortWithinPartitions(order)
+    staged = scratch.stage(ranges.withColumns({"_range": F.spark_partition_id(), key: F.monotonically_increasing_id()}))
+    named = staged.dropna(subset=member_id).groupBy("_range")
+    found = sorted(named.agg(F.min(key), F.count("*")).collect())
+    shifts = [0] * tasks
+    for (number, first, _), start in zip(found, accumulate((size for *_, size in found), initial=1)):
+        shifts[number] = start - first
+    shift = f"array({', '.join(f'{one}L' for one in shifts)})[_range]"
+    return staged.withColumn(key, F.expr(f"IF({member_id} IS NULL, NULL, {key} + {shift})")).drop("_range")
+
+
 def child_key(parent_key: str, position: str) -> Column:
     """A key for the row at a ``position``, from 1, under a positive ``parent_key``.
 

@@ -29,7 +29,7 @@ from wardmart.model.tables import (
     DIM_SPECIALTY,
     DIMENSIONS,
 )
-from wardmart.operators.keys import assign_keys
+from wardmart.operators.keys import assign_keys, distinct_with_keys
 from wardmart.operators.slowly_changing import (
     daily_states,
     dated_versions,
@@ -56,10 +56,15 @@ def load_dimensions(
 ) -> None:
     """Build ``dimensions`` afresh, side by side, each with keys from 1 and its unknown member."""
 
-    def load(dimension: Dimension) -> None:
+    def keyed_members(dimension: Dimension) -> DataFrame:
+        if dimension is DIM_PATIENT:
+            latest = partial(patient_members, as_of=as_of)
+            return distinct_with_keys(source["patients"], dimension.key, dimension.member_id, batch.scratch, latest)
         rows = members(dimension, source, batch, as_of)
-        if dimension.member_id:
-            rows = assign_keys(rows, dimension.key, [dimension.member_id], batch.scratch)
+        return assign_keys(rows, dimension.key, [dimension.member_id], batch.scratch) if dimension.member_id else rows
+
+    def load(dimension: Dimension) -> None:
+        rows = keyed_members(dimension)
         batch.create(dimension)
         batch.replace(dimension, as_dimension(rows, dimension))
 

@@ -14,8 +14,8 @@ from wardmart.model.declarations import Dimension, Table
 from wardmart.model.facts import build_facts, with_audit
 from wardmart.model.summary import monthly_summary, summary_inputs
 from wardmart.model.tables import DIMENSIONS, FACT, MONTHLY_SUMMARY
-from wardmart.model.visits import whole_visits, with_date_keys
-from wardmart.operators.keys import assign_keys
+from wardmart.model.visits import as_visits, with_date_keys
+from wardmart.operators.keys import distinct_with_keys
 from wardmart.quality.screening import QUARANTINE, rejected_rows, screen
 from wardmart.session import run_together
 from wardmart.sources.extracts import Source
@@ -32,8 +32,8 @@ def hand_out_keys(
     """
 
     def keyed_visits() -> DataFrame:
-        visits = whole_visits(source["encounters"])
-        return batch.scratch.stage(assign_keys(visits, "encounter_key", ["encounter_id"], batch.scratch))
+        admitted = source["encounters"].where("encounter_date IS NOT NULL")
+        return as_visits(distinct_with_keys(admitted, "encounter_key", "encounter_id", batch.scratch))
 
     jobs = [keyed_visits, partial(load_dimensions, batch, source, as_of, dimensions)]
     visits, _ = run_together(batch.spark, jobs)
