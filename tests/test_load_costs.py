@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,10 @@ from wardmart.model.declarations import Table
 from wardmart.model.summary import monthly_summary
 from wardmart.operators import id_sets
 from wardmart.operators.keys import distinct_with_keys
-from wardmart.plans.common import derived_star
+from wardmart.plans.common import derived_star, fact_step, first_batch
+from wardmart.sources.extracts import Extract
 from wardmart.sources.scratch import Scratch
-from wardmart.warehouse.store import Warehouse
+from wardmart.warehouse.store import Batch, Warehouse
 
 PLAIN = Table("plain")
 
@@ -103,3 +105,19 @@ def test_patient_keys_follow_their_ids_across_ranges(spark, warehouse, awkward_d
     state = first_batch(warehouse, fact_step(Extract(spark, awkward_dir), ["patient_key"]))
     keys = [key for _, key in sorted(bag(state.members(tables.DIM_PATIENT).where("patient_key > 0")))]
     assert len(keys) > 10 and keys == list(range(1, len(keys) + 1))
+
+
+def test_a_first_load_moves_bills_once_before_it_lays_out_the_facts(large, awkward_dir, tmp_path, monkeypatch):
+    inputs, replace = [], Batch.replace
+
+    def recording(batch, table, rows, *rest):
+        if table.name == tables.FACT.name:
+            plan = large._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+            inputs.extend(re.findall(r"\) Exchange\nInput (.*)", plan))
+        replace(batch, table, rows, *rest)
+
+    monkeypatch.setattr(Batch, "replace", recording)
+    columns = ("encounter_id", "allowed_amount", "encounter_sequence_number", "length_of_stay_hours")
+    state = first_batch(Warehouse(large, str(tmp_path)), fact_step(Extract(large, awkward_dir), columns))
+    assert bag(state.facts(*columns)) == bag(derived_star(large, awkward_dir).facts(*columns))
+    assert inputs and not any("allowed_amount" in moved and "source_patient_id" in moved for moved in inputs)

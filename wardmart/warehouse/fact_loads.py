@@ -7,21 +7,36 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardmart.functions.dates import wall_clock
-from wardmart.model.clinical import gathered_links, with_link_keys
+from wardmart.model.billing import BILLING_COLUMNS
+from wardmart.model.clinical import DIAGNOSIS_COLUMNS, gathered_links, with_link_keys
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.facts import build_facts, with_audit
+from wardmart.model.history import VISIT_HISTORY_COLUMNS
 from wardmart.model.summary import monthly_summary, summary_inputs
 from wardmart.model.tables import DIMENSIONS, FACT, MONTHLY_SUMMARY
-from wardmart.model.visits import as_visits, with_date_keys
+from wardmart.model.visits import DATE_KEY_COLUMNS, IS_INPATIENT, STAY_COLUMNS, as_visits, with_date_keys
+from wardmart.operators.hot_keys import find_hot_keys
 from wardmart.operators.keys import distinct_with_keys
 from wardmart.quality.screening import QUARANTINE, rejected_rows, screen
-from wardmart.session import run_together
+from wardmart.session import run_together, tasks_for
 from wardmart.sources.extracts import Source
 from wardmart.warehouse.dimension_loads import load_dimensions
 from wardmart.warehouse.store import Batch, in_months
 
+# The fact columns that come from each table of details, from a patient's other rows, and from the row alone.
+_FROM_DETAILS = {
+    "billing": BILLING_COLUMNS,
+    "encounter_diagnoses": DIAGNOSIS_COLUMNS,
+    "encounter_procedures": ("procedure_count",),
+}
+_FROM_PATIENT = (*VISIT_HISTORY_COLUMNS, "patient_key")
+_FROM_ROW = (*DATE_KEY_COLUMNS, *STAY_COLUMNS)
+# A task holds a fact and about this many rows of details for it.
+_ROWS_PER_FACT = 3
+
 
 def hand_out_keys(
     batch: Batch, source: Source, as_of: date, dimensions: Collection[Dimension] = DIMENSIONS
@@ -41,9 +56,31 @@ def hand_out_keys(
 
 
 def load_facts(batch: Batch, source: Source, visits: DataFrame, table: Table = FACT) -> None:
-    """Write the fact, or a cut-down ``table`` of it, for the visits of :func:`hand_out_keys`."""
-    facts = build_facts(visits, source, batch, table.columns)
-    batch.replace(table, with_audit(facts, batch.id, batch.clock))
+    """Write the fact, or a cut-down ``table`` of it, for the visits of :func:`hand_out_keys`.
+
+    Visits and details meet in one shuffle by encounter, and whole facts move just once, to their
+    month. The steps by patient run beside that on the four columns that they need.
+    """
+    columns, tasks = set(table.columns), tasks_for(batch.spark, visits.count() * _ROWS_PER_FACT)
+
+    def gathered(name: str) -> DataFrame:
+        """A heavy encounter's details have to be reduced before they meet."""
+        rows = source[name]
+        return rows if find_hot_keys(rows, "encounter_id", rows.columns) else rows.repartition(tasks, "encounter_id")
+
+    def finish(facts: DataFrame) -> DataFrame:
+        return with_audit(build_facts(facts, {}, batch, columns.intersection(_FROM_ROW)), batch.id, batch.clock)
+
+    names = [name for name, measures in _FROM_DETAILS.items() if columns.intersection(measures)]
+    details = dict(zip(names, run_together(batch.spark, [partial(gathered, name) for name in names])))
+    facts = visits.repartition(tasks, "encounter_id")
+    if personal := [name for name in _FROM_PATIENT if name in columns]:
+        by_patient = build_facts(visits, {}, batch, personal)
+        found = by_patient.selectExpr("encounter_id AS _id", "encounter_key AS _key", *personal)
+        # Keys part the visits that share an id. Compared as a difference, they need no shuffle of their own.
+        facts = facts.join(found, F.expr("encounter_id = _id AND encounter_key - _key = 0"), "left")
+    rest = columns.difference(_FROM_PATIENT, _FROM_ROW)
+    batch.replace(table, build_facts(facts, details, batch, rest, visits.where(IS_INPATIENT)), finish)
 
 
 def stamped_links(batch: Batch, source: Source, facts: DataFrame, bridge: Table) -> DataFrame:
