@@ -14,6 +14,7 @@ from wardmart.model.summary import monthly_summary
 from wardmart.operators import id_sets
 from wardmart.operators.keys import distinct_with_keys
 from wardmart.plans.common import derived_star, fact_step, first_batch
+from wardmart.quality import checks
 from wardmart.sources.extracts import Extract
 from wardmart.sources.scratch import Scratch
 from wardmart.warehouse.store import Batch, Warehouse
@@ -121,3 +122,12 @@ def test_a_first_load_moves_bills_once_before_it_lays_out_the_facts(large, awkwa
     state = first_batch(Warehouse(large, str(tmp_path)), fact_step(Extract(large, awkward_dir), columns))
     assert bag(state.facts(*columns)) == bag(derived_star(large, awkward_dir).facts(*columns))
     assert inputs and not any("allowed_amount" in moved and "source_patient_id" in moved for moved in inputs)
+
+
+@pytest.mark.parametrize("tasks", [None, 3])
+def test_integer_keys_are_checked_without_spelling_them_out(spark, tasks):
+    rows = frame(spark, "a bigint, b int", [(1, 2), (1, 2), (1, 3), (None, 2), (None, 2), (4, None)])
+    keys = [checks.UniqueKey("a", "t", ("a",)), checks.UniqueKey("ab", "t", ("a", "b"))]
+    counts = checks.duplicate_counts({"t": rows}, keys, tasks)
+    assert bag(counts) == bag([("a", 4, 1, 2, 3), ("ab", 3, 1, 1, 2)])
+    assert "as string" not in final_plan(counts)

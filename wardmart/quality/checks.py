@@ -1,6 +1,6 @@
 """Counting duplicate keys, orphans and broken column rules in any tables.
 
-All checks of one kind share one scan per table and one shuffle, so adding a check adds no stage.
+All checks of one kind and shape share one scan per table and one shuffle.
 """
 
 from __future__ import annotations
@@ -37,21 +37,28 @@ class ForeignKey:
     parent: str
 
 
-def duplicate_counts(tables: Tables, keys: Sequence[UniqueKey]) -> DataFrame:
+def duplicate_counts(tables: Tables, keys: Sequence[UniqueKey], tasks: int | None = None) -> DataFrame:
     """Per key: rows checked, values with several rows, surplus rows and the most rows of a value.
 
-    Rows with a null in the key are skipped.
+    Rows with a null in the key are skipped. Integers are compared as such, which moves far fewer
+    bytes than their digits would. Values that hardly ever repeat gain nothing from being counted before
+    the shuffle; with ``tasks`` they go straight to that many tasks, by their first column.
     """
+    cells: dict[tuple[str, ...], dict[str, list[str]]] = {}
+    for number, key in enumerate(keys):
+        types = dict(tables[key.table].select(*key.columns).dtypes).values()
+        shape = tuple("bigint" if kind in ("int", "bigint") else "string" for kind in types)
+        cell = ", ".join([str(number), *(f"{kind}({column})" for kind, column in zip(shape, key.columns))])
+        cells.setdefault(shape, {}).setdefault(key.table, []).append(cell)
 
-    def cell(number: int, key: UniqueKey) -> str:
-        value = " || ',' || ".join(f"string({column})" for column in key.columns)
-        return f"{number}, {value}"
+    def copies(shape: tuple[str, ...]) -> DataFrame:
+        columns = ["check", *(f"value_{n}" for n in range(len(shape)))]
+        values = union_all(tables[table].selectExpr(_stack(rows, columns)) for table, rows in cells[shape].items())
+        values = values.dropna().repartition(tasks, "value_0") if tasks else values.dropna()
+        return values.groupBy(columns).agg(F.count("*").alias("copies")).select("check", "copies")
 
     found = (
-        _stacked(tables, keys, cell, "check, value")
-        .where("value IS NOT NULL")
-        .groupBy("check", "value")
-        .agg(F.count("*").alias("copies"))
+        union_all(map(copies, cells))
         .groupBy("check")
         .agg(
             F.expr("sum(copies) AS checked_rows"),
@@ -87,7 +94,7 @@ def orphan_counts(children: Tables, parent_keys: Tables, keys: Sequence[ForeignK
     check = ", ".join(f"array({', '.join(map(str, numbers))})" for numbers in checks_of.values())
     is_orphan = "value IS NOT NULL AND NOT is_known"
     found = (
-        union_all([_stacked(children, keys, cell, "parent, slot, value"), *known])
+        union_all([_stacked(children, keys, cell, "parent", "slot", "value"), *known])
         .groupBy("parent", "value")
         .agg(
             F.expr("bool_or(slot = -1) AS is_known"),
@@ -139,15 +146,16 @@ def _rules(field: Field) -> Iterator[tuple[str, Column]]:
         yield "code", F.isnotnull(field.name) & F.isnull(match_code(field.name, field.codes))
 
 
-def _stacked(tables: Tables, checks: Sequence, cell: Callable[..., str], columns: str) -> DataFrame:
+def _stacked(tables: Tables, checks: Sequence, cell: Callable[..., str], *columns: str) -> DataFrame:
     """One row per check and row of its table, with the ``columns`` that its ``cell`` of SQL gives."""
     cells: dict[str, list[str]] = {}
     for number, check in enumerate(checks):
         cells.setdefault(check.table, []).append(cell(number, check))
-    return union_all(
-        tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
-        for table, rows in cells.items()
-    )
+    return union_all(tables[table].selectExpr(_stack(rows, columns)) for table, rows in cells.items())
+
+
+def _stack(cells: Sequence[str], columns: Sequence[str]) -> str:
+    return f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(columns)})"
 
 
 def _labelled(counts: DataFrame, labels: Sequence[Mapping[str, str]]) -> DataFrame:

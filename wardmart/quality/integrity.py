@@ -15,7 +15,7 @@ from wardmart.model.tables import DIM_PATIENT, DIMENSIONS, TABLES
 from wardmart.operators.sets import union_all
 from wardmart.quality import checks
 from wardmart.quality.checks import ForeignKey, UniqueKey
-from wardmart.session import run_together
+from wardmart.session import run_together, tasks_for
 
 # The column that names a member of each dimension.
 _LABELS = {
@@ -74,7 +74,9 @@ def duplicates(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
         for table in tables
         for columns in ((table.key,), *table.unique)
     ]
-    return checks.duplicate_counts({table.name: star.read(table) for table in tables}, keys)
+    rows = {table.name: star.read(table) for table in tables}
+    size = union_all(one.select() for one in rows.values()).count()
+    return checks.duplicate_counts(rows, keys, tasks_for(star.spark, size))
 
 
 def orphans(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
