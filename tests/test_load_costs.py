@@ -7,14 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import as_if_large, at, bag, final_plan, frame
+from tests.support import as_if_large, at, bag, final_plan, frame, source_of
 from wardmart.model import clinical, tables
 from wardmart.model.declarations import Table
 from wardmart.model.summary import monthly_summary
 from wardmart.operators import id_sets
 from wardmart.operators.keys import distinct_with_keys
 from wardmart.plans.common import derived_star, fact_step, first_batch
-from wardmart.quality import checks
+from wardmart.quality import checks, screening
 from wardmart.sources.extracts import Extract
 from wardmart.sources.scratch import Scratch
 from wardmart.warehouse.store import Batch, Warehouse
@@ -131,3 +131,12 @@ def test_integer_keys_are_checked_without_spelling_them_out(spark, tasks):
     counts = checks.duplicate_counts({"t": rows}, keys, tasks)
     assert bag(counts) == bag([("a", 4, 1, 2, 3), ("ab", 3, 1, 1, 2)])
     assert "as string" not in final_plan(counts)
+
+
+def test_details_of_sound_encounters_are_screened_where_they_lie(large):
+    source = source_of(large, encounter_procedures=[{"line_id": n, "encounter_id": n} for n in range(50)])
+    with Scratch(large) as scratch:
+        facts = large.range(49).toDF("encounter_id")
+        [lines] = screening.screen(source, ["encounter_procedures"], facts, scratch).values()
+        assert bag(lines, "line_id", "reasons") == bag([*((n, None) for n in range(49)), (49, "no_fact")])
+        assert re.search("BroadcastHashJoin.*LeftAnti", final_plan(lines))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.model.declarations import Field, Table
+from wardmart.operators.id_sets import IdSet
 from wardmart.operators.joins import lookup
 from wardmart.operators.sets import union_all
 from wardmart.session import run_together
@@ -56,11 +57,15 @@ def screen(source: Source, tables: Collection[str], facts: DataFrame, scratch: S
 
     ``facts`` has one row per ``encounter_id`` that is being loaded.
     """
+    loaded = IdSet(facts, "encounter_id", scratch)
 
     def with_reasons(table: str) -> DataFrame:
         rows = source[table]
         if table in ENCOUNTER_DETAIL_TABLES:
-            rows = lookup(rows, scratch.stage(_flawed_encounters(rows, facts)), "encounter_id")
+            flaws = scratch.stage(_flawed_encounters(rows, loaded))
+            flawed = IdSet(flaws, "encounter_id", scratch)
+            marked = lookup(flawed.inside(rows), flaws, "encounter_id")
+            rows = marked.unionByName(flawed.outside(rows), allowMissingColumns=True)
             rows = rows.withColumn("lacks_fact", F.expr("lacks_fact OR encounter_id IS NULL"))
         found = [f"IF({test}, '{reason}', NULL)" for reason, test in sorted(REASONS[table].items())]
         reasons = f"nullif(concat_ws(',', {', '.join(found)}), '') AS reasons"
@@ -93,21 +98,16 @@ def accepted_rows(screened: DataFrame) -> DataFrame:
     return screened.where("reasons IS NULL").drop("reasons").distinct()
 
 
-def _flawed_encounters(details: DataFrame, facts: DataFrame) -> DataFrame:
+def _flawed_encounters(details: DataFrame, loaded: IdSet) -> DataFrame:
     """The encounters of ``details`` that have no fact, or several bills.
 
-    They are found from ids alone and are usually few, in which case the wide detail rows are
-    marked without being shuffled.
+    They are found from ids alone, and the wide detail rows of all others need no shuffle.
     """
-    if "billing_id" in details.columns:
-        named = details.groupBy("encounter_id").agg(
-            F.expr("max(billing_id) AS current_billing_id"),
-            F.expr("min(billing_id) < max(billing_id) AS has_several"),
-        )
-    else:
-        named = details.selectExpr("encounter_id", "false AS has_several").distinct()
-    return (
-        named.join(facts.selectExpr("encounter_id", "true AS has_fact"), "encounter_id", "left")
-        .withColumn("lacks_fact", F.isnull("has_fact"))
-        .where("lacks_fact OR has_several")
+    strays = loaded.outside(details.select("encounter_id")).distinct().withColumn("lacks_fact", F.lit(True))
+    if "billing_id" not in details.columns:
+        return strays
+    bills = details.groupBy("encounter_id").agg(
+        F.expr("max(billing_id) AS current_billing_id"),
+        F.expr("min(billing_id) < max(billing_id) AS has_several"),
     )
+    return bills.where("has_several").join(strays, "encounter_id", "full")
