@@ -7,14 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import as_if_large, at, bag, final_plan, frame, source_of
+from tests.support import as_if_large, assert_matches_sql, at, bag, final_plan, frame, source_of
 from wardmart.model import clinical, tables
 from wardmart.model.declarations import Table
 from wardmart.model.summary import monthly_summary
 from wardmart.operators import id_sets
 from wardmart.operators.keys import distinct_with_keys
 from wardmart.plans.common import derived_star, fact_step, first_batch
-from wardmart.quality import checks, screening
+from wardmart.quality import checks, screening, source_audits
 from wardmart.sources.extracts import Extract
 from wardmart.sources.scratch import Scratch
 from wardmart.warehouse.store import Batch, Warehouse
@@ -140,3 +140,13 @@ def test_details_of_sound_encounters_are_screened_where_they_lie(large):
         [lines] = screening.screen(source, ["encounter_procedures"], facts, scratch).values()
         assert bag(lines, "line_id", "reasons") == bag([*((n, None) for n in range(49)), (49, "no_fact")])
         assert re.search("BroadcastHashJoin.*LeftAnti", final_plan(lines))
+
+
+def test_the_reference_audit_takes_more_tasks_for_more_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("wardmart.session.ROWS_PER_TASK", 100)
+    source = Extract(spark, awkward_dir)
+    audit = source_audits.orphans(source)
+    assert_matches_sql(audit, "foreign_key_audit", awkward_dir)
+    exchanges = re.findall(r"- Exchange (.*)", final_plan(audit))
+    assert all("REPARTITION_BY_NUM" in one for one in exchanges[1:]) and len(exchanges) == 7
+    assert int(re.search(r"(\d+)\), REPARTITION", exchanges[1])[1]) > source["encounter_procedures"].count() / 100

@@ -5,7 +5,7 @@ All checks of one kind and shape share one scan per table and one shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,9 @@ from wardmart.sources.literals import literal_rows
 
 Tables = Mapping[str, DataFrame]
 
+PORTION = "_portion"
+"""The column by which a table is partitioned, if it has been dealt into portions of bounded size."""
+
 
 @dataclass(frozen=True)
 class UniqueKey:
@@ -70,35 +73,48 @@ def duplicate_counts(tables: Tables, keys: Sequence[UniqueKey], tasks: int | Non
     return _labelled(found, [{"check_name": key.name} for key in keys])
 
 
-def orphan_counts(children: Tables, parent_keys: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
+def orphan_counts(
+    children: Tables, parent_keys: Tables, keys: Sequence[ForeignKey], tasks: int | None = None
+) -> DataFrame:
     """Per foreign key: child rows, those with a null, and the orphans with their distinct values.
 
     ``parent_keys`` holds one column per parent. There is no join: parents and children meet in one
     grouping by value, where a hot or null value is counted down before it is shuffled. Each foreign
     key to a parent has a slot in that parent's row of counts.
+
+    With ``tasks``, that many share the grouping, and ``children`` are counted down by :data:`PORTION`.
     """
     checks_of: dict[str, list[int]] = {}
     for number, key in enumerate(keys):
         checks_of.setdefault(key.parent, []).append(number)
     parents = list(checks_of)
 
-    def cell(number: int, key: ForeignKey) -> str:
-        slot = checks_of[key.parent].index(number)
-        return f"{parents.index(key.parent)}, {slot}, bigint({key.column})"
+    def references(table: str) -> DataFrame:
+        cells = [
+            f"{parents.index(key.parent)}, {checks_of[key.parent].index(number)}, bigint({key.column})"
+            for number, key in enumerate(keys)
+            if key.table == table
+        ]
+        stack = _stack(cells, ["parent", "slot", "value"])
+        if not tasks:
+            return children[table].selectExpr(stack, "1L AS count")
+        return children[table].selectExpr(PORTION, stack).groupBy(PORTION, "parent", "slot", "value").count()
 
     known = [
-        parent_keys[parent].toDF("id").selectExpr(f"{n} AS parent", "-1 AS slot", "id AS value")
+        parent_keys[parent].toDF("id").selectExpr(f"{n} AS parent", "-1 AS slot", "id AS value", "1L AS count")
         for n, parent in enumerate(parents)
     ]
     slots = range(max(map(len, checks_of.values())))
     check = ", ".join(f"array({', '.join(map(str, numbers))})" for numbers in checks_of.values())
     is_orphan = "value IS NOT NULL AND NOT is_known"
+    named = [references(table).drop(PORTION) for table in dict.fromkeys(key.table for key in keys)]
+    values = union_all([*named, *known])
     found = (
-        union_all([_stacked(children, keys, cell, "parent", "slot", "value"), *known])
+        (values.repartition(tasks, "parent", "value") if tasks else values)
         .groupBy("parent", "value")
         .agg(
             F.expr("bool_or(slot = -1) AS is_known"),
-            F.array(*(F.expr(f"count_if(slot = {slot})") for slot in slots)).alias("counts"),
+            F.array(*(F.expr(f"sum(IF(slot = {slot}, count, 0))") for slot in slots)).alias("counts"),
         )
         .selectExpr("parent", "value", "is_known", "posexplode(counts) AS (slot, copies)")
         .where("copies > 0")
@@ -146,14 +162,6 @@ def _rules(field: Field) -> Iterator[tuple[str, Column]]:
         yield "code", F.isnotnull(field.name) & F.isnull(match_code(field.name, field.codes))
 
 
-def _stacked(tables: Tables, checks: Sequence, cell: Callable[..., str], *columns: str) -> DataFrame:
-    """One row per check and row of its table, with the ``columns`` that its ``cell`` of SQL gives."""
-    cells: dict[str, list[str]] = {}
-    for number, check in enumerate(checks):
-        cells.setdefault(check.table, []).append(cell(number, check))
-    return union_all(tables[table].selectExpr(_stack(rows, columns)) for table, rows in cells.items())
-
-
 def _stack(cells: Sequence[str], columns: Sequence[str]) -> str:
     return f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(columns)})"
 

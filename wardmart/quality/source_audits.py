@@ -11,7 +11,8 @@ from wardmart.model import codes
 from wardmart.model.declarations import Field
 from wardmart.operators.sets import latest_by, union_all
 from wardmart.quality import checks
-from wardmart.quality.checks import ForeignKey, UniqueKey
+from wardmart.quality.checks import PORTION, ForeignKey, UniqueKey
+from wardmart.session import run_together, tasks_for
 from wardmart.sources.extracts import Source, overriding
 from wardmart.sources.schemas import CORE_TABLES, ROW_IDS, SOURCE_COLUMNS
 
@@ -106,11 +107,25 @@ def arrivals(source: Source, tables: Iterable[str] = CORE_TABLES) -> DataFrame:
 
 
 def orphans(source: Source) -> DataFrame:
-    """Null and unmatched ids per relationship of the source, counting repeated rows once."""
-    children = {key.table: without_repeats(source, key.table) for key in FOREIGN_KEYS}
-    parents = {key.parent: source[key.parent] for key in FOREIGN_KEYS}
+    """Null and unmatched ids per relationship of the source, counting repeated rows once.
+
+    Ids compress so well that partitions of the usual size in bytes hold millions of them. Both
+    groupings are therefore dealt out by the number of rows, which bounds the memory of a task.
+    """
+    tables = {name: source[name] for key in FOREIGN_KEYS for name in (key.table, key.parent)}
+    spark = tables["encounters"].sparkSession
+    sizes = dict(zip(tables, run_together(spark, [rows.count for rows in tables.values()])))
+
+    def in_portions(table: str) -> DataFrame:
+        rows, tasks = tables[table], tasks_for(spark, sizes[table])
+        identity = [ROW_IDS[table]] if table in ROW_IDS else rows.columns
+        dealt = rows.withColumn(PORTION, F.pmod(F.hash(*identity), tasks)).repartitionById(tasks, PORTION)
+        return dealt.dropDuplicates([PORTION, *identity])
+
+    children = {table: in_portions(table) for table in {key.table for key in FOREIGN_KEYS}}
+    parents = {key.parent: tables[key.parent] for key in FOREIGN_KEYS}
     ids = {name: rows.select(next(iter(SOURCE_COLUMNS[name]))) for name, rows in parents.items()}
-    return checks.orphan_counts(children, ids, FOREIGN_KEYS)
+    return checks.orphan_counts(children, ids, FOREIGN_KEYS, tasks_for(spark, sum(sizes.values())))
 
 
 def duplicates(source: Source) -> DataFrame:
