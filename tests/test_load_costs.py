@@ -9,12 +9,12 @@ import pytest
 
 from tests.support import as_if_large, assert_matches_sql, at, bag, final_plan, frame, source_of
 from wardmart.model import clinical, tables
-from wardmart.model.declarations import Table
+from wardmart.model.declarations import Field, Table
 from wardmart.model.summary import monthly_summary
 from wardmart.operators import id_sets
 from wardmart.operators.keys import distinct_with_keys
 from wardmart.plans.common import derived_star, fact_step, first_batch
-from wardmart.quality import checks, screening, source_audits
+from wardmart.quality import checks, integrity, screening, source_audits
 from wardmart.sources.extracts import Extract
 from wardmart.sources.scratch import Scratch
 from wardmart.warehouse.store import Batch, Warehouse
@@ -150,3 +150,15 @@ def test_the_reference_audit_takes_more_tasks_for_more_rows(spark, awkward_dir,
     exchanges = re.findall(r"- Exchange (.*)", final_plan(audit))
     assert all("REPARTITION_BY_NUM" in one for one in exchanges[1:]) and len(exchanges) == 7
     assert int(re.search(r"(\d+)\), REPARTITION", exchanges[1])[1]) > source["encounter_procedures"].count() / 100
+
+
+def test_references_are_counted_only_once_one_of_them_is_found_dangling(spark, warehouse, monkeypatch):
+    child = Table("child", tuple(Field(one.key, "bigint", parent=one.name) for one in tables.DIMENSIONS[2:4]))
+    for number, parent in enumerate(tables.DIMENSIONS[2:4], start=1):
+        warehouse.publish(parent.only(parent.key), frame(spark, f"{parent.key} bigint", [(number,)]))
+    warehouse.publish(child, frame(spark, child.schema, [(1, 2), (2, 2)]))
+    with pytest.raises(integrity.IntegrityError, match="specialty_key"):
+        integrity.verify_foreign_keys(warehouse.snapshot(), [child])
+    warehouse.publish(child, frame(spark, child.schema, [(1, 2), (None, 2)]))
+    monkeypatch.delattr(checks, "orphan_counts")
+    integrity.verify_foreign_keys(warehouse.snapshot(), [child])

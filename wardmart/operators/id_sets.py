@@ -52,11 +52,15 @@ def unpacked(blocks: DataFrame, column: str, *by: str) -> DataFrame:
 
 
 class IdSet:
-    """The values in an integer ``column`` of ``rows``, for filtering others by their column of that name."""
+    """The values in an integer ``column`` of ``rows``, for filtering others by their column of that name.
 
-    def __init__(self, rows: DataFrame, column: str, scratch: Scratch):
-        self._column, self._ids, size = column, rows.select(column), Observation()
-        self._blocks = scratch.stage(packed(self._ids, column).observe(size, F.count("*").alias("blocks")))
+    With a column ``per``, each of its values has a set of its own.
+    """
+
+    def __init__(self, rows: DataFrame, column: str, scratch: Scratch, per: str | None = None):
+        self._columns, size = [column, per] if per else [column], Observation()
+        self._ids = rows.select(*self._columns)
+        self._blocks = scratch.stage(packed(self._ids, *self._columns).observe(size, F.count("*").alias("blocks")))
         self._fits = fit_broadcast(size.get["blocks"])
 
     def inside(self, rows: DataFrame) -> DataFrame:
@@ -67,9 +71,12 @@ class IdSet:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._fits:
-            return rows.join(F.broadcast(self._blocks), F.expr(is_in_block(self._column)), how)
-        return lookup(rows, self._ids.distinct(), self._column, how)
+        if not self._fits:
+            return lookup(rows, self._ids.distinct(), self._columns, how)
+        column, *per = self._columns
+        blocks = self._blocks.withColumnsRenamed(dict.fromkeys(per, "_per"))
+        matches = " AND ".join([is_in_block(column), *(f"{name} = _per" for name in per)])
+        return rows.join(F.broadcast(blocks), F.expr(matches), how)
 
 
 def _word(column: str) -> str:

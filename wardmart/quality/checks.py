@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.text import match_code
 from wardmart.model.declarations import Field
+from wardmart.operators.id_sets import IdSet
 from wardmart.operators.sets import union_all
 from wardmart.sources.literals import literal_rows
+from wardmart.sources.scratch import Scratch
 
 Tables = Mapping[str, DataFrame]
 
@@ -133,6 +135,22 @@ def orphan_counts(
     return _labelled(found, labels)
 
 
+def has_orphans(children: Tables, parent_keys: Tables, keys: Sequence[ForeignKey], scratch: Scratch) -> bool:
+    """Whether :func:`orphan_counts` would find any. Children are checked where they lie."""
+    numbers = {parent: number for number, parent in enumerate(parent_keys)}
+
+    def references(table: str) -> DataFrame:
+        cells = [f"{numbers[key.parent]}, bigint({key.column})" for key in keys if key.table == table]
+        return children[table].selectExpr(_stack(cells, ["parent", "value"])).dropna()
+
+    known = union_all(
+        ids.toDF("id").selectExpr(f"{numbers[parent]} AS parent", "bigint(id) AS value")
+        for parent, ids in parent_keys.items()
+    )
+    named = union_all(map(references, dict.fromkeys(key.table for key in keys)))
+    return IdSet(known, "value", scratch, per="parent").outside(named).count() > 0
+
+
 def rule_failures(tables: Tables, fields: Mapping[str, Iterable[Field]]) -> DataFrame:
     """Per table, column and declared rule (required, length or code): rows checked and failing."""
 

@@ -16,6 +16,7 @@ from wardmart.operators.sets import union_all
 from wardmart.quality import checks
 from wardmart.quality.checks import ForeignKey, UniqueKey
 from wardmart.session import run_together, tasks_for
+from wardmart.sources.scratch import Scratch
 
 # The column that names a member of each dimension.
 _LABELS = {
@@ -81,6 +82,11 @@ def duplicates(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
 
 def orphans(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
     """Null and dangling values of every foreign key of stored ``tables``. Archived facts count."""
+    return checks.orphan_counts(*_references(star, tables))
+
+
+def _references(star: Star, tables: Collection[Table]) -> tuple[checks.Tables, checks.Tables, list[ForeignKey]]:
+    """The rows of ``tables``, the keys of their parents, and the foreign keys between the two."""
     keys = [
         ForeignKey(table.name, field.name, field.parent)
         for table in tables
@@ -89,7 +95,7 @@ def orphans(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
     ]
     needed = {key.parent for key in keys}
     parents = {table.name: star.whole().read(table, table.key) for table in TABLES if table.name in needed}
-    return checks.orphan_counts({table.name: star.read(table) for table in tables}, parents, keys)
+    return {table.name: star.read(table) for table in tables}, parents, keys
 
 
 def broken_rules(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
@@ -120,7 +126,9 @@ def verify_unknown_members(star: Star) -> None:
 
 def verify_foreign_keys(star: Star, tables: Collection[Table] = TABLES) -> None:
     """Raise :class:`IntegrityError` if a key in ``tables`` points to no row."""
-    _expect_none(orphans(star, tables).where("orphan_rows > 0"))
+    with Scratch(star.spark) as scratch:
+        if checks.has_orphans(*_references(star, tables), scratch):
+            _expect_none(orphans(star, tables).where("orphan_rows > 0"))
 
 
 def verify_unique_keys(star: Star, tables: Collection[Table] = TABLES) -> None:
