@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_extract import awkward_tables
 from tests.job_runs import JobRuns
@@ -75,3 +75,18 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def write_plans(monkeypatch: pytest.MonkeyPatch, tmp_path: Path) -> dict[str, str]:
+    """The physical plan of the last write to each table under the test's own folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, *rest, **options) -> None:
+        if f"{tmp_path}/" in path:
+            table = path.partition(f"{tmp_path}/")[2].rpartition("/")[0]
+            plans[table] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *rest, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.text import match_code, respell
 from wardmart.model.codes import CLAIM_STATUSES, REVENUE_STATUSES
+from wardmart.operators.placement import meeting_key
 from wardmart.operators.sets import latest_by
 
 AMOUNT_COLUMNS = ("claim_amount", "allowed_amount", "patient_responsibility", "insurance_payment")
@@ -24,12 +25,12 @@ def current_bills(billing: DataFrame, *extra: Column) -> DataFrame:
     """Per encounter, its latest bill whatever the status, plus ``extra`` aggregates of its bills."""
     assigned = billing.where("encounter_id IS NOT NULL")
     reported = ("claim_amount", "allowed_amount", "claim_status")
-    return latest_by(assigned, ["encounter_id"], "billing_id", *extra, apart=reported)
+    return latest_by(assigned, meeting_key(assigned, "encounter_id"), "billing_id", *extra, apart=reported)
 
 
 def with_billing(visits: DataFrame, bills: DataFrame) -> DataFrame:
     """Copy each visit's row of :func:`current_bills` onto it. A missing amount is 0."""
     amounts = {name: F.expr(f"coalesce({name}, 0.00)") for name in AMOUNT_COLUMNS}
-    return visits.join(bills, "encounter_id", "left").withColumns(
+    return visits.join(bills, meeting_key(bills, "encounter_id"), "left").withColumns(
         {**amounts, "claim_status": respell("claim_status", CLAIM_STATUSES)}
     )

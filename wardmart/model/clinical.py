@@ -17,34 +17,38 @@ from wardmart.operators.hot_keys import find_hot_keys
 from wardmart.operators.joins import lookup
 from wardmart.operators.keys import child_key
 from wardmart.operators.ordered import Position, running
+from wardmart.operators.placement import TASK, Placement, meeting_key
 from wardmart.session import tasks_for
 from wardmart.sources.extracts import Source
 
 DIAGNOSIS_COLUMNS = ("diagnosis_count", "primary_diagnosis_key", "secondary_diagnosis_key")
 IS_PRIMARY = "diagnosis_sequence = 1"
+_OWNER = ("encounter_id", "encounter_key", "month_key")
 
 
 def with_diagnosis_measures(visits: DataFrame, diagnoses: DataFrame, star: Star) -> DataFrame:
     """Add the number of diagnosis links, and the primary and secondary diagnosis."""
+    encounter = meeting_key(diagnoses, "encounter_id")
     measures = (
         _keyed_diagnoses(diagnoses, star)
-        .groupBy("encounter_id")
+        .groupBy(encounter)
         .agg(
             F.expr("CAST(count(DISTINCT diagnosis_key, diagnosis_sequence) AS INT) AS _links"),
             _diagnosis_at(1).alias("primary_diagnosis_key"),
             _diagnosis_at(2).alias("secondary_diagnosis_key"),
         )
     )
-    joined = visits.join(measures, "encounter_id", "left")
+    joined = visits.join(measures, encounter, "left")
     return joined.withColumn("diagnosis_count", F.zeroifnull("_links")).drop("_links")
 
 
 def with_procedure_count(visits: DataFrame, procedures: DataFrame) -> DataFrame:
     """Add the number of distinct procedure lines."""
-    counts = procedures.groupBy("encounter_id").agg(
+    encounter = meeting_key(procedures, "encounter_id")
+    counts = procedures.groupBy(encounter).agg(
         F.expr("CAST(count(DISTINCT line_id) AS INT) AS _lines")
     )
-    joined = visits.join(counts, "encounter_id", "left")
+    joined = visits.join(counts, encounter, "left")
     return joined.withColumn("procedure_count", F.zeroifnull("_lines")).drop("_lines")
 
 
@@ -59,22 +63,31 @@ def bridge_rows(
     bridge: Table, source: Source, facts: DataFrame, star: Star, columns: Collection[str]
 ) -> DataFrame:
     """The rows of either bridge for ``facts``, with ``columns`` but for the load time."""
-    return with_link_keys(_placed(bridge, _details(bridge, source), facts, star, columns), bridge, columns)
+    links = _placed(bridge, _details(bridge, source), facts.select(*_OWNER), star, columns)
+    return with_link_keys(links, bridge, columns)
 
 
-def gathered_links(bridge: Table, source: Source, facts: DataFrame, star: Star) -> DataFrame:
+def gathered_links(
+    bridge: Table, source: Source, facts: DataFrame, star: Star, placement: Placement | None = None
+) -> DataFrame:
     """Whole rows of :func:`bridge_rows`, but for the columns of :func:`with_link_keys`.
 
-    One shuffle by encounter serves to drop repeats, number the links and find their fact. Only the
-    encounters that are too heavy for one task take these steps one by one.
+    One shuffle by encounter serves to drop repeats, number the links and find their fact, and with a
+    ``placement`` by month also to lay them out. Only the encounters that are too heavy for one task take
+    these steps one by one.
     """
-    details = _details(bridge, source)
-    hot, tasks = find_hot_keys(details, "encounter_id", details.columns), tasks_for(star.spark, details.count())
-    light = (details.where(~hot.match()) if hot else details).repartition(tasks, "encounter_id")
-    links = _placed(bridge, light, facts, star, bridge.columns, is_gathered=True)
-    if hot:
-        links = links.unionByName(_placed(bridge, details.where(hot.match()), facts, star, bridge.columns))
-    return links
+    details, owners = _details(bridge, source), facts.select(*_OWNER)
+    hot = find_hot_keys(details, "encounter_id", details.columns)
+    light = details.where(~hot.match()) if hot else details
+    if placement:
+        sides = placement.deal(light), placement.deal(owners)
+    else:
+        sides = light.repartition(tasks_for(star.spark, details.count()), "encounter_id"), owners
+    links = _placed(bridge, *sides, star, bridge.columns, is_gathered=True).drop(TASK)
+    if not hot:
+        return links
+    heavy = _placed(bridge, details.where(hot.match()), owners, star, bridge.columns)
+    return links.unionByName(heavy.hint("rebalance", "month_key") if placement and placement.keeps_groups else heavy)
 
 
 def with_link_keys(links: DataFrame, bridge: Table, columns: Collection[str]) -> DataFrame:
@@ -97,7 +110,7 @@ def diagnosis_links(diagnoses: DataFrame, star: Star) -> DataFrame:
     strongest = F.min(map_codes("present_on_admission", precedence))
     return (
         _keyed_diagnoses(diagnoses, star)
-        .groupBy("encounter_id", "diagnosis_key", "diagnosis_sequence")
+        .groupBy(*meeting_key(diagnoses, "encounter_id"), "diagnosis_key", "diagnosis_sequence")
         .agg(map_values(strongest, dict(enumerate(precedence))).alias("present_on_admission"))
     )
 
@@ -148,7 +161,12 @@ def _details(bridge: Table, source: Source) -> DataFrame:
 
 
 def _placed(
-    bridge: Table, details: DataFrame, facts: DataFrame, star: Star, columns: Collection[str], is_gathered: bool = False
+    bridge: Table,
+    details: DataFrame,
+    owners: DataFrame,
+    star: Star,
+    columns: Collection[str],
+    is_gathered: bool = False,
 ) -> DataFrame:
     """The links of ``details`` with their fact's key and month, and their place among its links."""
     if bridge is DIAGNOSIS_BRIDGE:
@@ -157,8 +175,8 @@ def _placed(
             links = running(links, "encounter_id", order, {"_place": Position()}, is_gathered=is_gathered)
     else:
         links = procedure_links(details, star, set(columns) - {"performing_provider_key"}, is_gathered)
-    owners = facts.select("encounter_id", "encounter_key", "month_key")
-    links = links.join(owners, "encounter_id") if is_gathered else lookup(links, owners, "encounter_id", "inner")
+    encounter = meeting_key(links, "encounter_id")
+    links = links.join(owners, encounter) if is_gathered else lookup(links, owners, encounter, "inner")
     # Last, since looking up a large dimension scatters an encounter's lines.
     return with_performer_key(links, star) if "performing_provider_key" in columns else links
 

@@ -16,6 +16,7 @@ from wardmart.model.codes import READMISSION_DAYS, READMISSION_WINDOWS
 from wardmart.model.visits import IS_INPATIENT
 from wardmart.operators.nearest import nearest_other
 from wardmart.operators.ordered import LastBefore, Position, running
+from wardmart.operators.placement import meeting_key
 
 
 def readmission_flag(days: int) -> str:
@@ -74,11 +75,17 @@ def with_readmission_flags(
     ``stays`` are all inpatient stays of the patients concerned; by default, those among ``visits``.
     """
     priors = prior_discharges(visits.where(IS_INPATIENT) if stays is None else stays)
+    return flag_readmissions(visits, priors, windows)
+
+
+def flag_readmissions(visits: DataFrame, priors: DataFrame, windows: Iterable[int] = READMISSION_WINDOWS) -> DataFrame:
+    """:func:`with_readmission_flags` for a caller that already has the :func:`prior_discharges`."""
     flags = {
         readmission_flag(days): follows_within("prior_discharge", "encounter_date", days)
         for days in windows
     }
-    return visits.join(priors.drop("prior_encounter_id"), "encounter_id", "left").withColumns(flags)
+    joined = visits.join(priors.drop("prior_encounter_id"), meeting_key(priors, "encounter_id"), "left")
+    return joined.withColumns(flags)
 
 
 def with_followed_flag(

@@ -55,32 +55,46 @@ def hand_out_keys(
     return with_date_keys(visits)
 
 
-def load_facts(batch: Batch, source: Source, visits: DataFrame, table: Table = FACT) -> None:
+def place_by_month(batch: Batch, visits: DataFrame) -> Placement:
+    """Give each of the visits of :func:`hand_out_keys` a task among those that write its month."""
+    return Placement(visits, "encounter_id", "month_key", batch.scratch, _ROWS_PER_FACT)
+
+
+def load_facts(
+    batch: Batch, source: Source, visits: DataFrame, table: Table = FACT, placement: Placement | None = None
+) -> None:
     """Write the fact, or a cut-down ``table`` of it, for the visits of :func:`hand_out_keys`.
 
-    Visits and details meet in one shuffle by encounter, and whole facts move just once, to their
-    month. The steps by patient run beside that on the four columns that they need.
+    Visits and details meet in the task that writes their month, so whole facts need not move at all.
+    The steps by patient run beside that on the four columns that they need.
     """
-    columns, tasks = set(table.columns), tasks_for(batch.spark, visits.count() * _ROWS_PER_FACT)
+    columns, placement = set(table.columns), placement or place_by_month(batch, visits)
+
+    def is_heavy(name: str) -> bool:
+        return bool(find_hot_keys(source[name], "encounter_id", source[name].columns))
 
     def gathered(name: str) -> DataFrame:
         """A heavy encounter's details have to be reduced before they meet."""
-        rows = source[name]
-        return rows if find_hot_keys(rows, "encounter_id", rows.columns) else rows.repartition(tasks, "encounter_id")
+        return placement.assign(source[name]) if heavy[name] else placement.deal(source[name])
 
     def finish(facts: DataFrame) -> DataFrame:
         return with_audit(build_facts(facts, {}, batch, columns.intersection(_FROM_ROW)), batch.id, batch.clock)
 
     names = [name for name, measures in _FROM_DETAILS.items() if columns.intersection(measures)]
-    details = dict(zip(names, run_together(batch.spark, [partial(gathered, name) for name in names])))
-    facts = visits.repartition(tasks, "encounter_id")
+    heavy = dict(zip(names, run_together(batch.spark, [partial(is_heavy, name) for name in names])))
+    facts = placement.deal(visits)
     if personal := [name for name in _FROM_PATIENT if name in columns]:
-        by_patient = build_facts(visits, {}, batch, personal)
-        found = by_patient.selectExpr("encounter_id AS _id", "encounter_key AS _key", *personal)
-        # Keys part the visits that share an id. Compared as a difference, they need no shuffle of their own.
-        facts = facts.join(found, F.expr("encounter_id = _id AND encounter_key - _key = 0"), "left")
-    rest = columns.difference(_FROM_PATIENT, _FROM_ROW)
-    batch.replace(table, build_facts(facts, details, batch, rest, visits.where(IS_INPATIENT)), finish)
+        # In this order the history reuses the shuffle of the lookup.
+        known = build_facts(visits, {}, batch, columns.intersection(["patient_key"]))
+        by_patient = build_facts(known, {}, batch, columns.intersection(VISIT_HISTORY_COLUMNS))
+        found = placement.deal(by_patient.select("encounter_id", "encounter_key", *personal))
+        # Keys part the visits that share an id.
+        facts = facts.join(found, ["encounter_id", TASK, "encounter_key"], "left")
+    if columns.intersection(READMISSION_COLUMNS):
+        facts = flag_readmissions(facts, placement.deal(prior_discharges(visits.where(IS_INPATIENT))))
+    rest = columns.difference(_FROM_PATIENT, READMISSION_COLUMNS, _FROM_ROW)
+    facts = build_facts(facts, {name: gathered(name) for name in names}, batch, rest)
+    batch.replace(table, facts, finish, _stays_by_month(batch, placement) and not any(heavy.values()))
 
 
 def stamped_links(batch: Batch, source: Source, facts: DataFrame, bridge: Table) -> DataFrame:
@@ -88,9 +102,13 @@ def stamped_links(batch: Batch, source: Source, facts: DataFrame, bridge: Table)
     return _finished_links(batch, bridge, gathered_links(bridge, source, facts, batch))
 
 
-def load_bridge(batch: Batch, source: Source, visits: DataFrame, bridge: Table) -> None:
+def load_bridge(
+    batch: Batch, source: Source, visits: DataFrame, bridge: Table, placement: Placement | None = None
+) -> None:
     """Write one of the two bridges for the visits of :func:`hand_out_keys`."""
-    batch.replace(bridge, gathered_links(bridge, source, visits, batch), partial(_finished_links, batch, bridge))
+    placement = placement or place_by_month(batch, visits)
+    links = gathered_links(bridge, source, visits, batch, placement)
+    batch.replace(bridge, links, partial(_finished_links, batch, bridge), _stays_by_month(batch, placement))
 
 
 def quarantine(batch: Batch, source: Source, facts: DataFrame, tables: Collection[str]) -> None:
@@ -111,5 +129,11 @@ def summarize(batch: Batch, months: Collection[int] | None = None) -> None:
         batch.replace_months(MONTHLY_SUMMARY, months, rows)
 
 
+def _stays_by_month(batch: Batch, placement: Placement) -> bool:
+    """Whether dealt rows reach the writer by month. Only patients are looked up before they are dealt."""
+    later = [dimension for dimension in DIMENSIONS if dimension.source and dimension is not DIM_PATIENT]
+    return placement.keeps_groups and all(map(batch.is_small, later))
+
+
 def _finished_links(batch: Batch, bridge: Table, links: DataFrame) -> DataFrame:
     return with_link_keys(links, bridge, bridge.columns).withColumn("etl_loaded_date", wall_clock(batch.clock))

@@ -74,16 +74,17 @@ def full_load(
     def load(batch: Batch) -> None:
         _create_tables(batch)
         visits = fact_loads.hand_out_keys(batch, source, as_of or batch.clock.date())
+        placement = fact_loads.place_by_month(batch, visits)
 
         def load_fact_and_summary() -> None:
-            fact_loads.load_facts(batch, source, visits)
+            fact_loads.load_facts(batch, source, visits, placement=placement)
             fact_loads.summarize(batch)
 
         run_together(
             batch.spark,
             [
                 load_fact_and_summary,
-                *(partial(fact_loads.load_bridge, batch, source, visits, b) for b in BRIDGES),
+                *(partial(fact_loads.load_bridge, batch, source, visits, b, placement) for b in BRIDGES),
                 partial(fact_loads.quarantine, batch, source, visits, ENCOUNTER_TABLES),
                 partial(dimension_loads.report_shared_record_numbers, batch),
             ],

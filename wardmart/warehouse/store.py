@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import CALENDAR, UNKNOWN_KEY, Period
-from wardmart.model.declarations import Table
+from wardmart.model.declarations import Dimension, Table
 from wardmart.model.star import Star
 from wardmart.model.tables import FACT, TABLES
 from wardmart.model.visits import within
@@ -41,6 +41,8 @@ from wardmart.warehouse.names import define_names
 log = logging.getLogger(__name__)
 
 COMPACT_AFTER_APPENDS = 100
+# A member's id and keys take about 50 bytes in memory.
+MAX_BROADCAST_MEMBERS = 200_000
 LIVE, ARCHIVE = STORES = ("live", "archive")
 
 Projection = Callable[[DataFrame], DataFrame]
@@ -134,6 +136,14 @@ class Batch(Snapshot):
         """Whether this batch has handed out new keys in ``table``."""
         return self.last_key(table) > self.before.last_key(table)
 
+    def is_small(self, dimension: Dimension) -> bool:
+        """Whether so few keys were ever handed out that the members can be looked up without moving a row."""
+        return self.last_key(dimension) <= MAX_BROADCAST_MEMBERS
+
+    def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
+        rows = super().members(dimension, *attributes)
+        return F.broadcast(rows) if self.is_small(dimension) else rows
+
     def create(self, table: Table) -> None:
         """Make ``table`` an empty table with its declared columns, and forget its keys."""
         self._tables[table.name] = _without_rows(table)
@@ -141,13 +151,14 @@ class Batch(Snapshot):
     def drop(self, table: Table) -> None:
         self._tables.pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame, finish: Projection | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, finish: Projection | None = None, is_dealt: bool = False) -> None:
         """Make ``rows`` the whole content of ``table``.
 
         ``finish`` adds the columns that each row yields on its own. It runs once the rows have been
-        dealt to their files, so these columns are never shuffled.
+        dealt to their files, so these columns are never shuffled. ``is_dealt`` says that each
+        partition's rows already lie together in evenly sized tasks.
         """
-        self._write(table, rows, kept=(), finish=finish)
+        self._write(table, rows, kept=(), finish=finish, is_dealt=is_dealt)
         self.drop_marks(table)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
@@ -212,6 +223,7 @@ class Batch(Snapshot):
         kept: tuple[str, ...],
         kind: str = "write",
         finish: Projection | None = None,
+        is_dealt: bool = False,
     ) -> None:
         contents = self.contents(table)
         rows = rows if finish else _conformed(table, rows)
@@ -223,7 +235,7 @@ class Batch(Snapshot):
 
         added, last_key = [], contents.last_key
         for location, part in parts.items():
-            laid_out = _laid_out(table, part, finish)
+            laid_out = _laid_out(table, part if is_dealt else _dealt(table, part), finish)
             part, keys = laid_out.withColumn(VERSION, F.lit(contents.version + 1)), Observation()
             part = part.observe(keys, F.max(table.key).alias("max")) if table.key else part
             writer = part.write.options(**PARQUET_OPTIONS)
@@ -377,13 +389,16 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     return table.conform(rows) if table.fields else rows
 
 
-def _laid_out(table: Table, rows: DataFrame, finish: Projection | None) -> DataFrame:
-    """``rows`` spread and sorted for writing."""
+def _dealt(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` spread over the tasks that write them."""
     if table.partition_by:
         # Evenly sized files: small partitions share a task, and a huge one is split over many.
-        rows = rows.hint("rebalance", table.partition_by)
-    elif table.sort_by:
-        rows = rows.repartitionByRange(*table.sort_by)
+        return rows.hint("rebalance", table.partition_by)
+    return rows.repartitionByRange(*table.sort_by) if table.sort_by else rows
+
+
+def _laid_out(table: Table, rows: DataFrame, finish: Projection | None) -> DataFrame:
+    """Dealt ``rows`` finished and sorted for writing."""
     if finish:
         rows = _conformed(table, finish(rows))
     return rows.sortWithinPartitions(*filter(None, [table.partition_by, *table.sort_by])) if table.sort_by else rows
