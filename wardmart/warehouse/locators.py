@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wardmart.model.declarations import Table
 from wardmart.model.tables import FACT
-from wardmart.operators.joins import lookup
+from wardmart.operators.id_sets import IdSet
 from wardmart.session import run_together
+from wardmart.sources.scratch import Scratch
 from wardmart.warehouse.store import Batch, Snapshot, in_months
 
 BY_PATIENT, BY_ENCOUNTER = LOCATORS = tuple(
@@ -26,13 +27,15 @@ BY_PATIENT, BY_ENCOUNTER = LOCATORS = tuple(
 
 def build_locators(batch: Batch) -> None:
     """Prepare the warehouse for lookups. From then on every delivery keeps it prepared."""
-    batch.replace_all({locator: _entries(batch.facts(), locator) for locator in LOCATORS})
+    # Repeats are dropped after the shuffle that sorts the entries, and so need none of their own.
+    jobs = [partial(batch.replace, one, _entries(batch.facts(), one), lambda rows: rows.distinct()) for one in LOCATORS]
+    run_together(batch.spark, jobs)
 
 
 def follow_changes(batch: Batch) -> None:
     """Add the days of the facts that this batch stamped. A day that a fact has left does no harm."""
     stamped = batch.facts().where(F.col("etl_batch_id") == batch.id)
-    jobs = [partial(batch.append, locator, _entries(stamped, locator)) for locator in filter(batch.has, LOCATORS)]
+    jobs = [partial(batch.append, one, _entries(stamped, one).distinct()) for one in filter(batch.has, LOCATORS)]
     run_together(batch.spark, jobs)
 
 
@@ -41,11 +44,11 @@ def find_facts(state: Snapshot, locator: Table, ids: Collection[int] | DataFrame
     if not state.has(locator):
         raise LookupError("the warehouse has not been prepared for lookups")
     column = locator.sort_by[0]
+    # The result is lazy, so the staged set of ids has to outlive this call.
+    many = IdSet(ids.toDF(column), column, Scratch(state.spark)) if isinstance(ids, DataFrame) else None
 
     def wanted(rows: DataFrame) -> DataFrame:
-        if isinstance(ids, DataFrame):
-            return lookup(rows, ids.toDF(column).distinct(), column, "left_semi")
-        return rows.where(F.col(column).isin(list(ids)))
+        return many.inside(rows) if many else rows.where(F.col(column).isin(list(ids)))
 
     # The calendar bounds this list, however many ids there are.
     (days,) = wanted(state.read(locator)).agg(F.collect_set("date_key")).first()
@@ -54,4 +57,4 @@ def find_facts(state: Snapshot, locator: Table, ids: Collection[int] | DataFrame
 
 
 def _entries(facts: DataFrame, locator: Table) -> DataFrame:
-    return facts.select(*locator.columns).dropna().distinct()
+    return facts.select(*locator.columns).dropna()
