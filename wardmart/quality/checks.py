@@ -75,6 +75,16 @@ def duplicate_counts(tables: Tables, keys: Sequence[UniqueKey], tasks: int | Non
     return _labelled(found, [{"check_name": key.name} for key in keys])
 
 
+def possible_duplicates(rows: DataFrame, owner: str, place: str, scratch: Scratch) -> DataFrame:
+    """All ``rows`` but those of an ``owner`` that certainly has no ``place`` twice. Both are integers.
+
+    Each place sets one of 64 bits, so an owner's rows travel as one. As many bits as rows clear it.
+    """
+    bits = f"bit_count(bit_or(shiftleft(1L, int({place} & 63))))"
+    owners = rows.groupBy(owner).agg(F.expr(f"count({place}) > {bits} AS _is_suspect"))
+    return IdSet(owners.where("_is_suspect"), owner, scratch).inside(rows)
+
+
 def orphan_counts(
     children: Tables, parent_keys: Tables, keys: Sequence[ForeignKey], tasks: int | None = None
 ) -> DataFrame:

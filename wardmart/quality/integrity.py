@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from wardmart.functions.dates import UNKNOWN_KEY
 from wardmart.model.declarations import Table
 from wardmart.model.star import Star
-from wardmart.model.tables import DIM_PATIENT, DIMENSIONS, TABLES
+from wardmart.model.tables import BRIDGES, DIM_PATIENT, DIMENSIONS, TABLES
 from wardmart.operators.sets import union_all
 from wardmart.quality import checks
 from wardmart.quality.checks import ForeignKey, UniqueKey
@@ -70,14 +71,21 @@ def unknown_members(star: Star) -> DataFrame:
 
 def duplicates(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
     """Duplicate values of the surrogate key and of each other unique key of ``tables``."""
-    keys = [
+    return _duplicate_counts(star, tables, _unique_keys(tables), {})
+
+
+def _unique_keys(tables: Collection[Table]) -> list[UniqueKey]:
+    return [
         UniqueKey(f"{table.name}({', '.join(columns)})", table.name, columns)
         for table in tables
         for columns in ((table.key,), *table.unique)
     ]
+
+
+def _duplicate_counts(star: Star, tables: Collection[Table], keys: list[UniqueKey], more: checks.Tables) -> DataFrame:
     rows = {table.name: star.read(table) for table in tables}
     size = union_all(one.select() for one in rows.values()).count()
-    return checks.duplicate_counts(rows, keys, tasks_for(star.spark, size))
+    return checks.duplicate_counts({**rows, **more}, keys, tasks_for(star.spark, size))
 
 
 def orphans(star: Star, tables: Collection[Table] = TABLES) -> DataFrame:
@@ -132,8 +140,20 @@ def verify_foreign_keys(star: Star, tables: Collection[Table] = TABLES) -> None:
 
 
 def verify_unique_keys(star: Star, tables: Collection[Table] = TABLES) -> None:
-    """Raise :class:`IntegrityError` if rows of one of ``tables`` share a unique key."""
-    _expect_none(duplicates(star, tables).where("duplicate_keys > 0"))
+    """Raise :class:`IntegrityError` if rows of one of ``tables`` share a unique key.
+
+    Links can only be equal if their encounter has a sequence number twice, so just these are compared whole.
+    """
+    keys, bridges = _unique_keys(tables), {bridge.name: bridge for bridge in BRIDGES}
+    with Scratch(star.spark) as scratch:
+        suspects = {}
+        for key in keys:
+            if key.table in bridges and len(key.columns) > 1:
+                owner, *_, place = key.columns
+                suspects[key.name] = checks.possible_duplicates(star.read(bridges[key.table]), owner, place, scratch)
+        keys = [replace(key, table=key.name) if key.name in suspects else key for key in keys]
+        if _duplicate_counts(star, tables, keys, suspects).where("duplicate_keys > 0").collect():
+            _expect_none(duplicates(star, tables).where("duplicate_keys > 0"))
 
 
 def verify_tables(star: Star) -> None:

@@ -14,12 +14,14 @@ from wardmart.model.billing import BILLING_COLUMNS
 from wardmart.model.clinical import DIAGNOSIS_COLUMNS, gathered_links, with_link_keys
 from wardmart.model.declarations import Dimension, Table
 from wardmart.model.facts import build_facts, with_audit
-from wardmart.model.history import VISIT_HISTORY_COLUMNS
+from wardmart.model.history import READMISSION_COLUMNS, VISIT_HISTORY_COLUMNS, flag_readmissions, prior_discharges
 from wardmart.model.summary import monthly_summary, summary_inputs
-from wardmart.model.tables import DIMENSIONS, FACT, MONTHLY_SUMMARY
+from wardmart.model.tables import DIM_PATIENT, DIMENSIONS, FACT, MONTHLY_SUMMARY
 from wardmart.model.visits import DATE_KEY_COLUMNS, IS_INPATIENT, STAY_COLUMNS, as_visits, with_date_keys
 from wardmart.operators.hot_keys import find_hot_keys
+from wardmart.operators.id_sets import IdSet
 from wardmart.operators.keys import distinct_with_keys
+from wardmart.operators.placement import TASK, Placement
 from wardmart.quality.screening import QUARANTINE, rejected_rows, screen
 from wardmart.session import run_together, tasks_for
 from wardmart.sources.extracts import Source
@@ -115,8 +117,13 @@ def quarantine(batch: Batch, source: Source, facts: DataFrame, tables: Collectio
     """Add the rows of ``tables`` that cannot be loaded beside ``facts`` to the quarantine, once each."""
     rejected = rejected_rows(screen(source, tables, facts, batch.scratch), batch.id)
     entry = "struct(* EXCEPT (copies, etl_batch_id)) AS _entry"
-    known = batch.read(QUARANTINE, entry)
-    batch.append(QUARANTINE, rejected.selectExpr("*", entry).join(known, "_entry", "left_anti"))
+    known = batch.read(QUARANTINE)
+    if batch.contents(QUARANTINE).folders:
+        # Only earlier rows of the same encounters, or of none, can be repeats. The others are not shuffled.
+        rejected, owner = batch.scratch.stage(rejected), F.zeroifnull("encounter_id")
+        named = IdSet(rejected.withColumn("_owner", owner), "_owner", batch.scratch)
+        known = named.inside(known.withColumn("_owner", owner)).drop("_owner")
+    batch.append(QUARANTINE, rejected.selectExpr("*", entry).join(known.selectExpr(entry), "_entry", "left_anti"))
 
 
 def summarize(batch: Batch, months: Collection[int] | None = None) -> None:
