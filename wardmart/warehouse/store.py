@@ -18,6 +18,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,7 +30,7 @@ from wardmart.model.star import Star
 from wardmart.model.tables import FACT, TABLES
 from wardmart.model.visits import within
 from wardmart.operators.id_sets import packed, unpacked
-from wardmart.operators.sets import fingerprint
+from wardmart.operators.sets import fingerprint, union_all
 from wardmart.quality.integrity import IntegrityError
 from wardmart.session import run_together
 from wardmart.sources.files import PARQUET_OPTIONS, Folder
@@ -194,13 +195,22 @@ class Batch(Snapshot):
         self._change(table, marks=(), mark_blocks=0)
 
     def rewrite(self, table: Table, folders: Collection[str], **placement: object) -> None:
-        """Swap ``folders`` for a verified copy of their current rows, under a new archive ``placement``."""
+        """Swap ``folders`` for a verified copy of their current rows, under a new archive ``placement``.
+
+        Months that merely change their store are copied file by file, without a shuffle.
+        """
         contents = self.contents(table)
         rows = replace(contents, folders=tuple(folders)).read(self._folder)
         kept = tuple(folder for folder in contents.folders if folder not in folders)
         self._change(table, folders=kept, **placement)
         layout = Table(table.name, partition_by=contents.partition_by, sort_by=contents.sort_by)
-        self._write(layout, rows if layout.partition_by or layout.sort_by else rows.hint("rebalance"), kept)
+        if placement and folders:
+            # A scan for each month keeps a task from taking, and having to sort, the files of many.
+            months = groupby(sorted(folders, key=month_of), month_of)
+            scans = (replace(contents, folders=tuple(some)).read(self._folder) for _, some in months)
+            self._write(layout, union_all(scans), kept, is_dealt=True)
+        else:
+            self._write(layout, rows if layout.partition_by or layout.sort_by else rows.hint("rebalance"), kept)
         written = self.contents(table)
         if fingerprint(replace(written, folders=written.folders[len(kept) :]).read(self._folder)) != fingerprint(rows):
             raise IntegrityError(f"the new copy of {table.name} differs from the original")
@@ -229,7 +239,7 @@ class Batch(Snapshot):
         rows = rows if finish else _conformed(table, rows)
         parts = {self._folder.path: rows}
         if contents.archive:
-            rows = self.scratch.stage(rows)
+            rows = rows if is_dealt else self.scratch.stage(rows)
             is_old = F.col(table.partition_by).between(UNKNOWN_KEY + 1, contents.archived_before - 1)
             parts = {self._folder.path: rows.where(~is_old), contents.archive: rows.where(is_old)}
 
